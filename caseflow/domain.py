@@ -26,6 +26,7 @@ class MovementCode:
     SETTLEMENT_APPROVAL = 466
     ROUTINE_ORDER = 11010
     GRANT = 12444
+    ENDINGS = (FINAL_DISCHARGE, EXTINCTION)
     APPEAL_ALLOWED = (237, 238)
     APPEAL_DENIED = (239,)
 

@@ -25,6 +25,7 @@ def conversion_risk(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
     The decree itself is never a trait. The filing year is, since young cases have had less time to fail.
     """
     recoveries = with_legal_regime(cases).where(IS_RECOVERY)
+    decrees = classify(cleaned.where(f"movimento_codigo = {MovementCode.BANKRUPTCY_DECREE}"))
     signs = cleaned.where(f"movimento_codigo <> {MovementCode.BANKRUPTCY_DECREE}")
     early = with_filing_date(signs, recoveries, "inner", cleaned).where(
         f"datediff(data_movimento, data_ajuizamento) BETWEEN 0 AND {EARLY_DAYS}"
@@ -32,7 +33,7 @@ def conversion_risk(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
     codes = summarise(early, "numero_processo", codes=F.collect_set(trait("code", "movimento_codigo")))
     traits = F.array_append(F.expr("coalesce(codes, array())"), trait("year", F.year("data_ajuizamento")))
     examples = (
-        mart_core(recoveries, classify(cleaned))
+        mart_core(recoveries, decrees)
         .join(codes, "numero_processo", "left")
         .select(
             "numero_processo",

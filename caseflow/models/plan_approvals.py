@@ -19,6 +19,8 @@ from caseflow.operators.joins import lookup_join
 from caseflow.plans.gold.milestones import BY_CATEGORY
 from caseflow.plans.gold.populations import IS_RECOVERY
 from caseflow.plans.silver.cases import with_legal_regime
+from caseflow.plans.silver.classification import classify
+from caseflow.plans.silver.event_rules import PLAN_APPROVAL
 from caseflow.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -33,13 +35,13 @@ MIN_PATTERN_AUC = 0.7
 _FILING = "filing"
 
 
-def infer_approvals(cases: DataFrame, classified: DataFrame) -> DataFrame:
+def infer_approvals(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
     """One row per recovery with the probability that its plan was approved, and the likely day.
 
     ``evidencia`` is ``registro``, ``vestigio`` (a trace) or ``padrao``. ``escore_padrao`` never sees
     a case's own approval, so the rows marked ``held_out`` show how well the pattern works.
     """
-    history = materialize(_first_occurrences(cases, classified))
+    history = materialize(_first_occurrences(cases, classify(cleaned, [PLAN_APPROVAL.as_rule()])))
     described = lookup_join(history, _learn_kinds(history), ["kind"], spread_by=["numero_processo"])
     examples = summarise(
         described,

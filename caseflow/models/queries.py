@@ -26,4 +26,5 @@ def missing_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hidden_plan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer which recoveries had an unrecorded plan approval, and when."""
-    return plan_approvals.infer_approvals(*cases_and_events(spark, data_dir))
+    cleaned = clean_movements(read_input(spark, data_dir, "case_movements"))
+    return plan_approvals.infer_approvals(read_input(spark, data_dir, "court_cases"), cleaned)

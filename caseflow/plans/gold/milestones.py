@@ -34,9 +34,6 @@ SINCE_FILING = {
 }
 MILESTONES = BY_CATEGORY | SINCE_FILING
 
-_CODE_MATTERS = f"movimento_codigo IN ({MovementCode.ROUTINE_ORDER}, {MovementCode.FINAL_DISCHARGE})"
-_IS_EVIDENCE = f"categoria_evento IS NOT NULL OR {_CODE_MATTERS}"
-
 
 def first_milestones(milestones: DataFrame) -> DataFrame:
     """One row per case of the milestone log, with the earliest date of each category."""
@@ -51,13 +48,17 @@ def evidence(classified: DataFrame) -> DataFrame:
     This is all that reaches the join with the cases. However many movements a case has, it is left
     with a few rows per calendar day at most.
     """
-    return _evidence_columns(classified.where(_IS_EVIDENCE), day="data_movimento").distinct()
-
-
-def evidence_tally(classified: DataFrame) -> DataFrame:
-    """Like :func:`evidence`, with a ``count`` of movements. All others count in one undated row per case."""
-    rows = _evidence_columns(classified, day=f"CASE WHEN {_IS_EVIDENCE} THEN data_movimento END")
-    return rows.groupBy(*rows.columns).count()
+    code_matters = f"movimento_codigo IN ({MovementCode.ROUTINE_ORDER}, {MovementCode.FINAL_DISCHARGE})"
+    return (
+        classified.where(f"categoria_evento IS NOT NULL OR {code_matters}")
+        .selectExpr(
+            "numero_processo",
+            "categoria_evento",
+            f"CASE WHEN {code_matters} THEN movimento_codigo END AS movimento_codigo",
+            "data_movimento",
+        )
+        .distinct()
+    )
 
 
 def with_milestones(cases: DataFrame, days: DataFrame, milestones: Mapping[str, str] = MILESTONES) -> DataFrame:
@@ -96,10 +97,5 @@ def _first_by_code(cases: DataFrame, cleaned: DataFrame, code: int, milestone: s
     )
 
 
-def _evidence_columns(classified: DataFrame, day: str) -> DataFrame:
-    code = f"CASE WHEN {_CODE_MATTERS} THEN movimento_codigo END AS movimento_codigo"
-    return classified.selectExpr("numero_processo", "categoria_evento", code, f"{day} AS data_movimento")
-
-
 def _earliest(condition: str) -> str:
     return f"min(CASE WHEN {condition} THEN data_movimento END)"

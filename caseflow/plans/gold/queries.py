@@ -15,7 +15,7 @@ from caseflow.plans.gold import build, dimensions, incidents, lifecycle, mart, m
 from caseflow.plans.gold.incremental import MartStore, with_change_flag
 from caseflow.plans.gold.inputs import cases_and_events
 from caseflow.plans.gold.unit_identity import unit_clusters
-from caseflow.plans.silver.classification import classify_log, dated_milestones
+from caseflow.plans.silver.classification import find_events, dated_milestones
 from caseflow.plans.silver.movements import clean_movements
 from caseflow.sources.inputs import input_path, read_input
 from caseflow.sources.schemas import INPUT_TABLES
@@ -59,7 +59,7 @@ def mart_refresh_incremental(
     log = read_input(spark, data_dir, "case_movements")
 
     def arrived(start: date | None, end: date | None) -> DataFrame:
-        return classify_log(log.where(within_utc_days("ingestion_timestamp", start, end)))
+        return find_events(log.where(within_utc_days("ingestion_timestamp", start, end)))
 
     store = MartStore(spark, new_location(spark, "mart"))
     store.build(read_input(spark, data_dir, "court_cases"), arrived(None, refresh_days[0]))
@@ -110,7 +110,7 @@ def unit_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each case's first date in every category of event."""
-    classified = classify_log(read_input(spark, data_dir, "case_movements"))
+    classified = find_events(read_input(spark, data_dir, "case_movements"))
     return milestones.first_milestones(dated_milestones(classified))
 
 

@@ -9,7 +9,7 @@ from caseflow.operators.frames import summarise
 from caseflow.operators.intervals import DateRange, count_events_in_ranges
 from caseflow.operators.rules import matched, with_matches
 from caseflow.plans.gold.populations import IS_RECOVERY, IS_RELIEF_CASE
-from caseflow.plans.silver.classification import revised_rules
+from caseflow.plans.silver.event_rules import revised_rules
 
 
 def incidence(mart: DataFrame) -> DataFrame:

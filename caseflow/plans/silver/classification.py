@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.domain import CaseClass, MovementCode
-from caseflow.functions.text import fold, folded_sql, mentions_sql
-from caseflow.operators.frames import literal_frame
+from caseflow.domain import MovementCode
+from caseflow.operators.frames import compute_once, literal_frame
 from caseflow.operators.rules import (
     MATCHES,
     Rule,
@@ -18,7 +17,8 @@ from caseflow.operators.rules import (
     rule_defect,
     with_matches,
 )
-from caseflow.plans.silver.movements import clean_movements
+from caseflow.plans.silver.event_rules import may_match_sql, standard_rules
+from caseflow.plans.silver.movements import clean_movements, collapse_repeats
 
 log = logging.getLogger(__name__)
 
@@ -26,65 +26,6 @@ log = logging.getLogger(__name__)
 MAX_RULES = 1000
 
 
-def standard_rules(ignore_accents: bool = False) -> list[Rule]:
-    """The nine standard rules, highest priority first."""
-
-    def mentions(column: str, *patterns: str) -> str:
-        if ignore_accents:
-            return mentions_sql(folded_sql(column), *map(fold, patterns))
-        return mentions_sql(f"lower({column})", *patterns)
-
-    def named(*patterns: str) -> str:
-        return mentions("movimento_nome", *patterns)
-
-    def detailed(*patterns: str) -> str:
-        return mentions("complementos_txt", *patterns)
-
-    # Rule ids, event categories and the wordings by which courts record each event.
-    approval = ("homolog*plano", "plano*homologado")
-    return [
-        Rule(
-            "R12",
-            "homologacao_plano",
-            "Approval of the plan, in a recovery of either kind.",
-            f"classe_codigo_mov IN ({CaseClass.OUT_OF_COURT_RECOVERY}, {CaseClass.RECOVERY})"
-            f" AND ({named(*approval)} OR {detailed(*approval)})",
-        ),
-        Rule(
-            "R11",
-            "decretao_falencia",
-            "Bankruptcy decree, by its code.",
-            f"movimento_codigo = {MovementCode.BANKRUPTCY_DECREE}",
-        ),
-        Rule(
-            "R13",
-            "extincao",
-            "Final discharge or extinction, by their codes.",
-            f"movimento_codigo IN ({MovementCode.FINAL_DISCHARGE}, {MovementCode.EXTINCTION})",
-        ),
-        Rule("R14", "encerramento", "Closing or archiving, by wording.", named("encerra", "arquivamento")),
-        Rule(
-            "R9",
-            "processamento_rj",
-            "Grant of processing in a recovery, by wording.",
-            f"classe_codigo_mov = {CaseClass.RECOVERY} AND {named('processamento')}",
-        ),
-        Rule("R10", "deferimento_estrito", "Grant, by its code.", f"movimento_codigo = {MovementCode.GRANT}"),
-        Rule("R15", "tutela_urgencia", "Any ruling on urgent relief.", named("tutela", "liminar")),
-        Rule("R16", "tutela_deferida", "A request conceded.", f"{named('conced')} OR {detailed('concedida')}"),
-        Rule("R17", "tutela_indeferida", "A request denied.", named("indefere", "não conced")),
-    ]
-
-
-def revised_rules() -> list[Rule]:
-    """The standard rules, blind to accents and with denials tried before concessions.
-
-    In the standard order "não concedida" counts as conceded, because it contains "conced".
-    """
-    *others, conceded, denied = standard_rules(ignore_accents=True)
-    return [*others, denied, conceded]
-
-
 def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     """Rules as rows, so that any classification can be traced to its condition."""
     rows = [(rule.rule_id, rule.category, rule.description, rule.condition) for rule in rules]
@@ -104,12 +45,18 @@ def classify(cleaned: DataFrame, rules: Sequence[Rule] | None = None) -> DataFra
     return with_matches(cleaned, rules).withColumns(verdict).drop(MATCHES)
 
 
-def classify_log(movements: DataFrame) -> DataFrame:
-    """Clean and classify movements as delivered, without a shuffle.
+def event_candidates(movements: DataFrame) -> DataFrame:
+    """The cleaned movements that a standard rule might match, and the routine orders."""
+    wanted = F.expr(f"movimento_codigo = {MovementCode.ROUTINE_ORDER} OR {may_match_sql()}")
+    return clean_movements(compute_once(movements, "wanted", wanted).where("wanted"))
 
-    Repeats stay, which makes no difference to anything that looks for first dates.
+
+def find_events(movements: DataFrame) -> DataFrame:
+    """The classified :func:`event_candidates`: all that the milestones need of a movement log.
+
+    Nothing is shuffled. Repeats stay, which makes no difference to a first date.
     """
-    return classify(clean_movements(movements))
+    return classify(event_candidates(movements))
 
 
 def dated_milestones(classified: DataFrame) -> DataFrame:
@@ -117,7 +64,7 @@ def dated_milestones(classified: DataFrame) -> DataFrame:
     return classified.where("categoria_evento IS NOT NULL AND precisao_suficiente")
 
 
-def validate_rule_table(table: DataFrame, cleaned: DataFrame) -> tuple[dict[int, Rule], dict[int, str]]:
+def validate_rule_table(table: DataFrame, fact: DataFrame) -> tuple[dict[int, Rule], dict[int, str]]:
     """Split analysts' rules into the valid ones and the defects of the others, both by priority."""
     rows = table.orderBy("ordem").take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
@@ -125,7 +72,7 @@ def validate_rule_table(table: DataFrame, cleaned: DataFrame) -> tuple[dict[int,
     valid, defects = {}, {}
     for row in rows:
         rule = Rule(row.regra_id, row.categoria_evento, row.descricao, row.condicao_sql)
-        defect = rule_defect(rule, cleaned)
+        defect = rule_defect(rule, fact)
         if defect is None:
             valid[row.ordem] = rule
         else:
@@ -134,15 +81,26 @@ def validate_rule_table(table: DataFrame, cleaned: DataFrame) -> tuple[dict[int,
 
 
 def apply_rule_table(cleaned: DataFrame, table: DataFrame) -> DataFrame:
-    """The movements that match any of the analysts' rules. Invalid rules are logged and skipped."""
-    valid, defects = validate_rule_table(table, cleaned)
+    """The distinct movements that match any of the analysts' rules. Invalid rules are logged and skipped.
+
+    The conditions run as they are written, so only trusted people should be able to edit the table.
+    """
+    fact = collapse_repeats(cleaned)
+    valid, defects = validate_rule_table(table, fact)
     for priority, defect in defects.items():
         log.warning("skipping the rule with priority %d, %s", priority, defect)
     rules = list(valid.values())
-    verdict = {
-        "ordem": of_first_match(list(valid), data_type="bigint"),
-        "regra_id": of_first_match([rule.rule_id for rule in rules]),
-        "categoria_evento": of_first_match([rule.category for rule in rules]),
-        "qtd_regras": match_count(),
-    }
-    return with_matches(cleaned, rules).where(F.array_contains(MATCHES, True)).withColumns(verdict).drop(MATCHES)
+
+    def matching(rows: DataFrame) -> DataFrame:
+        return with_matches(rows, rules).where(F.array_contains(MATCHES, True))
+
+    # Unless a rule asks for the number of repeats, only matching movements need to be collapsed.
+    counts_repeats = any("qtd_ocorrencias" in rule.condition.lower() for rule in rules)
+    matches = matching(fact) if counts_repeats else collapse_repeats(matching(cleaned))
+    return matches.select(
+        *fact.columns,
+        of_first_match(list(valid), data_type="bigint").alias("ordem"),
+        of_first_match([rule.rule_id for rule in rules]).alias("regra_id"),
+        of_first_match([rule.category for rule in rules]).alias("categoria_evento"),
+        match_count().alias("qtd_regras"),
+    )

@@ -102,8 +102,8 @@ def classify_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label movements by the rules that analysts keep in a table."""
-    rules = read_input(spark, data_dir, "marking_rules")
-    return classification.apply_rule_table(movement_fact(spark, data_dir), rules)
+    cleaned = movements.clean_movements(read_input(spark, data_dir, "case_movements"))
+    return classification.apply_rule_table(cleaned, read_input(spark, data_dir, "marking_rules"))
 
 
 def dated_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def milestone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which rules are hidden by earlier ones."""
-    return rule_audit.rule_overlaps(_cleaned_movements(spark, data_dir))
+    return rule_audit.rule_overlaps(classification.event_candidates(read_input(spark, data_dir, "case_movements")))
 
 
 def rule_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +131,7 @@ def approval_term_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_audit.approval_term_census(movement_fact(spark, data_dir))
 
 
-def _cleaned_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movements.clean_movements(read_input(spark, data_dir, "case_movements"))
-
-
 def _milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     # Few movements are milestones, so classifying before collapsing spares most of the shuffle.
-    classified = classification.classify(_cleaned_movements(spark, data_dir))
-    return movements.collapse_repeats(classification.dated_milestones(classified))
+    events = classification.find_events(read_input(spark, data_dir, "case_movements"))
+    return movements.collapse_repeats(classification.dated_milestones(events).drop("ultima_regra", "qtd_regras"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.stats import count_where
 from caseflow.operators.rules import MATCHES, match_count, of_first_match, with_matches
-from caseflow.plans.silver.classification import classify, revised_rules, standard_rules
+from caseflow.plans.silver.classification import classify
+from caseflow.plans.silver.event_rules import revised_rules, standard_rules
 from caseflow.plans.silver.movements import collapse_repeats
 
 

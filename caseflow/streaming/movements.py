@@ -9,9 +9,9 @@ from caseflow.functions.stats import count_where
 from caseflow.operators.frames import summarise
 from caseflow.operators.joins import semi_join
 from caseflow.plans.gold import tables
-from caseflow.plans.gold.lifecycle import interpret_milestones
-from caseflow.plans.gold.milestones import MILESTONES, evidence_tally, with_milestones
-from caseflow.plans.silver.classification import classify_log
+from caseflow.plans.gold.lifecycle import case_timeline
+from caseflow.plans.gold.milestones import MILESTONES
+from caseflow.plans.silver.classification import find_events
 from caseflow.plans.silver.movements import clean_movements
 from caseflow.storage.appends import append_absent, read_appended
 from caseflow.storage.batches import KeyedTable
@@ -29,7 +29,7 @@ class MilestoneFeed(StreamJob):
     _IDENTITY = ("numero_processo", "categoria_evento", "data_movimento")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return classify_log(stream).select(*self._IDENTITY, "regra_aplicada").where("categoria_evento IS NOT NULL")
+        return find_events(stream).select(*self._IDENTITY, "regra_aplicada").where("categoria_evento IS NOT NULL")
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         dated = rows.where("data_movimento IS NOT NULL")
@@ -63,22 +63,19 @@ class CaseStatus(StreamJob):
         columns |= {"movimentos_recebidos": "bigint"} | dict.fromkeys(MILESTONES, "date")
         self._table = KeyedTable(spark, f"{location}/status", columns, "numero_processo")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return classify_log(stream).select("numero_processo", "categoria_evento", "movimento_codigo", "data_movimento")
-
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         batch = f"micro-batch-{batch_id}"
         if self._table.has(batch):
             return
-        tally = materialize(evidence_tally(rows))
-        stored = self._table.read(keys=tally).select("numero_processo", "movimentos_recebidos", *MILESTONES)
+        arrived = materialize(rows.groupBy("numero_processo").count())
+        stored = self._table.read(keys=arrived).select("numero_processo", "movimentos_recebidos", *MILESTONES)
         touched = (
-            semi_join(self._filings, tally.select("numero_processo"))
-            .join(summarise(tally, "numero_processo", arrived=F.sum("count")), "numero_processo")
+            semi_join(self._filings, arrived.select("numero_processo"))
+            .join(arrived, "numero_processo")
             .join(stored, "numero_processo", "left")
-            .withColumn("movimentos_recebidos", F.expr("coalesce(movimentos_recebidos, 0) + arrived"))
+            .withColumn("movimentos_recebidos", F.expr("coalesce(movimentos_recebidos, 0) + count"))
         )
-        self._table.upsert(interpret_milestones(with_milestones(touched, tally)), batch)
+        self._table.upsert(case_timeline(touched, find_events(rows)), batch)
 
     def table(self) -> DataFrame:
         return self._table.read().select(*self._STATUS, "movimentos_recebidos")
@@ -103,7 +100,7 @@ class MonthlyActivity(StreamJob):
             F.expr("left(CAST(data_movimento AS string), 7) AS ano_mes"),
             movimentos=F.count("*"),
             falencias=count_where(f"movimento_codigo = {MovementCode.BANKRUPTCY_DECREE}"),
-            extincoes=count_where(f"movimento_codigo IN ({MovementCode.FINAL_DISCHARGE}, {MovementCode.EXTINCTION})"),
+            extincoes=count_where(f"movimento_codigo IN {MovementCode.ENDINGS}"),
             atrasados=F.count_if(delay > LATE_AFTER_DAYS),
         )
 
