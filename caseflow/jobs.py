@@ -1,9 +1,7 @@
 """All ready-to-run jobs by name. Each takes a session and the folder of the input tables."""
 
 import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from types import ModuleType
 
 from caseflow.models import queries as models
 from caseflow.plans.bronze import queries as bronze
@@ -11,12 +9,11 @@ from caseflow.plans.gold import queries as gold
 from caseflow.plans.questions import queries as questions
 from caseflow.plans.refresh import full_refresh
 from caseflow.plans.silver import queries as silver
+from caseflow.session import Job
 from caseflow.streaming import queries as streaming
 
-Job = Callable[[SparkSession, str], DataFrame]
-
 
-def _public_functions(module) -> dict[str, Job]:
+def _public_functions(module: ModuleType) -> dict[str, Job]:
     return {
         name: member
         for name, member in vars(module).items()

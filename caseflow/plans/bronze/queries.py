@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.plans.bronze import fetch_audit, load, paging, quality
 from caseflow.plans.bronze.responses import with_document_identity
+from caseflow.session import job
 from caseflow.sources.inputs import input_path, read_input
 from caseflow.storage.warehouse import Warehouse
 from caseflow.storage.workspace import materialize
 
 
+@job
 def bronze_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the raw table from all full runs and return it with each document's identity."""
     responses = read_input(spark, data_dir, "search_pages")
     return with_document_identity(load.load_full_runs(Warehouse.scratch(spark, "bronze"), responses))
 
 
+@job
 def bronze_complement_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the full runs, append the complement runs, and report what each court gained."""
     warehouse = Warehouse.scratch(spark, "bronze")
@@ -34,33 +37,39 @@ def bronze_complement_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw table for its schema, null control columns and invalid JSON."""
     # The schema is itself under test, so it is taken from the files.
     return quality.gate_report(spark.read.parquet(input_path(data_dir, "case_captures")))
 
 
+@job
 def court_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per court how much was fetched and how much failed."""
     registry = read_input(spark, data_dir, "court_registry")
     return fetch_audit.court_load_report(read_input(spark, data_dir, "search_pages"), registry)
 
 
+@job
 def resume_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the page and cursor from which each unfinished run must resume."""
     return fetch_audit.resume_cursors(read_input(spark, data_dir, "search_pages"))
 
 
+@job
 def capture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw captures per court."""
     return quality.capture_summary(read_input(spark, data_dir, "case_captures"))
 
 
+@job
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which top-level fields each court sends."""
     return quality.field_census(read_input(spark, data_dir, "case_captures"))
 
 
+@job
 def keyset_paging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each court's documents into pages in a stable order."""
     return paging.assign_pages(paging.document_keys(read_input(spark, data_dir, "case_captures")))

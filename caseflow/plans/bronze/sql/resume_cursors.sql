@@ -8,7 +8,8 @@ WITH gaps AS (
 )
 SELECT g.run_id, l.tribunal_origem, next_page,
        (SELECT count(*) FROM distinct_responses r WHERE r.run_id = g.run_id AND r.page_no = next_page) AS attempts,
-       try_cast(json_extract(p.hit_list[-1], '$.sort[0]')::VARCHAR AS BIGINT) AS cursor_ms,
+       CASE WHEN json_type(p.hit_list[-1], '$.sort[0]') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(json_extract(p.hit_list[-1], '$.sort[0]') AS BIGINT) END AS cursor_ms,
        json_extract_string(p.hit_list[-1], '$.sort[1]') AS cursor_id,
        l.http_status AS last_status
 FROM gaps g

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.plans.silver.classification import find_events
+from caseflow.plans.silver.classification import milestone_events
 from caseflow.sources.inputs import read_input
 
 
 def cases_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The typed cases and the classified movements that bear on their milestones."""
-    return read_input(spark, data_dir, "court_cases"), find_events(read_input(spark, data_dir, "case_movements"))
+    movements = read_input(spark, data_dir, "case_movements")
+    return read_input(spark, data_dir, "court_cases"), milestone_events(movements)

@@ -26,10 +26,12 @@ from caseflow.plans.questions import (
 )
 from caseflow.plans.silver.cases import with_legal_regime
 from caseflow.plans.silver.movements import clean_movements
+from caseflow.session import job
 from caseflow.sources.inputs import read_input
 from caseflow.storage.warehouse import Warehouse
 
 
+@job
 def question_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, publish the nineteen result tables, and return all their figures."""
     warehouse = Warehouse.scratch(spark, "report")
@@ -37,152 +39,182 @@ def question_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.publish_answers(warehouse)
 
 
+@job
 def grant_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the time from filing a recovery to the grant of processing."""
     return grants.grant_duration(_mart(spark, data_dir))
 
 
+@job
 def grant_window_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test how much the grant duration depends on the limits of the routine-order window."""
     return grants.window_edges(_mart(spark, data_dir))
 
 
+@job
 def grant_coverage_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per court on which evidence the grants rest."""
     return grants.coverage_by_court(_mart(spark, data_dir, "tribunal_origem"))
 
 
+@job
 def proxy_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute grant coverage and duration under other routine-order windows."""
     return grants.window_sweep(*cases_and_events(spark, data_dir))
 
 
+@job
 def stay_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the protection from creditors where its end is recorded."""
     return protection.stay_duration(_mart(spark, data_dir))
 
 
+@job
 def stay_upper_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bound the protection from above by the end of the case."""
     return protection.stay_upper_bound(_mart(spark, data_dir))
 
 
+@job
 def stay_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long protection lasts, counting the cases whose end wasn't observed."""
     return protection.stay_survival(_mart_with_unit_type(spark, data_dir))
 
 
+@job
 def bankruptcy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bankruptcies with a decree and a measurable duration."""
     return bankruptcies.coverage(_mart(spark, data_dir))
 
 
+@job
 def bankruptcy_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the duration of bankruptcies under the two laws."""
     return bankruptcies.duration_by_regime(_mart(spark, data_dir))
 
 
+@job
 def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and how soon a recovery turns into a bankruptcy."""
     return bankruptcies.conversion_rates(_mart(spark, data_dir))
 
 
+@job
 def unit_type_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare recoveries between specialised and general units."""
     return units.type_contrast(_mart_with_unit_type(spark, data_dir))
 
 
+@job
 def unit_type_effect_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the chance that a specialised unit is the faster one."""
     return units.effect_size(_mart_with_unit_type(spark, data_dir))
 
 
+@job
 def effect_size_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare specialised and general units inside each court."""
     return units.effect_size_by_court(_mart_with_unit_type(spark, data_dir))
 
 
+@job
 def duration_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break down the duration of recoveries by outcome."""
     return units.duration_by_outcome(_mart(spark, data_dir))
 
 
+@job
 def unit_backlog_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track filings, endings and open cases of each unit year by year."""
     return units.backlog_by_year(_mart(spark, data_dir, *UNIT_KEY))
 
 
+@job
 def out_of_court_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the outcomes of out-of-court recoveries and the age of the open ones."""
     return out_of_court.board(_mart(spark, data_dir))
 
 
+@job
 def out_of_court_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail duration and objections of out-of-court recoveries per outcome."""
     return out_of_court.by_outcome(with_linked_counts(_mart(spark, data_dir), _cases(spark, data_dir)))
 
 
+@job
 def out_of_court_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the out-of-court recoveries that have an end of protection."""
     return out_of_court.coherence(_mart(spark, data_dir))
 
 
+@job
 def uncontested_plan_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the share of out-of-court plans approved without an objection."""
     return out_of_court.uncontested_plan_rate(with_linked_counts(_mart(spark, data_dir), _cases(spark, data_dir)))
 
 
+@job
 def incident_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count creditor incidents per recovery in two independent ways."""
     cases = _cases(spark, data_dir)
     return incidents.incidence(with_linked_counts(cases, cases))
 
 
+@job
 def incident_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare recoveries with and without a creditor incident."""
     return incidents.contrast(_mart(spark, data_dir), _cases(spark, data_dir))
 
 
+@job
 def incident_volume_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether recoveries with more incidents take longer."""
     return incidents.volume_bands(_mart(spark, data_dir), _cases(spark, data_dir))
 
 
+@job
 def unit_incident_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which units carry the most incidents, and how long their recoveries take."""
     return incidents.unit_load(_mart(spark, data_dir, *UNIT_KEY), _cases(spark, data_dir))
 
 
+@job
 def relief_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often urgent relief is recorded inside a recovery."""
     return relief.incidence(_mart(spark, data_dir))
 
 
+@job
 def relief_case_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count separate relief cases that are linked to a recovery or precede it."""
     return relief.case_precedence(_cases(spark, data_dir))
 
 
+@job
 def relief_grant_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often urgent relief is conceded."""
     return relief.grant_rate(_cases(spark, data_dir), _movements(spark, data_dir))
 
 
+@job
 def appeal_window_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute appeals to the grant or refusal of a recovery."""
     return appeals.window_attribution(_mart(spark, data_dir))
 
 
+@job
 def appeal_key_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain missing links between appeals and recoveries."""
     return appeals.key_diagnostic(_cases(spark, data_dir))
 
 
+@job
 def appeal_reversal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often an appeal overturns the grant or refusal of a recovery."""
     return appeals.reversal_rate(_mart(spark, data_dir), _movements(spark, data_dir))
 
 
+@job
 def filing_cohort_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise cases by filing year, court and class, with subtotals."""
     cases, classified = cases_and_events(spark, data_dir)
@@ -190,21 +222,25 @@ def filing_cohort_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cohort_totals(case_timeline(described, classified))
 
 
+@job
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give approximate percentiles of every duration, per class."""
     return profiles.duration_percentiles(_mart(spark, data_dir))
 
 
+@job
 def approx_movement_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile how long after filing each kind of movement occurs."""
     return profiles.movement_timing(_movements(spark, data_dir), _cases(spark, data_dir))
 
 
+@job
 def approx_active_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct cases moved in each court and year."""
     return profiles.active_cases(_movements(spark, data_dir))
 
 
+@job
 def movement_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which movement follows which, and how long the step takes."""
     return profiles.movement_transitions(_movements(spark, data_dir))

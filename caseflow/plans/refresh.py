@@ -12,6 +12,7 @@ from caseflow.plans.gold import tables as gold
 from caseflow.plans.gold.build import build_gold
 from caseflow.plans.silver import tables as silver
 from caseflow.plans.silver.build import build_silver
+from caseflow.session import job
 from caseflow.sources.inputs import read_input
 from caseflow.storage.files import Journal
 from caseflow.storage.warehouse import TableSpec, Warehouse
@@ -80,6 +81,7 @@ def refresh(warehouse: Warehouse, data_dir: str, only: str | None = None) -> dic
     return row_counts
 
 
+@job
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run a :func:`refresh` and return the stored mart. Without ``output_dir`` it starts from nothing."""
     warehouse = Warehouse(spark, output_dir) if output_dir else Warehouse.scratch(spark, "refresh")

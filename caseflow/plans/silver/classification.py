@@ -17,7 +17,7 @@ from caseflow.operators.rules import (
     rule_defect,
     with_matches,
 )
-from caseflow.plans.silver.event_rules import may_match_sql, standard_rules
+from caseflow.plans.silver.event_rules import EVENT_RULES, MILESTONE_RULES, EventRule, may_match_sql, standard_rules
 from caseflow.plans.silver.movements import clean_movements, collapse_repeats
 
 log = logging.getLogger(__name__)
@@ -45,18 +45,24 @@ def classify(cleaned: DataFrame, rules: Sequence[Rule] | None = None) -> DataFra
     return with_matches(cleaned, rules).withColumns(verdict).drop(MATCHES)
 
 
-def event_candidates(movements: DataFrame) -> DataFrame:
-    """The cleaned movements that a standard rule might match, and the routine orders."""
-    wanted = F.expr(f"movimento_codigo = {MovementCode.ROUTINE_ORDER} OR {may_match_sql()}")
+def event_candidates(movements: DataFrame, rules: Sequence[EventRule] = EVENT_RULES, also: str = "false") -> DataFrame:
+    """The cleaned movements that one of ``rules`` might match, and those that meet condition ``also``."""
+    wanted = F.expr(f"{also} OR {may_match_sql(rules)}")
     return clean_movements(compute_once(movements, "wanted", wanted).where("wanted"))
 
 
 def find_events(movements: DataFrame) -> DataFrame:
-    """The classified :func:`event_candidates`: all that the milestones need of a movement log.
+    """The cleaned and classified movements that have a category. Repeats stay, and nothing is shuffled."""
+    return classify(event_candidates(movements)).where("categoria_evento IS NOT NULL")
+
+
+def milestone_events(movements: DataFrame) -> DataFrame:
+    """The cleaned and classified part of a movement log that can date a milestone of the lifecycle.
 
     Nothing is shuffled. Repeats stay, which makes no difference to a first date.
     """
-    return classify(event_candidates(movements))
+    candidates = event_candidates(movements, MILESTONE_RULES, f"movimento_codigo = {MovementCode.ROUTINE_ORDER}")
+    return classify(candidates, [rule.as_rule() for rule in MILESTONE_RULES])
 
 
 def dated_milestones(classified: DataFrame) -> DataFrame:

@@ -33,10 +33,11 @@ class EventRule:
                 signs.append(mentions_sql(folded_sql(column), *map(fold, patterns)))
             else:
                 signs.append(mentions_sql(f"lower({column})", *patterns))
-        condition = " OR ".join(filter(None, signs))
-        if self.classes:
-            condition = f"{_one_of('classe_codigo_mov', self.classes)} AND ({condition})"
-        return Rule(self.rule_id, self.category, self.description, condition)
+        return Rule(self.rule_id, self.category, self.description, self.within_classes(_any_of(signs)))
+
+    def within_classes(self, condition: str) -> str:
+        """A SQL condition narrowed to the classes in which this rule holds."""
+        return f"{_one_of('classe_codigo_mov', self.classes)} AND ({condition})" if self.classes else condition
 
 
 # The nine rules, highest priority first: their ids, categories, and the codes and wordings they look for.
@@ -61,6 +62,9 @@ EVENT_RULES = (
     EventRule("R17", "tutela_indeferida", "A request denied.", names=["indefere", "não conced"]),
 )
 
+# The last two rules date no milestone. As they come last, leaving them out changes no other rule's verdict.
+MILESTONE_RULES = EVENT_RULES[:-2]
+
 
 def standard_rules() -> list[Rule]:
     """The rules that all durations rest on."""
@@ -76,7 +80,7 @@ def revised_rules() -> list[Rule]:
     return [*others, denied, conceded]
 
 
-def may_match_sql(rules: Sequence[EventRule] = EVENT_RULES) -> str:
+def may_match_sql(rules: Sequence[EventRule]) -> str:
     """A cheap condition on a movement as delivered that holds whenever any of ``rules`` matches.
 
     It rules out most of the log before dates are read and complements are flattened.
@@ -84,20 +88,26 @@ def may_match_sql(rules: Sequence[EventRule] = EVENT_RULES) -> str:
     complement_words = "lower(concat_ws(' ', complementos.nome, complementos.descricao))"
     signs = [
         _one_of("movimento_codigo", [code for rule in rules for code in rule.codes]),
-        mentions_sql("lower(movimento_nome)", *_key_words(rule.names for rule in rules)),
-        mentions_sql(complement_words, *_key_words(rule.complements for rule in rules)),
+        mentions_sql("lower(movimento_nome)", *_key_words(name for rule in rules for name in rule.names)),
     ]
-    return " OR ".join(filter(None, signs))
+    for rule in rules:
+        if rule.complements:
+            signs.append(rule.within_classes(mentions_sql(complement_words, *_key_words(rule.complements))))
+    return _any_of(signs)
 
 
-def _key_words(pattern_lists: Iterable[Sequence[str]]) -> list[str]:
+def _key_words(patterns: Iterable[str]) -> list[str]:
     """A few words of which any text that matches one of the patterns contains at least one."""
     words: list[str] = []
-    for pattern in sorted((pattern for patterns in pattern_lists for pattern in patterns), key=len):
+    for pattern in sorted(patterns, key=len):
         if not any(word in pattern for word in words):
             words.append(max(re.split(r"\W+", pattern), key=len))
     return words
 
 
+def _any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(filter(None, conditions))
+
+
 def _one_of(column: str, codes: Sequence[int]) -> str:
     return f"{column} IN ({', '.join(map(str, codes))})" if codes else ""

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.plans.silver import build, cases, classification, documents, movements, rule_audit, tables
 from caseflow.plans.silver.incremental import CaseStore, quarterly_batches
+from caseflow.session import job
 from caseflow.sources.inputs import read_input
 from caseflow.storage.warehouse import Warehouse
 from caseflow.storage.workspace import new_location
 
 
+@job
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all cleaned tables and return the quality metrics of the layer."""
     captures = read_input(spark, data_dir, "case_captures")
@@ -19,6 +21,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_silver(Warehouse.scratch(spark, "silver"), captures, baselines).drop("executado_em")
 
 
+@job
 def case_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the case table by merging the captures quarter by quarter."""
     store = CaseStore(spark, new_location(spark, "cases"))
@@ -27,105 +30,125 @@ def case_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.cases()
 
 
+@job
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the captures that can't become a case."""
     return build.store_quarantine(Warehouse.scratch(spark, "silver"), read_input(spark, data_dir, "case_captures"))
 
 
+@job
 def parse_case_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the usable captures into flat, typed records."""
     return documents.typed_documents(read_input(spark, data_dir, "case_captures"))
 
 
+@job
 def filing_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each filing date text is read."""
     return documents.filing_date_census(read_input(spark, data_dir, "case_captures"))
 
 
+@job
 def capture_scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the captures inside the research scope."""
     return documents.captures_in_scope(read_input(spark, data_dir, "case_captures"))
 
 
+@job
 def latest_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the latest capture of each case and count those it displaces."""
     return cases.latest_capture_report(read_input(spark, data_dir, "case_captures"))
 
 
+@job
 def silver_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed case table and return it without its nested lists."""
     stored = build.store_cases(Warehouse.scratch(spark, "silver"), read_input(spark, data_dir, "case_captures"))
     return stored.select(*tables.FLAT_CASE_COLUMNS)
 
 
+@job
 def document_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the movement history of each case's latest document."""
     log = movements.unnest_movements(cases.current_cases(read_input(spark, data_dir, "case_captures")))
     return log.withColumn("complementos_txt", movements.complement_text()).drop("complementos")
 
 
+@job
 def unit_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cases per spelling and seat of each court unit."""
     return cases.unit_name_variants(read_input(spark, data_dir, "court_cases"))
 
 
+@job
 def case_subject_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each case with each of its subjects."""
     return cases.case_subject_bridge(read_input(spark, data_dir, "court_cases"))
 
 
+@job
 def subject_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all subjects with the number of their cases."""
     return cases.subject_catalog(case_subject_bridge(spark, data_dir))
 
 
+@job
 def movement_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the movement log and collapse its repeats."""
     return movements.movement_fact(read_input(spark, data_dir, "case_movements"))
 
 
+@job
 def movement_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the defects of the movement log per court and date precision."""
     log = read_input(spark, data_dir, "case_movements")
     return movements.quality_profile(log, read_input(spark, data_dir, "court_cases"))
 
 
+@job
 def movement_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the wordings of each movement code."""
     return movements.code_names(read_input(spark, data_dir, "case_movements"))
 
 
+@job
 def classify_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every distinct movement by the standard rules."""
     return classification.classify(movement_fact(spark, data_dir))
 
 
+@job
 def apply_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label movements by the rules that analysts keep in a table."""
     cleaned = movements.clean_movements(read_input(spark, data_dir, "case_movements"))
     return classification.apply_rule_table(cleaned, read_input(spark, data_dir, "marking_rules"))
 
 
+@job
 def dated_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the classified movements that are dated to the day."""
     return Warehouse.scratch(spark, "silver").overwrite(tables.MILESTONES, _milestones(spark, data_dir))
 
 
+@job
 def milestone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count milestones per rule."""
     return rule_audit.milestone_coverage(_milestones(spark, data_dir))
 
 
+@job
 def rule_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which rules are hidden by earlier ones."""
     return rule_audit.rule_overlaps(classification.event_candidates(read_input(spark, data_dir, "case_movements")))
 
 
+@job
 def rule_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how categories shift under the revised rules."""
     return rule_audit.revision_impact(movement_fact(spark, data_dir))
 
 
+@job
 def approval_term_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the wordings that mention an approval or a plan."""
     return rule_audit.approval_term_census(movement_fact(spark, data_dir))

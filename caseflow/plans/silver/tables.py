@@ -1,6 +1,6 @@
 """The stored tables of the cleaned layer."""
 
-from caseflow.plans.bronze.load import CAPTURE_COMMENTS, CAPTURES
+from caseflow.plans.bronze.load import CAPTURES, CAPTURE_COMMENTS
 from caseflow.sources.schemas import CODED_NAME, MOVEMENT
 from caseflow.storage.warehouse import TableSpec
 

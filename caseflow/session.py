@@ -1,13 +1,20 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for. No result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+Job = Callable[..., DataFrame]
+
+# Settings that a running session still accepts.
+SQL_DEFAULTS = {
+    # The rules lower-case every movement. On accented text the JVM does that several times faster than ICU.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark remove a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than building it.
@@ -19,5 +26,23 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing are left to ``spark-submit`` unless given here."""
-    builder = SparkSession.builder.appName("caseflow").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("caseflow").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return apply_sql_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def apply_sql_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session those ``SQL_DEFAULTS`` for which its owner hasn't chosen a value."""
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def job(function: Job) -> Job:
+    """Make a function of a session and an input folder ready to run in a session started elsewhere."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return function(apply_sql_defaults(spark), *arguments, **options)
+
+    return run

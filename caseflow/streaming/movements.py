@@ -11,7 +11,7 @@ from caseflow.operators.joins import semi_join
 from caseflow.plans.gold import tables
 from caseflow.plans.gold.lifecycle import case_timeline
 from caseflow.plans.gold.milestones import MILESTONES
-from caseflow.plans.silver.classification import find_events
+from caseflow.plans.silver.classification import find_events, milestone_events
 from caseflow.plans.silver.movements import clean_movements
 from caseflow.storage.appends import append_absent, read_appended
 from caseflow.storage.batches import KeyedTable
@@ -29,7 +29,7 @@ class MilestoneFeed(StreamJob):
     _IDENTITY = ("numero_processo", "categoria_evento", "data_movimento")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return find_events(stream).select(*self._IDENTITY, "regra_aplicada").where("categoria_evento IS NOT NULL")
+        return find_events(stream).select(*self._IDENTITY, "regra_aplicada")
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         dated = rows.where("data_movimento IS NOT NULL")
@@ -75,7 +75,7 @@ class CaseStatus(StreamJob):
             .join(stored, "numero_processo", "left")
             .withColumn("movimentos_recebidos", F.expr("coalesce(movimentos_recebidos, 0) + count"))
         )
-        self._table.upsert(case_timeline(touched, find_events(rows)), batch)
+        self._table.upsert(case_timeline(touched, milestone_events(rows)), batch)
 
     def table(self) -> DataFrame:
         return self._table.read().select(*self._STATUS, "movimentos_recebidos")

@@ -28,12 +28,12 @@ def run_sql(connection: duckdb.DuckDBPyConnection, statement: str) -> pa.Table:
     return pa.table(connection.sql(statement))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table, json_columns: tuple[str, ...] = ()) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table, json_columns: tuple[str, ...] = ()) -> None:
     """Require the same column names, types and rows, in any row order.
 
     Text in ``json_columns`` is compared by the value that it denotes.
     """
-    result = actual.toArrow()
+    result = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert _columns(result) == _columns(expected)
     found, wanted = _rows(result, json_columns), _rows(expected, json_columns)
     surplus, missing = list(found - wanted), list(wanted - found)

@@ -7,7 +7,7 @@ from caseflow.storage.warehouse import Warehouse
 from tests.builders import deliver
 from tests.odd_tables import odd_tables
 
-TEST_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+TEST_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
 
 
 @pytest.fixture(scope="session")
