@@ -36,13 +36,13 @@ def mean(values: str, places: int = 1) -> Column:
     return ratio(F.sum(values), F.count(values), places)
 
 
-def percentile(days: str, share: float) -> Column:
+def percentile(values: str, share: float, data_type: str = "int") -> Column:
     """The smallest value with at least ``share`` of the non-null values at or below it.
 
     Spark merges one counter per distinct value, so for durations in days the state of a group is
     bounded by the calendar and not by the number of cases.
     """
-    return F.expr(f"CAST(percentile_disc({share}) WITHIN GROUP (ORDER BY {days}) AS int)")
+    return F.expr(f"CAST(percentile_disc({share}) WITHIN GROUP (ORDER BY {values}) AS {data_type})")
 
 
 def median(days: str) -> Column:

@@ -18,8 +18,10 @@ def propose_codes(movements: DataFrame) -> DataFrame:
     the code that it most often came with. The least vague clue that has been seen with any code
     decides; among equally vague ones, the one that points most clearly.
     """
-    wordings = materialize(movements.where("movimento_nome IS NOT NULL").groupBy("movimento_nome", "movimento_codigo").count())
-    votes = summarise(_clues(wordings.where("movimento_codigo IS NOT NULL")), *_CLUE, "movimento_codigo", votes=F.sum("count"))
+    named = movements.where("movimento_nome IS NOT NULL")
+    wordings = materialize(named.groupBy("movimento_nome", "movimento_codigo").count())
+    coded = _clues(wordings.where("movimento_codigo IS NOT NULL"))
+    votes = summarise(coded, *_CLUE, "movimento_codigo", votes=F.sum("count"))
     pointers = summarise(
         votes,
         *_CLUE,
@@ -36,12 +38,21 @@ def propose_codes(movements: DataFrame) -> DataFrame:
 
 
 def _clues(wordings: DataFrame) -> DataFrame:
-    """From exact to vague: the wording without its serial number, its plain words, their first
-    letters (which survive abbreviation), each of those alone, and nothing at all."""
+    """One row per clue of each wording.
+
+    From exact to vague, the clues are the wording without its serial number, its plain words, their
+    first letters (which survive abbreviation), each of those alone, and nothing at all.
+    """
     stems = wordings.withColumn("stem", F.trim(F.regexp_replace(F.lower("movimento_nome"), r" nº [0-9]+\z", "")))
     unnumbered = F.regexp_replace(F.expr(folded_sql("stem")), r"\snº\s[0-9]+", " ")
     words = stems.withColumn("words", F.regexp_extract_all(unnumbered, F.lit(r"(\p{L}+)")))
-    beginnings = "transform(words, word -> left(word, 3))"
-    levels = f"array(stem), array(array_join(words, ' ')), array(array_join({beginnings}, ' ')), array_distinct({beginnings}), array('')"
-    by_vagueness = words.selectExpr(*wordings.columns, f"posexplode(array({levels})) AS (vagueness, clues)")
-    return by_vagueness.selectExpr(*wordings.columns, "vagueness", "explode(clues) AS clue")
+    beginnings = F.expr("transform(words, word -> left(word, 3))")
+    levels = F.array(
+        F.array("stem"),
+        F.array(F.array_join("words", " ")),
+        F.array(F.array_join(beginnings, " ")),
+        F.array_distinct(beginnings),
+        F.array(F.lit("")),
+    )
+    by_vagueness = words.select(*wordings.columns, F.posexplode(levels).alias("vagueness", "clues"))
+    return by_vagueness.select(*wordings.columns, "vagueness", F.explode("clues").alias("clue"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.stats import count_where, median, percentile
 from caseflow.models.traits import HELD_OUT, held_out_auc, trait, with_probability
 from caseflow.operators.frames import summarise
-from caseflow.operators.joins import lookup_join
+from caseflow.operators.joins import Lookup
 from caseflow.plans.gold.milestones import BY_CATEGORY
 from caseflow.plans.gold.populations import IS_RECOVERY
 from caseflow.plans.silver.cases import with_legal_regime
@@ -42,7 +42,8 @@ def infer_approvals(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
     a case's own approval, so the rows marked ``held_out`` show how well the pattern works.
     """
     history = materialize(_first_occurrences(cases, classify(cleaned, [PLAN_APPROVAL.as_rule()])))
-    described = lookup_join(history, _learn_kinds(history), ["kind"], spread_by=["numero_processo"])
+    described = Lookup(_learn_kinds(history), ["kind"]).join_to(history, spread_by=["numero_processo"])
+    expected_on = F.date_add("first_day", "lag")
     examples = summarise(
         described,
         "numero_processo",
@@ -51,7 +52,7 @@ def infer_approvals(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
         approved_on=F.min("approved_on"),
         trace=F.expr(f"max(CASE WHEN worded_as_approval THEN 1 WHEN share >= {TRACE_SHARE} THEN share END)"),
         traits=F.expr(f"collect_list(CASE WHEN coalesce(share, 0) < {TRACE_SHARE} AND also_otherwise THEN kind END)"),
-        estimate=F.expr("min_by(date_add(first_day, lag), CASE WHEN first_day + lag IS NOT NULL THEN struct(spread, kind) END)"),
+        estimate=F.min_by(expected_on, F.when(expected_on.isNotNull(), F.struct("spread", "kind"))),
     ).withColumn("recorded", F.isnotnull("approved_on"))
     scored = with_probability(materialize(examples), "recorded", "escore_padrao")
 
@@ -65,7 +66,7 @@ def infer_approvals(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
         "escore_padrao",
         "round(probability, 6) AS probabilidade",
         "NOT recorded AND probability >= 0.5 AS homologacao_inferida",
-        "CASE WHEN NOT recorded AND estimate IS NOT NULL THEN greatest(estimate, data_ajuizamento) END AS data_estimada",
+        "if(recorded OR estimate IS NULL, NULL, greatest(estimate, data_ajuizamento)) AS data_estimada",
     )
 
 
@@ -83,8 +84,11 @@ def _first_occurrences(cases: DataFrame, classified: DataFrame) -> DataFrame:
     ).withColumn("kind", trait("code", "movimento_codigo"))
     recoveries = with_legal_regime(cases).where(IS_RECOVERY)
     recoveries = recoveries.selectExpr("numero_processo", "data_ajuizamento", f"{HELD_OUT} AS held_out")
-    filings = recoveries.selectExpr("*", f"'{_FILING}' AS kind", "data_ajuizamento AS first_day", "true AS also_otherwise")
-    return recoveries.join(kinds.drop("movimento_codigo"), "numero_processo").unionByName(filings, allowMissingColumns=True)
+    filings = recoveries.selectExpr(
+        "*", f"'{_FILING}' AS kind", "data_ajuizamento AS first_day", "true AS also_otherwise"
+    )
+    moves = recoveries.join(kinds.drop("movimento_codigo"), "numero_processo")
+    return moves.unionByName(filings, allowMissingColumns=True)
 
 
 def _learn_kinds(history: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.storage.workspace import materialize
@@ -14,16 +14,21 @@ MAX_SLICES_PER_KEY = 50_000
 MAX_SPLIT_KEYS = 10_000
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per key that is expected, but not known, to be small.
+class Lookup:
+    """A table with one row per key that is expected, but not known, to be small.
 
-    The lookup is computed and measured first. It is broadcast if it fits, and joined through
-    :func:`salted_join` otherwise.
+    It is computed and measured once, when the object is made.
     """
-    lookup, fits = _measure(lookup)
-    if fits:
-        return rows.join(F.broadcast(lookup), list(keys), "left")
-    return salted_join(rows, lookup, keys, spread_by)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._fits = _measure(rows)
+        self._keys = list(keys)
+
+    def join_to(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add the lookup's columns to ``rows``: by broadcast if it fits, else by :func:`salted_join`."""
+        if self._fits:
+            return rows.join(F.broadcast(self._rows), self._keys, "left")
+        return salted_join(rows, self._rows, self._keys, spread_by)
 
 
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "left",
     key_counts_from: DataFrame | None = None,
 ) -> DataFrame:

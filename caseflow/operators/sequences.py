@@ -5,37 +5,44 @@ from pyspark.sql import functions as F
 
 PERIOD_DAYS = 512
 
+# An event is held as one number that sorts by day and then by label, so that aggregates stay hash-based.
+_LABELS = 2**32
+_LOWEST_LABEL = -(2**31)
+
 
 def consecutive_steps(events: DataFrame, key: str, day: str, label: str) -> DataFrame:
-    """The steps between neighbouring distinct events of each key, ordered by day and then label.
+    """The steps between neighbouring distinct events of each key, ordered by day and then integer label.
 
-    Returns ``key``, ``from_label``, ``to_label`` and ``days``. Each sequence is cut into periods
-    that are ordered independently, and the steps across periods are found among the first and last
-    events of the periods. No window sees more than the distinct events of one key in one period.
+    Returns ``key``, ``from_label``, ``to_label`` and ``days``; events with a null are left out. Each
+    sequence is cut into periods that are ordered independently, and a step across periods leads from
+    the last event of one to the first of the next. No window sees more than the distinct events of
+    one key in one period.
     """
-    distinct = events.selectExpr(key, f"{day} AS _day", f"{label} AS _label").dropna().distinct()
-    in_period = Window.partitionBy(key, "_period").orderBy("_day", "_label")
-    ordered = distinct.withColumn("_period", F.expr(f"floor(unix_date(_day) / {PERIOD_DAYS})")).withColumns(
-        {
-            "_day_before": F.lag("_day").over(in_period),
-            "_label_before": F.lag("_label").over(in_period),
-            "_day_after": F.lead("_day").over(in_period),
-        }
-    )
-    within = ordered.where("_day_before IS NOT NULL")
+    event = f"unix_date({day}) * {_LABELS} + {label} - ({_LOWEST_LABEL})"
+    numbered = events.selectExpr(key, f"{event} AS _event").dropna().distinct()
+    placed = numbered.withColumn("_period", F.expr(f"floor({_day_of('_event')} / {PERIOD_DAYS})"))
+
+    in_period = Window.partitionBy(key, "_period").orderBy("_event")
+    within = placed.select(key, F.lag("_event").over(in_period).alias("_from"), F.col("_event").alias("_to"))
+
+    periods = placed.groupBy(key, "_period").agg(F.min("_event").alias("_to"), F.max("_event").alias("_last"))
+    across = periods.select(key, F.lag("_last").over(Window.partitionBy(key).orderBy("_period")).alias("_from"), "_to")
 
-    in_sequence = Window.partitionBy(key).orderBy("_day", "_label")
-    across = (
-        ordered.where("_day_before IS NULL OR _day_after IS NULL")
-        .select(
+    return (
+        within.unionByName(across)
+        .where("_from IS NOT NULL")
+        .selectExpr(
             key,
-            "_day",
-            "_label",
-            F.isnull("_day_before").alias("_opens_period"),
-            F.lag("_day").over(in_sequence).alias("_day_before"),
-            F.lag("_label").over(in_sequence).alias("_label_before"),
+            f"{_label_of('_from')} AS from_label",
+            f"{_label_of('_to')} AS to_label",
+            f"CAST({_day_of('_to')} - {_day_of('_from')} AS int) AS days",
         )
-        .where("_opens_period AND _day_before IS NOT NULL")
     )
-    step = (key, "_label_before AS from_label", "_label AS to_label", "datediff(_day, _day_before) AS days")
-    return within.selectExpr(*step).unionByName(across.selectExpr(*step))
+
+
+def _day_of(event: str) -> str:
+    return f"shiftright({event}, 32)"
+
+
+def _label_of(event: str) -> str:
+    return f"CAST(pmod({event}, {_LABELS}) + ({_LOWEST_LABEL}) AS int)"

@@ -1,16 +1,17 @@
 """Writing the raw table: a full load, complements after failed runs, and repeated deliveries."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from caseflow.functions.stats import total
-from caseflow.operators.concurrency import run_together
-from caseflow.operators.gates import GateFailed
-from caseflow.operators.joins import lookup_join
+from caseflow.operators.frames import summarise
+from caseflow.operators.gates import require
+from caseflow.operators.joins import salted_join, semi_join
 from caseflow.plans.bronze.responses import PAGE_KEY, accepted_pages, hit_count, unwrap_hits
 from caseflow.storage.appends import append_absent
 from caseflow.storage.warehouse import TableSpec, Warehouse
-from caseflow.storage.workspace import materialize
 
 CAPTURE_COMMENTS = {
     "raw_payload": "The case document as JSON, with every field that the court sent.",
@@ -25,6 +26,7 @@ CAPTURES = TableSpec(
 )
 
 _HIT_KEY = (*PAGE_KEY, "posicao")
+_IS_COMPLEMENT = "run_kind = 'complement'"
 
 
 def load_full_runs(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
@@ -32,33 +34,25 @@ def load_full_runs(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
     A run is one batch: all its documents carry the time of its last response.
     """
-    pages = accepted_pages(responses).where("run_kind = 'full'")
-    run_ends = responses.groupBy("run_id").agg(F.max("fetched_at").alias("ingestion_timestamp"))
-
-    def store() -> DataFrame:
-        stamped = lookup_join(pages, run_ends, ["run_id"], spread_by=["page_no"])
-        return warehouse.overwrite(CAPTURES, unwrap_hits(stamped))
-
-    def count_hits() -> DataFrame:
-        return materialize(pages.groupBy("tribunal_origem").agg(F.sum(hit_count()).alias("hits")))
-
-    stored, hits_read = run_together(warehouse.spark, [store, count_hits])
-    verify_row_counts(stored, hits_read)
+    pages = accepted_pages(responses).where("run_kind = 'full'").join(_run_end_per_page(responses), list(PAGE_KEY))
+
+    # The hits are counted as the pages go by, so that no body is parsed a second time for the check.
+    courts = [court for (court,) in responses.select(F.upper("tribunal")).distinct().collect()]
+    tallies = [total(F.when(F.col("tribunal_origem") == court, hit_count())) for court in courts]
+    hits_read = Observation()
+    stored = warehouse.overwrite(CAPTURES, unwrap_hits(pages.observe(hits_read, F.array(*tallies).alias("hits"))))
+    verify_row_counts(stored, dict(zip(courts, hits_read.get["hits"], strict=True)))
     return stored
 
 
-def verify_row_counts(stored: DataFrame, hits_read: DataFrame) -> None:
-    """Raise :class:`GateFailed` for the courts whose stored rows differ from their ``hits``."""
-    differences = (
-        stored.selectExpr("tribunal_origem", "1L AS rows")
-        .unionByName(hits_read, allowMissingColumns=True)
-        .groupBy("tribunal_origem")
-        .agg(total("rows").alias("rows"), total("hits").alias("hits"))
-        .where("rows <> hits")
-    )
-    failures = [f"{court} has {rows} rows for {hits} hits" for court, rows, hits in differences.collect()]
-    if failures:
-        raise GateFailed("raw table load", failures)
+def verify_row_counts(stored: DataFrame, hits_per_court: Mapping[str, int]) -> None:
+    """Raise :class:`GateFailed` for the courts whose stored rows differ from the hits that were read."""
+    rows_per_court = dict(stored.groupBy("tribunal_origem").count().collect())
+    checks = {}
+    for court in sorted({*rows_per_court, *hits_per_court}):
+        rows, hits = rows_per_court.get(court, 0), hits_per_court.get(court, 0)
+        checks[f"{court} has {rows} rows for {hits} hits"] = rows == hits
+    require("raw table load", checks)
 
 
 def append_complement_runs(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
@@ -68,7 +62,7 @@ def append_complement_runs(warehouse: Warehouse, responses: DataFrame) -> DataFr
     Rows and the record of having stored them are thus committed together, and a restart at any
     point adds exactly the missing hits.
     """
-    pages = accepted_pages(responses).where("run_kind = 'complement'")
+    pages = accepted_pages(_complement_contenders(responses)).where(_IS_COMPLEMENT)
     hits = unwrap_hits(pages.withColumnRenamed("fetched_at", "ingestion_timestamp"))
     append_absent(hits.select(*CAPTURES.columns, *_HIT_KEY), warehouse.location(CAPTURES.name), _HIT_KEY)
     return warehouse.read(CAPTURES)
@@ -82,3 +76,17 @@ def append_new_captures(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     identity = [F.sha2("raw_payload", 256).alias("digest"), "tribunal_origem", "ingestion_timestamp"]
     append_absent(CAPTURES.conform(delivery), warehouse.location(CAPTURES.name), identity)
     return warehouse.read(CAPTURES)
+
+
+def _run_end_per_page(responses: DataFrame) -> DataFrame:
+    """The time of each run's last response, keyed by page so that the bodies needn't move to meet it."""
+    pages = summarise(responses, *PAGE_KEY, last_fetch=F.max("fetched_at"))
+    runs = summarise(pages, "run_id", ingestion_timestamp=F.max("last_fetch"))
+    return salted_join(pages.select(*PAGE_KEY), runs, ["run_id"], spread_by=["page_no"])
+
+
+def _complement_contenders(responses: DataFrame) -> DataFrame:
+    """The complement responses, and any others for the same pages. The rest is never parsed."""
+    pages = summarise(responses, *PAGE_KEY, mixed=F.expr(f"any({_IS_COMPLEMENT}) AND NOT every({_IS_COMPLEMENT})"))
+    rivals = semi_join(responses.where(f"NOT {_IS_COMPLEMENT}"), pages.where("mixed").select(*PAGE_KEY))
+    return responses.where(_IS_COMPLEMENT).unionByName(rivals)

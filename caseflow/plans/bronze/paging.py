@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.frames import spread
-from caseflow.operators.joins import lookup_join
+from caseflow.operators.joins import Lookup
 from caseflow.operators.json_objects import with_json_object
 from caseflow.operators.ranking import number_rows
 
@@ -27,7 +27,7 @@ def assign_pages(keys: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """
     numbered = number_rows(keys, ["tribunal_origem", *_CURSOR], "number")
     courts = numbered.groupBy("tribunal_origem").agg(F.min("number").alias("lowest"), F.max("number").alias("highest"))
-    return lookup_join(numbered, courts, ["tribunal_origem"], spread_by=["number"]).selectExpr(
+    return Lookup(courts, ["tribunal_origem"]).join_to(numbered, spread_by=["number"]).selectExpr(
         "tribunal_origem",
         *_CURSOR,
         f"CAST((number - lowest) div {page_size} + 1 AS int) AS page_no",

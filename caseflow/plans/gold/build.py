@@ -11,6 +11,7 @@ from caseflow.plans.gold.dimensions import Dimensions, build_dimensions, calenda
 from caseflow.plans.gold.incidents import incident_fact, with_linked_counts
 from caseflow.plans.gold.lifecycle import lifecycle_fact
 from caseflow.plans.gold.mart import in_mart_terms
+from caseflow.plans.gold.milestones import evidence
 from caseflow.storage.catalog import catalog_columns
 from caseflow.storage.warehouse import Warehouse
 from caseflow.storage.workspace import materialize
@@ -31,12 +32,12 @@ def load_star(warehouse: Warehouse, cases: DataFrame, classified: DataFrame, run
     The lifecycle fact is staged and checked before any table is touched, so if it fails the old
     fact stays, together with the dimensions that its keys point to. The movements are read once.
     """
-    dimensions = build_dimensions(cases)
-    staged = materialize(lifecycle_fact(dimensions.cases, classified))
+    dimensions, fact = build_star(cases, classified)
+    staged = materialize(fact)
     lifecycle_figures = quality.check_lifecycle(staged)
 
-    def stamped(fact: DataFrame) -> DataFrame:
-        return fact.withColumn(tables.LOAD_TIME, F.lit(run_time))
+    def stamped(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(tables.LOAD_TIME, F.lit(run_time))
 
     # Every question starts from one class; sorted files let such a read skip the others.
     mart = with_linked_counts(in_mart_terms(staged), cases).sortWithinPartitions("classe_codigo")
@@ -46,14 +47,18 @@ def load_star(warehouse: Warehouse, cases: DataFrame, classified: DataFrame, run
             lambda: quality.check_incidents(warehouse.overwrite(tables.INCIDENTS, stamped(incident_fact(cases)))),
             lambda: quality.check_mart(warehouse.overwrite(tables.MART, mart)),
             lambda: warehouse.overwrite(tables.LIFECYCLE, stamped(staged)),
-            lambda: _store_dimensions(warehouse, dimensions),
+            lambda: warehouse.overwrite(tables.CASES, dimensions.cases),
+            lambda: warehouse.overwrite(tables.UNITS, dimensions.units),
+            lambda: warehouse.overwrite(tables.CLASSES, dimensions.classes),
+            lambda: warehouse.overwrite(tables.CALENDAR, calendar(warehouse.spark)),
         ],
     )
     return lifecycle_figures | incident_figures | mart_figures
 
 
-def _store_dimensions(warehouse: Warehouse, dimensions: Dimensions) -> None:
-    warehouse.overwrite(tables.CALENDAR, calendar(warehouse.spark))
-    warehouse.overwrite(tables.CLASSES, dimensions.classes)
-    warehouse.overwrite(tables.UNITS, dimensions.units)
-    warehouse.overwrite(tables.CASES, dimensions.cases)
+def build_star(cases: DataFrame, classified: DataFrame) -> tuple[Dimensions, DataFrame]:
+    """The dimensions and the lifecycle fact. The movements are reduced while the keys are handed out."""
+    dimensions, days = run_together(
+        cases.sparkSession, [lambda: build_dimensions(cases), lambda: materialize(evidence(classified))]
+    )
+    return dimensions, lifecycle_fact(dimensions.cases, days)

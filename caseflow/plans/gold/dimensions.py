@@ -10,7 +10,7 @@ from caseflow.functions.dates import date_key
 from caseflow.functions.stats import count_where
 from caseflow.functions.text import mentions_sql
 from caseflow.operators.concurrency import run_together
-from caseflow.operators.joins import lookup_join
+from caseflow.operators.joins import Lookup
 from caseflow.operators.ranking import number_rows
 from caseflow.plans.gold import tables
 from caseflow.plans.silver.cases import with_legal_regime
@@ -91,7 +91,7 @@ def unit_dimension(cases: DataFrame) -> DataFrame:
 
 def with_unit_type(rows: DataFrame, cases: DataFrame) -> DataFrame:
     """Add to rows of cases whether their unit is specialised, judged by its name on all ``cases``."""
-    return _look_up(rows, court_units(cases).select(*UNIT_KEY, "eh_especializada"), UNIT_KEY)
+    return _look_up(rows, Lookup(court_units(cases).select(*UNIT_KEY, "eh_especializada"), UNIT_KEY))
 
 
 def build_dimensions(cases: DataFrame) -> Dimensions:
@@ -102,18 +102,15 @@ def build_dimensions(cases: DataFrame) -> Dimensions:
     described = cases.select(
         "numero_processo", *UNIT_KEY, "grau_jurisdicao", "classe_codigo", "classe_nome", "data_ajuizamento"
     )
-    classes, units, numbered = run_together(
+    (classes, class_keys), (units, unit_keys), numbered = run_together(
         cases.sparkSession,
         [
-            lambda: class_dimension(cases),
-            lambda: unit_dimension(cases),
+            lambda: _classes_and_keys(cases),
+            lambda: _units_and_keys(cases),
             lambda: number_rows(described, ["numero_processo"], "sk_processo"),
         ],
     )
-    class_keys = classes.groupBy("classe_codigo").agg(F.min("sk_classe").alias("sk_classe"))
-    unit_key = ["orgao_julgador_codigo", "tribunal_sigla"]
-    keyed = _look_up(numbered.withColumnRenamed("tribunal_origem", "tribunal_sigla"), class_keys, ["classe_codigo"])
-    keyed = _look_up(keyed, units.select(*unit_key, "sk_orgao_julgador", "eh_especializada"), unit_key)
+    keyed = _look_up(numbered.withColumnRenamed("tribunal_origem", "tribunal_sigla"), class_keys, unit_keys)
     filing_key = F.when(F.expr(FILED_IN_CALENDAR), date_key("data_ajuizamento"))
     keyed = with_legal_regime(keyed.withColumn("sk_tempo_ajuizamento", filing_key))
     return Dimensions(classes, units, keyed.select(*tables.CASES.columns, "eh_especializada"))
@@ -124,7 +121,7 @@ def key_audit(cases: DataFrame) -> DataFrame:
     classes = _class_names(cases).groupBy("classe_codigo").agg(F.count("*").alias("class_names"))
     units = court_units(cases).select(*UNIT_KEY, F.col("orgao_julgador_nome").alias("unit_name"))
     return (
-        _look_up(_look_up(cases, classes, ["classe_codigo"]), units, UNIT_KEY)
+        _look_up(cases, Lookup(classes, ["classe_codigo"]), Lookup(units, UNIT_KEY))
         .groupBy(F.col("tribunal_origem").alias("tribunal_sigla"))
         .agg(
             F.count("*").alias("processos"),
@@ -141,5 +138,19 @@ def _class_names(cases: DataFrame) -> DataFrame:
     return cases.where("classe_codigo IS NOT NULL").select("classe_codigo", "classe_nome").distinct()
 
 
-def _look_up(cases: DataFrame, lookup: DataFrame, keys) -> DataFrame:
-    return lookup_join(cases, lookup, keys, spread_by=["numero_processo"])
+def _classes_and_keys(cases: DataFrame) -> tuple[DataFrame, Lookup]:
+    classes = class_dimension(cases)
+    lowest_keys = classes.groupBy("classe_codigo").agg(F.min("sk_classe").alias("sk_classe"))
+    return classes, Lookup(lowest_keys, ["classe_codigo"])
+
+
+def _units_and_keys(cases: DataFrame) -> tuple[DataFrame, Lookup]:
+    units = unit_dimension(cases)
+    key = ["orgao_julgador_codigo", "tribunal_sigla"]
+    return units, Lookup(units.select(*key, "sk_orgao_julgador", "eh_especializada"), key)
+
+
+def _look_up(cases: DataFrame, *lookups: Lookup) -> DataFrame:
+    for lookup in lookups:
+        cases = lookup.join_to(cases, spread_by=["numero_processo"])
+    return cases

@@ -43,7 +43,7 @@ class MartStore:
         if self._table.has(batch):
             return
         days = materialize(evidence(classified))
-        touched = self._table.read(keys=days).select(*_FIXED_COLUMNS, *MILESTONES)
+        touched = self._table.fetch(days).select(*_FIXED_COLUMNS, *MILESTONES)
         self._table.upsert(in_mart_terms(interpret_milestones(with_milestones(touched, days))), batch)
 
     def read(self) -> DataFrame:

@@ -73,9 +73,9 @@ def interpret_milestones(milestones: DataFrame) -> DataFrame:
     )
 
 
-def lifecycle_fact(case_dimension: DataFrame, classified: DataFrame) -> DataFrame:
-    """The timeline of every case of the dimension, under the column names of the central fact."""
-    return case_timeline(case_dimension, classified).selectExpr(
+def lifecycle_fact(case_dimension: DataFrame, days: DataFrame) -> DataFrame:
+    """The central fact: the timeline of every case of the dimension, from its :func:`evidence` days."""
+    return interpret_milestones(with_milestones(case_dimension, days)).selectExpr(
         "*",
         "sk_tempo_ajuizamento AS sk_tempo",
         "data_ajuizamento AS data_inicio_processo",

@@ -42,23 +42,23 @@ def first_milestones(milestones: DataFrame) -> DataFrame:
     )
 
 
+def evidence_rows(classified: DataFrame) -> DataFrame:
+    """The movements that can date one of the milestones, cut down to what the conditions read."""
+    code_matters = f"movimento_codigo IN ({MovementCode.ROUTINE_ORDER}, {MovementCode.FINAL_DISCHARGE})"
+    return classified.where(f"categoria_evento IS NOT NULL OR {code_matters}").selectExpr(
+        "numero_processo",
+        "categoria_evento",
+        f"CASE WHEN {code_matters} THEN movimento_codigo END AS movimento_codigo",
+        "data_movimento",
+    )
+
+
 def evidence(classified: DataFrame) -> DataFrame:
-    """The distinct days on which a case shows something that can date one of the milestones.
+    """The distinct :func:`evidence_rows`, which are all that reaches the join with the cases.
 
-    This is all that reaches the join with the cases. However many movements a case has, it is left
-    with a few rows per calendar day at most.
+    However many movements a case has, it is left with a few rows per calendar day at most.
     """
-    code_matters = f"movimento_codigo IN ({MovementCode.ROUTINE_ORDER}, {MovementCode.FINAL_DISCHARGE})"
-    return (
-        classified.where(f"categoria_evento IS NOT NULL OR {code_matters}")
-        .selectExpr(
-            "numero_processo",
-            "categoria_evento",
-            f"CASE WHEN {code_matters} THEN movimento_codigo END AS movimento_codigo",
-            "data_movimento",
-        )
-        .distinct()
-    )
+    return evidence_rows(classified).distinct()
 
 
 def with_milestones(cases: DataFrame, days: DataFrame, milestones: Mapping[str, str] = MILESTONES) -> DataFrame:

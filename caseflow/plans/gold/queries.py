@@ -157,8 +157,7 @@ def case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def lifecycle_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the central fact with keys, milestones, indicators and durations."""
-    cases, classified = cases_and_events(spark, data_dir)
-    fact = lifecycle.lifecycle_fact(dimensions.build_dimensions(cases).cases, classified)
+    _, fact = build.build_star(*cases_and_events(spark, data_dir))
     return tables.LIFECYCLE.conform(fact, without=tables.LOAD_TIME)
 
 

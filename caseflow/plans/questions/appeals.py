@@ -131,6 +131,7 @@ def _with_appealed_recovery(linked: DataFrame) -> DataFrame:
 
 
 def _recorded_judgments(movements: DataFrame) -> DataFrame:
-    judgments = movements.where(F.col("movimento_codigo").isin(*MovementCode.APPEAL_ALLOWED, *MovementCode.APPEAL_DENIED))
-    allowed = F.col("movimento_codigo").isin(*MovementCode.APPEAL_ALLOWED).alias("allowed")
+    code = F.col("movimento_codigo")
+    judgments = movements.where(code.isin(*MovementCode.APPEAL_ALLOWED, *MovementCode.APPEAL_DENIED))
+    allowed = code.isin(*MovementCode.APPEAL_ALLOWED).alias("allowed")
     return summarise(judgments, "numero_processo", recorded=F.max(F.struct("data_movimento", allowed))["allowed"])

@@ -66,7 +66,10 @@ def coverage_by_court(mart: DataFrame) -> DataFrame:
 
 
 def window_sweep(
-    cases: DataFrame, classified: DataFrame, floors: Sequence[int] = (7, 15, 30), ceilings: Sequence[int] = (90, 180, 365)
+    cases: DataFrame,
+    classified: DataFrame,
+    floors: Sequence[int] = (7, 15, 30),
+    ceilings: Sequence[int] = (90, 180, 365),
 ) -> DataFrame:
     """Grant coverage and duration under each combination of limits for the routine-order window.
 

@@ -7,41 +7,27 @@ share its link key. The mart's own counters leave out general claims and undated
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.case_number import LINK_KEY, with_link_key
-from caseflow.functions.stats import count_where, median, percent, ratio, total
+from caseflow.functions.stats import count_where, mean, median, percent, percentile
 from caseflow.operators.frames import summarise
-from caseflow.operators.histograms import weighted_percentile, with_cumulative_weight
-from caseflow.plans.gold.incidents import with_linked_counts
+from caseflow.plans.gold.incidents import INCIDENT_COUNTS, with_linked_counts
 from caseflow.plans.gold.populations import IS_CREDITOR_INCIDENT, IS_RECOVERY
 
 
 def incidence(mart: DataFrame) -> DataFrame:
     """Incidents per recovery, by the mart's counters and by the direct count.
 
-    Recoveries that share a key share a count, so keys are summarised first and weighted by their
-    recoveries. N incidents allow only about sqrt(2N) distinct counts, which bounds the histogram.
+    N incidents allow only about sqrt(2N) distinct counts, which bounds the state of the percentiles.
     """
-    keys = summarise(
-        with_link_key(mart.where(f"({IS_RECOVERY}) OR {IS_CREDITOR_INCIDENT}")),
-        *LINK_KEY,
-        direct=count_where(IS_CREDITOR_INCIDENT),
-        recoveries=count_where(IS_RECOVERY),
-        claims=F.expr(f"sum(CASE WHEN {IS_RECOVERY} THEN qtd_habilitacoes END)"),
-        objections=F.expr(f"sum(CASE WHEN {IS_RECOVERY} THEN qtd_impugnacoes END)"),
-    )
-    sums = {name: F.sum(name) for name in ("recoveries", "claims", "objections")}
-    histogram = summarise(keys.where("recoveries > 0"), "direct", **sums)
-    incidents = F.expr("sum(direct * recoveries)")
     return summarise(
-        with_cumulative_weight(histogram, [], "direct", "recoveries"),
-        total_rj=total("recoveries"),
-        hab_via_contador=sums["claims"],
-        imp_via_contador=sums["objections"],
-        incidentes_via_filho=incidents,
-        media_incidentes_por_rj=ratio(incidents, sums["recoveries"], places=2),
-        mediana_incidentes=weighted_percentile("direct", 50),
-        p90_incidentes=weighted_percentile("direct", 90),
-        pct_rj_com_incidente=percent(F.expr("sum(if(direct > 0, recoveries, 0))"), sums["recoveries"]),
+        _counted_recoveries(mart),
+        total_rj=F.count("*"),
+        hab_via_contador=F.sum("qtd_habilitacoes"),
+        imp_via_contador=F.sum("qtd_impugnacoes"),
+        incidentes_via_filho=F.sum("direct"),
+        media_incidentes_por_rj=mean("direct", places=2),
+        mediana_incidentes=percentile("direct", 0.5, "bigint"),
+        p90_incidentes=percentile("direct", 0.9, "bigint"),
+        pct_rj_com_incidente=percent(count_where("direct > 0"), F.count("*")),
         max_incidentes=F.max("direct"),
     )
 
@@ -49,7 +35,7 @@ def incidence(mart: DataFrame) -> DataFrame:
 def contrast(mart: DataFrame, cases: DataFrame | None = None) -> DataFrame:
     """Durations of recoveries with and without an incident, counted among ``cases`` or else the mart."""
     return summarise(
-        _with_direct_count(mart, cases),
+        _counted_recoveries(mart, cases),
         F.expr("if(direct > 0, 'com incidente', 'sem incidente') AS grupo"),
         qtd_rj=F.count("*"),
         **_duration_figures(),
@@ -60,7 +46,7 @@ def volume_bands(mart: DataFrame, cases: DataFrame | None = None) -> DataFrame:
     """Durations of recoveries by their number of incidents, counted among ``cases`` or else the mart."""
     band = "CASE WHEN direct = 0 THEN '0' WHEN direct <= 5 THEN '1-5' WHEN direct <= 20 THEN '6-20' ELSE '>20' END"
     return summarise(
-        _with_direct_count(mart, cases),
+        _counted_recoveries(mart, cases),
         F.expr(f"{band} AS faixa"),
         qtd_rj=F.count("*"),
         incidentes=F.sum("direct"),
@@ -74,20 +60,22 @@ def unit_load(mart: DataFrame, cases: DataFrame | None = None) -> DataFrame:
     ``mart`` must carry each case's court and unit. Recoveries without a unit form one row per court.
     """
     return summarise(
-        _with_direct_count(mart, cases),
+        _counted_recoveries(mart, cases),
         "tribunal_origem",
         "orgao_julgador_codigo",
         qtd_rj=F.count("*"),
         rj_ativas=count_where("cenario_desfecho = 'ativo'"),
         incidentes=F.sum("direct"),
-        incidentes_por_rj=ratio(F.sum("direct"), F.count("*"), places=2),
+        incidentes_por_rj=mean("direct", places=2),
         **_duration_figures(),
     )
 
 
-def _with_direct_count(mart: DataFrame, cases: DataFrame | None) -> DataFrame:
-    counted_among = mart if cases is None else cases
-    return with_linked_counts(mart.where(IS_RECOVERY), counted_among, {"direct": IS_CREDITOR_INCIDENT})
+def _counted_recoveries(mart: DataFrame, cases: DataFrame | None = None) -> DataFrame:
+    """The recoveries with their ``direct`` count, and with the mart's counters if they lack them."""
+    counts = {name: condition for name, condition in INCIDENT_COUNTS.items() if name not in mart.columns}
+    counts["direct"] = IS_CREDITOR_INCIDENT
+    return with_linked_counts(mart.where(IS_RECOVERY), mart if cases is None else cases, counts)
 
 
 def _duration_figures() -> dict[str, Column]:

@@ -38,11 +38,12 @@ def cohort_totals(timeline: DataFrame) -> DataFrame:
         days=F.sum("days"),
         measured=F.count("days"),
     )
-    return cells.rollup(*cohort).agg(
+    totals = cells.rollup(*cohort).agg(
         F.expr(f"{len(cohort)} - bit_count(grouping_id()) AS nivel"),
         *(F.sum(name).alias(name) for name in ("processos", "deferidos", "falencias", "encerrados")),
         ratio(F.sum("days"), F.sum("measured"), places=1).alias("media_dias_total"),
-    ).selectExpr("nivel", "* EXCEPT (nivel)")
+    )
+    return totals.selectExpr("nivel", "* EXCEPT (nivel)")
 
 
 def duration_percentiles(mart: DataFrame, accuracy: int = 20_000) -> DataFrame:
@@ -53,7 +54,7 @@ def duration_percentiles(mart: DataFrame, accuracy: int = 20_000) -> DataFrame:
 
 def movement_timing(cleaned: DataFrame, cases: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Percentiles of the days from filing to each kind of movement, per class of case."""
-    coded = cleaned.where("movimento_codigo IS NOT NULL").select("numero_processo", "movimento_codigo", "data_movimento")
+    coded = cleaned.select("numero_processo", "movimento_codigo", "data_movimento").dropna(subset="movimento_codigo")
     dated = with_filing_date(coded, cases.where("data_ajuizamento IS NOT NULL"), "inner", cleaned)
     values = dated.withColumn("days", F.datediff("data_movimento", "data_ajuizamento"))
     return _percentiles(values, accuracy, "classe_codigo", "movimento_codigo").where("n > 0")
@@ -79,7 +80,8 @@ def movement_transitions(cleaned: DataFrame) -> DataFrame:
     steps = consecutive_steps(cleaned, "numero_processo", "data_movimento", "movimento_codigo")
 
     # One pass yields both tallies of a pair: its steps per number of days, and its distinct cases.
-    tallies = steps.groupingSets([[*pair, "days"], [*pair, "numero_processo"]], *pair, "days", "numero_processo").count()
+    levels = [[*pair, "days"], [*pair, "numero_processo"]]
+    tallies = steps.groupingSets(levels, *pair, "days", "numero_processo").count()
     histogram = summarise(
         tallies, *pair, "days", steps=F.expr("sum(if(days IS NULL, 0, count))"), cases=F.count("numero_processo")
     )

@@ -156,8 +156,7 @@ def uncontested_plan_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def incident_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count creditor incidents per recovery in two independent ways."""
-    cases = _cases(spark, data_dir)
-    return incidents.incidence(with_linked_counts(cases, cases))
+    return incidents.incidence(_cases(spark, data_dir))
 
 
 @job

@@ -13,7 +13,9 @@ WITH aimed AS (
     SELECT numero_processo, movimento_codigo <> 239 AS recorded
     FROM movement_fact
     WHERE movimento_codigo IN (237, 238, 239)
-    QUALIFY 1 = row_number() OVER (PARTITION BY numero_processo ORDER BY data_movimento DESC NULLS LAST, movimento_codigo)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY numero_processo ORDER BY data_movimento DESC NULLS LAST, movimento_codigo
+    )
 ), verdicts AS (
     SELECT decisao, recorded,
            CASE WHEN recorded IS NOT NULL THEN recorded
@@ -21,7 +23,8 @@ WITH aimed AS (
                 WHEN decisao = 'deferimento'
                     THEN coalesce(below.data_extincao BETWEEN filed AND appeal.evento_fim + 90, false)
                 WHEN decisao = 'indeferimento'
-                    THEN coalesce(fonte_deferimento <> 'proxy11010_expediente' AND granted <= appeal.evento_fim + 90, false)
+                    THEN coalesce(fonte_deferimento <> 'proxy11010_expediente'
+                                  AND granted <= appeal.evento_fim + 90, false)
            END AS reversed
     FROM aimed
     LEFT JOIN judgments USING (numero_processo)

@@ -11,7 +11,8 @@ from caseflow.sources.schemas import MOVEMENT, UNREAD_OBJECT, case_document
 
 # Captures of a case rank by these columns, greatest first and null lowest. A load stamps a whole
 # batch with one time, so the time alone would leave the winner to chance.
-CAPTURE_RANK = ("ingestion_timestamp", "grau_jurisdicao", "doc_id", "raw_payload", "tribunal_origem")
+HEADER_RANK = ("ingestion_timestamp", "grau_jurisdicao", "doc_id")
+CAPTURE_RANK = (*HEADER_RANK, "raw_payload", "tribunal_origem")
 
 _SUBJECT = ("assunto_codigo", "assunto_nome")
 

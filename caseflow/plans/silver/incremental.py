@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.dates import utc_day, within_utc_days
 from caseflow.operators.concurrency import run_together
 from caseflow.plans.silver import tables
-from caseflow.plans.silver.cases import CAPTURE_RANK, type_cases, winning_captures
+from caseflow.plans.silver.cases import CAPTURE_RANK, HEADER_RANK, type_cases, winning_captures
 from caseflow.plans.silver.documents import quarantined, screen
 from caseflow.sources.schemas import UNREAD_OBJECT
 from caseflow.storage.batches import BatchTable, KeyedTable
@@ -17,6 +17,8 @@ from caseflow.storage.workspace import materialize
 
 CASE_COLUMNS = {**tables.FLAT_CASE_COLUMNS, "ingestion_timestamp": "timestamp", "qtd_versoes": "int"}
 
+_KEY = "numero_processo"
+
 # Kept with each case, so that a later capture can be ranked against it.
 _RANK_COLUMNS = {"doc_id": "string", "raw_payload": "string"}
 
@@ -26,7 +28,7 @@ class CaseStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._cases = KeyedTable(spark, f"{location}/cases", CASE_COLUMNS | _RANK_COLUMNS, "numero_processo")
+        self._cases = KeyedTable(spark, f"{location}/cases", CASE_COLUMNS | _RANK_COLUMNS, _KEY)
         self._quarantine = BatchTable(spark, f"{location}/quarantine", tables.QUARANTINE.columns)
 
     def merge(self, captures: DataFrame, batch: str) -> None:
@@ -52,15 +54,28 @@ class CaseStore:
     def _merge_cases(self, screened: DataFrame, batch: str) -> None:
         if self._cases.has(batch):
             return
-        arrivals = materialize(winning_captures(screened))
-        rank = F.struct(*CAPTURE_RANK)
-        stored = self._cases.read(keys=arrivals).select("numero_processo", "qtd_versoes", rank.alias("stored_rank"))
-        changes = (
-            arrivals.join(stored, "numero_processo", "left")
-            .where(F.isnull("stored_rank") | (rank > F.col("stored_rank")))
+        arrivals = winning_captures(screened)
+        if self._cases.is_new():
+            changes = arrivals.withColumn("qtd_versoes", F.lit(1))
+        else:
+            changes = self._outranking(materialize(arrivals))
+        self._cases.upsert(type_cases(changes, UNREAD_OBJECT), batch)
+
+    def _outranking(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals that are new cases or beat the stored capture, with their version number.
+
+        The stored payloads are most of the table's bytes, so they are read only to break a tie.
+        """
+        header, rank = F.struct(*HEADER_RANK), F.struct(*CAPTURE_RANK)
+        stored = materialize(self._cases.fetch(arrivals).select(_KEY, "qtd_versoes", header.alias("stored_header")))
+        ties = arrivals.join(stored, _KEY).where(header == F.col("stored_header"))
+        tied_ranks = self._cases.fetch(ties).select(_KEY, rank.alias("stored_rank"))
+        return (
+            arrivals.join(stored, _KEY, "left")
+            .join(tied_ranks, _KEY, "left")
+            .where(F.isnull("qtd_versoes") | (header > F.col("stored_header")) | (rank > F.col("stored_rank")))
             .withColumn("qtd_versoes", F.expr("coalesce(qtd_versoes, 0) + 1"))
         )
-        self._cases.upsert(type_cases(changes, UNREAD_OBJECT), batch)
 
 
 def quarterly_batches(captures: DataFrame) -> Iterator[tuple[str, DataFrame]]:

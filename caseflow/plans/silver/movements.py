@@ -81,7 +81,8 @@ def with_filing_date(rows: DataFrame, cases: DataFrame, how: str, movements: Dat
     ``known_case`` is true for a match and null otherwise. Very large cases are split over tasks.
     """
     filings = cases.selectExpr("numero_processo", "classe_codigo", "data_ajuizamento", "true AS known_case")
-    spread_by = ["data_movimento", "movimento_codigo"]
+    # The partition number parts even exact copies, and stays the same when a task is run again.
+    spread_by = ["data_movimento", F.spark_partition_id()]
     return salted_join(rows, filings, ["numero_processo"], spread_by, how, key_counts_from=movements)
 
 

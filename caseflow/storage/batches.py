@@ -39,6 +39,10 @@ class BatchTable:
         """Whether a batch of this name has been applied."""
         return any(applied.name == batch for applied in self._batches())
 
+    def is_new(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return not self._batches()
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless a batch of this name has been applied."""
         if not self.has(batch):
@@ -87,21 +91,33 @@ class KeyedTable(BatchTable):
         if len(self._live_batches()) > self._max_versions:
             self._commit(self.read(), _SNAPSHOT)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those whose key occurs in ``keys``, if given."""
+    def read(self) -> DataFrame:
+        """The current rows. The oldest batch, usually most of the table, is only filtered by the later keys."""
         batches = self._live_batches()
-        rows = self._scan(batches)
-        if batches and keys is not None:
-            rows = semi_join(rows, keys.select(*self._key))
-        if len(batches) > 1:
-            rows = first_per_key(rows, self._key, [F.desc(_VERSION)])
-        return rows.drop(_VERSION)
+        oldest, later = batches[:1], batches[1:]
+        rows = self._scan(oldest).drop(_VERSION)
+        if not later:
+            return rows
+        changes = self._scan(later)
+        key = F.struct(*self._key)
+        untouched = rows.join(changes.select(key.alias("_changed")), key == F.col("_changed"), "left_anti")
+        return untouched.unionByName(self._latest_versions(changes, later))
+
+    def fetch(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``keys``."""
+        batches = self._live_batches()
+        return self._latest_versions(semi_join(self._scan(batches), keys.select(*self._key)), batches)
 
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has replaced, for a retention policy to clear."""
         live = self._live_batches()
         return [f"{self._location}/{batch.folder}" for batch in self._batches() if batch not in live]
 
+    def _latest_versions(self, rows: DataFrame, batches: list[_Batch]) -> DataFrame:
+        if len(batches) > 1:
+            rows = first_per_key(rows, self._key, [F.desc(_VERSION)])
+        return rows.drop(_VERSION)
+
     def _live_batches(self) -> list[_Batch]:
         batches = self._batches()
         snapshots = [place for place, batch in enumerate(batches) if batch.name == _SNAPSHOT]

@@ -29,6 +29,11 @@ class TableSpec:
             for name, data_type in self.columns.items()
         )
 
+    @property
+    def dtypes(self) -> list[tuple[str, str]]:
+        """Names and types, written as a DataFrame reports them."""
+        return [(name, data_type.replace(" ", "")) for name, data_type in self.columns.items()]
+
     def conform(self, rows: DataFrame, without: str | None = None) -> DataFrame:
         """Pick the declared columns by name, in the declared order and types."""
         return rows.selectExpr(
@@ -47,6 +52,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"caseflow_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self._declared: dict[str, TableSpec] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(self.database)} LOCATION {sql_string(self.root)}")
 
     @classmethod
@@ -64,16 +70,16 @@ class Warehouse:
 
     def declare(self, spec: TableSpec) -> None:
         """Create the table if it is missing, or declare it anew if its columns have changed."""
+        if self._declared.get(spec.name) == spec:
+            return
         name = self.qualified(spec.name)
-        if self.spark.catalog.tableExists(name):
-            declared = [(column, kind.replace(" ", "")) for column, kind in spec.columns.items()]
-            if self.spark.table(name).dtypes == declared:
-                return
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes != spec.dtypes:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} ({spec.ddl}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet "
             f"COMMENT {sql_string(spec.comment)} LOCATION {sql_string(self.location(spec.name))}"
         )
+        self._declared[spec.name] = spec
 
     def register(self, table: str, schema: str, location: str) -> None:
         """Make existing Parquet files known as a table, without copying or changing them."""

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+def batch_name(batch_id: int) -> str:
+    """The name under which a table records that it has taken in a micro-batch."""
+    return f"micro-batch-{batch_id}"
+
+
 class StreamJob(ABC):
     """A stream into a stored table. Table and checkpoint both live under ``location``.
 

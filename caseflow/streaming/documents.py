@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.plans.bronze.responses import good_responses, unwrap_hits, with_document_identity
 from caseflow.plans.silver.incremental import CaseStore
 from caseflow.storage.appends import append_absent, read_appended
-from caseflow.streaming.base import StreamJob
+from caseflow.streaming.base import StreamJob, batch_name
 
 
 class PageLanding(StreamJob):
@@ -37,7 +37,7 @@ class CaseUpsert(StreamJob):
         self.store = CaseStore(spark, location)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.store.merge(rows, f"micro-batch-{batch_id}")
+        self.store.merge(rows, batch_name(batch_id))
 
     def table(self) -> DataFrame:
         # The number of versions depends on where the batches were cut, so it isn't published.

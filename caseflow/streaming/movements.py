@@ -9,14 +9,14 @@ from caseflow.functions.stats import count_where
 from caseflow.operators.frames import summarise
 from caseflow.operators.joins import semi_join
 from caseflow.plans.gold import tables
-from caseflow.plans.gold.lifecycle import case_timeline
-from caseflow.plans.gold.milestones import MILESTONES
+from caseflow.plans.gold.lifecycle import interpret_milestones
+from caseflow.plans.gold.milestones import MILESTONES, evidence_rows, with_milestones
 from caseflow.plans.silver.classification import find_events, milestone_events
 from caseflow.plans.silver.movements import clean_movements
 from caseflow.storage.appends import append_absent, read_appended
 from caseflow.storage.batches import KeyedTable
 from caseflow.storage.workspace import materialize
-from caseflow.streaming.base import StreamJob
+from caseflow.streaming.base import StreamJob, batch_name
 
 # A movement that arrives more than this many days after it happened counts as late.
 LATE_AFTER_DAYS = 30
@@ -29,11 +29,11 @@ class MilestoneFeed(StreamJob):
     _IDENTITY = ("numero_processo", "categoria_evento", "data_movimento")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return find_events(stream).select(*self._IDENTITY, "regra_aplicada")
+        return find_events(stream).where("data_movimento IS NOT NULL").select(*self._IDENTITY, "regra_aplicada")
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        dated = rows.where("data_movimento IS NOT NULL")
-        append_absent(dated, f"{self.location}/milestones", self._IDENTITY, within=dated.select("numero_processo"))
+        seen = materialize(rows.distinct())
+        append_absent(seen, f"{self.location}/milestones", self._IDENTITY, within=seen.select("numero_processo"))
 
     def table(self) -> DataFrame:
         return read_appended(self.spark, f"{self.location}/milestones", self.SCHEMA)
@@ -63,19 +63,25 @@ class CaseStatus(StreamJob):
         columns |= {"movimentos_recebidos": "bigint"} | dict.fromkeys(MILESTONES, "date")
         self._table = KeyedTable(spark, f"{location}/status", columns, "numero_processo")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        receipts = stream.selectExpr("numero_processo", "1 AS received")
+        return receipts.unionByName(evidence_rows(milestone_events(stream)), allowMissingColumns=True)
+
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        batch = f"micro-batch-{batch_id}"
+        batch = batch_name(batch_id)
         if self._table.has(batch):
             return
-        arrived = materialize(rows.groupBy("numero_processo").count())
-        stored = self._table.read(keys=arrived).select("numero_processo", "movimentos_recebidos", *MILESTONES)
+        reduced = materialize(summarise(rows, *rows.drop("received").columns, received=F.count("received")))
+        arrived = reduced.where("received > 0").select("numero_processo", "received")
+        stored = self._table.fetch(arrived).select("numero_processo", "movimentos_recebidos", *MILESTONES)
         touched = (
             semi_join(self._filings, arrived.select("numero_processo"))
             .join(arrived, "numero_processo")
             .join(stored, "numero_processo", "left")
-            .withColumn("movimentos_recebidos", F.expr("coalesce(movimentos_recebidos, 0) + count"))
+            .withColumn("movimentos_recebidos", F.expr("coalesce(movimentos_recebidos, 0) + received"))
         )
-        self._table.upsert(case_timeline(touched, milestone_events(rows)), batch)
+        days = reduced.where("received = 0").drop("received")
+        self._table.upsert(interpret_milestones(with_milestones(touched, days)), batch)
 
     def table(self) -> DataFrame:
         return self._table.read().select(*self._STATUS, "movimentos_recebidos")
@@ -105,7 +111,7 @@ class MonthlyActivity(StreamJob):
         )
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        batch = f"micro-batch-{batch_id}"
+        batch = batch_name(batch_id)
         if self._table.has(batch):
             # Spark commits its counters only when the batch is computed, also if it is a repeat.
             rows.write.format("noop").mode("append").save()
