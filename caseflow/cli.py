@@ -7,13 +7,17 @@ from collections.abc import Sequence
 
 from caseflow.jobs import JOBS, STREAM_JOBS
 from caseflow.operators.gates import GateFailed
+from caseflow.plans.gold import tables as gold_tables
+from caseflow.plans.gold.quality import check_baseline
 from caseflow.plans.questions.report import publish_answers
-from caseflow.plans.refresh import LAYERS, LayerNotReady, refresh
+from caseflow.plans.refresh import LAYERS, TABLES, LayerNotReady, refresh
 from caseflow.session import build_session
 from caseflow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+SHOWN_ROWS = 100
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a quality gate or an unfinished layer stopped it, else 0."""
@@ -46,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh_parser = add("refresh", _refresh, reads_input=True, uses_warehouse=True)
     refresh_parser.add_argument("--layer", choices=LAYERS, help="rebuild this layer only")
     add("report", _report, uses_warehouse=True)
+    add("check", _check, uses_warehouse=True)
+    add("sql", _sql, uses_warehouse=True).add_argument("statement")
+    add("describe", _describe, uses_warehouse=True).add_argument("table", choices=TABLES)
     run_parser = add("run", _run, reads_input=True)
     run_parser.add_argument("job", choices=JOBS, metavar="job", help="a name that 'caseflow jobs' lists")
     run_parser.add_argument("--output", help="new folder for the result as Parquet; by default its start is printed")
@@ -63,26 +70,47 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Take landed search responses through all layers, resuming an interrupted run."""
-    refresh(Warehouse(build_session(), options.warehouse, options.database), options.input, options.layer)
+    refresh(_warehouse(options), options.input, options.layer)
 
 
 def _report(options: argparse.Namespace) -> None:
     """Answer the research questions from the stored mart and publish the result tables."""
-    figures = publish_answers(Warehouse(build_session(), options.warehouse, options.database))
+    figures = publish_answers(_warehouse(options))
     for figure in figures.collect():
         print(*figure, sep="\t")
 
 
+def _check(options: argparse.Namespace) -> None:
+    """Fail if a key figure of the last refresh deviates from its baseline."""
+    check_baseline(_warehouse(options).read(gold_tables.QUALITY))
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL statement on the stored tables and print the start of its result."""
+    warehouse = _warehouse(options)
+    warehouse.expose(TABLES.values())
+    warehouse.spark.sql(options.statement).show(SHOWN_ROWS, truncate=False)
+
+
+def _describe(options: argparse.Namespace) -> None:
+    """Print the columns, comments and location of a stored table."""
+    _warehouse(options).describe(TABLES[options.table]).show(SHOWN_ROWS, truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a single job on the input tables."""
     result = JOBS[options.job](build_session(), options.input)
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=60)
+        result.show(SHOWN_ROWS, truncate=60)
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Bring a streaming job's table up to date with the files that have arrived."""
     table = STREAM_JOBS[options.job](build_session(), options.input, options.location)
     log.info("%s has %d rows", options.location, table.count())
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse, options.database)

@@ -58,9 +58,9 @@ def with_typical_days(examples: DataFrame, days: str, name: str, shrinkage: floa
 
 def held_out_auc(scored: DataFrame, label: str, score: str) -> float | None:
     """The chance that a held-out positive outscores a held-out negative; None without such a pair."""
-    held_out = scored.where("held_out").selectExpr(f"round({score}, 4) AS score", f"NOT {label} AS negative")
-    comparison = compare_samples(held_out, [], "score", "negative").first()
-    return float(comparison.half_wins / (2 * comparison.pairs)) if comparison.pairs else None
+    held_out = scored.where("held_out").selectExpr("held_out", f"round({score}, 4) AS score", f"NOT {label} AS other")
+    comparison = compare_samples(held_out, ["held_out"], "score", "other").where("pairs > 0").first()
+    return None if comparison is None else float(comparison.half_wins / (2 * comparison.pairs))
 
 
 def _training_rows(examples: DataFrame, label: Column) -> DataFrame:

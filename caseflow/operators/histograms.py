@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caseflow.functions.stats import count_where
+from caseflow.operators.frames import summarise
 
 
 def _running(groups: Sequence[str], order: Column | str) -> WindowSpec:
@@ -34,30 +35,46 @@ def compare_samples(rows: DataFrame, groups: Sequence[str], value: str, in_first
     Column ``in_first`` assigns each row to a sample. Returns the sizes ``n_first`` and
     ``n_second``, their product ``pairs``, and ``half_wins``: two for each pair in which the value
     of the first sample is smaller and one for each tie. Products are decimals and can't overflow.
+    ``z_score`` is the test statistic, corrected for ties and positive if the first sample is smaller.
     """
-    histogram = rows.groupBy(*groups, value).agg(
-        count_where(in_first).alias("_first"), count_where(f"NOT {in_first}").alias("_second")
-    )
+    histogram = summarise(rows, *groups, value, _first=count_where(in_first), _second=count_where(f"NOT {in_first}"))
     at_or_above = F.sum("_second").over(_running(groups, F.desc(value)))
-    return (
-        histogram.withColumn("_at_or_above", at_or_above)
-        .groupBy(*groups)
-        .agg(
-            F.expr("sum(_first) AS n_first"),
-            F.expr("sum(_second) AS n_second"),
-            F.expr("CAST(sum(_first) AS decimal(15, 0)) * sum(_second) AS pairs"),
-            F.expr("sum(CAST(_first AS decimal(15, 0)) * (2 * _at_or_above - _second)) AS half_wins"),
-        )
+    comparison = summarise(
+        histogram.withColumn("_at_or_above", at_or_above),
+        *groups,
+        n_first=F.sum("_first"),
+        n_second=F.sum("_second"),
+        pairs=F.expr("CAST(sum(_first) AS decimal(15, 0)) * sum(_second)"),
+        half_wins=F.expr("sum(CAST(_first AS decimal(15, 0)) * (2 * _at_or_above - _second))"),
+        _n=F.expr("CAST(sum(_first + _second) AS double)"),
+        _tie_cubes=F.expr("sum(pow(_first + _second, 3))"),
     )
+    variance = "pairs * try_divide(pow(_n, 3) - _tie_cubes, 3 * _n * (_n - 1))"
+    z_score = F.expr(f"try_divide(half_wins - pairs, sqrt({variance}))")
+    return comparison.withColumn("z_score", z_score).drop("_n", "_tie_cubes")
 
 
-def survival_curve(rows: DataFrame, groups: Sequence[str], time: str, ended: str) -> DataFrame:
+def survival_curve(rows: DataFrame, groups: Sequence[str], time: str, ended: str, **counts: Column) -> DataFrame:
     """The Kaplan-Meier estimate of each group; rows whose ``ended`` is false are censored at ``time``.
 
-    Returns ``at_risk``, ``endings`` and ``survival`` for each time at which something ends.
+    Returns ``at_risk``, ``endings``, ``survival`` and any further ``counts`` for each time at which
+    something ends.
     """
-    histogram = rows.groupBy(*groups, time).agg(F.count("*").alias("_leaving"), count_where(ended).alias("endings"))
+    histogram = summarise(rows, *groups, time, _leaving=F.count("*"), endings=count_where(ended), **counts)
     at_risk = F.sum("_leaving").over(_running(groups, F.desc(time)))
     survival = F.product(F.expr("1 - endings / at_risk")).over(_running(groups, time))
     steps = histogram.withColumn("at_risk", at_risk).where("endings > 0")
-    return steps.select(*groups, time, "at_risk", "endings", survival.alias("survival"))
+    return steps.select(*groups, time, "at_risk", "endings", survival.alias("survival"), *counts)
+
+
+def cumulative_incidence(rows: DataFrame, groups: Sequence[str], time: str, ended: str, by_event: str) -> DataFrame:
+    """The Aalen-Johansen estimate of the share of each group that has ended ``by_event``.
+
+    Other endings compete with that event, and rows that haven't ``ended`` are censored at ``time``.
+    Returns ``at_risk``, ``events`` and ``incidence`` for each time at which the event occurs.
+    """
+    curve = survival_curve(rows, groups, time, ended, events=count_where(by_event))
+    survived_so_far = F.lag("survival", default=1.0).over(Window.partitionBy(*groups).orderBy(time))
+    steps = curve.withColumn("_step", survived_so_far * F.expr("events / at_risk")).where("events > 0")
+    incidence = F.sum("_step").over(_running(groups, time))
+    return steps.select(*groups, time, "at_risk", "events", incidence.alias("incidence"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.operators.frames import compute_once
+
 PERIOD_DAYS = 512
 
 # An event is held as one number that sorts by day and then by label, so that aggregates stay hash-based.
@@ -18,8 +20,8 @@ def consecutive_steps(events: DataFrame, key: str, day: str, label: str) -> Data
     the last event of one to the first of the next. No window sees more than the distinct events of
     one key in one period.
     """
-    event = f"unix_date({day}) * {_LABELS} + {label} - ({_LOWEST_LABEL})"
-    numbered = events.selectExpr(key, f"{event} AS _event").dropna().distinct()
+    event = F.expr(f"unix_date({day}) * {_LABELS} + {label} - ({_LOWEST_LABEL})")
+    numbered = compute_once(events, "_event", event).select(key, "_event").dropna().distinct()
     placed = numbered.withColumn("_period", F.expr(f"floor({_day_of('_event')} / {PERIOD_DAYS})"))
 
     in_period = Window.partitionBy(key, "_period").orderBy("_event")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.domain import CaseClass
@@ -57,7 +57,7 @@ def check_mart(mart: DataFrame) -> dict[str, int]:
 def baseline_regression(mart: DataFrame, baselines: DataFrame) -> DataFrame:
     """Ten key figures of the mart, taken in one pass, with their deviation from the baseline."""
 
-    def recoveries_with(column: str):
+    def recoveries_with(column: str) -> Column:
         return count_where(f"{IS_RECOVERY} AND {column} IS NOT NULL")
 
     recoveries, converted = count_where(IS_RECOVERY), recoveries_with("data_decretao_falencia")
@@ -83,6 +83,17 @@ def baseline_regression(mart: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
+def check_baseline(regression: DataFrame) -> None:
+    """Raise :class:`GateFailed` if a :func:`baseline_regression` is empty or any of its metrics deviates.
+
+    A load only records deviations, since new data is expected to move the figures. This check is for
+    a rerun on frozen data, where a deviation means that the logic has changed.
+    """
+    deviations = dict(regression.select("metrica", "desvio").collect())
+    unchanged = {metric: not deviation for metric, deviation in deviations.items()}
+    require("baseline check", {"metrics were measured": bool(deviations), **unchanged})
+
+
 def store_baseline_regression(warehouse: Warehouse, regression: DataFrame, run_time: datetime) -> DataFrame:
     """Replace the quality table by a :func:`baseline_regression`. Returns it as stored."""
     metrics = materialize(regression.withColumn("executado_em", F.lit(run_time)))
@@ -95,5 +106,5 @@ def append_missing_metrics(warehouse: Warehouse, metrics: DataFrame) -> DataFram
     return warehouse.append(tables.QUALITY, absent_rows(metrics, warehouse.read(tables.QUALITY), ["metrica"]))
 
 
-def _counts(conditions: Mapping[str, str]) -> list:
+def _counts(conditions: Mapping[str, str]) -> list[Column]:
     return [count_where(condition).alias(name) for name, condition in conditions.items()]

@@ -1,8 +1,8 @@
 """Appeals against the grant or refusal of a recovery.
 
 No field says what an appeal is aimed at. The only trace is a case number that shares the link key
-of a recovery, and most appeals are numbered afresh by the higher court. Every result here therefore
-also shows how many appeals it could not place.
+of a recovery, and most appeals are numbered afresh by the higher court. Counts of linked appeals are
+therefore lower bounds.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +14,7 @@ from caseflow.functions.stats import count_where, percent, total
 from caseflow.operators.frames import summarise
 from caseflow.operators.intervals import DateRange, count_events_in_ranges
 from caseflow.operators.joins import salted_join
+from caseflow.plans.gold.incidents import with_linked_counts
 from caseflow.plans.gold.populations import IS_APPEAL, IS_RECOVERY
 from caseflow.storage.workspace import materialize
 
@@ -23,6 +24,19 @@ COMPLIANCE_DAYS = 90
 _GRANT = "data_processamento_efetivo"
 
 
+def incidence(mart: DataFrame, cases: DataFrame | None = None) -> DataFrame:
+    """The share of granted and of other recoveries with a linked appeal among ``cases`` or else the mart."""
+    linked = with_linked_counts(mart.where(IS_RECOVERY), mart if cases is None else cases, {"appeals": IS_APPEAL})
+    return summarise(
+        linked,
+        F.isnotnull(_GRANT).alias("deferida"),
+        total_rj=F.count("*"),
+        com_agravo=count_where("appeals > 0"),
+        pct_com_agravo=percent(count_where("appeals > 0"), F.count("*")),
+        agravos=F.sum("appeals"),
+    )
+
+
 def window_attribution(mart: DataFrame) -> DataFrame:
     """Linked appeals filed around a recovery's grant (window A) or after a filing without one (B)."""
     granted, not_granted = f"{IS_RECOVERY} AND {_GRANT} IS NOT NULL", f"{IS_RECOVERY} AND {_GRANT} IS NULL"

@@ -1,12 +1,15 @@
 """How long bankruptcies last, and how often a recovery turns into one."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.domain import CURRENT_LAW, FORMER_LAW
+from caseflow.domain import CURRENT_LAW, FORMER_LAW, OBSERVED_UNTIL
 from caseflow.functions.stats import count_where, mean, median, percent, percentile
 from caseflow.operators.frames import summarise
-from caseflow.plans.gold.populations import IS_BANKRUPTCY, IS_RECOVERY
+from caseflow.operators.histograms import cumulative_incidence
+from caseflow.plans.gold.populations import IS_BANKRUPTCY, IS_OUT_OF_COURT, IS_RECOVERY
 
 _DURATION = "dias_duracao_falencia"
 
@@ -50,3 +53,27 @@ def conversion_rates(mart: DataFrame) -> DataFrame:
         media_dias_ate_convolacao=mean("dias_ate_convolucao"),
         pct_convolacao_antes_da_concessao=percent(converted - converted_with_grant, converted),
     )
+
+
+def conversion_curve(timeline: DataFrame, observed_until: date = OBSERVED_UNTIL) -> DataFrame:
+    """The share of recoveries of either kind that have gone bankrupt by each day after filing.
+
+    A plain rate understates the risk, since young cases haven't had the time to fail. Here an open
+    case counts only for as long as it was observed, and one that is closed or extinct can no longer
+    convert. Cases with a decree dated before their filing are left out.
+    """
+    decree, cutoff = "data_decretao_falencia", f"DATE'{observed_until}'"
+    extinction = "CASE WHEN data_extincao >= data_ajuizamento THEN data_extincao END"
+    spells = (
+        timeline.where(f"({IS_RECOVERY}) OR ({IS_OUT_OF_COURT})")
+        .where(f"data_ajuizamento <= {cutoff} AND ({decree} < data_ajuizamento) IS NOT TRUE")
+        .withColumn("first_end", F.expr(f"least({decree}, {extinction}, data_encerramento)"))
+        .selectExpr(
+            "CAST(classe_codigo AS bigint) AS classe_codigo",
+            f"datediff(least(first_end, {cutoff}), data_ajuizamento) AS dias",
+            f"first_end <= {cutoff} AS ended",
+            f"first_end <= {cutoff} AND first_end = {decree} AS converted",
+        )
+    )
+    curve = cumulative_incidence(spells, ["classe_codigo"], "dias", "ended", "converted")
+    return curve.withColumnsRenamed({"at_risk": "em_risco", "events": "convoladas", "incidence": "taxa_acumulada"})

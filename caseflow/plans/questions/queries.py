@@ -99,6 +99,12 @@ def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return bankruptcies.conversion_rates(_mart(spark, data_dir))
 
 
+@job
+def conversion_incidence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the risk of bankruptcy over time, allowing for the cases that are still open."""
+    return bankruptcies.conversion_curve(_mart(spark, data_dir))
+
+
 @job
 def unit_type_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare recoveries between specialised and general units."""
@@ -111,6 +117,12 @@ def unit_type_effect_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.effect_size(_mart_with_unit_type(spark, data_dir))
 
 
+@job
+def unit_type_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the difference between the two types of unit could be chance."""
+    return units.significance(_mart_with_unit_type(spark, data_dir))
+
+
 @job
 def effect_size_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare specialised and general units inside each court."""
@@ -129,6 +141,12 @@ def unit_backlog_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.backlog_by_year(_mart(spark, data_dir, *UNIT_KEY))
 
 
+@job
+def dormant_open_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per court the open cases that have stopped moving."""
+    return units.dormancy(_mart(spark, data_dir, "tribunal_origem"), _movements(spark, data_dir))
+
+
 @job
 def out_of_court_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the outcomes of out-of-court recoveries and the age of the open ones."""
@@ -195,6 +213,12 @@ def relief_grant_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return relief.grant_rate(_cases(spark, data_dir), _movements(spark, data_dir))
 
 
+@job
+def appeal_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many recoveries are appealed, with and without a grant."""
+    return appeals.incidence(_mart(spark, data_dir), _cases(spark, data_dir))
+
+
 @job
 def appeal_window_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute appeals to the grant or refusal of a recovery."""

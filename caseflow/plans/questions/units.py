@@ -1,12 +1,13 @@
 """Whether specialised court units are faster than general ones, and where cases pile up."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.domain import OBSERVED_UNTIL, SCOPE_START
-from caseflow.functions.stats import mean, median, non_negative, percent, percentile, ratio
+from caseflow.functions.stats import count_where, mean, median, non_negative, percent, percentile, ratio
 from caseflow.operators.frames import literal_frame, summarise
 from caseflow.operators.histograms import compare_samples
 from caseflow.plans.gold.populations import IS_RECOVERY
@@ -17,6 +18,12 @@ COMPARED = {"processamento": "dias_distribuicao_processamento", "duracao_total":
 # An effect is large if the chance of being faster is this many percentage points away from even.
 LARGE_EFFECT_POINTS = 14
 
+# The normal quantile beyond which a difference is significant at the two-sided 5% level.
+CRITICAL_Z = 1.96
+
+# An open case counts as dormant once it has been idle for more than this many days.
+DORMANT_AFTER_DAYS = 730
+
 
 def type_contrast(mart: DataFrame) -> DataFrame:
     """Coverage and durations of recoveries in specialised, general and unknown units."""
@@ -67,6 +74,24 @@ def effect_size_by_court(mart: DataFrame) -> DataFrame:
     )
 
 
+def significance(mart: DataFrame) -> DataFrame:
+    """Whether the :func:`effect_size` could be chance: the rank-sum test for each compared duration.
+
+    ``z`` is positive if specialised units are faster. A duration that can't be tested has no row.
+    """
+    return (
+        _compare_unit_types(mart, [])
+        .where("z_score IS NOT NULL")
+        .selectExpr(
+            "metrica",
+            "n_first AS n_especializada",
+            "n_second AS n_generica",
+            "round(z_score, 3) AS z",
+            f"abs(z_score) >= {CRITICAL_Z} AS significativo",
+        )
+    )
+
+
 def duration_by_outcome(mart: DataFrame) -> DataFrame:
     """Total duration and protection time of the recoveries that have ended, per outcome."""
     return summarise(
@@ -106,6 +131,34 @@ def backlog_by_year(
     )
 
 
+def dormancy(timeline: DataFrame, cleaned: DataFrame, observed_until: date = OBSERVED_UNTIL) -> DataFrame:
+    """Per court, the open cases and how long they have been idle.
+
+    A case that counts as open but hasn't moved for years has either stalled or ended without a
+    record, and in both cases distorts the durations. It is idle since its filing or, if later, its
+    last dated movement within the observation. ``timeline`` must carry each case's court.
+    """
+    cutoff = f"DATE'{observed_until}'"
+    last_moves = summarise(
+        cleaned, "numero_processo", last_move=F.expr(f"max(data_movimento) FILTER (WHERE data_movimento <= {cutoff})")
+    )
+    open_cases = (
+        timeline.where(f"evento_fim IS NULL AND data_ajuizamento <= {cutoff}")
+        .join(last_moves, "numero_processo", "left")
+        .withColumn("idle", F.expr(f"datediff({cutoff}, greatest(last_move, data_ajuizamento))"))
+    )
+    dormant = count_where(f"idle > {DORMANT_AFTER_DAYS}")
+    return summarise(
+        open_cases,
+        "tribunal_origem",
+        ativos=F.count("*"),
+        sem_movimento_datado=count_where("last_move IS NULL"),
+        parados=dormant,
+        pct_parados=percent(dormant, F.count("*")),
+        mediana_dias_parado=median("idle"),
+    )
+
+
 def _compare_unit_types(mart: DataFrame, groups: Sequence[str]) -> DataFrame:
     measures = [F.col(column).alias(name) for name, column in COMPARED.items()]
     values = mart.where(IS_RECOVERY).unpivot([*groups, "eh_especializada"], measures, "metrica", "days")

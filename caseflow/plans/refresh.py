@@ -52,6 +52,7 @@ LAYERS = {
     "silver": Layer(_run_silver, silver.ALL),
     "gold": Layer(_run_gold, gold.ALL),
 }
+TABLES = {spec.name: spec for layer in LAYERS.values() for spec in layer.tables}
 
 
 def refresh(warehouse: Warehouse, data_dir: str, only: str | None = None) -> dict[str, int]:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from caseflow.domain import CURRENT_LAW, CURRENT_LAW_START, FORMER_LAW
 from caseflow.functions.dates import filing_date
+from caseflow.functions.stats import count_where
+from caseflow.operators.frames import summarise
 from caseflow.operators.ranking import first_per_key
-from caseflow.plans.silver.documents import flatten, screen, usable
-from caseflow.sources.schemas import MOVEMENT, UNREAD_OBJECT, case_document
+from caseflow.plans.silver.documents import flat_documents, flatten, screen, usable
+from caseflow.sources.schemas import MOVEMENT, case_document
 
 # Captures of a case rank by these columns, greatest first and null lowest. A load stamps a whole
 # batch with one time, so the time alone would leave the winner to chance.
@@ -47,7 +49,7 @@ def with_legal_regime(cases: DataFrame) -> DataFrame:
 def latest_capture_report(captures: DataFrame) -> DataFrame:
     """Each case's winning capture, with how many others it beat and how many shared its load time."""
     load_time, *tie_breaks = CAPTURE_RANK
-    documents = flatten(usable(screen(captures, case_document(UNREAD_OBJECT))), UNREAD_OBJECT)
+    documents = flat_documents(captures)
     per_load = documents.groupBy("numero_processo", load_time).agg(
         F.max(F.struct(*tie_breaks, "qtd_movimentos")).dropFields("raw_payload").alias("best"),
         F.count("*").alias("captures"),
@@ -67,6 +69,33 @@ def latest_capture_report(captures: DataFrame) -> DataFrame:
     )
 
 
+def recapture_audit(captures: DataFrame) -> DataFrame:
+    """What keeping only the latest capture of a case loses, per court of that capture.
+
+    Captures that share a number may be the files of two levels, or of two classes, and not two
+    states of one file. ``historico_encurtado`` counts the cases in which a displaced capture had
+    more movements than the winner.
+    """
+    per_case = summarise(
+        flat_documents(captures),
+        "numero_processo",
+        captures=F.count("*"),
+        winner=F.max(F.struct(*CAPTURE_RANK, "qtd_movimentos")).dropFields("raw_payload"),
+        levels_differ=F.min("grau_jurisdicao") != F.max("grau_jurisdicao"),
+        classes_differ=F.min("classe_codigo") != F.max("classe_codigo"),
+        most_movements=F.max("qtd_movimentos"),
+    )
+    return summarise(
+        per_case,
+        F.col("winner.tribunal_origem").alias("tribunal_origem"),
+        processos=F.count("*"),
+        recapturados=count_where("captures > 1"),
+        graus_divergentes=count_where("levels_differ"),
+        classes_divergentes=count_where("classes_differ"),
+        historico_encurtado=count_where("most_movements > winner.qtd_movimentos"),
+    )
+
+
 def unit_name_variants(cases: DataFrame) -> DataFrame:
     """Cases per spelling and seat under which a court unit appears."""
     court = F.col("tribunal_origem").alias("tribunal_sigla")

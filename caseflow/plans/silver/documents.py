@@ -63,9 +63,14 @@ def flatten(parsed: DataFrame, movement: str) -> DataFrame:
     return flat.selectExpr("*", *(f"coalesce(array_size({name}), 0) AS qtd_{name}" for name in lists))
 
 
+def flat_documents(captures: DataFrame) -> DataFrame:
+    """The usable captures with their flat columns. Movements are counted, but their fields aren't read."""
+    return flatten(usable(screen(captures, case_document(UNREAD_OBJECT))), UNREAD_OBJECT)
+
+
 def typed_documents(captures: DataFrame) -> DataFrame:
     """One flat, typed record per usable capture."""
-    return _flat_documents(captures).select(
+    return flat_documents(captures).select(
         "doc_id",
         "numero_processo",
         "tribunal_origem",
@@ -90,7 +95,7 @@ def captures_in_scope(captures: DataFrame) -> DataFrame:
     """The usable captures filed within the research scope, with their lowest insolvency subject."""
     subject = F.array_min(F.array_intersect("assuntos.codigo", F.lit(list(INSOLVENCY_SUBJECTS))))
     return (
-        _flat_documents(captures)
+        flat_documents(captures)
         .select(
             "doc_id",
             "numero_processo",
@@ -101,7 +106,3 @@ def captures_in_scope(captures: DataFrame) -> DataFrame:
         )
         .where(f"data_ajuizamento >= DATE'{SCOPE_START}' AND assunto_codigo IS NOT NULL")
     )
-
-
-def _flat_documents(captures: DataFrame) -> DataFrame:
-    return flatten(usable(screen(captures, case_document(UNREAD_OBJECT))), UNREAD_OBJECT)

@@ -21,6 +21,9 @@ KEY_CODES = (
     MovementCode.GRANT,
 )
 
+# Columns that follow from the others, and so needn't be shuffled.
+_FLAGS = {"precisao_suficiente": "precisao_data IN ('dia', 'dia_hora')", "sem_codigo": "movimento_codigo IS NULL"}
+
 
 def complement_text() -> Column:
     """A movement's complements as one searchable text: ``name: description | name: description``."""
@@ -47,7 +50,7 @@ def clean_movements(movements: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
     Repeats stay. ``keep`` names further columns to carry along.
     """
-    return movements.select(
+    cleaned = movements.select(
         "numero_processo",
         "tribunal_origem",
         "classe_codigo_mov",
@@ -55,11 +58,10 @@ def clean_movements(movements: DataFrame, keep: Sequence[str] = ()) -> DataFrame
         "movimento_nome",
         date_precision("data_hora_raw").alias("precisao_data"),
         iso_day("data_hora_raw").alias("data_movimento"),
-        F.expr("coalesce(length(data_hora_raw) >= 10, false) AS precisao_suficiente"),
-        F.expr("movimento_codigo IS NULL AS sem_codigo"),
         complement_text().alias("complementos_txt"),
         *keep,
     )
+    return _with_flags(cleaned)
 
 
 def collapse_repeats(cleaned: DataFrame) -> DataFrame:
@@ -67,7 +69,8 @@ def collapse_repeats(cleaned: DataFrame) -> DataFrame:
 
     The shuffle is keyed by the whole row, so the movements of a giant case spread over all tasks.
     """
-    return cleaned.groupBy(*cleaned.columns).agg(F.count("*").alias("qtd_ocorrencias"))
+    content = [column for column in cleaned.columns if column not in _FLAGS]
+    return _with_flags(cleaned.groupBy(*content).agg(F.count("*").alias("qtd_ocorrencias")))
 
 
 def movement_fact(movements: DataFrame) -> DataFrame:
@@ -118,3 +121,10 @@ def code_names(movements: DataFrame, expected_codes: Sequence[int] = KEY_CODES)
             F.when(F.bool_or("occurs"), listed).otherwise(notice).alias("nomes"),
         )
     )
+
+
+def _with_flags(cleaned: DataFrame) -> DataFrame:
+    columns = cleaned.columns
+    place = columns.index("complementos_txt")
+    flags = [f"{condition} AS {name}" for name, condition in _FLAGS.items()]
+    return cleaned.selectExpr(*columns[:place], *flags, *columns[place:])

@@ -60,6 +60,12 @@ def latest_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.latest_capture_report(read_input(spark, data_dir, "case_captures"))
 
 
+@job
+def recapture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what is lost by keeping only the latest capture of each case."""
+    return cases.recapture_audit(read_input(spark, data_dir, "case_captures"))
+
+
 @job
 def silver_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed case table and return it without its nested lists."""

@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path, so that the catalog and the readers agree on it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _resolve(spark, location)
@@ -24,14 +30,16 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._entries: list[str] = []
 
     def entries(self) -> list[str]:
         """Everything recorded so far, oldest first."""
-        file_system, path = _resolve(self._spark, self._folder)
-        if not file_system.exists(path):
-            return []
-        names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
-        return [name.partition("-")[2] for name in names if name[0].isdigit()]
+        file_system, pattern = _resolve(self._spark, f"{self._folder}/[0-9]*")
+        files = file_system.globStatus(pattern) or []
+        # The files come sorted by name and are never removed, so only the new ones are looked at.
+        for place in range(len(self._entries), len(files)):
+            self._entries.append(files[place].getPath().getName().partition("-")[2])
+        return list(self._entries)
 
     def record(self, entry: str) -> None:
         """Add an entry, which must be valid as part of a file name."""

@@ -1,7 +1,7 @@
 """Declared, commented Parquet tables in the Spark catalog."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.text import sql_name, sql_string
 from caseflow.operators.frames import literal_frame, union_all
+from caseflow.storage.files import absolute
 from caseflow.storage.workspace import new_location
 
 
@@ -50,7 +51,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute(spark, root)
         self.database = database or f"caseflow_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self._declared: dict[str, TableSpec] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(self.database)} LOCATION {sql_string(self.root)}")
@@ -112,7 +113,7 @@ class Warehouse:
         """The number of rows and columns of each table as stored."""
         return table_sizes({spec.name: self.read(spec) for spec in specs})
 
-    def expose(self, specs: Sequence[TableSpec]) -> None:
+    def expose(self, specs: Iterable[TableSpec]) -> None:
         """Make tables available to SQL in this session under their unqualified names."""
         for spec in specs:
             self.read(spec).createOrReplaceTempView(spec.name)
