@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the same result stated in SQL and run by DuckDB."""
+"""Comparing a Spark result with literal rows, or with the same result stated in SQL and run by DuckDB."""
 
 import json
 from collections import Counter
@@ -6,10 +6,25 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from caseflow.sources.inputs import input_path
 from caseflow.sources.schemas import INPUT_TABLES
+from caseflow.sql_specs import with_specs
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """All rows as sorted tuples, nulls first; only the named columns, if any are given."""
+    found = [tuple(row) for row in rows.select(*columns or ["*"]).collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def by_key(rows: DataFrame, key: str = "numero_processo") -> dict[object, Row]:
+    """All rows by a column that must be unique."""
+    found = rows.collect()
+    keyed = {row[key]: row for row in found}
+    assert len(keyed) == len(found)
+    return keyed
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -23,6 +38,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def replace_inputs(connection: duckdb.DuckDBPyConnection, **statements: str) -> None:
+    """Let the result of each statement take the place of an input table, as a layer's output does for the next."""
+    results = {table: run_sql(connection, with_specs(statement)) for table, statement in statements.items()}
+    for table, rows in results.items():
+        connection.execute(f"DROP VIEW {table}")
+        connection.register(table, rows)
+
+
 def run_sql(connection: duckdb.DuckDBPyConnection, statement: str) -> pa.Table:
     """The result of a statement."""
     return pa.table(connection.sql(statement))

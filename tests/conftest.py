@@ -1,6 +1,9 @@
 import os
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from caseflow.session import build_session
 from caseflow.storage.warehouse import Warehouse
@@ -42,3 +45,20 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@pytest.fixture
+def stopping_at():
+    """A context in which calling the named attribute stops the job; leaving it unstopped fails the test."""
+
+    @contextmanager
+    def context(owner, name: str):
+        with patch.object(owner, name, side_effect=Stopped("the job was stopped")):
+            with pytest.raises((Stopped, StreamingQueryException), match="the job was stopped"):
+                yield
+
+    return context
