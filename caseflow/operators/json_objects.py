@@ -1,6 +1,8 @@
 """Parsing JSON documents strictly as to syntax and leniently as to field types."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +35,18 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, data_type:
     return compute_once(rows.withColumn(name, typed), name, F.when(well_formed, F.expr(f"{name}.values[0]")))
 
 
-def object_list(parsed: Column | str, text: str, path: Sequence[str], element_type: str) -> Column:
+def object_list(parsed: Column | str, text: Column | str, path: Sequence[str], element_type: str) -> Column:
     """A parsed list of objects, in which an element that is no object is null.
 
     Spark gives up a whole list over one such element. Where ``parsed`` is null, the list at
-    ``path`` in column ``text`` is therefore read again, one element at a time.
+    ``path`` in ``text`` is therefore read again, one element at a time.
     """
+    return F.coalesce(parsed, F.transform(element_texts(text, path), lambda item: F.from_json(item, element_type)))
+
+
+def element_texts(text: Column | str, path: Sequence[str]) -> Column:
+    """The elements of the list at ``path`` in a JSON text, each as text."""
     container = "array<string>"
     for field in reversed(path):
         container = f"struct<{field}: {container}>"
-    elements = f"from_json({text}, '{container}').{'.'.join(path)}"
-    return F.coalesce(parsed, F.expr(f"transform({elements}, item -> from_json(item, '{element_type}'))"))
+    return reduce(getitem, path, F.from_json(text, container))

@@ -48,7 +48,10 @@ def classify(cleaned: DataFrame, rules: Sequence[Rule] | None = None) -> DataFra
 def event_candidates(movements: DataFrame, rules: Sequence[EventRule] = EVENT_RULES, also: str = "false") -> DataFrame:
     """The cleaned movements that one of ``rules`` might match, and those that meet condition ``also``."""
     wanted = F.expr(f"{also} OR {may_match_sql(rules)}")
-    return clean_movements(compute_once(movements, "wanted", wanted).where("wanted"))
+    # Spark prunes no nested field across compute_once, so the two that are read are picked before it.
+    texts = F.expr("struct(complementos.nome AS nome, complementos.descricao AS descricao)")
+    narrowed = movements.withColumn("complementos", texts)
+    return clean_movements(compute_once(narrowed, "wanted", wanted).where("wanted"))
 
 
 def find_events(movements: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from caseflow.functions.dates import filing_date, filing_date_form
 from caseflow.operators.frames import spread
 from caseflow.operators.json_objects import object_list, with_json_object
 from caseflow.plans.bronze.load import CAPTURES
-from caseflow.sources.schemas import CODED_NAME, UNREAD_OBJECT, case_document
+from caseflow.sources.schemas import UNREAD_OBJECT, case_document, document_lists
 
 # The fields that decide whether a capture is usable and which capture of a case wins.
 HEADER = "struct<id: string, numeroProcesso: string, grau: string>"
@@ -54,7 +54,7 @@ def usable(screened: DataFrame) -> DataFrame:
 def flatten(parsed: DataFrame, movement: str) -> DataFrame:
     """Replace ``doc``, parsed with movements of the given type, by flat columns and its two lists."""
     fields = {"doc_id": "id", "numero_processo": "numeroProcesso", **_FLAT_FIELDS}
-    lists = {"assuntos": CODED_NAME, "movimentos": movement}
+    lists = document_lists(movement)
     flat = parsed.select(
         *(column for column in parsed.columns if column != "doc" and column not in fields),
         *(F.expr(f"doc.{field} AS {name}") for name, field in fields.items()),

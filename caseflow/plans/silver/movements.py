@@ -27,8 +27,9 @@ _FLAGS = {"precisao_suficiente": "precisao_data IN ('dia', 'dia_hora')", "sem_co
 
 def complement_text() -> Column:
     """A movement's complements as one searchable text: ``name: description | name: description``."""
-    entry = "concat(coalesce(c.nome, ''), ': ', coalesce(c.descricao, ''))"
-    return F.expr(f"concat_ws(' | ', transform(complementos, c -> {entry}))")
+    entry = "concat(coalesce(name, ''), ': ', coalesce(text, ''))"
+    # Taking the two fields out before the lambda lets Spark leave the third one unread.
+    return F.expr(f"concat_ws(' | ', zip_with(complementos.nome, complementos.descricao, (name, text) -> {entry}))")
 
 
 def unnest_movements(cases: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.operators.json_objects import STRICT_JSON, UNFIT_TEXT, object_list
-from caseflow.sources.schemas import UNREAD_OBJECT, case_document
+from caseflow.operators.json_objects import STRICT_JSON, UNFIT_TEXT, element_texts, object_list
+from caseflow.sources.schemas import MOVEMENT, UNREAD_OBJECT, case_document, document_lists
 
 HITS_PATH = ("hits", "hits")
 
@@ -25,18 +25,20 @@ def sort_millis(sort: str) -> Column:
     return F.expr(f"CASE WHEN schema_of_variant({first}) = 'BIGINT' THEN CAST({first} AS bigint) END")
 
 
-def read_page_files(
-    spark: SparkSession, root: str, document: str = case_document(), page_per_file: bool = False
-) -> DataFrame:
+def read_page_files(spark: SparkSession, root: str, movement: str = MOVEMENT, page_per_file: bool = False) -> DataFrame:
     """One row per hit: ``tribunal_origem``, the typed ``document`` and ``sort_ms``.
 
     Files hold one page per line, or with ``page_per_file`` a single page in any layout. Garbled
     pages and hits without a document give no row.
     """
-    hit = hit_type(document)
-    schema = f"hits struct<hits: array<{hit}>>, {UNFIT_TEXT} string, tribunal string"
+    schema = f"hits struct<hits: array<{hit_type(case_document(movement))}>>, {UNFIT_TEXT} string, tribunal string"
     pages = spark.read.schema(schema).options(**STRICT_JSON, multiLine=page_per_file).json(root)
-    hits = pages.select("tribunal", F.inline(object_list("hits.hits", UNFIT_TEXT, HITS_PATH, hit)))
+
+    # A page that didn't fit the schema may have lost a whole list over one odd element.
+    lacks_list = " OR ".join(f"hit._source.{name} IS NULL" for name in document_lists())
+    damaged = F.expr(f"{UNFIT_TEXT} IS NOT NULL AND exists(hits.hits, hit -> {lacks_list}) IS NOT FALSE")
+    reread = F.transform(element_texts(UNFIT_TEXT, HITS_PATH), lambda text: _parse_hit(text, movement))
+    hits = pages.select("tribunal", F.inline(F.when(damaged, reread).otherwise(F.col("hits.hits"))))
     return hits.where("_source IS NOT NULL").select(
         F.upper("tribunal").alias("tribunal_origem"),
         F.col("_source").alias("document"),
@@ -46,7 +48,7 @@ def read_page_files(
 
 def page_file_inventory(spark: SparkSession, root: str, page_per_file: bool = False) -> DataFrame:
     """List the documents in a landing area: identity, class and number of movements."""
-    return read_page_files(spark, root, case_document(UNREAD_OBJECT), page_per_file).selectExpr(
+    return read_page_files(spark, root, UNREAD_OBJECT, page_per_file).selectExpr(
         "tribunal_origem",
         "document.id AS doc_id",
         "document.numeroProcesso AS numero_processo",
@@ -54,3 +56,10 @@ def page_file_inventory(spark: SparkSession, root: str, page_per_file: bool = Fa
         "coalesce(array_size(document.movimentos), 0) AS qtd_movimentos",
         "sort_ms",
     )
+
+
+def _parse_hit(text: Column, movement: str) -> Column:
+    hit = parsed = F.from_json(text, hit_type(case_document(movement)))
+    for name, element in document_lists(movement).items():
+        hit = hit.withField(f"_source.{name}", object_list(parsed["_source"][name], text, ["_source", name], element))
+    return hit

@@ -25,11 +25,15 @@ def document_fields(movement: str = MOVEMENT) -> dict[str, str]:
         "sistema": CODED_NAME,
         "formato": CODED_NAME,
         "orgaoJulgador": "struct<codigo: int, nome: string, codigoMunicipioIBGE: bigint>",
-        "assuntos": f"array<{CODED_NAME}>",
-        "movimentos": f"array<{movement}>",
+        **{name: f"array<{element}>" for name, element in document_lists(movement).items()},
     }
 
 
+def document_lists(movement: str = MOVEMENT) -> dict[str, str]:
+    """The lists in a case document, with the types of their elements."""
+    return {"assuntos": CODED_NAME, "movimentos": movement}
+
+
 INPUT_TABLES = {
     "search_pages": """
         response_id bigint, run_id bigint, run_kind string, tribunal string, page_no int,
