@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.frames import literal_array
+from caseflow.operators.frames import literal_array_sql
 from caseflow.operators.histograms import compare_samples
 
 # About a fifth of the cases, chosen by something that has no bearing on how they turn out.
@@ -71,7 +71,6 @@ def _fit(training: DataFrame, learner: LinearRegression | LogisticRegression, vo
     """Learn a weight for each of the most frequent traits; returns a row's sum of weights as an expression."""
     vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=vocabulary_size).fit(training)
     model = learner.fit(vocabulary.transform(training))
-    weights = F.map_from_arrays(
-        literal_array(vocabulary.vocabulary, "string"), literal_array(model.coefficients.toArray().tolist(), "double")
-    )
+    names = literal_array_sql(vocabulary.vocabulary, "string")
+    weights = F.expr(f"map_from_arrays({names}, {literal_array_sql(model.coefficients.toArray().tolist(), 'double')})")
     return F.aggregate("traits", F.lit(model.intercept), lambda total, name: total + F.zeroifnull(weights[name]))

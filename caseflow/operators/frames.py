@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caseflow.functions.text import sql_string
+
 # The usual size of a Parquet row group, which is the least that one task reads.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -16,17 +18,17 @@ TOLERATED_IMBALANCE = 3
 MIN_ROWS_PER_TASK = 200
 
 
-def literal_array(values: Iterable, element_type: str) -> Column:
-    """A constant array. It reaches the JVM as one JSON text, which Catalyst folds into a literal."""
-    document = F.lit(json.dumps({"values": list(values)}))
-    return F.from_json(document, f"values array<{element_type}>", {"mode": "FAILFAST"})["values"]
+def literal_array_sql(values: Iterable, element_type: str) -> str:
+    """SQL for a constant array. It reaches the JVM as one JSON text, which Catalyst folds into a literal."""
+    document = sql_string(json.dumps(list(values)))
+    return f"from_json({document}, 'array<{element_type}>', map('mode', 'FAILFAST'))"
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or metadata as a DataFrame that needs no Python worker to be read."""
     names = StructType.fromDDL(schema).names
-    records = literal_array((dict(zip(names, row, strict=True)) for row in rows), f"struct<{schema}>")
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+    records = literal_array_sql((dict(zip(names, row, strict=True)) for row in rows), f"struct<{schema}>")
+    return spark.range(1, numPartitions=1).selectExpr(f"inline({records})")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

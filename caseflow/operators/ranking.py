@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators.frames import literal_array
+from caseflow.operators.frames import literal_array_sql
 from caseflow.storage.workspace import materialize
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
@@ -32,7 +32,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    partition = f"CAST(shiftright({name}, {_PLACE_BITS}) AS int)"
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    return placed.withColumn(name, literal_array(firsts, "bigint")[partition] + F.col(name) % 2**_PLACE_BITS)
+    first = f"{literal_array_sql(firsts, 'bigint')}[{partition}]"
+    return placed.withColumn(name, F.expr(f"{first} + {name} % {2**_PLACE_BITS}"))

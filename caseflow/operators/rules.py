@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from caseflow.operators.frames import compute_once, literal_array
+from caseflow.operators.frames import compute_once, literal_array_sql
 
 MATCHES = "_matches"
 
@@ -36,7 +36,7 @@ def with_matches(rows: DataFrame, rules: Sequence[Rule], name: str = MATCHES) ->
 
 def of_first_match(values: Sequence, matches: str = MATCHES, data_type: str = "string") -> Column:
     """The element of ``values``, one per rule, for the first rule that matches; null if none does."""
-    return F.get(literal_array(values, data_type), F.expr(f"CAST(array_position({matches}, true) AS int) - 1"))
+    return F.expr(f"get({literal_array_sql(values, data_type)}, CAST(array_position({matches}, true) AS int) - 1)")
 
 
 def of_last_match(values: Sequence, matches: str = MATCHES) -> Column:

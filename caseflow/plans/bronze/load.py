@@ -34,7 +34,9 @@ def load_full_runs(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
     A run is one batch: all its documents carry the time of its last response.
     """
-    pages = accepted_pages(responses).where("run_kind = 'full'").join(_run_end_per_page(responses), list(PAGE_KEY))
+    pages = accepted_pages(responses).where("run_kind = 'full'")
+    # Every page has a match. The join is a left one only so that Spark can never broadcast the bodies.
+    pages = pages.join(_run_end_per_page(responses), list(PAGE_KEY), "left")
 
     # The hits are counted as the pages go by, so that no body is parsed a second time for the check.
     courts = [court for (court,) in responses.select(F.upper("tribunal")).distinct().collect()]

@@ -39,8 +39,7 @@ def load_star(warehouse: Warehouse, cases: DataFrame, classified: DataFrame, run
     def stamped(rows: DataFrame) -> DataFrame:
         return rows.withColumn(tables.LOAD_TIME, F.lit(run_time))
 
-    # Every question starts from one class; sorted files let such a read skip the others.
-    mart = with_linked_counts(in_mart_terms(staged), cases).sortWithinPartitions("classe_codigo")
+    mart = with_linked_counts(in_mart_terms(staged), cases)
     incident_figures, mart_figures, *_ = run_together(
         warehouse.spark,
         [

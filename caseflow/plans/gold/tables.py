@@ -73,8 +73,8 @@ COMMENTS = {
 }
 
 
-def _table(name: str, description: str, /, **columns: str) -> TableSpec:
-    return TableSpec(name, description, columns, COMMENTS)
+def _table(name: str, description: str, /, sorted_by: tuple[str, ...] = (), **columns: str) -> TableSpec:
+    return TableSpec(name, description, columns, COMMENTS, sorted_by)
 
 
 CALENDAR = _table(
@@ -172,6 +172,7 @@ INCIDENTS = _table(
 MART = _table(
     "gold_base_analitica",
     "Everything the research questions need, one row per case.",
+    sorted_by=("classe_codigo",),
     numero_processo="string",
     classe_codigo="bigint",
     classe_nome="string",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.operators.frames import compute_once
 from caseflow.operators.json_objects import STRICT_JSON, UNFIT_TEXT, element_texts, object_list
 from caseflow.sources.schemas import MOVEMENT, UNREAD_OBJECT, case_document, document_lists
 
@@ -31,18 +32,25 @@ def read_page_files(spark: SparkSession, root: str, movement: str = MOVEMENT, pa
     Files hold one page per line, or with ``page_per_file`` a single page in any layout. Garbled
     pages and hits without a document give no row.
     """
-    schema = f"hits struct<hits: array<{hit_type(case_document(movement))}>>, {UNFIT_TEXT} string, tribunal string"
+    hit = hit_type(case_document(movement))
+    schema = f"hits struct<hits: array<{hit}>>, {UNFIT_TEXT} string, tribunal string"
     pages = spark.read.schema(schema).options(**STRICT_JSON, multiLine=page_per_file).json(root)
 
-    # A page that didn't fit the schema may have lost a whole list over one odd element.
-    lacks_list = " OR ".join(f"hit._source.{name} IS NULL" for name in document_lists())
-    damaged = F.expr(f"{UNFIT_TEXT} IS NOT NULL AND exists(hits.hits, hit -> {lacks_list}) IS NOT FALSE")
-    reread = F.transform(element_texts(UNFIT_TEXT, HITS_PATH), lambda text: _parse_hit(text, movement))
-    hits = pages.select("tribunal", F.inline(F.when(damaged, reread).otherwise(F.col("hits.hits"))))
-    return hits.where("_source IS NOT NULL").select(
+    # A page that didn't fit the schema may have lost a whole list over one odd element, so its hits
+    # also come as text, from which whatever is missing is read again.
+    parsed_and_text = F.arrays_zip(
+        F.coalesce("hits.hits", F.array()).alias("hit"),
+        F.coalesce(element_texts(UNFIT_TEXT, HITS_PATH), F.array()).alias("text"),
+    )
+    hits = pages.select("tribunal", F.inline(parsed_and_text))
+    hits = compute_once(hits, "hit", F.coalesce("hit", F.from_json("text", hit)))
+    document = F.col("hit._source")
+    for name, element in document_lists(movement).items():
+        document = document.withField(name, object_list(f"hit._source.{name}", "text", ["_source", name], element))
+    return hits.where("hit._source IS NOT NULL").select(
         F.upper("tribunal").alias("tribunal_origem"),
-        F.col("_source").alias("document"),
-        sort_millis("sort").alias("sort_ms"),
+        document.alias("document"),
+        sort_millis("hit.sort").alias("sort_ms"),
     )
 
 
@@ -56,10 +64,3 @@ def page_file_inventory(spark: SparkSession, root: str, page_per_file: bool = Fa
         "coalesce(array_size(document.movimentos), 0) AS qtd_movimentos",
         "sort_ms",
     )
-
-
-def _parse_hit(text: Column, movement: str) -> Column:
-    hit = parsed = F.from_json(text, hit_type(case_document(movement)))
-    for name, element in document_lists(movement).items():
-        hit = hit.withField(f"_source.{name}", object_list(parsed["_source"][name], text, ["_source", name], element))
-    return hit

@@ -15,12 +15,16 @@ from caseflow.storage.workspace import new_location
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table promises its readers: column names, types and a comment on each."""
+    """What a table promises its readers: column names, types and a comment on each.
+
+    Files that are ``sorted_by`` a column let a read that filters on it skip most of their pages.
+    """
 
     name: str
     comment: str
     columns: dict[str, str]
     column_comments: Mapping[str, str]
+    sorted_by: Sequence[str] = ()
 
     @property
     def ddl(self) -> str:
@@ -125,7 +129,10 @@ class Warehouse:
 
     def _insert(self, spec: TableSpec, rows: DataFrame, overwrite: bool) -> DataFrame:
         self.declare(spec)
-        spec.conform(rows).write.insertInto(self.qualified(spec.name), overwrite=overwrite)
+        rows = spec.conform(rows)
+        if spec.sorted_by:
+            rows = rows.sortWithinPartitions(*spec.sorted_by)
+        rows.write.insertInto(self.qualified(spec.name), overwrite=overwrite)
         return self.spark.table(self.qualified(spec.name))
 
 
