@@ -5,13 +5,13 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from caseflow.jobs import JOBS, STREAM_JOBS
+from caseflow.jobs import JOBS
 from caseflow.operators.gates import GateFailed
 from caseflow.plans.gold import tables as gold_tables
 from caseflow.plans.gold.quality import check_baseline
 from caseflow.plans.questions.report import publish_answers
 from caseflow.plans.refresh import LAYERS, TABLES, LayerNotReady, refresh
-from caseflow.session import build_session
+from caseflow.session import Job, build_session
 from caseflow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,16 +56,14 @@ def _parser() -> argparse.ArgumentParser:
     run_parser = add("run", _run, reads_input=True)
     run_parser.add_argument("job", choices=JOBS, metavar="job", help="a name that 'caseflow jobs' lists")
     run_parser.add_argument("--output", help="new folder for the result as Parquet; by default its start is printed")
-    stream_parser = add("stream", _stream, reads_input=True)
-    stream_parser.add_argument("job", choices=STREAM_JOBS)
-    stream_parser.add_argument("--location", required=True, help="folder of the job's table and checkpoint")
+    run_parser.add_argument("--location", help="lasting folder for a job that stores tables or keeps a checkpoint")
     return parser
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
-    """List the jobs that 'run' accepts."""
+    """List the jobs that 'run' accepts; a star marks those that store tables."""
     for name, job in JOBS.items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:30}", "*" if _stores_tables(job) else " ", inspect.getdoc(job).splitlines()[0])
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -99,17 +97,19 @@ def _describe(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a single job on the input tables."""
-    result = JOBS[options.job](build_session(), options.input)
+    job = JOBS[options.job]
+    if options.location and not _stores_tables(job):
+        raise SystemExit(f"{options.job} stores no tables, so it takes no --location")
+    storage = {"location": options.location} if options.location else {}
+    result = job(build_session(), options.input, **storage)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(SHOWN_ROWS, truncate=60)
 
 
-def _stream(options: argparse.Namespace) -> None:
-    """Bring a streaming job's table up to date with the files that have arrived."""
-    table = STREAM_JOBS[options.job](build_session(), options.input, options.location)
-    log.info("%s has %d rows", options.location, table.count())
+def _stores_tables(job: Job) -> bool:
+    return "location" in inspect.signature(job).parameters
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:

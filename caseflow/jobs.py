@@ -21,7 +21,6 @@ def _public_functions(module: ModuleType) -> dict[str, Job]:
     }
 
 
-STREAM_JOBS = _public_functions(streaming)
 JOBS: dict[str, Job] = {
     "full_refresh": full_refresh,
     **_public_functions(bronze),
@@ -29,5 +28,5 @@ JOBS: dict[str, Job] = {
     **_public_functions(gold),
     **_public_functions(questions),
     **_public_functions(models),
-    **STREAM_JOBS,
+    **_public_functions(streaming),
 }

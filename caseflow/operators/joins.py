@@ -9,7 +9,7 @@ from caseflow.storage.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 10_000
 MAX_SLICES_PER_KEY = 50_000
 MAX_SPLIT_KEYS = 10_000
 

@@ -1,6 +1,6 @@
 """The raw-layer jobs, ready to run on a folder of input tables.
 
-Jobs that store something do so in a new warehouse in the shared work folder.
+A job that stores tables puts them under ``location``, by default a new folder in the shared work folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,16 @@ from caseflow.storage.workspace import materialize
 
 
 @job
-def bronze_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_full_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the raw table from all full runs and return it with each document's identity."""
     responses = read_input(spark, data_dir, "search_pages")
-    return with_document_identity(load.load_full_runs(Warehouse.scratch(spark, "bronze"), responses))
+    return with_document_identity(load.load_full_runs(Warehouse(spark, location), responses))
 
 
 @job
-def bronze_complement_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_complement_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the full runs, append the complement runs, and report what each court gained."""
-    warehouse = Warehouse.scratch(spark, "bronze")
+    warehouse = Warehouse(spark, location)
     responses = read_input(spark, data_dir, "search_pages")
     before = materialize(load.load_full_runs(warehouse, responses).groupBy("tribunal_origem").count())
     after = quality.capture_summary(load.append_complement_runs(warehouse, responses))

@@ -11,6 +11,8 @@ from caseflow.plans.gold.milestones import MILESTONES, evidence, with_milestones
 from caseflow.storage.batches import KeyedTable
 from caseflow.storage.workspace import materialize
 
+FIRST_BUILD = "first-build"
+
 # The mart columns that no movement can change.
 _FIXED_COLUMNS = (
     "numero_processo",
@@ -33,10 +35,10 @@ class MartStore:
         columns = tables.MART.columns | dict.fromkeys(MILESTONES, "date")
         self._table = KeyedTable(spark, location, columns, "numero_processo")
 
-    def build(self, cases: DataFrame, classified: DataFrame, batch: str = "first-build") -> None:
-        """Store the mart of all cases, unless that has been done under this batch name."""
-        if not self._table.has(batch):
-            self._table.upsert(case_mart(cases, classified), batch)
+    def build(self, cases: DataFrame, classified: DataFrame) -> None:
+        """Store the mart of all cases, unless that has been done."""
+        if not self._table.has(FIRST_BUILD):
+            self._table.upsert(case_mart(cases, classified), FIRST_BUILD)
 
     def take_in(self, classified: DataFrame, batch: str) -> None:
         """Rework the stored cases for which a batch of classified movements brings evidence."""
@@ -46,9 +48,9 @@ class MartStore:
         touched = self._table.fetch(days).select(*_FIXED_COLUMNS, *MILESTONES)
         self._table.upsert(in_mart_terms(interpret_milestones(with_milestones(touched, days))), batch)
 
-    def read(self) -> DataFrame:
-        """The mart as it is now. Later batches don't change the returned DataFrame."""
-        return self._table.read().select(*tables.MART.columns)
+    def read(self, after: str | None = None) -> DataFrame:
+        """The mart as it is now, or as it was right ``after`` the named batch."""
+        return self._table.read(after).select(*tables.MART.columns)
 
 
 def with_change_flag(mart: DataFrame, earlier: DataFrame) -> DataFrame:

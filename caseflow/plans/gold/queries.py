@@ -1,6 +1,6 @@
 """The modelled-layer jobs, ready to run on a folder of input tables.
 
-Jobs that store something do so in a new location in the shared work folder.
+A job that stores tables puts them under ``location``, by default a new folder in the shared work folder.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.functions.dates import within_utc_days
 from caseflow.operators.frames import literal_frame
 from caseflow.plans.gold import build, dimensions, incidents, lifecycle, mart, milestones, quality, tables
-from caseflow.plans.gold.incremental import MartStore, with_change_flag
+from caseflow.plans.gold.incremental import FIRST_BUILD, MartStore, with_change_flag
 from caseflow.plans.gold.inputs import cases_and_events
 from caseflow.plans.gold.unit_identity import unit_clusters
 from caseflow.plans.silver.classification import dated_milestones, find_events, milestone_events
@@ -28,57 +28,59 @@ REFRESH_DAYS = (date(2026, 1, 1), date(2026, 6, 1))
 
 
 @job
-def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the whole layer and return the size of each stored table."""
-    return _built_warehouse(spark, data_dir).sizes(tables.ALL)
+    return _built_warehouse(spark, data_dir, location).sizes(tables.ALL)
 
 
 @job
-def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_dictionary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the whole layer and return the stored description of its columns."""
-    return _built_warehouse(spark, data_dir).read(tables.DICTIONARY)
+    return _built_warehouse(spark, data_dir, location).read(tables.DICTIONARY)
 
 
 @job
-def gold_load_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_load_gates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the star schema and the mart, and return what their gates counted. A failed gate raises."""
-    warehouse = Warehouse.scratch(spark, "gold")
+    warehouse = Warehouse(spark, location)
     figures = build.load_star(warehouse, *cases_and_events(spark, data_dir), datetime.now(UTC))
     schema = ", ".join([*(f"{name} bigint" for name in figures), "passed boolean"])
     return literal_frame(spark, [(*figures.values(), True)], schema)
 
 
 @job
-def baseline_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_regression(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the comparison of the mart's key figures with their baselines."""
     core = mart.mart_core(*cases_and_events(spark, data_dir))
     regression = quality.baseline_regression(core, read_input(spark, data_dir, "qa_baselines"))
-    stored = quality.store_baseline_regression(Warehouse.scratch(spark, "gold"), regression, datetime.now(UTC))
+    stored = quality.store_baseline_regression(Warehouse(spark, location), regression, datetime.now(UTC))
     return stored.drop("executado_em")
 
 
 @job
 def mart_refresh_incremental(
-    spark: SparkSession, data_dir: str, refresh_days: Sequence[date] = REFRESH_DAYS
+    spark: SparkSession, data_dir: str, location: str | None = None, refresh_days: Sequence[date] = REFRESH_DAYS
 ) -> DataFrame:
-    """Store the mart as of the first refresh day, catch up batch by batch, and flag what changed."""
+    """Store the mart as of the first refresh day, catch up batch by batch, and flag what changed.
+
+    Given the ``location`` of an interrupted run over the same input, only the missing batches are taken in.
+    """
     log = read_input(spark, data_dir, "case_movements")
 
     def arrived(start: date | None, end: date | None) -> DataFrame:
         return milestone_events(log.where(within_utc_days("ingestion_timestamp", start, end)))
 
-    store = MartStore(spark, new_location(spark, "mart"))
+    store = MartStore(spark, location or new_location(spark, "mart"))
     store.build(read_input(spark, data_dir, "court_cases"), arrived(None, refresh_days[0]))
-    first_build = store.read()
     for start, end in pairwise([*refresh_days, None]):
         store.take_in(arrived(start, end), f"since-{start}")
-    return with_change_flag(store.read(), first_build)
+    return with_change_flag(store.read(), store.read(after=FIRST_BUILD))
 
 
 @job
 def apply_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the case and movement tables in the catalog and apply the pending column notes."""
-    warehouse = Warehouse.scratch(spark, "inputs")
+    warehouse = Warehouse(spark)
     documented = ("court_cases", "case_movements")
     for table in documented:
         warehouse.register(table, INPUT_TABLES[table], input_path(data_dir, table))
@@ -185,7 +187,7 @@ def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.case_timeline(cases.select("numero_processo", "data_ajuizamento"), classified)
 
 
-def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark, "gold")
+def _built_warehouse(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, location)
     build.build_gold(warehouse, *cases_and_events(spark, data_dir), read_input(spark, data_dir, "qa_baselines"))
     return warehouse

@@ -32,9 +32,9 @@ from caseflow.storage.warehouse import Warehouse
 
 
 @job
-def question_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the mart, publish the nineteen result tables, and return all their figures."""
-    warehouse = Warehouse.scratch(spark, "report")
+    warehouse = Warehouse(spark, location)
     warehouse.overwrite(tables.MART, case_mart(*cases_and_events(spark, data_dir)))
     return report.publish_answers(warehouse)
 

@@ -83,9 +83,12 @@ def refresh(warehouse: Warehouse, data_dir: str, only: str | None = None) -> dic
 
 
 @job
-def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run a :func:`refresh` and return the stored mart. Without ``output_dir`` it starts from nothing."""
-    warehouse = Warehouse(spark, output_dir) if output_dir else Warehouse.scratch(spark, "refresh")
+def full_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Take the search responses through all three layers and return the stored mart.
+
+    Given the ``location`` of an interrupted run, it resumes there. Without one it starts from nothing.
+    """
+    warehouse = Warehouse(spark, location)
     refresh(warehouse, data_dir)
     return warehouse.read(gold.MART)
 

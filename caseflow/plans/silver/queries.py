@@ -1,6 +1,6 @@
 """The cleaned-layer jobs, ready to run on a folder of input tables.
 
-Jobs that store something do so in a new location in the shared work folder.
+A job that stores tables puts them under ``location``, by default a new folder in the shared work folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,26 +14,29 @@ from caseflow.storage.workspace import new_location
 
 
 @job
-def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild all cleaned tables and return the quality metrics of the layer."""
     captures = read_input(spark, data_dir, "case_captures")
     baselines = read_input(spark, data_dir, "qa_baselines")
-    return build.build_silver(Warehouse.scratch(spark, "silver"), captures, baselines).drop("executado_em")
+    return build.build_silver(Warehouse(spark, location), captures, baselines).drop("executado_em")
 
 
 @job
-def case_upsert_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the case table by merging the captures quarter by quarter."""
-    store = CaseStore(spark, new_location(spark, "cases"))
+def case_upsert_incremental(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Build the case table by merging the captures quarter by quarter.
+
+    Given the ``location`` of an interrupted run over the same input, only the missing quarters are merged.
+    """
+    store = CaseStore(spark, location or new_location(spark, "cases"))
     for batch, captures in quarterly_batches(read_input(spark, data_dir, "case_captures")):
         store.merge(captures, batch)
     return store.cases()
 
 
 @job
-def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the captures that can't become a case."""
-    return build.store_quarantine(Warehouse.scratch(spark, "silver"), read_input(spark, data_dir, "case_captures"))
+    return build.store_quarantine(Warehouse(spark, location), read_input(spark, data_dir, "case_captures"))
 
 
 @job
@@ -67,9 +70,9 @@ def recapture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def silver_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_cases(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the typed case table and return it without its nested lists."""
-    stored = build.store_cases(Warehouse.scratch(spark, "silver"), read_input(spark, data_dir, "case_captures"))
+    stored = build.store_cases(Warehouse(spark, location), read_input(spark, data_dir, "case_captures"))
     return stored.select(*tables.FLAT_CASE_COLUMNS)
 
 
@@ -131,9 +134,9 @@ def apply_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def dated_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def dated_milestones(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the classified movements that are dated to the day."""
-    return Warehouse.scratch(spark, "silver").overwrite(tables.MILESTONES, _milestones(spark, data_dir))
+    return Warehouse(spark, location).overwrite(tables.MILESTONES, _milestones(spark, data_dir))
 
 
 @job

@@ -91,9 +91,12 @@ class KeyedTable(BatchTable):
         if len(self._live_batches()) > self._max_versions:
             self._commit(self.read(), _SNAPSHOT)
 
-    def read(self) -> DataFrame:
-        """The current rows. The oldest batch, usually most of the table, is only filtered by the later keys."""
-        batches = self._live_batches()
+    def read(self, after: str | None = None) -> DataFrame:
+        """The current rows, or those that were current right ``after`` the named batch.
+
+        The oldest batch, usually most of the table, is only filtered by the keys of the later ones.
+        """
+        batches = self._live_batches(after)
         oldest, later = batches[:1], batches[1:]
         rows = self._scan(oldest).drop(_VERSION)
         if not later:
@@ -118,7 +121,9 @@ class KeyedTable(BatchTable):
             rows = first_per_key(rows, self._key, [F.desc(_VERSION)])
         return rows.drop(_VERSION)
 
-    def _live_batches(self) -> list[_Batch]:
+    def _live_batches(self, last: str | None = None) -> list[_Batch]:
         batches = self._batches()
+        if last is not None:
+            batches = batches[: [batch.name for batch in batches].index(last) + 1]
         snapshots = [place for place, batch in enumerate(batches) if batch.name == _SNAPSHOT]
         return batches[max(snapshots, default=0) :]

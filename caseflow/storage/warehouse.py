@@ -47,24 +47,19 @@ class TableSpec:
 
 
 class Warehouse:
-    """A database of external tables, one folder each under ``root``.
+    """A database of external tables, one folder each under ``root``, by default a new shared folder.
 
     The files are the lasting part. Tables are declared on first use, so a new session with an empty
     catalog picks up where an earlier one stopped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
-        self.root = absolute(spark, root)
+        self.root = absolute(spark, root or new_location(spark, "warehouse"))
         self.database = database or f"caseflow_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self._declared: dict[str, TableSpec] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(self.database)} LOCATION {sql_string(self.root)}")
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
-        """A new, empty warehouse in the shared work folder."""
-        return cls(spark, new_location(spark, purpose))
-
     def qualified(self, table: str) -> str:
         """The name under which SQL finds a table."""
         return f"{sql_name(self.database)}.{sql_name(table)}"

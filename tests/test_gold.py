@@ -170,10 +170,13 @@ def test_late_movements_move_and_cancel_stored_milestones(spark, tmp_path, stopp
     ]
 
 
-def test_the_refreshed_mart_equals_a_rebuilt_one_and_flags_what_changed(spark, odd_dir):
+def test_a_resumed_refresh_equals_a_rebuild_and_flags_what_changed(spark, odd_dir, tmp_path, stopping_at):
+    with stopping_at(queries, "with_change_flag"):
+        queries.mart_refresh_incremental(spark, odd_dir, str(tmp_path))
+
     connection = connect(odd_dir)
     connection.execute(f"CREATE TABLE rebuilt AS {spec_sql('case_mart')}")
     replace_inputs(connection, case_movements="FROM case_movements WHERE ingestion_timestamp < '2026-01-01'")
     expected = f"""SELECT rebuilt.*, rebuilt IS DISTINCT FROM earlier AS changed
                    FROM rebuilt JOIN ({spec_sql("case_mart")}) earlier USING (numero_processo)"""
-    assert_same_table(queries.mart_refresh_incremental(spark, odd_dir), run_sql(connection, expected))
+    assert_same_table(queries.mart_refresh_incremental(spark, odd_dir, str(tmp_path)), run_sql(connection, expected))

@@ -10,6 +10,7 @@ from caseflow.operators.gates import GateFailed
 from caseflow.plans import refresh
 from caseflow.plans.bronze import load
 from caseflow.plans.gold.tables import MART
+from caseflow.plans.silver.tables import QUARANTINE
 from caseflow.sql_specs import spec_sql
 from tests.builders import capture, frame
 from tests.comparison import assert_same_table, connect, replace_inputs, run_sql
@@ -60,4 +61,10 @@ def test_the_command_line_lists_and_runs_single_jobs(spark, odd_dir, tmp_path, c
     output = str(tmp_path / "summary")
     assert cli.main(["run", "capture_summary", "--input", odd_dir, "--output", output]) == 0
     assert_same_table(spark.read.parquet(output), run_sql(connect(odd_dir), spec_sql("capture_summary")))
-    assert cli.main(["stream", "stream_milestone_feed", "--input", odd_dir, "--location", str(tmp_path / "feed")]) == 0
+
+
+def test_only_jobs_that_store_tables_take_a_location(odd_dir, tmp_path):
+    assert cli.main(["run", "payload_quarantine", "--input", odd_dir, "--location", str(tmp_path)]) == 0
+    assert (tmp_path / QUARANTINE.name).is_dir()
+    with pytest.raises(SystemExit, match="stores no tables"):
+        cli.main(["run", "capture_summary", "--input", odd_dir, "--location", str(tmp_path)])

@@ -83,6 +83,7 @@ def test_upserts_match_a_dictionary_before_and_after_snapshots(spark, tmp_path):
         assert set(tuples(table.read())) == set(expected.items())
         assert table.read().count() == len(expected)
     assert tuples(table.fetch(frame(spark, "name string", [("a",), ("a",), ("z",)]))) == [("a", 4)]
+    assert tuples(table.read(after="batch 1/5")) == [(None, 1), ("a", 0), ("b", 1)]
     assert len(table.superseded_folders()) == 4
 
     table.upsert(frame(spark, SCHEMA, [("a", 99)]), "batch 0/5")
