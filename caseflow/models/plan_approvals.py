@@ -43,22 +43,13 @@ def infer_approvals(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
     """
     history = materialize(_first_occurrences(cases, classify(cleaned, [PLAN_APPROVAL.as_rule()])))
     described = Lookup(_learn_kinds(history), ["kind"]).join_to(history, spread_by=["numero_processo"])
-    expected_on = F.date_add("first_day", "lag")
-    examples = summarise(
-        described,
-        "numero_processo",
-        "held_out",
-        "data_ajuizamento",
-        approved_on=F.min("approved_on"),
-        trace=F.expr(f"max(CASE WHEN worded_as_approval THEN 1 WHEN share >= {TRACE_SHARE} THEN share END)"),
-        traits=F.expr(f"collect_list(CASE WHEN coalesce(share, 0) < {TRACE_SHARE} AND also_otherwise THEN kind END)"),
-        estimate=F.min_by(expected_on, F.when(expected_on.isNotNull(), F.struct("spread", "kind"))),
-    ).withColumn("recorded", F.isnotnull("approved_on"))
-    scored = with_probability(materialize(examples), "recorded", "escore_padrao")
+    scored = with_probability(materialize(_evidence_per_case(described)), "recorded", "escore_padrao")
 
-    rate = _recording_rate(scored)
-    from_pattern = f"least(1, try_divide({(1 - rate) / rate}D * escore_padrao, 1 - escore_padrao))"
-    return scored.withColumn("probability", F.expr(f"if(recorded, 1, coalesce(trace, {from_pattern}))")).selectExpr(
+    # The odds of a record, scaled by how many approvals go unrecorded for each one that is recorded.
+    rate, score = _recording_rate(scored), F.col("escore_padrao")
+    from_pattern = F.least(F.lit(1.0), F.try_divide(score, 1 - score) * (1 - rate) / rate)
+    probability = F.when(F.col("recorded"), 1.0).otherwise(F.coalesce("trace", from_pattern))
+    return scored.withColumn("probability", probability).selectExpr(
         "numero_processo",
         "held_out",
         "approved_on AS data_homologacao_plano",
@@ -80,12 +71,12 @@ def _first_occurrences(cases: DataFrame, classified: DataFrame) -> DataFrame:
         first_day=F.min("data_movimento"),
         approved_on=F.expr(f"min(CASE WHEN {is_approval} THEN data_movimento END)"),
         worded_as_approval=count_where(is_approval) > 0,
-        also_otherwise=count_where(is_approval) < F.count("*"),
+        worded_otherwise=count_where(is_approval) < F.count("*"),
     ).withColumn("kind", trait("code", "movimento_codigo"))
     recoveries = with_legal_regime(cases).where(IS_RECOVERY)
     recoveries = recoveries.selectExpr("numero_processo", "data_ajuizamento", f"{HELD_OUT} AS held_out")
     filings = recoveries.selectExpr(
-        "*", f"'{_FILING}' AS kind", "data_ajuizamento AS first_day", "true AS also_otherwise"
+        "*", f"'{_FILING}' AS kind", "data_ajuizamento AS first_day", "true AS worded_otherwise"
     )
     moves = recoveries.join(kinds.drop("movimento_codigo"), "numero_processo")
     return moves.unionByName(filings, allowMissingColumns=True)
@@ -106,6 +97,23 @@ def _learn_kinds(history: DataFrame) -> DataFrame:
     )
 
 
+def _evidence_per_case(described: DataFrame) -> DataFrame:
+    """Each case's recorded approval, its strongest trace, its pattern, and the day that its steadiest lag gives."""
+    is_trace = F.zeroifnull("share") >= TRACE_SHARE
+    expected_on = F.date_add("first_day", "lag")
+    return summarise(
+        described,
+        "numero_processo",
+        "held_out",
+        "data_ajuizamento",
+        approved_on=F.min("approved_on"),
+        recorded=F.count("approved_on") > 0,
+        trace=F.max(F.when(F.col("worded_as_approval"), 1.0).when(is_trace, F.col("share"))),
+        traits=F.collect_list(F.when(~is_trace & F.col("worded_otherwise"), F.col("kind"))),
+        estimate=F.min_by(expected_on, F.when(expected_on.isNotNull(), F.struct("spread", "kind"))),
+    )
+
+
 def _recording_rate(scored: DataFrame) -> float:
     """The share of true approvals that get recorded.
 

@@ -11,14 +11,14 @@ from caseflow.sources.inputs import read_input
 
 @job
 def conversion_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the first 180 days of a recovery how likely it is to turn into a bankruptcy."""
+    """Score each recovery's risk of bankruptcy from its first half year, as an early warning."""
     cleaned = clean_movements(read_input(spark, data_dir, "case_movements"))
     return outcomes.conversion_risk(read_input(spark, data_dir, "court_cases"), cleaned)
 
 
 @job
 def case_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict at filing how many days a case will take."""
+    """Say at filing how many days a case can be expected to take."""
     return outcomes.case_duration(*cases_and_events(spark, data_dir))
 
 

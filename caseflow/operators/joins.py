@@ -21,7 +21,8 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows, self._fits = _measure(rows)
+        self._rows = materialize(rows)
+        (self._fits,) = self._rows.agg(_fits_broadcast()).first()
         self._keys = list(keys)
 
     def join_to(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -34,10 +35,13 @@ class Lookup:
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys`` on all its columns.
 
-    If the distinct keys are measured to fit a broadcast, ``rows`` isn't shuffled.
+    If the distinct keys are measured to fit a broadcast, ``rows`` isn't shuffled. The range of their
+    first column becomes a plain filter, which skips most files of a table that grows in key order.
     """
-    keys, fits = _measure(keys.distinct())
-    return rows.join(F.broadcast(keys) if fits else keys, keys.columns, "left_semi")
+    keys, leading = materialize(keys.distinct()), F.col(keys.columns[0])
+    fits, lowest, highest = keys.agg(_fits_broadcast(), F.min(leading), F.max(leading)).first()
+    in_range = rows.where(leading.between(lowest, highest))
+    return in_range.join(F.broadcast(keys) if fits else keys, keys.columns, "left_semi")
 
 
 def salted_join(
@@ -70,8 +74,6 @@ def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return counts.orderBy(F.desc("count"), *keys).limit(MAX_SPLIT_KEYS).selectExpr(*keys, slices)
 
 
-def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize ``rows`` and tell whether they fit a broadcast, going by their size as JSON."""
-    stored = materialize(rows)
-    (size,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return stored, size <= MAX_BROADCAST_BYTES
+def _fits_broadcast() -> Column:
+    """Aggregate: whether all rows together are small enough, going by their size as JSON."""
+    return F.expr(f"coalesce(sum(octet_length(to_json(struct(*)))), 0) <= {MAX_BROADCAST_BYTES}")

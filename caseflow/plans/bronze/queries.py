@@ -15,14 +15,21 @@ from caseflow.storage.workspace import materialize
 
 @job
 def bronze_full_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Rebuild the raw table from all full runs and return it with each document's identity."""
+    """Store the documents of all full runs as the raw table, unchanged.
+
+    Later layers can then be rebuilt without fetching again. Returns the stored rows with each
+    document's id and case number.
+    """
     responses = read_input(spark, data_dir, "search_pages")
     return with_document_identity(load.load_full_runs(Warehouse(spark, location), responses))
 
 
 @job
 def bronze_complement_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load the full runs, append the complement runs, and report what each court gained."""
+    """Load the full runs, append the complement runs, and report what each court gained.
+
+    A complement run fetches again, in smaller pages, what a failed full run left out.
+    """
     warehouse = Warehouse(spark, location)
     responses = read_input(spark, data_dir, "search_pages")
     before = materialize(load.load_full_runs(warehouse, responses).groupBy("tribunal_origem").count())
@@ -39,37 +46,37 @@ def bronze_complement_load(spark: SparkSession, data_dir: str, location: str | N
 
 @job
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the raw table for its schema, null control columns and invalid JSON."""
+    """Say in one row whether the raw table is fit to build on: right schema, no nulls, valid JSON."""
     # The schema is itself under test, so it is taken from the files.
     return quality.gate_report(spark.read.parquet(input_path(data_dir, "case_captures")))
 
 
 @job
 def court_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per court how much was fetched and how much failed."""
+    """Account for the collector's work per court, so that gaps in the collection are known."""
     registry = read_input(spark, data_dir, "court_registry")
     return fetch_audit.court_load_report(read_input(spark, data_dir, "search_pages"), registry)
 
 
 @job
 def resume_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the page and cursor from which each unfinished run must resume."""
+    """Tell the collector at which page and cursor to pick up each run that broke off."""
     return fetch_audit.resume_cursors(read_input(spark, data_dir, "search_pages"))
 
 
 @job
 def capture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count raw captures per court."""
+    """Show how many raw documents each court has delivered, and over what period."""
     return quality.capture_summary(read_input(spark, data_dir, "case_captures"))
 
 
 @job
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which top-level fields each court sends."""
+    """Tally the top-level JSON fields per court, to notice when a source drifts from the schema."""
     return quality.field_census(read_input(spark, data_dir, "case_captures"))
 
 
 @job
 def keyset_paging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each court's documents into pages in a stable order."""
+    """Give each document a page and a place, so that a court can be exported in resumable steps."""
     return paging.assign_pages(paging.document_keys(read_input(spark, data_dir, "case_captures")))

@@ -89,25 +89,25 @@ def apply_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the calendar, with the number of filings on each day."""
+    """List every day from 1995 to 2027 with its parts and the cases filed on it."""
     return dimensions.filings_per_day(read_input(spark, data_dir, "court_cases"))
 
 
 @job
 def class_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dimension of case classes."""
+    """Number every pair of class code and name that the cases use."""
     return dimensions.class_dimension(read_input(spark, data_dir, "court_cases"))
 
 
 @job
 def court_unit_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dimension of court units."""
+    """Give each court unit one row, under its usual name, and say whether it is specialised."""
     return dimensions.unit_dimension(read_input(spark, data_dir, "court_cases"))
 
 
 @job
 def case_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the case dimension with its own and its foreign keys."""
+    """Number the cases and point each to its class, unit and day of filing."""
     return tables.CASES.conform(dimensions.build_dimensions(read_input(spark, data_dir, "court_cases")).cases)
 
 
@@ -119,7 +119,7 @@ def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def unit_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace court units through renumbering and renaming."""
+    """Group the codes that belong to one real court unit, so that its history isn't split."""
     return unit_clusters(read_input(spark, data_dir, "court_cases"))
 
 
@@ -165,7 +165,7 @@ def lifecycle_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def incident_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact of creditor claims and objections."""
+    """List the dated claims and objections with the key that leads to their main case."""
     fact = incidents.incident_fact(read_input(spark, data_dir, "court_cases"))
     return tables.INCIDENTS.conform(fact, without=tables.LOAD_TIME)
 
@@ -178,7 +178,7 @@ def incident_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def case_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the flat table with one row per case."""
+    """Put all that the research questions need about a case into one row."""
     return tables.MART.conform(mart.case_mart(*cases_and_events(spark, data_dir)))
 
 
