@@ -41,13 +41,20 @@ def summarise(rows: DataFrame, *groups: Column | str, **figures: Column) -> Data
     return rows.groupBy(*groups).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
+def fence(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, with a step across which Catalyst merges no expression and pushes no filter on ``column``.
+
+    The step is a generator that yields exactly one row for each row.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row, however it is filtered later.
 
-    Catalyst pushes a filter below a projection by copying the projected expression into it. It
-    can't do so below a generator, so the value is passed through one that yields a single row.
+    Without the fence, Catalyst would push such a filter down by copying the expression into it.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    return fence(rows.withColumn(name, value), name)
 
 
 def spread(rows: DataFrame) -> DataFrame:

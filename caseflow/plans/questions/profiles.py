@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.stats import non_negative, ratio
-from caseflow.operators.frames import summarise
+from caseflow.operators.frames import compute_once, summarise
 from caseflow.operators.histograms import weighted_percentile, with_cumulative_weight
 from caseflow.operators.sequences import consecutive_steps
 from caseflow.plans.gold.dimensions import FILED_IN_CALENDAR
@@ -18,6 +18,7 @@ DURATIONS = (
     "dias_duracao_falencia",
     "dias_duracao_processo_total",
 )
+PERCENTILES = (25, 50, 90)
 
 
 def cohort_totals(timeline: DataFrame) -> DataFrame:
@@ -49,28 +50,42 @@ def cohort_totals(timeline: DataFrame) -> DataFrame:
 def duration_percentiles(mart: DataFrame, accuracy: int = 20_000) -> DataFrame:
     """Percentiles of every non-negative duration per class, off by at most ``n / accuracy`` ranks."""
     values = mart.unpivot(["classe_codigo"], list(DURATIONS), "medida", "days").where("days >= 0")
-    return _percentiles(values, accuracy, F.expr("CAST(classe_codigo AS bigint) AS classe_codigo"), "medida")
+    summary = summarise(
+        values,
+        F.expr("CAST(classe_codigo AS bigint) AS classe_codigo"),
+        "medida",
+        n=F.count("*"),
+        sketch=F.percentile_approx("days", [percent / 100 for percent in PERCENTILES], accuracy),
+    )
+    figures = (f"sketch[{place}] AS p{percent}" for place, percent in enumerate(PERCENTILES))
+    return summary.selectExpr("* EXCEPT (sketch)", *figures)
 
 
-def movement_timing(cleaned: DataFrame, cases: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Percentiles of the days from filing to each kind of movement, per class of case."""
+def movement_timing(cleaned: DataFrame, cases: DataFrame) -> DataFrame:
+    """Percentiles of the days from filing to each kind of movement, per class of case.
+
+    With thousands of groups, counting per number of days is cheaper than a sketch, and exact as well.
+    """
+    groups = ("classe_codigo", "movimento_codigo")
     coded = cleaned.select("numero_processo", "movimento_codigo", "data_movimento").dropna(subset="movimento_codigo")
     dated = with_filing_date(coded, cases.where("data_ajuizamento IS NOT NULL"), "inner", cleaned)
-    values = dated.withColumn("days", F.datediff("data_movimento", "data_ajuizamento"))
-    return _percentiles(values, accuracy, "classe_codigo", "movimento_codigo").where("n > 0")
+    days = F.datediff("data_movimento", "data_ajuizamento")
+    histogram = summarise(dated, *groups, days.alias("days"), movements=F.count(days)).where("movements > 0")
+    return summarise(
+        with_cumulative_weight(histogram, groups, "days", "movements"),
+        *groups,
+        n=F.sum("movements"),
+        **{f"p{percent}": weighted_percentile("days", percent) for percent in PERCENTILES},
+    )
 
 
 def active_cases(cleaned: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Movements and estimated distinct cases per court and year; a null year stands for all years."""
-    dated = cleaned.selectExpr("tribunal_origem", "year(data_movimento) AS ano", "numero_processo")
+    dated = compute_once(cleaned, "ano", F.year("data_movimento")).where("ano IS NOT NULL")
     levels = [["tribunal_origem", "ano"], ["tribunal_origem"]]
-    return (
-        dated.where("ano IS NOT NULL")
-        .groupingSets(levels, "tribunal_origem", "ano")
-        .agg(
-            F.count("*").alias("movimentos"),
-            F.approx_count_distinct("numero_processo", relative_error).alias("processos_aprox"),
-        )
+    return dated.groupingSets(levels, "tribunal_origem", "ano").agg(
+        F.count("*").alias("movimentos"),
+        F.approx_count_distinct("numero_processo", relative_error).alias("processos_aprox"),
     )
 
 
@@ -94,9 +109,3 @@ def movement_transitions(cleaned: DataFrame) -> DataFrame:
         media_dias=ratio(F.expr("sum(days * steps)"), F.sum("steps"), places=1),
         mediana_dias=weighted_percentile("days", 50),
     )
-
-
-def _percentiles(values: DataFrame, accuracy: int, *groups) -> DataFrame:
-    sketch = F.percentile_approx("days", [0.25, 0.5, 0.9], accuracy)
-    summary = summarise(values, *groups, n=F.count("days"), sketch=sketch)
-    return summary.selectExpr("* EXCEPT (sketch)", "sketch[0] AS p25", "sketch[1] AS p50", "sketch[2] AS p90")

@@ -37,6 +37,8 @@ class CaseStore:
         Only changed cases are written. A batch name that has been merged before is skipped, and
         one that was interrupted is completed.
         """
+        if self._cases.has(batch) and self._quarantine.has(batch):
+            return
         screened = screen(captures)
         run_together(
             self._spark,

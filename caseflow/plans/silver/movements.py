@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseflow.domain import MovementCode
 from caseflow.functions.dates import date_precision, iso_day
 from caseflow.functions.stats import count_where
-from caseflow.operators.frames import literal_frame
+from caseflow.operators.frames import fence, literal_frame
 from caseflow.operators.joins import salted_join
 
 # The codes that the analysis rests on; their absence from the log is worth reporting.
@@ -71,7 +71,9 @@ def collapse_repeats(cleaned: DataFrame) -> DataFrame:
     The shuffle is keyed by the whole row, so the movements of a giant case spread over all tasks.
     """
     content = [column for column in cleaned.columns if column not in _FLAGS]
-    return _with_flags(cleaned.groupBy(*content).agg(F.count("*").alias("qtd_ocorrencias")))
+    collapsed = cleaned.groupBy(*content).agg(F.count("*").alias("qtd_ocorrencias"))
+    # Merged into the aggregate, rules applied later would lower-case each text once per pattern.
+    return _with_flags(fence(collapsed, "qtd_ocorrencias"))
 
 
 def movement_fact(movements: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ class MilestoneFeed(StreamJob):
     _IDENTITY = ("numero_processo", "categoria_evento", "data_movimento")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return find_events(stream).where("data_movimento IS NOT NULL").select(*self._IDENTITY, "regra_aplicada")
+        return find_events(stream).select(*self._IDENTITY, "regra_aplicada")
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        seen = materialize(rows.distinct())
+        # Filtering here and not in the streaming plan spares reading the dates of all other movements.
+        seen = materialize(rows.where("data_movimento IS NOT NULL").distinct())
         append_absent(seen, f"{self.location}/milestones", self._IDENTITY, within=seen.select("numero_processo"))
 
     def table(self) -> DataFrame:

@@ -62,3 +62,8 @@ def test_row_by_row_jobs_shuffle_nothing(plan_of, name):
 
 def test_filtering_on_a_parsed_document_does_not_parse_it_again(plan_of):
     assert len(re.findall(r"from_json\(StructField\(values", plan_of("capture_scope_filter"))) == 1
+
+
+def test_rules_are_evaluated_in_a_projection_where_they_share_their_lower_cased_text(plan_of):
+    steps = [step for step in plan_of("classify_movements").split("\n\n") if "lower(movimento_nome" in step]
+    assert [step.split()[1] for step in steps] == ["Project"]
