@@ -1,12 +1,14 @@
 """Predicting how a case will turn out from what is known early."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.domain import SCOPE_START, MovementCode
 from caseflow.functions.stats import non_negative
 from caseflow.functions.text import folded_sql, mentions_sql
-from caseflow.models.traits import HELD_OUT, trait, with_probability, with_typical_days
+from caseflow.models.traits import HELD_OUT, held_out_auc, held_out_error, trait, with_probability, with_typical_days
 from caseflow.operators.frames import summarise
 from caseflow.plans.gold.dimensions import SPECIALISED_TERMS
 from caseflow.plans.gold.mart import mart_core
@@ -16,6 +18,9 @@ from caseflow.plans.silver.classification import classify
 from caseflow.plans.silver.movements import with_filing_date
 from caseflow.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+# The days after filing whose movements the risk of a recovery is judged by.
 EARLY_DAYS = 180
 
 
@@ -42,7 +47,10 @@ def conversion_risk(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
             traits.alias("traits"),
         )
     )
-    return with_probability(materialize(examples), "convolada", "risco").drop("traits")
+    scored = with_probability(materialize(examples), "convolada", "risco").drop("traits")
+    if log.isEnabledFor(logging.INFO):
+        log.info("conversion risk: held-out AUC %s", held_out_auc(scored, "convolada", "risco"))
+    return scored
 
 
 def case_duration(cases: DataFrame, classified: DataFrame) -> DataFrame:
@@ -66,7 +74,10 @@ def case_duration(cases: DataFrame, classified: DataFrame) -> DataFrame:
         F.expr(f"{HELD_OUT} AS held_out"),
         traits.alias("traits"),
     )
-    return with_typical_days(materialize(examples), "dias_reais", "dias_previstos").drop("traits")
+    scored = with_typical_days(materialize(examples), "dias_reais", "dias_previstos").drop("traits")
+    if log.isEnabledFor(logging.INFO):
+        log.info("case duration: held-out mean error %s days", held_out_error(scored, "dias_reais", "dias_previstos"))
+    return scored
 
 
 def _named_as_specialised() -> Column:

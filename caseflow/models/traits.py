@@ -63,6 +63,11 @@ def held_out_auc(scored: DataFrame, label: str, score: str) -> float | None:
     return None if comparison is None else float(comparison.half_wins / (2 * comparison.pairs))
 
 
+def held_out_error(scored: DataFrame, actual: str, predicted: str) -> float | None:
+    """The mean absolute error over the held-out rows whose actual value is known; None without any."""
+    return scored.where("held_out").agg(F.avg(F.abs(F.col(actual) - F.col(predicted)))).first()[0]
+
+
 def _training_rows(examples: DataFrame, label: Column) -> DataFrame:
     return examples.where("NOT held_out").select("traits", label.alias("label")).dropna()
 

@@ -2,10 +2,13 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caseflow.operators.frames import literal_frame
 from caseflow.plans.bronze import load
 from caseflow.plans.bronze.quality import enforce_gate, gate_report
 from caseflow.plans.gold import tables as gold
@@ -52,11 +55,17 @@ LAYERS = {
     "silver": Layer(_run_silver, silver.ALL),
     "gold": Layer(_run_gold, gold.ALL),
 }
-TABLES = {spec.name: spec for layer in LAYERS.values() for spec in layer.tables}
+LOAD_HISTORY = TableSpec(
+    "historico_cargas",
+    "The size of every table each time its layer was rebuilt, to spot a load that shrank or jumped.",
+    {"executado_em": "timestamp", "camada": "string", "table_name": "string", "row_count": "bigint"},
+    gold.COMMENTS | {"camada": "The layer: bronze, silver or gold.", "row_count": "Rows in the table as stored."},
+)
+TABLES = {spec.name: spec for layer in LAYERS.values() for spec in layer.tables} | {LOAD_HISTORY.name: LOAD_HISTORY}
 
 
 def refresh(warehouse: Warehouse, data_dir: str, only: str | None = None) -> dict[str, int]:
-    """Rebuild the layers in order and return the row count of every table written.
+    """Rebuild the layers in order; the row count of every table written is recorded and returned.
 
     If the previous refresh of this warehouse stopped early, its finished layers aren't redone.
     ``only`` rebuilds a single layer, provided that those before it are finished.
@@ -71,14 +80,12 @@ def refresh(warehouse: Warehouse, data_dir: str, only: str | None = None) -> dic
     else:
         raise LayerNotReady(f"can't build the {only} layer: the {names[finished]} layer isn't finished")
 
-    row_counts = {}
+    started, row_counts = datetime.now(UTC), {}
     for name in pending:
         journal.record(f"{name}.started")
         LAYERS[name].run(warehouse, data_dir)
+        row_counts |= _record_sizes(warehouse, name, started)
         journal.record(f"{name}.finished")
-        for table, rows, _ in warehouse.sizes(LAYERS[name].tables).collect():
-            log.info("%s layer: %s has %d rows", name, table, rows)
-            row_counts[table] = rows
     return row_counts
 
 
@@ -93,6 +100,15 @@ def full_refresh(spark: SparkSession, data_dir: str, location: str | None = None
     return warehouse.read(gold.MART)
 
 
+def _record_sizes(warehouse: Warehouse, layer: str, run_time: datetime) -> dict[str, int]:
+    sizes = dict(warehouse.sizes(LAYERS[layer].tables).select("table_name", "row_count").collect())
+    for table, rows in sorted(sizes.items()):
+        log.info("%s layer: %s has %d rows", layer, table, rows)
+    entries = literal_frame(warehouse.spark, sizes.items(), "table_name string, row_count bigint")
+    warehouse.append(LOAD_HISTORY, entries.withColumns({"executado_em": F.lit(run_time), "camada": F.lit(layer)}))
+    return sizes
+
+
 def _finished_layers(entries: Sequence[str]) -> int:
     """How many layers, from the first, are complete and built from what is stored before them."""
     if not entries:

@@ -73,7 +73,7 @@ def test_percentiles_are_values_that_occur(spark):
 
 
 def test_folding_is_the_same_in_python_and_in_sql(spark):
-    expected = {"FALÊNCIA": "falencia", "Não": "nao", "Ação Única": "acao unica", "PLAIN": "plain", "Ñ": "ñ"}
+    expected = {"FALÊNCIA": "falencia", "Na\u0303o": "nao", "Ação Única": "acao unica", "PLAIN": "plain", "Ñ": "ñ"}
     assert evaluate(spark, expected, F.expr(text.folded_sql("value"))) == expected
     assert {value: text.fold(value) for value in expected} == expected
 

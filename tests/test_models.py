@@ -10,6 +10,7 @@ from caseflow.models import queries
 from caseflow.models.movement_codes import propose_codes
 from caseflow.models.outcomes import case_duration, conversion_risk
 from caseflow.models.plan_approvals import infer_approvals
+from caseflow.models.traits import held_out_auc, held_out_error
 from caseflow.plans.silver.classification import milestone_events
 from caseflow.plans.silver.movements import clean_movements
 from caseflow.sql_specs import with_specs
@@ -25,6 +26,14 @@ def recoveries(spark, training: int, held_out: int):
     return frame(spark, "court_cases", [case(str(serial), filed=filed) for serial, filed in enumerate(filings)])
 
 
+def test_quality_is_measured_on_held_out_rows_only(spark):
+    rows = [(True, True, 0.9, 1), (True, False, 0.9, 0), (True, False, 0.2, None), (False, True, 0.0, 1)]
+    scored = frame(spark, "held_out boolean, label boolean, score double, actual int", rows)
+    assert held_out_auc(scored, "label", "score") == 0.75
+    assert held_out_auc(scored.where("label"), "label", "score") is None
+    assert held_out_error(scored, "actual", "score") == pytest.approx(0.5)
+
+
 def test_conversion_risk_ranks_held_out_recoveries(spark, large_sample_dir):
     scored = queries.conversion_risk_model(spark, large_sample_dir).toArrow()
     labels = """SELECT numero_processo, data_decretao_falencia IS NOT NULL AS convolada,

@@ -13,7 +13,7 @@ from caseflow.plans.gold.tables import MART
 from caseflow.plans.silver.tables import QUARANTINE
 from caseflow.sql_specs import spec_sql
 from tests.builders import capture, frame
-from tests.comparison import assert_same_table, connect, replace_inputs, run_sql
+from tests.comparison import assert_same_table, by_key, connect, replace_inputs, run_sql
 
 
 def mart_from_responses(data_dir: str):
@@ -33,6 +33,10 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_layers(spark, sample
     assert row_counts[MART.name] == expected.num_rows
     assert_same_table(warehouse.read(MART), expected)
 
+    history = by_key(warehouse.read(refresh.LOAD_HISTORY), "table_name")
+    assert {*history, refresh.LOAD_HISTORY.name} == set(refresh.TABLES)
+    assert history[MART.name].row_count == expected.num_rows
+
 
 def test_a_failed_raw_gate_blocks_the_next_layer(spark, empty_dir, warehouse):
     broken = frame(spark, "case_captures", [capture(None)])
