@@ -62,8 +62,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list_jobs(options: argparse.Namespace) -> None:
     """List the jobs that 'run' accepts; a star marks those that store tables."""
-    for name, job in JOBS.items():
-        print(f"{name:30}", "*" if _stores_tables(job) else " ", inspect.getdoc(job).splitlines()[0])
+    lines = (
+        f"{name:30} {'*' if _stores_tables(job) else ' '} {inspect.getdoc(job).splitlines()[0]}"
+        for name, job in JOBS.items()
+    )
+    print("\n".join(lines))
 
 
 def _refresh(options: argparse.Namespace) -> None:
