@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.operators.joins import splittable_join
 from caseflow.storage.workspace import materialize
 
 
@@ -32,7 +33,7 @@ def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _with_smallest(rows: DataFrame, scope: Sequence[str], candidate: str) -> DataFrame:
     smallest = rows.groupBy(*scope, "node").agg(F.expr(f"min({candidate}) AS smallest"))
-    return rows.join(smallest, [*scope, "node"])
+    return splittable_join(rows, smallest, [*scope, "node"])
 
 
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -54,4 +55,4 @@ def _forms_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
         .groupBy(*scope, "node")
         .agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
     )
-    return degrees.where("smallest < node AND degree > 1").isEmpty()
+    return not degrees.where("smallest < node AND degree > 1").count()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.operators.frames import fence
 from caseflow.storage.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -44,6 +45,16 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return in_range.join(F.broadcast(keys) if fits else keys, keys.columns, "left_semi")
 
 
+def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Left or inner join in a form whose oversized partitions adaptive execution splits at run time.
+
+    Spark does that only where both sides come straight from a shuffle, which an aggregate by the same
+    keys doesn't. Hiding the lookup's partitioning gets it a shuffle of its own. Unlike
+    :func:`salted_join`, this takes no second pass over ``rows``.
+    """
+    return rows.join(fence(lookup, keys[0]), list(keys), how)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

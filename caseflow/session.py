@@ -1,6 +1,7 @@
 """The Spark settings that the jobs are tuned for. No result depends on them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return apply_sql_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of a running session for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def apply_sql_defaults(spark: SparkSession) -> SparkSession:
     """Give a session those ``SQL_DEFAULTS`` for which its owner hasn't chosen a value."""
     for name, value in SQL_DEFAULTS.items():

@@ -1,5 +1,9 @@
 """The few file system calls that the jobs need, on whatever storage Spark itself can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +24,25 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, which mustn't exist yet."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent``, removed with all that was written to it when the block ends."""
+    location = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        file_system.delete(path, True)
+
+
 class Journal:
     """An ordered record of finished steps, kept as empty files with numbered names.
 

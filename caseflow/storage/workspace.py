@@ -3,10 +3,18 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.session import setting
+from caseflow.storage.files import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stager = Callable[[DataFrame], DataFrame]
 
 _setup_lock = threading.Lock()
 
@@ -35,3 +43,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for large or wide results.
+
+    The rows are kept as compressed Parquet, so that later reads skip columns, and the shuffle files
+    that led to them are released at once.
+    """
+    return _stage_at(rows, new_location(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Stager]:
+    """A form of :func:`stage` whose files are removed when the block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _stage_at(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _stage_at(rows: DataFrame, location: str) -> DataFrame:
+    spark = rows.sparkSession
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(location, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(location)
