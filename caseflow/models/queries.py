@@ -5,30 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.models import movement_codes, outcomes, plan_approvals
 from caseflow.plans.gold.inputs import cases_and_events
 from caseflow.plans.silver.movements import clean_movements
-from caseflow.session import job
 from caseflow.sources.inputs import read_input
 
 
-@job
 def conversion_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each recovery's risk of bankruptcy from its first half year, as an early warning."""
     cleaned = clean_movements(read_input(spark, data_dir, "case_movements"))
     return outcomes.conversion_risk(read_input(spark, data_dir, "court_cases"), cleaned)
 
 
-@job
 def case_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say at filing how many days a case can be expected to take."""
     return outcomes.case_duration(*cases_and_events(spark, data_dir))
 
 
-@job
 def missing_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a code for each wording that occurs without one."""
     return movement_codes.propose_codes(read_input(spark, data_dir, "case_movements"))
 
 
-@job
 def hidden_plan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer which recoveries had an unrecorded plan approval, and when."""
     cleaned = clean_movements(read_input(spark, data_dir, "case_movements"))

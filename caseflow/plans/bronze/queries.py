@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.plans.bronze import fetch_audit, load, paging, quality
 from caseflow.plans.bronze.responses import with_document_identity
-from caseflow.session import job
 from caseflow.sources.inputs import input_path, read_input
 from caseflow.storage.warehouse import Warehouse
 from caseflow.storage.workspace import materialize
 
 
-@job
 def bronze_full_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the documents of all full runs as the raw table, unchanged.
 
@@ -24,7 +22,6 @@ def bronze_full_load(spark: SparkSession, data_dir: str, location: str | None =
     return with_document_identity(load.load_full_runs(Warehouse(spark, location), responses))
 
 
-@job
 def bronze_complement_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the full runs, append the complement runs, and report what each court gained.
 
@@ -44,39 +41,33 @@ def bronze_complement_load(spark: SparkSession, data_dir: str, location: str | N
     )
 
 
-@job
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say in one row whether the raw table is fit to build on: right schema, no nulls, valid JSON."""
     # The schema is itself under test, so it is taken from the files.
     return quality.gate_report(spark.read.parquet(input_path(data_dir, "case_captures")))
 
 
-@job
 def court_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the collector's work per court, so that gaps in the collection are known."""
     registry = read_input(spark, data_dir, "court_registry")
     return fetch_audit.court_load_report(read_input(spark, data_dir, "search_pages"), registry)
 
 
-@job
 def resume_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the collector at which page and cursor to pick up each run that broke off."""
     return fetch_audit.resume_cursors(read_input(spark, data_dir, "search_pages"))
 
 
-@job
 def capture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many raw documents each court has delivered, and over what period."""
     return quality.capture_summary(read_input(spark, data_dir, "case_captures"))
 
 
-@job
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tally the top-level JSON fields per court, to notice when a source drifts from the schema."""
     return quality.field_census(read_input(spark, data_dir, "case_captures"))
 
 
-@job
 def keyset_paging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document a page and a place, so that a court can be exported in resumable steps."""
     return paging.assign_pages(paging.document_keys(read_input(spark, data_dir, "case_captures")))

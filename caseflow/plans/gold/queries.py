@@ -17,7 +17,6 @@ from caseflow.plans.gold.inputs import cases_and_events
 from caseflow.plans.gold.unit_identity import unit_clusters
 from caseflow.plans.silver.classification import dated_milestones, find_events, milestone_events
 from caseflow.plans.silver.movements import clean_movements
-from caseflow.session import job
 from caseflow.sources.inputs import input_path, read_input
 from caseflow.sources.schemas import INPUT_TABLES
 from caseflow.storage.catalog import apply_column_notes
@@ -27,19 +26,16 @@ from caseflow.storage.workspace import new_location
 REFRESH_DAYS = (date(2026, 1, 1), date(2026, 6, 1))
 
 
-@job
 def gold_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the whole layer and return the size of each stored table."""
     return _built_warehouse(spark, data_dir, location).sizes(tables.ALL)
 
 
-@job
 def data_dictionary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the whole layer and return the stored description of its columns."""
     return _built_warehouse(spark, data_dir, location).read(tables.DICTIONARY)
 
 
-@job
 def gold_load_gates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the star schema and the mart, and return what their gates counted. A failed gate raises."""
     warehouse = Warehouse(spark, location)
@@ -48,7 +44,6 @@ def gold_load_gates(spark: SparkSession, data_dir: str, location: str | None = N
     return literal_frame(spark, [(*figures.values(), True)], schema)
 
 
-@job
 def baseline_regression(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the comparison of the mart's key figures with their baselines."""
     core = mart.mart_core(*cases_and_events(spark, data_dir))
@@ -57,7 +52,6 @@ def baseline_regression(spark: SparkSession, data_dir: str, location: str | None
     return stored.drop("executado_em")
 
 
-@job
 def mart_refresh_incremental(
     spark: SparkSession, data_dir: str, location: str | None = None, refresh_days: Sequence[date] = REFRESH_DAYS
 ) -> DataFrame:
@@ -77,7 +71,6 @@ def mart_refresh_incremental(
     return with_change_flag(store.read(), store.read(after=FIRST_BUILD))
 
 
-@job
 def apply_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the case and movement tables in the catalog and apply the pending column notes."""
     warehouse = Warehouse(spark)
@@ -87,96 +80,81 @@ def apply_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_column_notes(warehouse, documented, read_input(spark, data_dir, "column_notes"))
 
 
-@job
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every day from 1995 to 2027 with its parts and the cases filed on it."""
     return dimensions.filings_per_day(read_input(spark, data_dir, "court_cases"))
 
 
-@job
 def class_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every pair of class code and name that the cases use."""
     return dimensions.class_dimension(read_input(spark, data_dir, "court_cases"))
 
 
-@job
 def court_unit_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each court unit one row, under its usual name, and say whether it is specialised."""
     return dimensions.unit_dimension(read_input(spark, data_dir, "court_cases"))
 
 
-@job
 def case_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the cases and point each to its class, unit and day of filing."""
     return tables.CASES.conform(dimensions.build_dimensions(read_input(spark, data_dir, "court_cases")).cases)
 
 
-@job
 def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per court the cases with a missing or ambiguous dimension key."""
     return dimensions.key_audit(read_input(spark, data_dir, "court_cases"))
 
 
-@job
 def unit_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the codes that belong to one real court unit, so that its history isn't split."""
     return unit_clusters(read_input(spark, data_dir, "court_cases"))
 
 
-@job
 def first_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each case's first date in every category of event."""
     classified = find_events(read_input(spark, data_dir, "case_movements"))
     return milestones.first_milestones(dated_milestones(classified))
 
 
-@job
 def first_order_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the routine order that stands in for an unrecorded grant."""
     cleaned = clean_movements(read_input(spark, data_dir, "case_movements"))
     return milestones.first_order_in_window(read_input(spark, data_dir, "court_cases"), cleaned)
 
 
-@job
 def first_discharge_after_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each case's first final discharge since its filing."""
     cleaned = clean_movements(read_input(spark, data_dir, "case_movements"))
     return milestones.first_discharge_after_filing(read_input(spark, data_dir, "court_cases"), cleaned)
 
 
-@job
 def grant_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date each case's grant of processing and name the evidence."""
     return _timeline(spark, data_dir).select("numero_processo", *lifecycle.GRANT_COLUMNS)
 
 
-@job
 def case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve how and when each case ended."""
     return _timeline(spark, data_dir).select("numero_processo", *lifecycle.OUTCOME_COLUMNS)
 
 
-@job
 def lifecycle_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the central fact with keys, milestones, indicators and durations."""
     _, fact = build.build_star(*cases_and_events(spark, data_dir))
     return tables.LIFECYCLE.conform(fact, without=tables.LOAD_TIME)
 
 
-@job
 def incident_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dated claims and objections with the key that leads to their main case."""
     fact = incidents.incident_fact(read_input(spark, data_dir, "court_cases"))
     return tables.INCIDENTS.conform(fact, without=tables.LOAD_TIME)
 
 
-@job
 def incident_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the claims, objections and recoveries that share each case's link key."""
     return incidents.link_counts(read_input(spark, data_dir, "court_cases"))
 
 
-@job
 def case_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all that the research questions need about a case into one row."""
     return tables.MART.conform(mart.case_mart(*cases_and_events(spark, data_dir)))

@@ -26,12 +26,10 @@ from caseflow.plans.questions import (
 )
 from caseflow.plans.silver.cases import with_legal_regime
 from caseflow.plans.silver.movements import clean_movements
-from caseflow.session import job
 from caseflow.sources.inputs import read_input
 from caseflow.storage.warehouse import Warehouse
 
 
-@job
 def question_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the mart, publish the nineteen result tables, and return all their figures."""
     warehouse = Warehouse(spark, location)
@@ -39,205 +37,171 @@ def question_report(spark: SparkSession, data_dir: str, location: str | None = N
     return report.publish_answers(warehouse)
 
 
-@job
 def grant_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days does a recovery wait until the court agrees to process it?"""
     return grants.grant_duration(_mart(spark, data_dir))
 
 
-@job
 def grant_window_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do grants pile up on the limits of the routine-order window, which would bias the wait?"""
     return grants.window_edges(_mart(spark, data_dir))
 
 
-@job
 def grant_coverage_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which courts record their grants, and where must a routine order stand in?"""
     return grants.coverage_by_court(_mart(spark, data_dir, "tribunal_origem"))
 
 
-@job
 def proxy_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Would other limits for the routine-order window change the coverage or the wait?"""
     return grants.window_sweep(*cases_and_events(spark, data_dir))
 
 
-@job
 def stay_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long does the protection from creditors last in practice, against the legal 180 days?"""
     return protection.stay_duration(_mart(spark, data_dir))
 
 
-@job
 def stay_upper_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long can the protection have lasted at most, given when the case ended?"""
     return protection.stay_upper_bound(_mart(spark, data_dir))
 
 
-@job
 def stay_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of protections is still running after each day, open cases taken into account?"""
     return protection.stay_survival(_mart_with_unit_type(spark, data_dir))
 
 
-@job
 def bankruptcy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For how many bankruptcies can a duration be measured at all?"""
     return bankruptcies.coverage(_mart(spark, data_dir))
 
 
-@job
 def bankruptcy_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Are bankruptcies wound up faster under the current law than under the former one?"""
     return bankruptcies.duration_by_regime(_mart(spark, data_dir))
 
 
-@job
 def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of recoveries fails and becomes a bankruptcy, and after how long?"""
     return bankruptcies.conversion_rates(_mart(spark, data_dir))
 
 
-@job
 def conversion_incidence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How does the risk of bankruptcy build up over time, open cases taken into account?"""
     return bankruptcies.conversion_curve(_mart(spark, data_dir))
 
 
-@job
 def unit_type_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long do recoveries take in specialised units and in general ones?"""
     return units.type_contrast(_mart_with_unit_type(spark, data_dir))
 
 
-@job
 def unit_type_effect_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of one recovery from each type of unit, how likely is the specialised one to be faster?"""
     return units.effect_size(_mart_with_unit_type(spark, data_dir))
 
 
-@job
 def unit_type_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Could the difference between the two types of unit be chance?"""
     return units.significance(_mart_with_unit_type(spark, data_dir))
 
 
-@job
 def effect_size_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """Are specialised units still faster when compared only within their own court?"""
     return units.effect_size_by_court(_mart_with_unit_type(spark, data_dir))
 
 
-@job
 def duration_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the length of a recovery depend on how it ends?"""
     return units.duration_by_outcome(_mart(spark, data_dir))
 
 
-@job
 def unit_backlog_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which units and years do cases come in faster than they end?"""
     return units.backlog_by_year(_mart(spark, data_dir, *UNIT_KEY))
 
 
-@job
 def dormant_open_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each court's open cases have stopped moving?"""
     return units.dormancy(_mart(spark, data_dir, "tribunal_origem"), _movements(spark, data_dir))
 
 
-@job
 def out_of_court_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """What has become of the out-of-court recoveries, and how old are the open ones?"""
     return out_of_court.board(_mart(spark, data_dir))
 
 
-@job
 def out_of_court_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long do out-of-court recoveries of each outcome take, and how contested are they?"""
     return out_of_court.by_outcome(with_linked_counts(_mart(spark, data_dir), _cases(spark, data_dir)))
 
 
-@job
 def out_of_court_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many out-of-court recoveries show an end of protection? A check on the mart."""
     return out_of_court.coherence(_mart(spark, data_dir))
 
 
-@job
 def uncontested_plan_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often is an out-of-court plan approved, and how often without any objection?"""
     return out_of_court.uncontested_plan_rate(with_linked_counts(_mart(spark, data_dir), _cases(spark, data_dir)))
 
 
-@job
 def incident_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many claims and objections does a recovery attract? Two counts check each other."""
     return incidents.incidence(_cases(spark, data_dir))
 
 
-@job
 def incident_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Are recoveries slower once creditors file claims or objections?"""
     return incidents.contrast(_mart(spark, data_dir), _cases(spark, data_dir))
 
 
-@job
 def incident_volume_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does a recovery get slower as the number of its claims and objections grows?"""
     return incidents.volume_bands(_mart(spark, data_dir), _cases(spark, data_dir))
 
 
-@job
 def unit_incident_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which units carry the most claims and objections, and how long do their recoveries take?"""
     return incidents.unit_load(_mart(spark, data_dir, *UNIT_KEY), _cases(spark, data_dir))
 
 
-@job
 def relief_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many recoveries does the court rule on urgent relief, and how early?"""
     return relief.incidence(_mart(spark, data_dir))
 
 
-@job
 def relief_case_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often is urgent relief sought in a case of its own, ahead of the recovery?"""
     return relief.case_precedence(_cases(spark, data_dir))
 
 
-@job
 def relief_grant_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a court rules on urgent relief, how often does it concede it?"""
     return relief.grant_rate(_cases(spark, data_dir), _movements(spark, data_dir))
 
 
-@job
 def appeal_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of recoveries is appealed, with and without a grant?"""
     return appeals.incidence(_mart(spark, data_dir), _cases(spark, data_dir))
 
 
-@job
 def appeal_window_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many appeals are, going by their timing, aimed at a grant or at a refusal?"""
     return appeals.window_attribution(_mart(spark, data_dir))
 
 
-@job
 def appeal_key_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why do so few appeals link to a recovery: is it the root or the origin that differs?"""
     return appeals.key_diagnostic(_cases(spark, data_dir))
 
 
-@job
 def appeal_reversal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often does an appeal overturn the grant or the refusal of a recovery?"""
     return appeals.reversal_rate(_mart(spark, data_dir), _movements(spark, data_dir))
 
 
-@job
 def filing_cohort_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How has each year's intake fared, per court and class and in total?"""
     cases, classified = cases_and_events(spark, data_dir)
@@ -245,25 +209,21 @@ def filing_cohort_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cohort_totals(case_timeline(described, classified))
 
 
-@job
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How is each duration distributed in each class? Answered from sketches."""
     return profiles.duration_percentiles(_mart(spark, data_dir))
 
 
-@job
 def approx_movement_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after filing does each kind of movement come? A steady one can date a milestone."""
     return profiles.movement_timing(_movements(spark, data_dir), _cases(spark, data_dir))
 
 
-@job
 def approx_active_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different cases did each court work on, per year and in all?"""
     return profiles.active_cases(_movements(spark, data_dir))
 
 
-@job
 def movement_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which steps do cases take from one kind of movement to the next, and where do they wait?"""
     return profiles.movement_transitions(_movements(spark, data_dir))

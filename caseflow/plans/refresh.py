@@ -15,7 +15,6 @@ from caseflow.plans.gold import tables as gold
 from caseflow.plans.gold.build import build_gold
 from caseflow.plans.silver import tables as silver
 from caseflow.plans.silver.build import build_silver
-from caseflow.session import job
 from caseflow.sources.inputs import read_input
 from caseflow.storage.files import Journal
 from caseflow.storage.warehouse import TableSpec, Warehouse
@@ -89,7 +88,6 @@ def refresh(warehouse: Warehouse, data_dir: str, only: str | None = None) -> dic
     return row_counts
 
 
-@job
 def full_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Take the search responses through all three layers and return the stored mart.
 

@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.plans.silver import build, cases, classification, documents, movements, rule_audit, tables
 from caseflow.plans.silver.incremental import CaseStore, quarterly_batches
-from caseflow.session import job
 from caseflow.sources.inputs import read_input
 from caseflow.storage.warehouse import Warehouse
 from caseflow.storage.workspace import new_location
 
 
-@job
 def silver_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Derive every cleaned table from the raw one, and return the row counts by which the run is judged."""
     captures = read_input(spark, data_dir, "case_captures")
@@ -21,7 +19,6 @@ def silver_build(spark: SparkSession, data_dir: str, location: str | None = None
     return build.build_silver(Warehouse(spark, location), captures, baselines).drop("executado_em")
 
 
-@job
 def case_upsert_incremental(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the case table by merging the captures quarter by quarter.
 
@@ -33,131 +30,110 @@ def case_upsert_incremental(spark: SparkSession, data_dir: str, location: str |
     return store.cases()
 
 
-@job
 def payload_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the captures that can't become a case, so that none is lost unnoticed."""
     return build.store_quarantine(Warehouse(spark, location), read_input(spark, data_dir, "case_captures"))
 
 
-@job
 def parse_case_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each usable capture into typed columns; a field of the wrong type becomes null."""
     return documents.typed_documents(read_input(spark, data_dir, "case_captures"))
 
 
-@job
 def filing_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each filing date text with the day read from it, to see which formats are still missed."""
     return documents.filing_date_census(read_input(spark, data_dir, "case_captures"))
 
 
-@job
 def capture_scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the captures that the research is about: insolvency subjects, filed since 1995."""
     return documents.captures_in_scope(read_input(spark, data_dir, "case_captures"))
 
 
-@job
 def latest_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the capture that stands for each case, and count those that it displaces."""
     return cases.latest_capture_report(read_input(spark, data_dir, "case_captures"))
 
 
-@job
 def recapture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what is lost by keeping only the latest capture of each case."""
     return cases.recapture_audit(read_input(spark, data_dir, "case_captures"))
 
 
-@job
 def silver_cases(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the typed case table and return it without its nested lists."""
     stored = build.store_cases(Warehouse(spark, location), read_input(spark, data_dir, "case_captures"))
     return stored.select(*tables.FLAT_CASE_COLUMNS)
 
 
-@job
 def document_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each movement in a case's latest document a row; a case without any keeps one."""
     log = movements.unnest_movements(cases.current_cases(read_input(spark, data_dir, "case_captures")))
     return log.withColumn("complementos_txt", movements.complement_text()).drop("complementos")
 
 
-@job
 def unit_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spellings and seats of each court unit with their cases, before they are merged."""
     return cases.unit_name_variants(read_input(spark, data_dir, "court_cases"))
 
 
-@job
 def case_subject_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each case with each of its subjects."""
     return cases.case_subject_bridge(read_input(spark, data_dir, "court_cases"))
 
 
-@job
 def subject_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which subjects occur and how many cases carry each."""
     return cases.subject_catalog(case_subject_bridge(spark, data_dir))
 
 
-@job
 def movement_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date and flatten the movements, and merge those that were delivered more than once."""
     return movements.movement_fact(read_input(spark, data_dir, "case_movements"))
 
 
-@job
 def movement_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the defects of the movement log per court, to judge how far its durations can be trusted."""
     log = read_input(spark, data_dir, "case_movements")
     return movements.quality_profile(log, read_input(spark, data_dir, "court_cases"))
 
 
-@job
 def movement_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the wordings of each movement code, to check that a code means what the rules assume."""
     return movements.code_names(read_input(spark, data_dir, "case_movements"))
 
 
-@job
 def classify_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which legal event, if any, each distinct movement is under the standard rules."""
     return classification.classify(movement_fact(spark, data_dir))
 
 
-@job
 def apply_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label movements by the analysts' own conditions, so that trying a rule takes no change of code."""
     cleaned = movements.clean_movements(read_input(spark, data_dir, "case_movements"))
     return classification.apply_rule_table(cleaned, read_input(spark, data_dir, "marking_rules"))
 
 
-@job
 def dated_milestones(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the legal events that are precise enough to measure days from."""
     return Warehouse(spark, location).overwrite(tables.MILESTONES, _milestones(spark, data_dir))
 
 
-@job
 def milestone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each rule yields; a rule that is missing from the result finds nothing."""
     return rule_audit.milestone_coverage(_milestones(spark, data_dir))
 
 
-@job
 def rule_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count where a later rule also matched, to see what the order of the rules decides."""
     return rule_audit.rule_overlaps(classification.event_candidates(read_input(spark, data_dir, "case_movements")))
 
 
-@job
 def rule_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the standard rules with the revised ones before anything is switched over."""
     return rule_audit.revision_impact(movement_fact(spark, data_dir))
 
 
-@job
 def approval_term_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the wordings around approvals and plans, to find those that the approval rule misses."""
     return rule_audit.approval_term_census(movement_fact(spark, data_dir))

@@ -1,21 +1,19 @@
 """The Spark settings that the jobs are tuned for. No result depends on them."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[..., DataFrame]
 
-# Settings that a running session still accepts.
-SQL_DEFAULTS = {
-    # The rules lower-case every movement. On accented text the JVM does that several times faster than ICU.
-    "spark.sql.icu.caseMappings.enabled": "false",
-}
-
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The rules lower-case every movement. On accented text the JVM does that several times faster than ICU.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Also the smallest split of a file. Stored JSON unpacks tenfold and is costly to parse, so small splits pay.
+    "spark.sql.files.openCostInBytes": "256k",
     # Lets Spark remove a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than building it.
@@ -30,36 +28,33 @@ STARTUP_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing are left to ``spark-submit`` unless given here."""
     builder = SparkSession.builder.appName("caseflow").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return apply_sql_defaults((builder.master(master) if master else builder).getOrCreate())
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of a running session for the length of a block."""
-    before = spark.conf.get(name, None)
+    """Give a setting a value for the length of a block, unless the session's owner has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
-def apply_sql_defaults(spark: SparkSession) -> SparkSession:
-    """Give a session those ``SQL_DEFAULTS`` for which its owner hasn't chosen a value."""
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+        spark.conf.unset(name)
 
 
-def job(function: Job) -> Job:
-    """Make a function of a session and an input folder ready to run in a session started elsewhere."""
+def resolved_with(rows: DataFrame, settings: Mapping[str, str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(rows)``, with its expressions resolved in a copy of the session that has other settings."""
+    spark = rows.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    return _handed_to(step(_handed_to(rows, copy)), spark)
 
-    @wraps(function)
-    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
-        return function(apply_sql_defaults(spark), *arguments, **options)
 
-    return run
+def _handed_to(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    view = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

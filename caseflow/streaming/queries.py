@@ -6,35 +6,30 @@ nothing in the shared work folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.session import job
 from caseflow.sources.inputs import read_input, stream_input
 from caseflow.storage.workspace import new_location
 from caseflow.streaming.documents import CaseUpsert, PageLanding
 from caseflow.streaming.movements import CaseStatus, MilestoneFeed, MonthlyActivity
 
 
-@job
 def stream_pages_to_bronze(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Land the documents of each good search response exactly once."""
     stream_job = PageLanding(spark, location or new_location(spark, "page-landing"))
     return stream_job.catch_up(stream_input(spark, data_dir, "search_pages"))
 
 
-@job
 def stream_case_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep one current, typed row per case as captures arrive in any order."""
     stream_job = CaseUpsert(spark, location or new_location(spark, "case-upsert"))
     return stream_job.catch_up(stream_input(spark, data_dir, "case_captures"))
 
 
-@job
 def stream_milestone_feed(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Classify arriving movements and publish each new milestone once."""
     stream_job = MilestoneFeed(spark, location or new_location(spark, "milestone-feed"))
     return stream_job.catch_up(stream_input(spark, data_dir, "case_movements"))
 
 
-@job
 def stream_case_status(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep each case's grant, outcome and protection time current."""
     cases = read_input(spark, data_dir, "court_cases")
@@ -42,7 +37,6 @@ def stream_case_status(spark: SparkSession, data_dir: str, location: str | None
     return stream_job.catch_up(stream_input(spark, data_dir, "case_movements"))
 
 
-@job
 def stream_monthly_activity(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep monthly movement counts per court current, late arrivals included."""
     stream_job = MonthlyActivity(spark, location or new_location(spark, "monthly-activity"))

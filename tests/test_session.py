@@ -1,26 +1,32 @@
-"""Jobs tune a session that was started elsewhere, but never overrule its owner."""
+"""Jobs leave a session that was started elsewhere as they found it."""
 
-from unittest.mock import Mock, call
+import pytest
 
-from caseflow.session import SQL_DEFAULTS, job
+from caseflow.jobs import JOBS
+from caseflow.session import resolved_with, setting
+from caseflow.storage.workspace import SHUFFLE_CLEANUP_SETTING
+from tests.comparison import tuples
 
 
-def session_with(settings: dict[str, str]) -> Mock:
-    return Mock(conf=Mock(get=settings.get))
+@pytest.mark.parametrize("name", ["apply_rule_table", "latest_capture"])
+def test_a_job_changes_no_setting(spark, odd_dir, name):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.icu.caseMappings.enabled")
+    before = session.conf.getAll
+    JOBS[name](session, odd_dir)
+    assert session.conf.getAll == before
 
 
-@job
-def echo(spark, data_dir, location=None):
-    return data_dir, location
+def test_a_temporary_setting_never_overrules_the_owner(spark):
+    session = spark.newSession()
+    with setting(session, SHUFFLE_CLEANUP_SETTING, "true"):
+        assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    session.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+    with setting(session, SHUFFLE_CLEANUP_SETTING, "true"):
+        assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
 
 
-def test_a_job_fills_in_the_missing_settings():
-    session = session_with({})
-    assert echo(session, "in", location="out") == ("in", "out")
-    assert session.conf.set.mock_calls == [call(*setting) for setting in SQL_DEFAULTS.items()]
-
-
-def test_a_job_leaves_chosen_settings_alone():
-    session = session_with(dict.fromkeys(SQL_DEFAULTS, "true"))
-    echo(session, "in")
-    session.conf.set.assert_not_called()
+def test_expressions_keep_the_settings_that_they_were_resolved_with(spark):
+    rows = resolved_with(spark.range(1), {"spark.sql.ansi.enabled": "false"}, lambda ids: ids.selectExpr("1 / id AS x"))
+    assert rows.sparkSession is spark
+    assert tuples(rows) == [(None,)]
