@@ -10,13 +10,6 @@ from pyspark.sql.types import StructType
 
 from caseflow.functions.text import sql_string
 
-# The usual size of a Parquet row group, which is the least that one task reads.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
-# A shuffle pays off only for a task with this many times its share of the rows, and not for a handful.
-TOLERATED_IMBALANCE = 3
-MIN_ROWS_PER_TASK = 200
-
 
 def literal_array_sql(values: Iterable, element_type: str) -> str:
     """SQL for a constant array. It reaches the JVM as one JSON text, which Catalyst folds into a literal."""
@@ -55,18 +48,3 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Without the fence, Catalyst would push such a filter down by copying the expression into it.
     """
     return fence(rows.withColumn(name, value), name)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their files would leave most cores idle.
-
-    Meant to precede work that costs far more than a shuffle, such as parsing JSON. Input of at
-    least one row group per core is returned as it is. Of smaller input, the rows that each task
-    would get are counted first, which reads next to nothing of a Parquet file.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) >= cores * ROW_GROUP_BYTES:
-        return rows
-    task_sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    fair_share = max(sum(task_sizes) / cores, MIN_ROWS_PER_TASK)
-    return rows.repartition(cores) if max(task_sizes, default=0) > TOLERATED_IMBALANCE * fair_share else rows

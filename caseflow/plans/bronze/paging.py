@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.frames import spread
 from caseflow.operators.joins import Lookup
 from caseflow.operators.json_objects import with_json_object
 from caseflow.operators.ranking import number_rows
@@ -15,7 +14,7 @@ _CURSOR = ("source_ts", "doc_id")
 
 def document_keys(captures: DataFrame) -> DataFrame:
     """The distinct, complete triples of court, source timestamp and document id."""
-    parsed = with_json_object(spread(captures), "doc", "raw_payload", "struct<`@timestamp`: string, id: string>")
+    parsed = with_json_object(captures, "doc", "raw_payload", "struct<`@timestamp`: string, id: string>")
     return parsed.selectExpr("tribunal_origem", "doc.`@timestamp` AS source_ts", "doc.id AS doc_id").dropna().distinct()
 
 

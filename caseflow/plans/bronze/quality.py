@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.stats import count_where, total
-from caseflow.operators.frames import spread
 from caseflow.operators.gates import require
 from caseflow.operators.json_objects import with_json_object
 from caseflow.plans.bronze.load import CAPTURES
@@ -35,7 +34,7 @@ def defects_per_court(captures: DataFrame) -> DataFrame:
         name if (name, data_type) in captures.dtypes else f"CAST(NULL AS {data_type}) AS {name}"
         for name, data_type in CAPTURES.columns.items()
     ]
-    parsed = with_json_object(spread(captures.selectExpr(*columns)), "doc", "raw_payload", UNREAD_OBJECT)
+    parsed = with_json_object(captures.selectExpr(*columns), "doc", "raw_payload", UNREAD_OBJECT)
     return parsed.groupBy("tribunal_origem").agg(
         F.count("*").alias("total_rows"),
         count_where(" OR ".join(f"{name} IS NULL" for name in CAPTURES.columns)).alias("null_rows"),
@@ -69,7 +68,7 @@ def enforce_gate(report: DataFrame) -> None:
 
 def field_census(captures: DataFrame) -> DataFrame:
     """How often each court sends each top-level field, and whether the declared schema reads it."""
-    parsed = with_json_object(spread(captures), "doc", "raw_payload", "map<string, string>")
+    parsed = with_json_object(captures, "doc", "raw_payload", "map<string, string>")
     fields = "transform(array_distinct(map_keys(doc)), key -> struct(key AS field, doc[key] IS NULL AS is_null))"
     return (
         parsed.selectExpr("tribunal_origem", f"inline({fields})")

@@ -8,7 +8,6 @@ page of a run and page number is its good response with the lowest id. A *hit* i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.frames import spread
 from caseflow.operators.json_objects import object_list, with_json_object
 from caseflow.operators.ranking import first_per_key
 from caseflow.sources.page_files import HITS_PATH, envelope_type, hit_type
@@ -23,7 +22,7 @@ _HIT_TEXT = "struct<_source: string>"
 def outline_responses(responses: DataFrame) -> DataFrame:
     """Add ``tribunal_origem``, ``good`` and ``outline``: the hit list without the documents' fields."""
     answered = F.expr("CASE WHEN http_status = 200 THEN body END")
-    parsed = with_json_object(spread(responses), "envelope", answered, envelope_type(_HIT_OUTLINE))
+    parsed = with_json_object(responses, "envelope", answered, envelope_type(_HIT_OUTLINE))
     good = F.isnotnull("envelope")
     outline = F.when(good, object_list("envelope.hits.hits", "body", HITS_PATH, _HIT_OUTLINE))
     added = {"tribunal_origem": F.upper("tribunal"), "good": good, "outline": outline}

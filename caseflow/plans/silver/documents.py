@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from caseflow.domain import INSOLVENCY_SUBJECTS, SCOPE_START
 from caseflow.functions.dates import filing_date, filing_date_form
-from caseflow.operators.frames import spread
 from caseflow.operators.json_objects import object_list, with_json_object
 from caseflow.plans.bronze.load import CAPTURES
 from caseflow.sources.schemas import UNREAD_OBJECT, case_document, document_lists
@@ -38,7 +37,7 @@ def screen(captures: DataFrame, document: str = HEADER) -> DataFrame:
                 WHEN doc IS NULL THEN 'not_json_object'
                 WHEN coalesce(doc.numeroProcesso, '') = '' THEN 'no_case_number' END"""
     )
-    return with_json_object(spread(captures), "doc", "raw_payload", document).withColumn("reason", reason)
+    return with_json_object(captures, "doc", "raw_payload", document).withColumn("reason", reason)
 
 
 def quarantined(screened: DataFrame) -> DataFrame:
