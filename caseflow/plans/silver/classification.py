@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,10 @@ from caseflow.operators.rules import (
 )
 from caseflow.plans.silver.event_rules import EVENT_RULES, MILESTONE_RULES, EventRule, may_match_sql, standard_rules
 from caseflow.plans.silver.movements import clean_movements, collapse_repeats
+from caseflow.session import resolved_with
 
 log = logging.getLogger(__name__)
 
-# Every rule becomes part of one expression; a longer table is taken to be a mistake.
-MAX_RULES = 1000
-
 
 def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     """Rules as rows, so that any classification can be traced to its condition."""
@@ -75,11 +74,8 @@ def dated_milestones(classified: DataFrame) -> DataFrame:
 
 def validate_rule_table(table: DataFrame, fact: DataFrame) -> tuple[dict[int, Rule], dict[int, str]]:
     """Split analysts' rules into the valid ones and the defects of the others, both by priority."""
-    rows = table.orderBy("ordem").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rule table may hold at most {MAX_RULES} rules")
     valid, defects = {}, {}
-    for row in rows:
+    for row in sorted(table.collect(), key=attrgetter("ordem")):
         rule = Rule(row.regra_id, row.categoria_evento, row.descricao, row.condicao_sql)
         defect = rule_defect(rule, fact)
         if defect is None:
@@ -92,6 +88,7 @@ def validate_rule_table(table: DataFrame, fact: DataFrame) -> tuple[dict[int, Ru
 def apply_rule_table(cleaned: DataFrame, table: DataFrame) -> DataFrame:
     """The distinct movements that match any of the analysts' rules. Invalid rules are logged and skipped.
 
+    Within a condition, a failed cast, an overflow or a division by zero gives null, which is no match.
     The conditions run as they are written, so only trusted people should be able to edit the table.
     """
     fact = collapse_repeats(cleaned)
@@ -101,7 +98,8 @@ def apply_rule_table(cleaned: DataFrame, table: DataFrame) -> DataFrame:
     rules = list(valid.values())
 
     def matching(rows: DataFrame) -> DataFrame:
-        return with_matches(rows, rules).where(F.array_contains(MATCHES, True))
+        flagged = resolved_with(rows, {"spark.sql.ansi.enabled": "false"}, lambda same: with_matches(same, rules))
+        return flagged.where(F.array_contains(MATCHES, True))
 
     # Unless a rule asks for the number of repeats, only matching movements need to be collapsed.
     counts_repeats = any("qtd_ocorrencias" in rule.condition.lower() for rule in rules)

@@ -109,6 +109,15 @@ def test_analysts_rules_go_by_priority_and_defective_ones_are_reported(spark, ca
     assert apply_rule_table(cleaned, frame(spark, "marking_rules", [])).isEmpty()
 
 
+def test_a_rule_table_may_be_long_and_a_rule_that_cannot_be_computed_stops_nothing(spark):
+    conditions = [f"movimento_codigo = {code}" for code in range(1001)]
+    conditions += ["movimento_nome = 5", "1 / movimento_codigo > 1"]
+    rules = frame(spark, "marking_rules", [(place, "R", "c", None, text) for place, text in enumerate(conditions)])
+    log = frame(spark, "case_movements", [movement("a", 0, 0), movement("b", 0, 1000), movement("c", 0, None, "5")])
+    marked = apply_rule_table(clean_movements(log), rules)
+    assert tuples(marked, "numero_processo", "ordem", "qtd_regras") == [("a", 0, 1), ("b", 1000, 1), ("c", 1001, 1)]
+
+
 def test_the_sample_rule_table_marks_what_its_conditions_select(spark, sample_dir):
     connection = connect(sample_dir)
     connection.execute(f"CREATE TABLE fact AS {spec_sql('movement_fact')}")
