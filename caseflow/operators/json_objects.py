@@ -23,16 +23,21 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, data_type:
     A field of the wrong type becomes null and leaves the others intact.
 
     ``from_json`` alone stops at the first closing brace and reports bad syntax and bad types in the
-    same way. The text is therefore parsed as the only element of a list that is followed by a seal,
-    which is reached only if nothing is missing or left over. The few texts that don't fit the type
-    are read once more, for syntax alone.
+    same way. The text is therefore parsed as the only element of a list, in a wrapper that is whole
+    only if nothing is missing or left over. The wrapper's keys are made from a hash of the text, so
+    a text can't close the list and supply the rest itself. The few texts that don't fit the type are
+    read once more, for syntax alone.
     """
-    sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":true}'))
-    typed = F.from_json(sealed, f"values array<{data_type}>, seal boolean, {UNFIT_TEXT} string", STRICT_JSON)
-    syntax_ok = F.from_json(sealed, "seal boolean", STRICT_JSON)["seal"]
-    complete = F.expr(f"{name}.seal AND size({name}.values) = 1")
-    well_formed = complete & (F.isnull(f"{name}.{UNFIT_TEXT}") | syntax_ok)
-    return compute_once(rows.withColumn(name, typed), name, F.when(well_formed, F.expr(f"{name}.values[0]")))
+    key = F.hex(F.xxhash64(text))
+    opening, closing = (F.lit('{"lists":{"'), key, F.lit('":[')), (F.lit('],"/'), key, F.lit('":[]},"seal":true}'))
+    sealed = F.concat(*opening, text, *closing)
+    wrapper = f"lists map<string, array<{data_type}>>, seal boolean, {UNFIT_TEXT} string"
+    values = F.get(F.map_values(f"{name}.lists"), 0)
+    own_keys = F.map_keys(f"{name}.lists") == F.array(key, F.concat(F.lit("/"), key))
+    syntax_ok = F.isnull(f"{name}.{UNFIT_TEXT}") | F.from_json(sealed, "seal boolean", STRICT_JSON)["seal"]
+    well_formed = F.col(f"{name}.seal") & own_keys & (F.size(values) == 1) & syntax_ok
+    parsed = rows.withColumn(name, F.from_json(sealed, wrapper, STRICT_JSON))
+    return compute_once(parsed, name, F.when(well_formed, values[0]))
 
 
 def object_list(parsed: Column | str, text: Column | str, path: Sequence[str], element_type: str) -> Column:
@@ -41,7 +46,19 @@ def object_list(parsed: Column | str, text: Column | str, path: Sequence[str], e
     Spark gives up a whole list over one such element. Where ``parsed`` is null, the list at
     ``path`` in ``text`` is therefore read again, one element at a time.
     """
-    return F.coalesce(parsed, F.transform(element_texts(text, path), lambda item: F.from_json(item, element_type)))
+    return F.coalesce(parsed, objects_one_by_one(text, path, element_type))
+
+
+def objects_one_by_one(text: Column | str, path: Sequence[str], element_type: str, **inner_lists: str) -> Column:
+    """The list at ``path`` in a JSON text, each element read on its own, as are those of its ``inner_lists``."""
+
+    def read(item: Column) -> Column:
+        element = F.from_json(item, element_type)
+        for field, inner_type in inner_lists.items():
+            element = element.withField(field, objects_one_by_one(item, [field], inner_type))
+        return element
+
+    return F.transform(element_texts(text, path), read)
 
 
 def element_texts(text: Column | str, path: Sequence[str]) -> Column:

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caseflow.domain import CURRENT_LAW, CURRENT_LAW_START, FORMER_LAW
 from caseflow.functions.dates import filing_date
 from caseflow.functions.stats import count_where
 from caseflow.operators.frames import summarise
+from caseflow.operators.json_objects import STRICT_JSON, UNFIT_TEXT
 from caseflow.operators.ranking import first_per_key
 from caseflow.plans.silver.documents import flat_documents, flatten, screen, usable
 from caseflow.sources.schemas import MOVEMENT, case_document
@@ -30,7 +32,8 @@ def winning_captures(screened: DataFrame) -> DataFrame:
 
 def type_cases(winners: DataFrame, movement: str = MOVEMENT) -> DataFrame:
     """Parse winning captures in full and add the filing date and the legal regime."""
-    flat = flatten(winners.withColumn("doc", F.from_json("raw_payload", case_document(movement))), movement)
+    document = StructType.fromDDL(case_document(movement)).add(UNFIT_TEXT, "string")
+    flat = flatten(winners.withColumn("doc", F.from_json("raw_payload", document, STRICT_JSON)), movement)
     return with_legal_regime(flat.withColumn("data_ajuizamento", filing_date("data_ajuizamento_raw")))
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from caseflow.domain import INSOLVENCY_SUBJECTS, SCOPE_START
 from caseflow.functions.dates import filing_date, filing_date_form
-from caseflow.operators.json_objects import object_list, with_json_object
+from caseflow.operators.json_objects import UNFIT_TEXT, with_json_object
 from caseflow.plans.bronze.load import CAPTURES
-from caseflow.sources.schemas import UNREAD_OBJECT, case_document, document_lists
+from caseflow.sources.documents import mended_lists
+from caseflow.sources.schemas import UNREAD_OBJECT, case_document
 
 # The fields that decide whether a capture is usable and which capture of a case wins.
 HEADER = "struct<id: string, numeroProcesso: string, grau: string>"
@@ -53,11 +54,11 @@ def usable(screened: DataFrame) -> DataFrame:
 def flatten(parsed: DataFrame, movement: str) -> DataFrame:
     """Replace ``doc``, parsed with movements of the given type, by flat columns and its two lists."""
     fields = {"doc_id": "id", "numero_processo": "numeroProcesso", **_FLAT_FIELDS}
-    lists = document_lists(movement)
+    lists = mended_lists("doc", "raw_payload", f"doc.{UNFIT_TEXT}", movement)
     flat = parsed.select(
         *(column for column in parsed.columns if column != "doc" and column not in fields),
         *(F.expr(f"doc.{field} AS {name}") for name, field in fields.items()),
-        *(object_list(f"doc.{name}", "raw_payload", [name], kind).alias(name) for name, kind in lists.items()),
+        *(elements.alias(name) for name, elements in lists.items()),
     )
     return flat.selectExpr("*", *(f"coalesce(array_size({name}), 0) AS qtd_{name}" for name in lists))
 

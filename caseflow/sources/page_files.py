@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators.frames import compute_once
-from caseflow.operators.json_objects import STRICT_JSON, UNFIT_TEXT, element_texts, object_list
-from caseflow.sources.schemas import MOVEMENT, UNREAD_OBJECT, case_document, document_lists
+from caseflow.operators.json_objects import STRICT_JSON, UNFIT_TEXT, element_texts
+from caseflow.sources.documents import mended_lists
+from caseflow.sources.schemas import MOVEMENT, UNREAD_OBJECT, case_document
 
 HITS_PATH = ("hits", "hits")
 
@@ -45,8 +46,8 @@ def read_page_files(spark: SparkSession, root: str, movement: str = MOVEMENT, pa
     hits = pages.select("tribunal", F.inline(parsed_and_text))
     hits = compute_once(hits, "hit", F.coalesce("hit", F.from_json("text", hit)))
     document = F.col("hit._source")
-    for name, element in document_lists(movement).items():
-        document = document.withField(name, object_list(f"hit._source.{name}", "text", ["_source", name], element))
+    for name, elements in mended_lists("hit._source", "text", "text", movement, "_source").items():
+        document = document.withField(name, elements)
     return hits.where("hit._source IS NOT NULL").select(
         F.upper("tribunal").alias("tribunal_origem"),
         document.alias("document"),

@@ -67,6 +67,7 @@ SUBJECTS = [None, [], [None], [{"codigo": 4997, "nome": "a"}] * 2, [{"codigo": 4
 LOAD_TIMES = ["2025-12-31T23:59:59", "2026-01-01", "2026-03-31T23:00", "2026-05-01", "2026-06-01"]
 NOT_OBJECTS = [None, "", " ", "<html>", "null", "7", '"text"', '[{"numeroProcesso": "1"}]', '{"numeroProcesso": "1"']
 NOT_OBJECTS += ['{"numeroProcesso": "1"} x', '{"numeroProcesso": "1"},{}', "{'numeroProcesso': '1'}"]
+NOT_OBJECTS += ['{"numeroProcesso":"1"}],"x":[', '{"numeroProcesso":"2"}],"movimentos":[{"codigo":1}']
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:

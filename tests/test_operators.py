@@ -1,6 +1,8 @@
 """Each skew-safe operator against the obvious, brute-force way to get the same result."""
 
+import json
 from collections import Counter
+from contextlib import suppress
 from datetime import date, timedelta
 from itertools import pairwise
 from random import Random
@@ -173,6 +175,24 @@ def test_json_must_be_one_object_but_its_fields_may_be_of_any_type(spark):
     assert dict(with_json_object(texts, "doc", "text", "struct<code: int, name: string>").collect()) == expected
 
 
+def test_cut_and_spliced_documents_are_objects_only_if_a_strict_parser_says_so(spark, random):
+    def is_object(text: str) -> bool:
+        with suppress(ValueError):
+            return isinstance(json.loads(text), dict)
+        return False
+
+    # The documents and what is left of them are made up for the test.
+    whole = '{"code":1,"lists":{"a":[{"code":"x"}],"b":[{"code":2},{}]},"seal":true,"items":[{"code":3}]}'
+    cuts = [place for place in range(len(whole) + 1) if set(whole[max(place - 1, 0) : place + 1]) & set("{}[],")]
+    parts = [whole[begin:end] for begin in cuts for end in cuts if begin < end]
+    texts = {*parts, *(whole[:end] + whole[begin:] for begin in cuts for end in cuts)}
+    texts |= {"{}" + random.choice(parts) + random.choice(parts) for _ in range(5000)}
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    for data_type in ("struct<code: int, items: array<struct<code: int>>>", "map<string, string>"):
+        accepted = with_json_object(rows, "doc", "text", data_type).where("doc IS NOT NULL")
+        assert [text for (text,) in tuples(accepted, "text")] == sorted(filter(is_object, texts))
+
+
 @pytest.mark.parametrize("condition", [None, "", "code IN (1, AND", "unknown > 0", "code + 1", "max(code) > 1", "*"])
 def test_a_rule_needs_a_boolean_condition_on_one_row(spark, condition):
     rows = frame(spark, "code int, name string", [])

@@ -11,7 +11,7 @@ from caseflow.plans.silver.cases import current_cases
 from caseflow.plans.silver.classification import apply_rule_table, classify, find_events
 from caseflow.plans.silver.event_rules import revised_rules
 from caseflow.plans.silver.incremental import CaseStore
-from caseflow.plans.silver.movements import clean_movements
+from caseflow.plans.silver.movements import clean_movements, unnest_movements
 from caseflow.sources.inputs import read_input
 from caseflow.sql_specs import spec_sql, with_specs
 from caseflow.storage.batches import KeyedTable
@@ -67,6 +67,13 @@ def test_an_interrupted_merge_is_completed_and_a_repeated_one_changes_nothing(sp
         assert tuples(store.quarantine(), "reason") == [("null_payload",)] * 2
 
 
+def test_an_odd_complement_does_not_cost_its_neighbours(spark):
+    history = [{"codigo": 1, "complementosTabelados": [7, {"nome": "homologado", "descricao": "plano"}]}, {"codigo": 2}]
+    cases = current_cases(frame(spark, "case_captures", [capture(document("a", movimentos=history))]))
+    cleaned = clean_movements(unnest_movements(cases))
+    assert tuples(cleaned, "movimento_codigo", "complementos_txt") == [(1, ":  | homologado: plano"), (2, "")]
+
+
 def test_the_first_matching_rule_gives_the_category(spark):
     rows = [
         movement("several", 0, 202, "HOMOLOGADO\no plano, tutela concedida"),
