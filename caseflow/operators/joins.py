@@ -9,6 +9,7 @@ from caseflow.operators.frames import fence
 from caseflow.storage.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+REPEAT_BITMAP_BITS = 2**27
 
 ROWS_PER_SLICE = 10_000
 MAX_SLICES_PER_KEY = 50_000
@@ -45,6 +46,21 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return in_range.join(F.broadcast(keys) if fits else keys, keys.columns, "left_semi")
 
 
+def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is sure to occur once, and the others, without shuffling anything but the keys.
+
+    Repeated keys are marked in a bitmap of fixed size, which is what gets broadcast. A single row that
+    shares its bit with a repeated key ends up among the others.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(REPEAT_BITMAP_BITS))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    repeated = rows.groupBy(*keys).count().where("count > 1")
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    is_single = F.zeroifnull("_bits").bitwiseAND(mask) == 0
+    return marked.where(is_single).select(*rows.columns), marked.where(~is_single).select(*rows.columns)
+
+
 def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Left or inner join in a form whose oversized partitions adaptive execution splits at run time.
 

@@ -1,6 +1,7 @@
-"""Writing the raw table: a full load, complements after failed runs, and repeated deliveries."""
+"""Writing the raw table: a full load, complements after failed runs, landed files and repeated deliveries."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from caseflow.functions.stats import total
 from caseflow.operators.frames import summarise
 from caseflow.operators.gates import require
-from caseflow.operators.joins import salted_join, semi_join
-from caseflow.plans.bronze.responses import PAGE_KEY, accepted_pages, hit_count, unwrap_hits
-from caseflow.storage.appends import append_absent
+from caseflow.operators.joins import Lookup, semi_join
+from caseflow.plans.bronze.responses import PAGE_KEY, accepted_pages, good_responses, hit_count, unwrap_hits
+from caseflow.sources.page_files import list_page_files, read_page_bodies
+from caseflow.storage.appends import Ledger, append_absent
 from caseflow.storage.warehouse import TableSpec, Warehouse
+from caseflow.storage.workspace import materialize, scratch
 
 CAPTURE_COMMENTS = {
     "raw_payload": "The case document as JSON, with every field that the court sent.",
@@ -25,26 +28,27 @@ CAPTURES = TableSpec(
     CAPTURE_COMMENTS,
 )
 
-_HIT_KEY = (*PAGE_KEY, "posicao")
 _IS_COMPLEMENT = "run_kind = 'complement'"
 
 
 def load_full_runs(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Replace the raw table by the hits of all full runs, and verify it. Returns the stored table.
+    """Replace the raw table by the hits of all full runs, once they are verified. Returns the stored table.
 
     A run is one batch: all its documents carry the time of its last response.
     """
-    pages = accepted_pages(responses).where("run_kind = 'full'")
-    # Every page has a match. The join is a left one only so that Spark can never broadcast the bodies.
-    pages = pages.join(_run_end_per_page(responses), list(PAGE_KEY), "left")
+    run_ends = Lookup(summarise(responses, "run_id", ingestion_timestamp=F.max("fetched_at")), ["run_id"])
+    pages = run_ends.join_to(accepted_pages(responses).where("run_kind = 'full'"), spread_by=["page_no"])
 
     # The hits are counted as the pages go by, so that no body is parsed a second time for the check.
     courts = [court for (court,) in responses.select(F.upper("tribunal")).distinct().collect()]
     tallies = [total(F.when(F.col("tribunal_origem") == court, hit_count())) for court in courts]
     hits_read = Observation()
-    stored = warehouse.overwrite(CAPTURES, unwrap_hits(pages.observe(hits_read, F.array(*tallies).alias("hits"))))
-    verify_row_counts(stored, dict(zip(courts, hits_read.get["hits"], strict=True)))
-    return stored
+
+    def verify(written: DataFrame) -> None:
+        verify_row_counts(written, dict(zip(courts, hits_read.get["hits"], strict=True)))
+
+    hits = unwrap_hits(pages.observe(hits_read, F.array(*tallies).alias("hits")))
+    return warehouse.overwrite(CAPTURES, hits, verify)
 
 
 def verify_row_counts(stored: DataFrame, hits_per_court: Mapping[str, int]) -> None:
@@ -60,13 +64,33 @@ def verify_row_counts(stored: DataFrame, hits_per_court: Mapping[str, int]) -> N
 def append_complement_runs(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Append the hits of complement runs that the raw table lacks. Returns the stored table.
 
-    Beyond the table's three columns, the appended files hold each hit's run, page and position.
-    Rows and the record of having stored them are thus committed together, and a restart at any
-    point adds exactly the missing hits.
+    Pages that the table's :class:`Ledger` lists aren't parsed again, and a restart at any point adds
+    exactly the missing ones.
     """
-    pages = accepted_pages(_complement_contenders(responses)).where(_IS_COMPLEMENT)
-    hits = unwrap_hits(pages.withColumnRenamed("fetched_at", "ingestion_timestamp"))
-    append_absent(hits.select(*CAPTURES.columns, *_HIT_KEY), warehouse.location(CAPTURES.name), _HIT_KEY)
+    ledger = Ledger(warehouse.spark, warehouse.location(CAPTURES.name), "complements", "run_id bigint, page_no int")
+    wanted = responses.where(_IS_COMPLEMENT).select(*PAGE_KEY).join(ledger.entries(), list(PAGE_KEY), "left_anti")
+    with scratch(warehouse.spark) as keep:
+        pages = keep(accepted_pages(semi_join(responses, wanted)).where(_IS_COMPLEMENT))
+        if not pages.isEmpty():
+            hits = unwrap_hits(pages.withColumnRenamed("fetched_at", "ingestion_timestamp"))
+            ledger.append(CAPTURES.conform(hits), pages.select(*PAGE_KEY))
+    return warehouse.read(CAPTURES)
+
+
+def append_page_files(warehouse: Warehouse, landing: str, load_time: datetime, page_per_file: bool = False) -> DataFrame:
+    """Append the hits of those files in a landing area that haven't been loaded. Returns the stored table.
+
+    A file is known by its path, so it must be complete when it appears and never change afterwards.
+    Only new files are read, and a restart at any point adds exactly the missing ones.
+    """
+    spark = warehouse.spark
+    ledger = Ledger(spark, warehouse.location(CAPTURES.name), "page_files", "file string")
+    fresh = materialize(list_page_files(spark, landing).join(ledger.entries(), "file", "left_anti"))
+    if files := [file for (file,) in fresh.collect()]:
+        # Only successful responses are landed as files.
+        pages = read_page_bodies(spark, landing, files, page_per_file).withColumn("http_status", F.lit(200))
+        hits = unwrap_hits(good_responses(pages)).withColumn("ingestion_timestamp", F.lit(load_time))
+        ledger.append(CAPTURES.conform(hits), fresh)
     return warehouse.read(CAPTURES)
 
 
@@ -78,17 +102,3 @@ def append_new_captures(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     identity = [F.sha2("raw_payload", 256).alias("digest"), "tribunal_origem", "ingestion_timestamp"]
     append_absent(CAPTURES.conform(delivery), warehouse.location(CAPTURES.name), identity)
     return warehouse.read(CAPTURES)
-
-
-def _run_end_per_page(responses: DataFrame) -> DataFrame:
-    """The time of each run's last response, keyed by page so that the bodies needn't move to meet it."""
-    pages = summarise(responses, *PAGE_KEY, last_fetch=F.max("fetched_at"))
-    runs = summarise(pages, "run_id", ingestion_timestamp=F.max("last_fetch"))
-    return salted_join(pages.select(*PAGE_KEY), runs, ["run_id"], spread_by=["page_no"])
-
-
-def _complement_contenders(responses: DataFrame) -> DataFrame:
-    """The complement responses, and any others for the same pages. The rest is never parsed."""
-    pages = summarise(responses, *PAGE_KEY, mixed=F.expr(f"any({_IS_COMPLEMENT}) AND NOT every({_IS_COMPLEMENT})"))
-    rivals = semi_join(responses.where(f"NOT {_IS_COMPLEMENT}"), pages.where("mixed").select(*PAGE_KEY))
-    return responses.where(_IS_COMPLEMENT).unionByName(rivals)

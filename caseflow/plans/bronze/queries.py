@@ -23,13 +23,16 @@ def bronze_full_load(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def bronze_complement_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load the full runs, append the complement runs, and report what each court gained.
+    """Append the complement runs to the raw table, and report what each court gained.
 
-    A complement run fetches again, in smaller pages, what a failed full run left out.
+    A complement run fetches again, in smaller pages, what a failed full run left out. The full runs
+    are loaded first only if no raw table is stored yet.
     """
     warehouse = Warehouse(spark, location)
     responses = read_input(spark, data_dir, "search_pages")
-    before = materialize(load.load_full_runs(warehouse, responses).groupBy("tribunal_origem").count())
+    if not warehouse.is_stored(load.CAPTURES):
+        load.load_full_runs(warehouse, responses)
+    before = materialize(warehouse.read(load.CAPTURES).groupBy("tribunal_origem").count())
     after = quality.capture_summary(load.append_complement_runs(warehouse, responses))
     return after.join(before, "tribunal_origem", "left").selectExpr(
         "tribunal_origem",
@@ -41,6 +44,12 @@ def bronze_complement_load(spark: SparkSession, data_dir: str, location: str | N
     )
 
 
+def append_captures(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Add one copy of each delivered capture that the raw table lacks, and summarise the table per court."""
+    delivery = read_input(spark, data_dir, "case_captures")
+    return quality.capture_summary(load.append_new_captures(Warehouse(spark, location), delivery))
+
+
 def bronze_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say in one row whether the raw table is fit to build on: right schema, no nulls, valid JSON."""
     # The schema is itself under test, so it is taken from the files.

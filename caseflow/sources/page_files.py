@@ -1,5 +1,7 @@
 """Search responses landed as JSON files, in one folder ``tribunal=<court>`` per court."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from caseflow.operators.frames import compute_once
 from caseflow.operators.json_objects import STRICT_JSON, UNFIT_TEXT, element_texts
 from caseflow.sources.documents import mended_lists
 from caseflow.sources.schemas import MOVEMENT, UNREAD_OBJECT, case_document
+from caseflow.storage.files import literal_path
 
 HITS_PATH = ("hits", "hits")
 
@@ -65,3 +68,14 @@ def page_file_inventory(spark: SparkSession, root: str, page_per_file: bool = Fa
         "coalesce(array_size(document.movimentos), 0) AS qtd_movimentos",
         "sort_ms",
     )
+
+
+def list_page_files(spark: SparkSession, root: str) -> DataFrame:
+    """The URI of each ``file`` in a landing area, without reading any. Empty and hidden files are left out."""
+    return spark.read.format("binaryFile").load(root).selectExpr("_metadata.file_path AS file")
+
+
+def read_page_bodies(spark: SparkSession, root: str, files: Sequence[str], page_per_file: bool = False) -> DataFrame:
+    """The ``tribunal`` and the text ``body`` of every page in some of the files of :func:`list_page_files`."""
+    reader = spark.read.schema("body string, tribunal string").option("basePath", root)
+    return reader.text([literal_path(file) for file in files], wholetext=page_per_file)

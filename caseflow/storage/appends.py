@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseflow.operators.frames import literal_frame
 from caseflow.operators.joins import semi_join
 from caseflow.operators.ranking import first_per_key
-from caseflow.storage.files import exists
+from caseflow.storage.files import exists, move, names_in, temporary_folder
 
 _IDENTITY = "_identity"
 
@@ -52,3 +52,43 @@ def read_appended(spark: SparkSession, location: str, schema: str) -> DataFrame:
     if not exists(spark, location):
         return literal_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(location)
+
+
+class Ledger:
+    """The record of which parts of a source, such as pages or files, the table at ``location`` has taken in.
+
+    It serves tables whose rows don't tell where they came from, and lives in a hidden folder of the
+    table. Rows and entries are committed there together, by one move; the rows' files then join the
+    table's. Opening the ledger completes that if it was interrupted.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, source: str, schema: str):
+        self._spark = spark
+        self._location = location
+        self._folder = f"{location}/_ledgers/{source}"
+        self._schema = schema
+        self._release_rows()
+
+    def entries(self) -> DataFrame:
+        """The parts that have been appended so far."""
+        folders = [f"{self._folder}/{delivery}/entries" for delivery in self._deliveries()]
+        if not folders:
+            return literal_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def append(self, rows: DataFrame, entries: DataFrame) -> None:
+        """Add ``rows`` to the table and, with them, the parts that they came from to the ledger."""
+        with temporary_folder(self._spark, f"{self._location}/_unfinished") as folder:
+            rows.write.parquet(f"{folder}/delivery/rows")
+            entries.write.parquet(f"{folder}/delivery/entries")
+            move(self._spark, f"{folder}/delivery", f"{self._folder}/{len(self._deliveries()) + 1:010d}")
+        self._release_rows()
+
+    def _deliveries(self) -> list[str]:
+        return sorted(names_in(self._spark, self._folder))
+
+    def _release_rows(self) -> None:
+        for last in self._deliveries()[-1:]:
+            for name in names_in(self._spark, f"{self._folder}/{last}/rows"):
+                if name.endswith(".parquet"):
+                    move(self._spark, f"{self._folder}/{last}/rows/{name}", f"{self._location}/{name}")

@@ -1,8 +1,10 @@
 """The few file system calls that the jobs need, on whatever storage Spark itself can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,25 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if it isn't there."""
+    file_system, path = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new place, which must be free."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"can't move {source} to {target}")
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form in which a reader takes it for that file and no pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file, which mustn't exist yet."""
     file_system, path = _resolve(spark, location)

@@ -1,7 +1,8 @@
 """Declared, commented Parquet tables in the Spark catalog."""
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.text import sql_name, sql_string
 from caseflow.operators.frames import literal_frame, union_all
-from caseflow.storage.files import absolute
+from caseflow.storage.files import absolute, exists, move, temporary_folder
 from caseflow.storage.workspace import new_location
 
+Check = Callable[[DataFrame], object]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -45,12 +48,19 @@ class TableSpec:
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items() if name != without)
         )
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's columns and in the order of its files."""
+        return self.conform(rows).sortWithinPartitions(*self.sorted_by) if self.sorted_by else self.conform(rows)
+
 
 class Warehouse:
     """A database of external tables, one folder each under ``root``, by default a new shared folder.
 
     The files are the lasting part. Tables are declared on first use, so a new session with an empty
     catalog picks up where an earlier one stopped.
+
+    A table is replaced by writing a new folder and switching to it once it is complete, so a failed
+    load changes nothing. The former folder is kept under ``_replaced``, for a retention policy to clear.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
@@ -65,9 +75,15 @@ class Warehouse:
         return f"{sql_name(self.database)}.{sql_name(table)}"
 
     def location(self, table: str) -> str:
-        """The folder that holds a table's files."""
+        """The folder that holds a table's files. A switch that was interrupted is completed first."""
+        self._switch_if_ready(table)
         return f"{self.root}/{table}"
 
+    def is_stored(self, spec: TableSpec) -> bool:
+        """Whether any write to the table has been finished, be it one of no rows."""
+        location = self.location(spec.name)
+        return exists(self.spark, location) and bool(self.spark.read.schema(spec.ddl).parquet(location).inputFiles())
+
     def declare(self, spec: TableSpec) -> None:
         """Create the table if it is missing, or declare it anew if its columns have changed."""
         if self._declared.get(spec.name) == spec:
@@ -94,19 +110,25 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(spec.name))
         return self.spark.table(self.qualified(spec.name))
 
-    def overwrite(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Replace the rows and keep the declaration with its comments. Returns the stored table."""
-        return self._insert(spec, rows, overwrite=True)
+    def overwrite(self, spec: TableSpec, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """Replace the rows and keep the declaration with its comments. Returns the stored table.
+
+        ``check`` gets the new rows as written; if it raises, the old ones stay.
+        """
+        self._replace(spec.name, spec.as_stored(rows), check)
+        return self.read(spec)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Add rows. Returns the stored table."""
-        return self._insert(spec, rows, overwrite=False)
+        spec.as_stored(rows).write.mode("append").parquet(self.location(spec.name))
+        return self.read(spec)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, schema included, by a query result. Returns the stored table."""
-        name = self.qualified(table)
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=self.location(table))
-        return self.spark.table(name)
+        location = self._replace(table, rows)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.register(table, ", ".join(f"{sql_name(name)} {kind}" for name, kind in rows.dtypes), location)
+        return self.spark.table(self.qualified(table))
 
     def sizes(self, specs: Sequence[TableSpec]) -> DataFrame:
         """The number of rows and columns of each table as stored."""
@@ -122,13 +144,21 @@ class Warehouse:
         self.declare(spec)
         return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(spec.name)}")
 
-    def _insert(self, spec: TableSpec, rows: DataFrame, overwrite: bool) -> DataFrame:
-        self.declare(spec)
-        rows = spec.conform(rows)
-        if spec.sorted_by:
-            rows = rows.sortWithinPartitions(*spec.sorted_by)
-        rows.write.insertInto(self.qualified(spec.name), overwrite=overwrite)
-        return self.spark.table(self.qualified(spec.name))
+    def _replace(self, table: str, rows: DataFrame, check: Check | None = None) -> str:
+        with temporary_folder(self.spark, f"{self.root}/_unfinished") as folder:
+            rows.write.parquet(f"{folder}/{table}")
+            if check:
+                check(self.spark.read.schema(rows.schema).parquet(f"{folder}/{table}"))
+            self._switch_if_ready(table)
+            move(self.spark, f"{folder}/{table}", f"{self.root}/_ready/{table}")
+        return self.location(table)
+
+    def _switch_if_ready(self, table: str) -> None:
+        current, ready = f"{self.root}/{table}", f"{self.root}/_ready/{table}"
+        if exists(self.spark, ready):
+            if exists(self.spark, current):
+                move(self.spark, current, f"{self.root}/_replaced/{table}-{uuid.uuid4().hex}")
+            move(self.spark, ready, current)
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,15 +4,19 @@ All responses, the cut-off ones included, are made up for the tests.
 """
 
 import json
+from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from caseflow.operators.gates import GateFailed
-from caseflow.plans.bronze import load, paging, quality
+from caseflow.plans.bronze import load, paging, quality, queries
 from caseflow.plans.bronze.fetch_audit import resume_cursors
 from caseflow.plans.bronze.responses import with_document_identity
 from caseflow.sources.page_files import page_file_inventory
-from tests.builders import capture, document, frame, instant, page, response
+from caseflow.storage import appends
+from tests.builders import capture, deliver, document, frame, instant, page, response
 from tests.comparison import tuples
 
 COMPLEMENT = {"run_kind": "complement"}
@@ -46,17 +50,47 @@ def test_a_load_that_lost_rows_names_the_courts(spark):
     assert failure.value.checks == ["TJBB has 1 rows for 0 hits", "TJCC has 0 rows for 2 hits"]
 
 
-def test_a_half_appended_complement_is_completed_and_never_repeated(spark, warehouse):
+def stored_files(warehouse) -> dict[Path, bytes]:
+    folder = Path(warehouse.location(load.CAPTURES.name).removeprefix("file:"))
+    return {path: path.read_bytes() for path in folder.glob("*.parquet")}
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_a_stopped_complement_is_completed_and_never_repeated(spark, warehouse, tmp_path, moves_before_the_stop):
     full = response(1, 1, 1, page(document("a")))
-    half_a_page = response(2, 2, 1, page(document("a")), **COMPLEMENT)
-    whole_page = response(2, 2, 1, page(document("a"), document("b"), document("b")), **COMPLEMENT)
+    complement = response(2, 2, 1, page(document("a"), document("b"), document("b")), **COMPLEMENT)
     outranked = response(3, 1, 1, page(document("late")), **COMPLEMENT)
+    data_dir = deliver(tmp_path / "input", search_pages=[full, complement, outranked])
+    queries.bronze_full_load(spark, data_dir, warehouse.root)
+    load.append_new_captures(warehouse, frame(spark, "case_captures", [capture(document("other source"))]))
+    earlier_files, allowed = stored_files(warehouse), [appends.move] * moves_before_the_stop
 
-    load.load_full_runs(warehouse, frame(spark, "search_pages", [full]))
-    load.append_complement_runs(warehouse, frame(spark, "search_pages", [half_a_page]))
+    with patch.object(appends, "move", lambda *paths: allowed.pop()(*paths)), pytest.raises(IndexError):
+        queries.bronze_complement_load(spark, data_dir, warehouse.root)
     for _ in range(2):
-        stored = load.append_complement_runs(warehouse, frame(spark, "search_pages", [full, whole_page, outranked]))
-        assert numbers(stored) == ["a", "a", "b", "b"]
+        report = queries.bronze_complement_load(spark, data_dir, warehouse.root)
+        assert numbers(warehouse.read(load.CAPTURES)) == ["a", "a", "b", "b", "other source"]
+    assert tuples(report, "rows_before", "rows_added") == [(5, 0)]
+    assert earlier_files.items() < stored_files(warehouse).items()
+    assert all(pq.read_schema(path).names == list(load.CAPTURES.columns) for path in stored_files(warehouse))
+
+
+def test_each_landed_file_is_appended_once_and_never_read_again(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing area" / "tribunal=tjçç"
+    folder.mkdir(parents=True)
+    warehouse.overwrite(load.CAPTURES, frame(spark, "case_captures", [capture(None, None, None)]))
+    deliveries = [
+        {},
+        {"page [1] 5%.json": page(document("a"), document("a")) + "\n" + page(document("b")), "2.json": "<html>"},
+        {"3.json": page(document("a")), "2.json": page(document("changed too late"))},
+        {},
+    ]
+    for day, files in enumerate(deliveries, 1):
+        for name, body in files.items():
+            (folder / name).write_text(body)
+        stored = load.append_page_files(warehouse, str(folder.parent), instant(f"2026-09-0{day}"))
+    loads = with_document_identity(stored).selectExpr("day(ingestion_timestamp)", "tribunal_origem", "numero_processo")
+    assert tuples(loads) == [(None, None, None), (2, "TJÇÇ", "a"), (2, "TJÇÇ", "a"), (2, "TJÇÇ", "b"), (3, "TJÇÇ", "a")]
 
 
 def test_delivered_captures_are_new_if_any_column_differs(spark, warehouse):

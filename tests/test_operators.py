@@ -80,6 +80,25 @@ def test_a_table_is_broadcast_only_if_it_is_measured_to_fit(shuffling_spark, mon
         assert ("SortMergeJoin" not in capsys.readouterr().out) == broadcasts
 
 
+def test_a_join_with_an_aggregate_of_the_same_key_is_split_at_run_time(shuffling_spark):
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        shuffling_spark.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    rows, _ = skewed_tables(shuffling_spark)
+    counts = rows.groupBy("key").count()
+    assert tuples(joins.splittable_join(rows, counts, ["key"])) == tuples(rows.join(counts, "key"))
+    assert largest_task_share(rows.join(counts, "key")) > 0.5
+    assert largest_task_share(joins.splittable_join(rows, counts, ["key"])) < 0.25
+
+
+@pytest.mark.parametrize("bits, least_singles", [(2**27, 900), (256, 500)])
+def test_only_keys_that_occur_once_are_set_apart_as_single(spark, monkeypatch, bits, least_singles):
+    monkeypatch.setattr(joins, "REPEAT_BITMAP_BITS", bits)
+    rows = spark.range(1000).selectExpr("id", "if(id < 100, nullif(id % 50, 0), id) AS key")
+    single, others = map(tuples, joins.split_by_repeats(rows, ["key"]))
+    assert sorted(single + others) == tuples(rows)
+    assert min(single) >= (100, 100) and len(single) >= least_singles
+
+
 def test_rows_are_numbered_densely_across_partitions(shuffling_spark, random):
     names = [None, "", "Z", "a", "é", *(f"n{random.randrange(10**6)}" for _ in range(500))]
     random.shuffle(names)

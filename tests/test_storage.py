@@ -1,16 +1,17 @@
 """Stored tables keep their promises across reloads, repeated deliveries and stops."""
 
 from dataclasses import replace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from caseflow.storage.appends import append_absent, read_appended
 from caseflow.storage.batches import KeyedTable
 from caseflow.storage.catalog import apply_column_notes, catalog_columns
-from caseflow.storage.files import Journal
+from caseflow.storage.files import Journal, exists, move
 from caseflow.storage.warehouse import TableSpec, Warehouse
-from caseflow.storage.workspace import CHECKPOINT_SETTING, shared_folder
+from caseflow.storage.workspace import CHECKPOINT_SETTING, scratch, shared_folder, stage
 from tests.builders import frame
 from tests.comparison import tuples
 
@@ -29,6 +30,38 @@ def test_a_reload_replaces_the_rows_by_column_name_and_keeps_the_comments(spark,
     ]
 
 
+def test_a_failed_reload_keeps_the_old_rows(spark, warehouse):
+    old, failing = frame(spark, SCHEMA, [("old", 1)]), spark.range(3).selectExpr("'new' AS name", "1 DIV id AS amount")
+    assert not warehouse.is_stored(AMOUNTS)
+    warehouse.overwrite(AMOUNTS, old)
+    warehouse.publish("published", old)
+    with pytest.raises(ArithmeticException):
+        warehouse.overwrite(AMOUNTS, failing)
+    with pytest.raises(ArithmeticException):
+        warehouse.publish("published", failing)
+    with pytest.raises(ValueError):
+        warehouse.overwrite(AMOUNTS, old.limit(0), check=Mock(side_effect=ValueError))
+    assert warehouse.is_stored(AMOUNTS)
+    assert tuples(warehouse.read(AMOUNTS)) == tuples(spark.table(warehouse.qualified("published"))) == [("old", 1)]
+
+
+@pytest.mark.parametrize("moves_before_the_stop, name", [(0, "old"), (1, "new"), (2, "new")])
+def test_a_reload_that_stops_while_switching_leaves_one_whole_version(spark, warehouse, moves_before_the_stop, name):
+    warehouse.overwrite(AMOUNTS, frame(spark, SCHEMA, [("old", 1)]))
+    allowed = [move] * moves_before_the_stop
+    with patch("caseflow.storage.warehouse.move", lambda *paths: allowed.pop()(*paths)), pytest.raises(IndexError):
+        warehouse.overwrite(AMOUNTS, frame(spark, SCHEMA, [("new", 1)]))
+    assert tuples(Warehouse(spark, warehouse.root).read(AMOUNTS)) == [(name, 1)]
+
+
+def test_scratch_files_last_as_long_as_their_block_and_staged_ones_beyond(spark):
+    with scratch(spark) as keep:
+        kept = keep(spark.range(3))
+        files, staged = kept.inputFiles(), stage(kept)
+    assert files and not any(exists(spark, file) for file in files)
+    assert tuples(staged) == [(0,), (1,), (2,)]
+
+
 def test_tables_outlive_the_catalog(spark, warehouse):
     warehouse.overwrite(AMOUNTS, frame(spark, SCHEMA, [("a", 1)]))
     spark.sql(f"DROP TABLE {warehouse.qualified('amounts')}")
