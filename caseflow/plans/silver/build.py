@@ -8,38 +8,36 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.concurrency import run_together
 from caseflow.plans.silver import tables
-from caseflow.plans.silver.cases import case_subject_bridge, current_cases, subject_catalog, unit_name_variants
+from caseflow.plans.silver.cases import case_subject_bridge, cases_and_rejects, subject_catalog, unit_name_variants
 from caseflow.plans.silver.classification import classify, dated_milestones, rule_table, standard_rules
-from caseflow.plans.silver.documents import quarantined, screen
+from caseflow.plans.silver.documents import quarantined, usable
 from caseflow.plans.silver.movements import movement_fact, unnest_movements
 from caseflow.storage.warehouse import Warehouse, table_sizes
+from caseflow.storage.workspace import scratch
 
 log = logging.getLogger(__name__)
 
 
 def build_silver(warehouse: Warehouse, captures: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Overwrite all cleaned tables and the quarantine. Returns the stored quality metrics."""
+    """Overwrite all cleaned tables and the quarantine, reading the captures once. Returns the stored metrics."""
     started = datetime.now(UTC)
-    run_together(
-        warehouse.spark,
-        [
-            lambda: _store_derived_tables(warehouse, store_cases(warehouse, captures)),
-            lambda: store_quarantine(warehouse, captures),
-            lambda: warehouse.overwrite(tables.RULES, rule_table(warehouse.spark, standard_rules())),
-        ],
-    )
+    with scratch(warehouse.spark) as keep:
+        sorted_out = keep(cases_and_rejects(captures))
+        run_together(
+            warehouse.spark,
+            [
+                lambda: _store_derived_tables(warehouse, store_cases(warehouse, usable(sorted_out))),
+                lambda: warehouse.overwrite(tables.QUARANTINE, quarantined(sorted_out)),
+                lambda: warehouse.overwrite(tables.RULES, rule_table(warehouse.spark, standard_rules())),
+            ],
+        )
     metrics = layer_metrics(warehouse).join(baselines, "metrica", "left")
     return warehouse.overwrite(tables.QUALITY, metrics.withColumn("executado_em", F.lit(started)))
 
 
-def store_quarantine(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
-    """Overwrite the quarantine table. Returns it as stored."""
-    return warehouse.overwrite(tables.QUARANTINE, quarantined(screen(captures)))
-
-
-def store_cases(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
+def store_cases(warehouse: Warehouse, typed_cases: DataFrame) -> DataFrame:
     """Overwrite the case table and log how many cases have no filing date. Returns it as stored."""
-    cases = warehouse.overwrite(tables.CASES, current_cases(captures))
+    cases = warehouse.overwrite(tables.CASES, typed_cases)
     undated = cases.where("data_ajuizamento IS NULL").count()
     log.log(logging.WARNING if undated else logging.INFO, "%d cases have no readable filing date", undated)
     return cases

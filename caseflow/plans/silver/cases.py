@@ -1,6 +1,8 @@
 """One row per case: choosing its latest capture, typing it, and the tables derived from it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,26 +10,34 @@ from caseflow.domain import CURRENT_LAW, CURRENT_LAW_START, FORMER_LAW
 from caseflow.functions.dates import filing_date
 from caseflow.functions.stats import count_where
 from caseflow.operators.frames import summarise
+from caseflow.operators.joins import semi_join
 from caseflow.operators.json_objects import STRICT_JSON, UNFIT_TEXT
 from caseflow.operators.ranking import first_per_key
 from caseflow.plans.silver.documents import flat_documents, flatten, screen, usable
 from caseflow.sources.schemas import MOVEMENT, case_document
+from caseflow.storage.workspace import stage
 
 # Captures of a case rank by these columns, greatest first and null lowest. A load stamps a whole
 # batch with one time, so the time alone would leave the winner to chance.
 HEADER_RANK = ("ingestion_timestamp", "grau_jurisdicao", "doc_id")
 CAPTURE_RANK = (*HEADER_RANK, "raw_payload", "tribunal_origem")
 
+_REPORTED = ("numero_processo", "doc_id", "tribunal_origem", "ingestion_timestamp", "grau_jurisdicao", "qtd_movimentos")
 _SUBJECT = ("assunto_codigo", "assunto_nome")
 
 
 def winning_captures(screened: DataFrame) -> DataFrame:
     """The highest-ranking usable capture of each case: its number and the columns of the rank."""
-    headers = usable(screened).selectExpr(
-        "*", "doc.numeroProcesso AS numero_processo", "doc.grau AS grau_jurisdicao", "doc.id AS doc_id"
-    )
-    order = [F.desc_nulls_last(column) for column in CAPTURE_RANK]
-    return first_per_key(headers.select("numero_processo", *CAPTURE_RANK), ["numero_processo"], order)
+    return first_per_key(_ranked(usable(screened)), ["numero_processo"], _best_first(CAPTURE_RANK))
+
+
+def cases_and_rejects(captures: DataFrame) -> DataFrame:
+    """The :func:`current_cases`, and every unusable capture with its ``reason``, from one pass over the payloads."""
+    ranked = _ranked(screen(captures), "reason")
+    # Each unusable capture competes with itself alone.
+    apart = ranked.withColumn("reject", F.when(F.isnotnull("reason"), F.monotonically_increasing_id()))
+    typed = type_cases(first_per_key(apart, ["numero_processo", "reject"], _best_first(CAPTURE_RANK)).drop("reject"))
+    return typed.withColumn("raw_payload", F.when(F.isnotnull("reason"), F.col("raw_payload")))
 
 
 def type_cases(winners: DataFrame, movement: str = MOVEMENT) -> DataFrame:
@@ -51,25 +61,15 @@ def with_legal_regime(cases: DataFrame) -> DataFrame:
 
 def latest_capture_report(captures: DataFrame) -> DataFrame:
     """Each case's winning capture, with how many others it beat and how many shared its load time."""
-    load_time, *tie_breaks = CAPTURE_RANK
-    documents = flat_documents(captures)
-    per_load = documents.groupBy("numero_processo", load_time).agg(
-        F.max(F.struct(*tie_breaks, "qtd_movimentos")).dropFields("raw_payload").alias("best"),
-        F.count("*").alias("captures"),
-    )
-    per_case = per_load.groupBy("numero_processo").agg(
-        F.max(F.struct(load_time, "best", "captures")).alias("latest"), F.sum("captures").alias("captures")
-    )
-    return per_case.selectExpr(
+    headers = _capture_headers(captures)
+    per_load = summarise(headers, "numero_processo", "ingestion_timestamp", captures=F.count("*"))
+    per_case = summarise(
+        per_load,
         "numero_processo",
-        "latest.best.doc_id",
-        "latest.best.tribunal_origem",
-        "latest.ingestion_timestamp",
-        "latest.best.grau_jurisdicao",
-        "latest.best.qtd_movimentos",
-        "captures - 1 AS qtd_descartadas",
-        "latest.captures - 1 AS qtd_empates",
+        qtd_descartadas=F.sum("captures") - 1,
+        qtd_empates=F.max(F.struct("ingestion_timestamp", "captures"))["captures"] - 1,
     )
+    return _winning_headers(headers, captures).join(per_case, "numero_processo")
 
 
 def recapture_audit(captures: DataFrame) -> DataFrame:
@@ -79,23 +79,23 @@ def recapture_audit(captures: DataFrame) -> DataFrame:
     states of one file. ``historico_encurtado`` counts the cases in which a displaced capture had
     more movements than the winner.
     """
+    headers = _capture_headers(captures)
     per_case = summarise(
-        flat_documents(captures),
+        headers,
         "numero_processo",
         captures=F.count("*"),
-        winner=F.max(F.struct(*CAPTURE_RANK, "qtd_movimentos")).dropFields("raw_payload"),
         levels_differ=F.min("grau_jurisdicao") != F.max("grau_jurisdicao"),
         classes_differ=F.min("classe_codigo") != F.max("classe_codigo"),
         most_movements=F.max("qtd_movimentos"),
     )
     return summarise(
-        per_case,
-        F.col("winner.tribunal_origem").alias("tribunal_origem"),
+        _winning_headers(headers, captures).join(per_case, "numero_processo"),
+        "tribunal_origem",
         processos=F.count("*"),
         recapturados=count_where("captures > 1"),
         graus_divergentes=count_where("levels_differ"),
         classes_divergentes=count_where("classes_differ"),
-        historico_encurtado=count_where("most_movements > winner.qtd_movimentos"),
+        historico_encurtado=count_where("most_movements > qtd_movimentos"),
     )
 
 
@@ -118,3 +118,35 @@ def case_subject_bridge(cases: DataFrame) -> DataFrame:
 def subject_catalog(bridge: DataFrame) -> DataFrame:
     """Every subject of a :func:`case_subject_bridge` with the number of cases that carry it."""
     return bridge.groupBy(*_SUBJECT).agg(F.count("*").alias("qtd_processos"))
+
+
+def _best_first(rank: Sequence[str]) -> list[Column]:
+    return [F.desc_nulls_last(column) for column in rank]
+
+
+def _ranked(screened: DataFrame, *keep: str) -> DataFrame:
+    header = ("doc.numeroProcesso AS numero_processo", "doc.grau AS grau_jurisdicao", "doc.id AS doc_id")
+    return screened.selectExpr("*", *header).select("numero_processo", *CAPTURE_RANK, *keep)
+
+
+def _capture_headers(captures: DataFrame) -> DataFrame:
+    """What the reports need of each usable capture, with a hash in place of its payload."""
+    return stage(flat_documents(captures).select(*_REPORTED, "classe_codigo", F.xxhash64("raw_payload").alias("hash")))
+
+
+def _winning_headers(headers: DataFrame, captures: DataFrame) -> DataFrame:
+    """The reported columns of each case's winner.
+
+    Payloads are fetched and compared only for captures that tie on their header and would be reported differently.
+    """
+    key, outcome = F.struct("numero_processo", *HEADER_RANK), F.struct("tribunal_origem", "qtd_movimentos")
+    ties = summarise(headers, "numero_processo", *HEADER_RANK, outcome=F.min(outcome), other=F.max(outcome))
+    leading = stage(first_per_key(ties, ["numero_processo"], _best_first(HEADER_RANK)))
+    settled = leading.where("outcome = other").select("*", "outcome.*")
+
+    undecided = leading.where("outcome <> other").select(key.alias("key"))
+    hashes = headers.join(undecided, key == undecided["key"], "left_semi").select("hash")
+    rivals = flat_documents(semi_join(captures.withColumn("hash", F.xxhash64("raw_payload")), hashes))
+    decided = first_per_key(rivals.select(*_REPORTED, "raw_payload"), ["numero_processo"], _best_first(CAPTURE_RANK))
+    decided = decided.join(undecided.select("key.numero_processo"), "numero_processo", "left_semi")
+    return settled.select(*_REPORTED).unionByName(decided.select(*_REPORTED))

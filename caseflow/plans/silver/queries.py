@@ -32,7 +32,8 @@ def case_upsert_incremental(spark: SparkSession, data_dir: str, location: str |
 
 def payload_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store and return the captures that can't become a case, so that none is lost unnoticed."""
-    return build.store_quarantine(Warehouse(spark, location), read_input(spark, data_dir, "case_captures"))
+    screened = documents.screen(read_input(spark, data_dir, "case_captures"))
+    return Warehouse(spark, location).overwrite(tables.QUARANTINE, documents.quarantined(screened))
 
 
 def parse_case_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +63,8 @@ def recapture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_cases(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the typed case table and return it without its nested lists."""
-    stored = build.store_cases(Warehouse(spark, location), read_input(spark, data_dir, "case_captures"))
-    return stored.select(*tables.FLAT_CASE_COLUMNS)
+    typed = cases.current_cases(read_input(spark, data_dir, "case_captures"))
+    return build.store_cases(Warehouse(spark, location), typed).select(*tables.FLAT_CASE_COLUMNS)
 
 
 def document_movements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from contextlib import suppress
 from itertools import pairwise
+from unittest.mock import patch
 
 import duckdb
+from pyspark.sql import functions as F
 
+from caseflow.operators.joins import semi_join
 from caseflow.plans.silver import queries, tables
 from caseflow.plans.silver.build import build_silver
-from caseflow.plans.silver.cases import current_cases
+from caseflow.plans.silver.cases import current_cases, latest_capture_report
 from caseflow.plans.silver.classification import apply_rule_table, classify, find_events
 from caseflow.plans.silver.event_rules import revised_rules
 from caseflow.plans.silver.incremental import CaseStore
@@ -56,6 +59,33 @@ def test_a_merge_replaces_a_case_only_by_a_strictly_higher_capture(spark, tmp_pa
     assert dict(tuples(store.cases(), "numero_processo", "qtd_versoes")) == versions
 
 
+def test_reports_compare_payloads_only_where_tied_captures_would_be_reported_differently(spark):
+    rivals = [capture(document("contested", movimentos=[{}] * count)) for count in (1, 2)]
+    rows = [*ranked_captures("ranked"), *[capture(document("copied"))] * 3, *rivals, capture(document("contested"), None)]
+    fetched = []
+
+    def recording(*arguments):
+        fetched.extend(tuples(semi_join(*arguments), "raw_payload"))
+        return semi_join(*arguments)
+
+    with patch("caseflow.plans.silver.cases.semi_join", recording):
+        report = latest_capture_report(frame(spark, "case_captures", rows))
+    assert fetched == sorted((rival["raw_payload"],) for rival in rivals)
+    assert tuples(report, "numero_processo", "qtd_movimentos", "qtd_descartadas", "qtd_empates") == [
+        ("contested", 1, 2, 1),
+        ("copied", 0, 2, 2),
+        ("ranked", 0, 6, 0),
+    ]
+
+
+def test_a_build_reads_each_capture_once(spark, odd_dir, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda payload: reads.add(1) or payload).asNondeterministic()
+    captures = read_input(spark, odd_dir, "case_captures")
+    build_silver(warehouse, captures.withColumn("raw_payload", counted("raw_payload")), frame(spark, "qa_baselines", []))
+    assert reads.value == captures.count()
+
+
 def test_an_interrupted_merge_is_completed_and_a_repeated_one_changes_nothing(spark, tmp_path, stopping_at):
     batch = frame(spark, "case_captures", [capture(document("a")), capture(None), capture(None)])
     with stopping_at(KeyedTable, "upsert"):
@@ -145,7 +175,7 @@ def test_the_sample_rule_table_marks_what_its_conditions_select(spark, sample_di
 def test_a_build_stores_every_table_with_its_comments_and_counts_them(spark, odd_dir, warehouse):
     baselines = read_input(spark, odd_dir, "qa_baselines")
     build_silver(warehouse, frame(spark, "case_captures", [capture(document("stale")), capture(None)]), baselines)
-    metrics = by_key(build_silver(warehouse, read_input(spark, odd_dir, "case_captures"), baselines), "metrica")
+    metrics = by_key(queries.silver_build(spark, odd_dir, warehouse.root), "metrica")
 
     connection = connect(odd_dir)
     replace_inputs(connection, court_cases="FROM captured_cases", case_movements="FROM captured_movements")
