@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.frames import fence
+from caseflow.storage.files import literal_path
 from caseflow.storage.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -34,16 +35,34 @@ class Lookup:
         return salted_join(rows, self._rows, self._keys, spread_by)
 
 
-def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys`` on all its columns.
+class KeySet:
+    """The distinct rows of ``keys``, computed and measured once, to filter other tables by."""
 
-    If the distinct keys are measured to fit a broadcast, ``rows`` isn't shuffled. The range of their
-    first column becomes a plain filter, which skips most files of a table that grows in key order.
-    """
-    keys, leading = materialize(keys.distinct()), F.col(keys.columns[0])
-    fits, lowest, highest = keys.agg(_fits_broadcast(), F.min(leading), F.max(leading)).first()
-    in_range = rows.where(leading.between(lowest, highest))
-    return in_range.join(F.broadcast(keys) if fits else keys, keys.columns, "left_semi")
+    def __init__(self, keys: DataFrame):
+        self._keys = materialize(keys.distinct())
+        self._leading = F.col(keys.columns[0])
+        figures = self._keys.agg(_fits_broadcast(), F.min(self._leading), F.max(self._leading))
+        self._fits, *self._range = figures.first()
+
+    def filter(self, rows: DataFrame) -> DataFrame:
+        """The rows that match a key on all its columns.
+
+        If the keys fit a broadcast, ``rows`` isn't shuffled. The range of their first column becomes
+        a plain filter, which skips most files of a table that grows in key order.
+        """
+        in_range = rows.where(self._leading.between(*self._range))
+        return in_range.join(F.broadcast(self._keys) if self._fits else self._keys, self._keys.columns, "left_semi")
+
+    def fetch(self, stored: DataFrame) -> DataFrame:
+        """Like :meth:`filter` for a Parquet table, but other columns are read only from the files that hold a key."""
+        located = self.filter(stored.select(*self._keys.columns, "_metadata.file_path"))
+        files = [literal_path(file) for (file,) in located.select("file_path").distinct().collect()]
+        return self.filter(stored.sparkSession.read.schema(stored.schema).parquet(*files) if files else stored.limit(0))
+
+
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` on all its columns; see :meth:`KeySet.filter`."""
+    return KeySet(keys).filter(rows)
 
 
 def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

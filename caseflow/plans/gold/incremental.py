@@ -48,6 +48,10 @@ class MartStore:
         touched = self._table.fetch(days).select(*_FIXED_COLUMNS, *MILESTONES)
         self._table.upsert(in_mart_terms(interpret_milestones(with_milestones(touched, days))), batch)
 
+    def compact(self) -> None:
+        """Fold piled-up batches into one."""
+        self._table.compact()
+
     def read(self, after: str | None = None) -> DataFrame:
         """The mart as it is now, or as it was right ``after`` the named batch."""
         return self._table.read(after).select(*tables.MART.columns)

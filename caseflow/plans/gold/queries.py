@@ -68,6 +68,7 @@ def mart_refresh_incremental(
     store.build(read_input(spark, data_dir, "court_cases"), arrived(None, refresh_days[0]))
     for start, end in pairwise([*refresh_days, None]):
         store.take_in(arrived(start, end), f"since-{start}")
+    store.compact()
     return with_change_flag(store.read(), store.read(after=FIRST_BUILD))
 
 

@@ -11,7 +11,7 @@ from caseflow.operators.concurrency import run_together
 from caseflow.plans.silver import tables
 from caseflow.plans.silver.cases import CAPTURE_RANK, HEADER_RANK, type_cases, winning_captures
 from caseflow.plans.silver.documents import quarantined, screen
-from caseflow.sources.schemas import UNREAD_OBJECT
+from caseflow.sources.schemas import MOVEMENT, UNREAD_OBJECT
 from caseflow.storage.batches import BatchTable, KeyedTable
 from caseflow.storage.workspace import materialize
 
@@ -20,15 +20,20 @@ CASE_COLUMNS = {**tables.FLAT_CASE_COLUMNS, "ingestion_timestamp": "timestamp",
 _KEY = "numero_processo"
 
 # Kept with each case, so that a later capture can be ranked against it.
-_RANK_COLUMNS = {"doc_id": "string", "raw_payload": "string"}
+_RANK_COLUMNS = {"doc_id": "string", "raw_payload": "string", "payload_digest": "binary"}
 
 
 class CaseStore:
-    """The current state of each case, and the quarantine, under one folder."""
+    """The current state of each case, and the quarantine, under one folder.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``with_movements`` also stores each case's typed movements.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, with_movements: bool = False):
         self._spark = spark
-        self._cases = KeyedTable(spark, f"{location}/cases", CASE_COLUMNS | _RANK_COLUMNS, _KEY)
+        self._movement = MOVEMENT if with_movements else UNREAD_OBJECT
+        self._columns = CASE_COLUMNS | ({"movimentos": tables.CASES.columns["movimentos"]} if with_movements else {})
+        self._cases = KeyedTable(spark, f"{location}/cases", self._columns | _RANK_COLUMNS, _KEY)
         self._quarantine = BatchTable(spark, f"{location}/quarantine", tables.QUARANTINE.columns)
 
     def merge(self, captures: DataFrame, batch: str) -> None:
@@ -47,7 +52,19 @@ class CaseStore:
 
     def cases(self) -> DataFrame:
         """One row per case; ``qtd_versoes`` counts the batches that inserted or replaced it."""
-        return self._cases.read().select(*CASE_COLUMNS)
+        return self._cases.read().select(*self._columns)
+
+    def changed_by(self, batch: str) -> DataFrame:
+        """The cases that a batch inserted or replaced, as it left them."""
+        return self._cases.written_by(batch).select(*self._columns)
+
+    def batches(self) -> list[str]:
+        """The names of the batches whose cases have been merged, oldest first."""
+        return self._cases.applied()
+
+    def compact(self) -> None:
+        """Fold piled-up batches of cases into one."""
+        self._cases.compact()
 
     def quarantine(self) -> DataFrame:
         """The unusable captures of all batches."""
@@ -56,28 +73,33 @@ class CaseStore:
     def _merge_cases(self, screened: DataFrame, batch: str) -> None:
         if self._cases.has(batch):
             return
-        arrivals = winning_captures(screened)
+        arrivals = winning_captures(screened).withColumn("payload_digest", F.unhex(F.sha2("raw_payload", 256)))
         if self._cases.is_new():
             changes = arrivals.withColumn("qtd_versoes", F.lit(1))
         else:
             changes = self._outranking(materialize(arrivals))
-        self._cases.upsert(type_cases(changes, UNREAD_OBJECT), batch)
+        self._cases.upsert(type_cases(changes, self._movement), batch)
 
     def _outranking(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals that are new cases or beat the stored capture, with their version number.
 
-        The stored payloads are most of the table's bytes, so they are read only to break a tie.
+        The stored payloads are most of the table's bytes, so one is read only to break a tie with a
+        different payload. Copies are known by their digest.
         """
-        header, rank = F.struct(*HEADER_RANK), F.struct(*CAPTURE_RANK)
-        stored = materialize(self._cases.fetch(arrivals).select(_KEY, "qtd_versoes", header.alias("stored_header")))
-        ties = arrivals.join(stored, _KEY).where(header == F.col("stored_header"))
-        tied_ranks = self._cases.fetch(ties).select(_KEY, rank.alias("stored_rank"))
-        return (
-            arrivals.join(stored, _KEY, "left")
-            .join(tied_ranks, _KEY, "left")
-            .where(F.isnull("qtd_versoes") | (header > F.col("stored_header")) | (rank > F.col("stored_rank")))
-            .withColumn("qtd_versoes", F.expr("coalesce(qtd_versoes, 0) + 1"))
+        header, court, rank = F.struct(*HEADER_RANK), F.struct("tribunal_origem"), F.struct(*CAPTURE_RANK)
+        summary = F.struct(header.alias("header"), "payload_digest", court.alias("court"), "qtd_versoes")
+        stored = materialize(self._cases.fetch(arrivals).select(_KEY, summary.alias("stored")))
+        met = arrivals.join(stored, _KEY, "left")
+        tied, same_payload = header == F.col("stored.header"), F.expr("payload_digest <=> stored.payload_digest")
+        stored_ranks = self._cases.fetch(met.where(tied & ~same_payload)).select(_KEY, rank.alias("stored_rank"))
+        wins = (
+            F.when(F.isnull("stored"), True)
+            .when(~tied, header > F.col("stored.header"))
+            .when(same_payload, court > F.col("stored.court"))
+            .otherwise(rank > F.col("stored_rank"))
         )
+        winners = met.join(stored_ranks, _KEY, "left").where(wins)
+        return winners.withColumn("qtd_versoes", F.expr("coalesce(stored.qtd_versoes, 0) + 1"))
 
 
 def quarterly_batches(captures: DataFrame) -> Iterator[tuple[str, DataFrame]]:

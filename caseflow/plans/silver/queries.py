@@ -27,6 +27,7 @@ def case_upsert_incremental(spark: SparkSession, data_dir: str, location: str |
     store = CaseStore(spark, location or new_location(spark, "cases"))
     for batch, captures in quarterly_batches(read_input(spark, data_dir, "case_captures")):
         store.merge(captures, batch)
+    store.compact()
     return store.cases()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators.frames import literal_frame
-from caseflow.operators.joins import semi_join
+from caseflow.operators.joins import KeySet
 from caseflow.operators.ranking import first_per_key
 from caseflow.storage.files import exists, move, names_in, temporary_folder
 
@@ -37,13 +37,13 @@ def append_absent(
     a stop therefore adds exactly what is missing, even if only some files had been committed.
 
     ``within`` lists key values that cover the delivery. Only stored rows with these values are
-    compared, so a small delivery doesn't shuffle a large table.
+    compared, so a small delivery neither reads nor shuffles a large table whole.
     """
     spark = delivery.sparkSession
     stored = None
     if exists(spark, location):
         stored = spark.read.schema(delivery.schema).parquet(location)
-        stored = stored if within is None else semi_join(stored, within)
+        stored = stored if within is None else KeySet(within).fetch(stored)
     absent_rows(delivery, stored, identity).write.mode("append").parquet(location)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators.frames import literal_frame
-from caseflow.operators.joins import semi_join
+from caseflow.operators.joins import KeySet
 from caseflow.operators.ranking import first_per_key
 from caseflow.storage.files import Journal
 
@@ -37,7 +37,15 @@ class BatchTable:
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has been applied."""
-        return any(applied.name == batch for applied in self._batches())
+        return batch in self.applied()
+
+    def applied(self) -> list[str]:
+        """The names of all batches, oldest first."""
+        return [batch.name for batch in self._batches() if batch.name != _SNAPSHOT]
+
+    def written_by(self, batch: str) -> DataFrame:
+        """The rows that one batch brought."""
+        return self._scan([applied for applied in self._batches() if applied.name == batch]).drop(_VERSION)
 
     def is_new(self) -> bool:
         """Whether no batch has been applied yet."""
@@ -60,9 +68,12 @@ class BatchTable:
         folder = uuid.uuid4().hex
         typed = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._columns.items()]
         version = f"{len(self._batches())} AS {_VERSION}"
-        rows.selectExpr(*typed, version).write.parquet(f"{self._location}/{folder}")
+        self._in_file_order(rows.selectExpr(*typed, version)).write.parquet(f"{self._location}/{folder}")
         self._journal.record(f"{folder}-{quote(batch, safe='')}")
 
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _scan(self, batches: list[_Batch]) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in {**self._columns, _VERSION: "int"}.items())
         if not batches:
@@ -74,8 +85,8 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table with one current row per key, where a batch holds only the rows that changed.
 
-    A read resolves the versions of a key. Once more than ``max_versions`` batches have piled up
-    they are folded into a snapshot, which bounds both that work and the rows stored per key.
+    A read resolves the versions of a key. Calling :meth:`compact` between batches bounds both that
+    work and the rows stored per key.
     """
 
     def __init__(
@@ -88,6 +99,9 @@ class KeyedTable(BatchTable):
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace ``rows``, at most one per key, unless this batch has been applied."""
         self.append(rows, batch)
+
+    def compact(self) -> None:
+        """Fold the batches into a snapshot if more than ``max_versions`` have piled up. This rewrites the table."""
         if len(self._live_batches()) > self._max_versions:
             self._commit(self.read(), _SNAPSHOT)
 
@@ -107,15 +121,21 @@ class KeyedTable(BatchTable):
         return untouched.unionByName(self._latest_versions(changes, later))
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
+        """The current rows that match ``keys`` on the key columns that it has. Only files that hold any are read."""
         batches = self._live_batches()
-        return self._latest_versions(semi_join(self._scan(batches), keys.select(*self._key)), batches)
+        if not batches:
+            return self.read()
+        wanted = KeySet(keys.select(*(name for name in self._key if name in keys.columns)))
+        return self._latest_versions(wanted.fetch(self._scan(batches)), batches)
 
     def superseded_folders(self) -> list[str]:
         """Folders that a snapshot has replaced, for a retention policy to clear."""
         live = self._live_batches()
         return [f"{self._location}/{batch.folder}" for batch in self._batches() if batch not in live]
 
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._key)
+
     def _latest_versions(self, rows: DataFrame, batches: list[_Batch]) -> DataFrame:
         if len(batches) > 1:
             rows = first_per_key(rows, self._key, [F.desc(_VERSION)])

@@ -37,6 +37,9 @@ class StreamJob(ABC):
     def table(self) -> DataFrame:
         """The stored table as it is now."""
 
+    def compact(self) -> None:
+        """Fold the batches that have piled up in the stored table. The stream mustn't be running."""
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new input every ``interval``, such as "5 minutes"; without one, only what is there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -56,4 +59,5 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        self.compact()
         return self.table()

@@ -39,6 +39,9 @@ class CaseUpsert(StreamJob):
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.store.merge(rows, batch_name(batch_id))
 
+    def compact(self) -> None:
+        self.store.compact()
+
     def table(self) -> DataFrame:
         # The number of versions depends on where the batches were cut, so it isn't published.
         return self.store.cases().drop("qtd_versoes")

@@ -84,6 +84,9 @@ class CaseStatus(StreamJob):
         days = reduced.where("received = 0").drop("received")
         self._table.upsert(interpret_milestones(with_milestones(touched, days)), batch)
 
+    def compact(self) -> None:
+        self._table.compact()
+
     def table(self) -> DataFrame:
         return self._table.read().select(*self._STATUS, "movimentos_recebidos")
 
@@ -119,5 +122,8 @@ class MonthlyActivity(StreamJob):
         else:
             self._table.upsert(rows, batch)
 
+    def compact(self) -> None:
+        self._table.compact()
+
     def table(self) -> DataFrame:
         return self._table.read()

@@ -59,6 +59,15 @@ def test_a_merge_replaces_a_case_only_by_a_strictly_higher_capture(spark, tmp_pa
     assert dict(tuples(store.cases(), "numero_processo", "qtd_versoes")) == versions
 
 
+def test_a_merge_reads_no_stored_payload_for_an_exact_copy(spark, tmp_path):
+    store, copied = CaseStore(spark, str(tmp_path)), capture(document("copied"))
+    store.merge(frame(spark, "case_captures", [copied, capture(document("tied"))]), "first")
+    with patch.object(KeyedTable, "fetch", autospec=True, side_effect=KeyedTable.fetch) as fetch:
+        store.merge(frame(spark, "case_captures", [copied, capture(document("tied", formato={}))]), "second")
+    headers_of, payloads_of = (tuples(call.args[1], "numero_processo") for call in fetch.mock_calls)
+    assert (headers_of, payloads_of) == ([("copied",), ("tied",)], [("tied",)])
+
+
 def test_reports_compare_payloads_only_where_tied_captures_would_be_reported_differently(spark):
     rivals = [capture(document("contested", movimentos=[{}] * count)) for count in (1, 2)]
     rows = [*ranked_captures("ranked"), *[capture(document("copied"))] * 3, *rivals, capture(document("contested"), None)]

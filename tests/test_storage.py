@@ -112,6 +112,7 @@ def test_upserts_match_a_dictionary_before_and_after_snapshots(spark, tmp_path):
     expected = {}
     for number, names in enumerate([["a", "b", None], ["b", None], ["c", "b"], [], ["a"]]):
         table.upsert(frame(spark, SCHEMA, [(name, number) for name in names]), f"batch {number}/5")
+        table.compact()
         expected |= dict.fromkeys(names, number)
         assert set(tuples(table.read())) == set(expected.items())
         assert table.read().count() == len(expected)
@@ -123,6 +124,16 @@ def test_upserts_match_a_dictionary_before_and_after_snapshots(spark, tmp_path):
     assert dict(table.read().collect()) == expected
 
 
+def test_a_small_batch_reads_only_the_files_that_it_touches_and_rewrites_none(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "a table"), COLUMNS, "name", max_versions=1)
+    table.upsert(spark.range(2000, numPartitions=20).selectExpr("string(id) AS name", "id AS amount"), "first")
+    fetched = table.fetch(frame(spark, "name string", [("0",), ("999",), ("unknown",)]))
+    assert tuples(fetched) == [("0", 0), ("999", 999)]
+    assert (len(fetched.inputFiles()), len(table.read().inputFiles())) == (2, 20)
+    table.upsert(fetched, "second")
+    assert table.superseded_folders() == []
+
+
 def test_a_batch_that_stops_before_its_commit_leaves_no_trace(spark, tmp_path, stopping_at):
     def open_table() -> KeyedTable:
         return KeyedTable(spark, str(tmp_path), COLUMNS, "name")
