@@ -61,5 +61,5 @@ LEGAL_STAY_DAYS = 180
 # Days after filing, both included, in which a routine order stands in for an unrecorded grant.
 ROUTINE_ORDER_WINDOW = (15, 180)
 
-# Days after a grant in which an appeal is taken to be aimed at it.
+# Days after a grant or a refusal in which an appeal is taken to be aimed at it.
 APPEAL_WINDOW_DAYS = 90

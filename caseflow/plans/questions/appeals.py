@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 
 from caseflow.domain import APPEAL_WINDOW_DAYS, GrantSource, MovementCode
 from caseflow.functions.case_number import LINK_KEY, with_link_key
+from caseflow.functions.dates import iso_day
 from caseflow.functions.stats import count_where, percent, total
-from caseflow.operators.frames import summarise
+from caseflow.functions.text import mentions_sql
+from caseflow.operators.frames import summarise, union_all
 from caseflow.operators.intervals import DateRange, count_events_in_ranges
 from caseflow.operators.joins import salted_join
 from caseflow.plans.gold.incidents import with_linked_counts
+from caseflow.plans.gold.milestones import with_milestones
 from caseflow.plans.gold.populations import IS_APPEAL, IS_RECOVERY
 from caseflow.storage.workspace import materialize
 
 # Days after an appeal has ended within which the lower court is expected to have complied with it.
 COMPLIANCE_DAYS = 90
 
+# Wordings that deny the recovery itself, and not just some request within it; * spans any characters.
+DENIAL_WORDINGS = ("indef*processamento", "processamento*indef", "indef*inicial", "inicial*indef", "indef*recupera")
+
 _GRANT = "data_processamento_efetivo"
 
 
@@ -77,38 +83,40 @@ def key_diagnostic(mart: DataFrame) -> DataFrame:
     )
 
 
-def reversal_rate(timeline: DataFrame, movements: DataFrame) -> DataFrame:
+def reversal_rate(timeline: DataFrame, movements: DataFrame, rulings: DataFrame) -> DataFrame:
     """How often appeals overturn the grant or the refusal of a recovery.
 
-    One row per ``decisao`` of :func:`appeal_verdicts`. The rate is taken over the appeals with a
-    verdict; ``com_resultado_registrado`` says how many of these verdicts were recorded and not inferred.
+    One row per ``decisao`` of :func:`appeal_verdicts`. ``taxa_reforma_pct`` rests on recorded verdicts
+    alone. Inferred ones are far weaker evidence, and have their own counts and rate.
     """
     return summarise(
-        appeal_verdicts(timeline, movements),
+        appeal_verdicts(timeline, movements, rulings),
         "decisao",
         agravos=F.count("*"),
         julgados=F.count("reformada"),
-        com_resultado_registrado=F.count("recorded"),
         reformados=count_where("reformada"),
         taxa_reforma_pct=percent(count_where("reformada"), F.count("reformada")),
+        inferidos=F.count("reforma_inferida"),
+        reformados_inferidos=count_where("reforma_inferida"),
+        taxa_inferida_pct=percent(count_where("reforma_inferida"), F.count("reforma_inferida")),
     )
 
 
-def appeal_verdicts(timeline: DataFrame, movements: DataFrame) -> DataFrame:
-    """For each appeal, the ``decisao`` that it is aimed at and whether that was ``reformada``.
+def appeal_verdicts(timeline: DataFrame, movements: DataFrame, rulings: DataFrame) -> DataFrame:
+    """For each appeal, the ``decisao`` that it is aimed at and whether that was overturned.
 
-    An appeal belongs to the latest recovery filed under its link key up to its own filing day. It
-    is aimed at the grant (``deferimento``) if filed within the appeal window after it, and at a
-    refusal (``indeferimento``) if no grant was on record yet. Otherwise it is ``outra_decisao``, or
-    ``sem_vinculo`` without a recovery.
+    An appeal belongs to the latest recovery filed under its link key up to its own filing day, and is
+    ``sem_vinculo`` without one. It is aimed at a refusal (``indeferimento``) or at the grant
+    (``deferimento``) if filed within the appeal window after it. A refusal needs evidence: the
+    recovery's first denial or extinction, with no grant recorded as such by the day of the appeal.
+    Other appeals are ``sem_decisao`` if no grant was dated yet, and else ``outra_decisao``.
 
-    The verdict is the last judgment recorded in the appeal. Where an appeal has ended without one,
-    it is inferred from what happened to the recovery meanwhile: an extinction overturns a grant, and
-    a grant recorded as such overturns a refusal. The verdict is null if neither way applies.
+    ``reformada`` is the last verdict in the higher court's ``rulings`` or in the appeal's own
+    ``movements``. Where an appeal has ended without one, ``reforma_inferida`` goes by what happened to
+    the recovery meanwhile: an extinction overturns a grant, and a recorded grant overturns a refusal.
     """
-    linked = with_link_key(timeline.where(f"{IS_APPEAL} OR ({IS_RECOVERY})")).selectExpr(
+    cases = timeline.where(f"{IS_APPEAL} OR ({IS_RECOVERY})").selectExpr(
         "numero_processo",
-        *LINK_KEY,
         f"{IS_APPEAL} AS is_appeal",
         "data_ajuizamento AS filed",
         "CASE WHEN evento_fim >= data_ajuizamento THEN evento_fim END AS ended",
@@ -116,36 +124,46 @@ def appeal_verdicts(timeline: DataFrame, movements: DataFrame) -> DataFrame:
         f"CASE WHEN fonte_deferimento <> '{GrantSource.ROUTINE_ORDER}' THEN {_GRANT} END AS grant_recorded",
         "data_extincao AS extinct",
     )
+    linked = with_link_key(with_milestones(cases, _refusal_days(movements), {"refused": "data_movimento >= filed"}))
     aimed = _with_appealed_recovery(materialize(linked)).selectExpr(
         "*",
         f"""CASE WHEN recovery IS NULL THEN 'sem_vinculo'
-                 WHEN recovery.granted IS NULL OR filed < recovery.granted THEN 'indeferimento'
-                 WHEN filed <= date_add(recovery.granted, {APPEAL_WINDOW_DAYS}) THEN 'deferimento'
+                 WHEN datediff(filed, recovery.refused) BETWEEN 0 AND {APPEAL_WINDOW_DAYS}
+                      AND (recovery.grant_recorded <= filed) IS NOT TRUE THEN 'indeferimento'
+                 WHEN recovery.granted IS NULL OR filed < recovery.granted THEN 'sem_decisao'
+                 WHEN datediff(filed, recovery.granted) <= {APPEAL_WINDOW_DAYS} THEN 'deferimento'
                  ELSE 'outra_decisao' END AS decisao""",
     )
     turn = "if(decisao = 'deferimento', recovery.extinct, recovery.grant_recorded)"
-    inferred = f"""CASE WHEN ended IS NOT NULL AND decisao IN ('deferimento', 'indeferimento')
-                        THEN ({turn} BETWEEN filed AND date_add(ended, {COMPLIANCE_DAYS})) IS TRUE END"""
-    return aimed.join(_recorded_judgments(movements), "numero_processo", "left").selectExpr(
+    return aimed.join(_recorded_verdicts(movements, rulings), "numero_processo", "left").selectExpr(
         "numero_processo",
         "recovery.numero_processo AS recuperacao",
         "decisao",
-        "recorded",
-        f"coalesce(recorded, {inferred}) AS reformada",
+        "reformada",
+        f"""CASE WHEN reformada IS NULL AND ended IS NOT NULL AND decisao IN ('deferimento', 'indeferimento')
+                 THEN ({turn} BETWEEN filed AND date_add(ended, {COMPLIANCE_DAYS})) IS TRUE END AS reforma_inferida""",
     )
 
 
+def _refusal_days(movements: DataFrame) -> DataFrame:
+    denies = mentions_sql("lower(movimento_nome)", *DENIAL_WORDINGS)
+    refusals = movements.where(f"movimento_codigo = {MovementCode.EXTINCTION} OR {denies}")
+    return refusals.select("numero_processo", iso_day("data_hora_raw").alias("data_movimento")).distinct()
+
+
 def _with_appealed_recovery(linked: DataFrame) -> DataFrame:
     """An as-of join, resolved on one row per key and day so that no pairs are formed."""
-    recovery = "CASE WHEN NOT is_appeal THEN struct(numero_processo, granted, grant_recorded, extinct) END"
+    recovery = "CASE WHEN NOT is_appeal THEN struct(numero_processo, granted, grant_recorded, refused, extinct) END"
     days = summarise(linked.where("filed IS NOT NULL"), *LINK_KEY, "filed", recovery=F.min(F.expr(recovery)))
     latest = F.last("recovery", ignorenulls=True).over(Window.partitionBy(*LINK_KEY).orderBy("filed"))
     appeals = linked.where("is_appeal").select("numero_processo", *LINK_KEY, "filed", "ended")
     return salted_join(appeals, days.withColumn("recovery", latest), [*LINK_KEY, "filed"], ["numero_processo"])
 
 
-def _recorded_judgments(movements: DataFrame) -> DataFrame:
+def _recorded_verdicts(*logs: DataFrame) -> DataFrame:
+    """Verdicts are known by their code, since their wordings overlap. Of two on one day, that which allows counts."""
     code = F.col("movimento_codigo")
-    judgments = movements.where(code.isin(*MovementCode.APPEAL_ALLOWED, *MovementCode.APPEAL_DENIED))
-    allowed = code.isin(*MovementCode.APPEAL_ALLOWED).alias("allowed")
-    return summarise(judgments, "numero_processo", recorded=F.max(F.struct("data_movimento", allowed))["allowed"])
+    entries = union_all(log.select("numero_processo", code, "data_hora_raw") for log in logs)
+    verdicts = entries.where(code.isin(*MovementCode.APPEAL_ALLOWED, *MovementCode.APPEAL_DENIED))
+    dated = F.struct(iso_day("data_hora_raw"), code.isin(*MovementCode.APPEAL_ALLOWED).alias("allowed"))
+    return summarise(verdicts, "numero_processo", reformada=F.max(dated)["allowed"])

@@ -199,7 +199,8 @@ def appeal_key_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appeal_reversal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often does an appeal overturn the grant or the refusal of a recovery?"""
-    return appeals.reversal_rate(_mart(spark, data_dir), _movements(spark, data_dir))
+    logs = (read_input(spark, data_dir, table) for table in ("case_movements", "appeal_rulings"))
+    return appeals.reversal_rate(_mart(spark, data_dir), *logs)
 
 
 def filing_cohort_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,9 @@ INPUT_TABLES = {
         numero_processo string, tribunal_origem string, classe_codigo_mov int, movimento_codigo int,
         movimento_nome string, data_hora_raw string, complementos array<{COMPLEMENT}>,
         ingestion_timestamp timestamp""",
+    "appeal_rulings": """
+        ruling_id bigint, numero_processo string, tribunal_origem string, movimento_codigo int,
+        movimento_nome string, data_hora_raw string, ingestion_timestamp timestamp""",
     "court_registry": "tribunal string, nome string",
     "marking_rules": """
         ordem bigint, regra_id string, categoria_evento string, descricao string, condicao_sql string""",

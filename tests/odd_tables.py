@@ -80,6 +80,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "case_movements": _with_copies(random, [_movement(random, [*numbers, "unknown"]) for _ in range(2500)]),
         "case_captures": _with_copies(random, [_capture(random) for _ in range(300)]),
         "search_pages": _with_copies(random, _responses(random)),
+        "appeal_rulings": _with_copies(random, [_movement(random, numbers) for _ in range(1000)]),
         "court_registry": [{"tribunal": "tjaa"}, {"tribunal": "TJAA"}, {"tribunal": "tjzz", "nome": "Never fetched"}],
         "qa_baselines": [
             {"metrica": "rj_convolucoes", "esperado": 1.005, "fonte_esperado": "a guess"},

@@ -6,15 +6,11 @@ from bisect import bisect_left, bisect_right
 import pyarrow as pa
 import pytest
 
-from caseflow.plans.gold.mart import mart_core
 from caseflow.plans.questions import queries
-from caseflow.plans.questions.appeals import appeal_verdicts
 from caseflow.plans.questions.profiles import DURATIONS
 from caseflow.plans.questions.report import ANSWERS
-from caseflow.plans.silver.classification import milestone_events
-from caseflow.plans.silver.movements import clean_movements
 from caseflow.sql_specs import spec_sql, with_specs
-from tests.builders import after_filing, case, case_number, frame, movement
+from tests.builders import after_filing, case, case_number, deliver, movement
 from tests.comparison import connect, run_sql, tuples
 
 
@@ -37,26 +33,39 @@ def test_the_report_holds_every_figure_of_every_answer(spark, odd_dir):
     assert {figure[:3]: figure.valor for figure in figures} == expected
 
 
-def test_appeals_are_judged_by_their_record_or_else_by_what_became_of_the_recovery(spark):
+def test_a_refusal_needs_evidence_and_recorded_verdicts_are_kept_apart_from_inferred_ones(spark, tmp_path):
     granted, refused = case_number(1), case_number(2)
-    appeals = {
-        case_number(11, root=1): (40, [(70, 239)], "deferimento", False),
-        case_number(12, root=1): (40, [(70, 22)], "deferimento", True),
-        case_number(13, root=1): (121, [], "outra_decisao", None),
-        case_number(14, root=2): (10, [(70, 22)], "indeferimento", False),
-        case_number(15, root=2): (10, [(50, 239), (70, 237)], "indeferimento", True),
-        case_number(16, root=2): (-1, [], "sem_vinculo", None),
-    }
     case_rows = [case(granted), case(refused)]
-    movement_rows = [movement(granted, 30, 12444), movement(granted, 100, 456)]
-    for number, (filed, history, *_) in appeals.items():
+    movement_rows = [movement(granted, 5, name="Indefere o requerimento"), movement(granted, 30, 12444)]
+    movement_rows += [movement(granted, 100, 456), movement(refused, 9, name="Inicial indeferida")]
+    movement_rows += [movement(refused, 200, 12444)]
+    # For each appeal: the root of its recovery, its filing day, its rulings and the day of its discharge.
+    appeals = [
+        (1, 40, [(70, 239), (71, 22011)], 80),
+        (1, 40, [], 70),
+        (1, 121, [], None),
+        (1, 29, [], 70),
+        (2, 10, [(50, 239), (70, 237), (70, 237)], None),
+        (2, 99, [], 110),
+        (2, 9, [], 109),
+        (2, 100, [(150, 238)], None),
+        (2, -1, [], None),
+    ]
+    rulings = []
+    for serial, (root, filed, history, discharged) in enumerate(appeals, 11):
+        number = case_number(serial, root)
         case_rows.append(case(number, 202, after_filing(filed)))
-        movement_rows += [movement(number, day, code) for day, code in history]
-
-    log = frame(spark, "case_movements", movement_rows)
-    timeline = mart_core(frame(spark, "court_cases", case_rows), milestone_events(log))
-    verdicts = tuples(appeal_verdicts(timeline, clean_movements(log)), "numero_processo", "decisao", "reformada")
-    assert verdicts == [(number, *story[2:]) for number, story in appeals.items()]
+        rulings += [movement(number, day, code) for day, code in history]
+        movement_rows += [movement(number, discharged, 22)] if discharged else []
+
+    data_dir = deliver(tmp_path, court_cases=case_rows, case_movements=movement_rows, appeal_rulings=rulings)
+    assert tuples(queries.appeal_reversal_rate(spark, data_dir)) == [
+        ("deferimento", 2, 1, 0, 0.0, 1, 1, 100.0),
+        ("indeferimento", 3, 1, 1, 100.0, 2, 1, 50.0),
+        ("outra_decisao", 1, 0, 0, None, 0, 0, None),
+        ("sem_decisao", 2, 1, 1, 100.0, 0, 0, None),
+        ("sem_vinculo", 1, 0, 0, None, 0, 0, None),
+    ]
 
 
 def assert_percentiles_are_close(result, sorted_values: str, data_dir: str, ranks_per_error: int) -> None:
