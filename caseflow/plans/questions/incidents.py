@@ -7,7 +7,8 @@ share its link key. The mart's own counters leave out general claims and undated
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.stats import count_where, mean, median, percent, percentile
+from caseflow.functions.case_number import LINK_KEY
+from caseflow.functions.stats import count_where, mean, median, percent, percentile, ratio
 from caseflow.operators.frames import summarise
 from caseflow.plans.gold.incidents import INCIDENT_COUNTS, with_linked_counts
 from caseflow.plans.gold.populations import IS_CREDITOR_INCIDENT, IS_RECOVERY
@@ -57,18 +58,26 @@ def volume_bands(mart: DataFrame, cases: DataFrame | None = None) -> DataFrame:
 def unit_load(mart: DataFrame, cases: DataFrame | None = None) -> DataFrame:
     """Per court unit, the incidents that its recoveries attract next to the time that they take.
 
+    An incident counts once for a unit, however many of the unit's recoveries share its link key.
     ``mart`` must carry each case's court and unit. Recoveries without a unit form one row per court.
     """
-    return summarise(
-        _counted_recoveries(mart, cases),
-        "tribunal_origem",
-        "orgao_julgador_codigo",
+    cases, unit = mart if cases is None else cases, F.struct("tribunal_origem", "orgao_julgador_codigo").alias("unit")
+    unit_keys = _counted_recoveries(cases).select(unit, *LINK_KEY, "direct").distinct()
+    recoveries = summarise(
+        mart.where(IS_RECOVERY),
+        unit,
         qtd_rj=F.count("*"),
         rj_ativas=count_where("cenario_desfecho = 'ativo'"),
-        incidentes=F.sum("direct"),
-        incidentes_por_rj=mean("direct", places=2),
         **_duration_figures(),
     )
+    return recoveries.join(summarise(unit_keys, "unit", incidentes=F.sum("direct")), "unit").select(
+        "unit.*",
+        "qtd_rj",
+        "rj_ativas",
+        "incidentes",
+        ratio(F.col("incidentes"), F.col("qtd_rj"), places=2).alias("incidentes_por_rj"),
+        *_duration_figures(),
+    )
 
 
 def _counted_recoveries(mart: DataFrame, cases: DataFrame | None = None) -> DataFrame:

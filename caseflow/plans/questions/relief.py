@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.case_number import LINK_KEY, with_link_key
 from caseflow.functions.stats import count_where, median, percent
-from caseflow.operators.frames import summarise
+from caseflow.functions.text import folded_sql
+from caseflow.operators.frames import compute_once, summarise
 from caseflow.operators.intervals import DateRange, count_events_in_ranges
-from caseflow.operators.rules import matched, with_matches
+from caseflow.operators.joins import splittable_join
 from caseflow.plans.gold.populations import IS_RECOVERY, IS_RELIEF_CASE
-from caseflow.plans.silver.event_rules import revised_rules
+
+# How a ruling names urgent relief, denies it and concedes it, in lower case and without accents.
+RELIEF = r"\b(tutelas?|liminar(es)?)\b"
+DENIAL = r"\b(nao[\s-]+(\w+\s+)?(conced|concess|def[ei]r)|indef[ei]r|(de)?neg(ad|ou|o\b|a\b))"
+CONCESSION = r"\b(conced|concess|def[ei]r)"
 
 
 def incidence(mart: DataFrame) -> DataFrame:
@@ -42,28 +47,35 @@ def case_precedence(mart: DataFrame) -> DataFrame:
 
 
 def grant_rate(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """How often urgent relief is conceded, in recoveries and in separate relief cases.
+    """How often urgent relief is conceded: in recoveries, in cases filed ahead of a linked one, and in other cases.
 
-    A case counts as conceded if any ruling on relief concedes it, and as denied if its rulings only
-    deny it. Rulings whose wording tells neither stay out of the rate. The revised rules are used,
-    since the standard ones read "não concedida" as a concession.
+    A case counts as conceded if any of its :func:`rulings` concedes relief, and as denied if they only
+    deny it. Rulings whose wording tells neither stay out of the rate.
     """
-    rules = [rule for rule in revised_rules() if rule.category.startswith("tutela_")]
-    on_relief, concedes, denies = (
-        matched(rules, category) for category in ("tutela_urgencia", "tutela_deferida", "tutela_indeferida")
-    )
-    rulings = summarise(
-        with_matches(cleaned, rules).where(on_relief),
-        "numero_processo",
-        conceded=F.bool_or(concedes & ~denies),
-        denied=F.bool_or(denies),
-    )
+    outcomes = summarise(rulings(cleaned), "numero_processo", conceded=F.bool_or("concedes"), denied=F.bool_or("denies"))
     return summarise(
-        cases.where(f"({IS_RECOVERY}) OR {IS_RELIEF_CASE}").join(rulings, "numero_processo", "left"),
-        F.expr(f"if({IS_RELIEF_CASE}, 'processo autonomo', 'na recuperacao') AS via"),
+        _by_route(with_link_key(cases)).join(outcomes, "numero_processo", "left"),
+        "via",
         processos=F.count("*"),
         com_decisao=F.count("conceded"),
         concedidas=count_where("conceded"),
         negadas=count_where("denied AND NOT conceded"),
         taxa_concessao_pct=percent(count_where("conceded"), count_where("conceded OR denied")),
     )
+
+
+def rulings(cleaned: DataFrame) -> DataFrame:
+    """The movements that name urgent relief, and whether name and complements together deny or else concede it."""
+    named = compute_once(cleaned, "name", F.expr(folded_sql("movimento_nome"))).where(F.col("name").rlike(RELIEF))
+    wording = F.concat_ws(" ", "name", F.expr(folded_sql("complementos_txt")))
+    denies = wording.rlike(DENIAL)
+    return named.select("numero_processo", denies.alias("denies"), (~denies & wording.rlike(CONCESSION)).alias("concedes"))
+
+
+def _by_route(cases: DataFrame) -> DataFrame:
+    recoveries = cases.where(IS_RECOVERY)
+    last_filings = summarise(recoveries, *LINK_KEY, last_filing=F.max("data_ajuizamento"))
+    separate = splittable_join(cases.where(IS_RELIEF_CASE), last_filings, LINK_KEY, "left").selectExpr(
+        "numero_processo", "if(data_ajuizamento <= last_filing, 'processo antecedente', 'processo autonomo') AS via"
+    )
+    return separate.unionByName(recoveries.selectExpr("numero_processo", "'na recuperacao' AS via"))

@@ -8,9 +8,11 @@ import pytest
 
 from caseflow.plans.questions import queries
 from caseflow.plans.questions.profiles import DURATIONS
+from caseflow.plans.questions.relief import rulings
 from caseflow.plans.questions.report import ANSWERS
+from caseflow.plans.silver.movements import clean_movements
 from caseflow.sql_specs import spec_sql, with_specs
-from tests.builders import after_filing, case, case_number, deliver, movement
+from tests.builders import after_filing, case, case_number, deliver, frame, movement
 from tests.comparison import connect, run_sql, tuples
 
 
@@ -68,6 +70,17 @@ def test_a_refusal_needs_evidence_and_recorded_verdicts_are_kept_apart_from_infe
     ]
 
 
+def test_rulings_on_relief_are_read_by_whole_words_and_negation_comes_first(spark):
+    denials = ["Liminar indeferida", "Tutela NÃO foi concedida", "Não-Concessão de liminar", "Negada a tutela"]
+    concessions = ["Liminar deferida", "Concedida a Tutéla", "Defiro as liminares"]
+    rows = [movement(name, 0, name=name) for name in [*denials, *concessions, "Tutela vista", "Reunião preliminar"]]
+    rows.append(movement("complement", 0, name="Liminar", complementos=[{"descricao": "não concedida"}]))
+    cleaned = clean_movements(frame(spark, "case_movements", rows))
+    read = {number: (denies, concedes) for number, denies, concedes in tuples(rulings(cleaned))}
+    expected = dict.fromkeys([*denials, "complement"], (True, False)) | dict.fromkeys(concessions, (False, True))
+    assert read == expected | {"Tutela vista": (False, False)}
+
+
 def assert_percentiles_are_close(result, sorted_values: str, data_dir: str, ranks_per_error: int) -> None:
     groups = {row[:2]: row[2] for row in connect(data_dir).sql(with_specs(sorted_values)).fetchall()}
     rows = result.collect()
