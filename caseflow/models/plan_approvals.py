@@ -2,9 +2,9 @@
 
 Recorded approvals are the only examples: a case without one may or may not have had it. Two kinds
 of evidence are weighed. A *trace* is a movement that is almost certainly the approval but escaped
-the rules, because its wording or its date is missing. The *pattern* is the mix of all the other
-movements, scored as in Elkan and Noto, "Learning Classifiers from Only Positive and Unlabeled
-Data" (2008).
+the rules, because its wording or its date is missing. The *pattern* is which other movements a
+case has, how long after filing each first comes, and in what order. It is scored as in Elkan and
+Noto, "Learning Classifiers from Only Positive and Unlabeled Data" (2008).
 """
 
 import logging
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.stats import count_where, median, percentile
 from caseflow.models.traits import HELD_OUT, held_out_auc, trait, with_probability
-from caseflow.operators.frames import summarise
-from caseflow.operators.joins import Lookup
+from caseflow.operators.frames import summarise, union_all
+from caseflow.operators.joins import Lookup, splittable_join
 from caseflow.plans.gold.milestones import BY_CATEGORY
 from caseflow.plans.gold.populations import IS_RECOVERY
 from caseflow.plans.silver.cases import with_legal_regime
@@ -27,12 +27,13 @@ log = logging.getLogger(__name__)
 
 # A kind of movement is a trace if at least this share of its cases record the approval with it.
 TRACE_SHARE = 0.5
-# A kind of movement can date an approval once it has been seen in this many approved cases.
-MIN_ANCHOR_CASES = 10
-# Below this held-out separation the pattern can't tell how many approvals go unrecorded.
-MIN_PATTERN_AUC = 0.7
+# The scatter of the days from a kind of movement to the approval starts from a wide guess, which counts
+# as much as so many cases. A kind that was seen in few approved cases thus doesn't look steadier than it is.
+GUESSED_SPREAD_DAYS = 1000
+GUESS_CASES = 5
 
 _FILING = "filing"
+_IS_APPROVAL = BY_CATEGORY["marco_homologacao"]
 
 
 def infer_approvals(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -40,6 +41,7 @@ def infer_approvals(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
 
     ``evidencia`` is ``registro``, ``vestigio`` (a trace) or ``padrao``. ``escore_padrao`` never sees
     a case's own approval, so the rows marked ``held_out`` show how well the pattern works.
+    ``data_estimada`` is null unless an approval is inferred.
     """
     history = materialize(_first_occurrences(cases, classify(cleaned, [PLAN_APPROVAL.as_rule()])))
     described = Lookup(_learn_kinds(history), ["kind"]).join_to(history, spread_by=["numero_processo"])
@@ -57,21 +59,47 @@ def infer_approvals(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
         "escore_padrao",
         "round(probability, 6) AS probabilidade",
         "NOT recorded AND probability >= 0.5 AS homologacao_inferida",
-        "if(recorded OR estimate IS NULL, NULL, greatest(estimate, data_ajuizamento)) AS data_estimada",
+        "if(homologacao_inferida AND isnotnull(estimate), greatest(estimate, data_ajuizamento), NULL) AS data_estimada",
+    )
+
+
+def masking_trial(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Hide the recorded approvals of the held-out cases, and measure in one row how well they are found again.
+
+    ``encontradas`` of the ``ocultadas`` were inferred; ``outras_inferidas`` of the ``outras`` held-out cases
+    too. The error in days stands beside that of always guessing the median day after filing.
+    """
+    dated = cases.select("numero_processo", "data_ajuizamento")
+    recorded = classify(cleaned, [PLAN_APPROVAL.as_rule()]).withColumn("approval", F.expr(_IS_APPROVAL))
+    approvals = splittable_join(recorded.where("approval"), dated, ["numero_processo"])
+    known = materialize(summarise(approvals, *dated.columns, approved_on=F.min("data_movimento")))
+    known = known.withColumn("days", F.datediff("approved_on", "data_ajuizamento"))
+    (usual_days,) = known.where(f"NOT {HELD_OUT}").agg(median("days")).first()
+
+    shown = [recorded.where("approval IS NOT TRUE"), approvals.where(f"NOT {HELD_OUT}")]
+    inferred = infer_approvals(cases, union_all(rows.select(*cleaned.columns) for rows in shown))
+    error = F.abs(F.datediff("data_estimada", "approved_on"))
+    return summarise(
+        inferred.where("held_out").join(known, "numero_processo", "left"),
+        ocultadas=F.count("approved_on"),
+        encontradas=count_where("approved_on IS NOT NULL AND homologacao_inferida"),
+        outras=count_where("approved_on IS NULL"),
+        outras_inferidas=count_where("approved_on IS NULL AND homologacao_inferida"),
+        erro_medio_dias=F.round(F.avg(error), 1),
+        erro_do_palpite_dias=F.round(F.avg(F.when(error.isNotNull(), F.abs(F.col("days") - F.lit(usual_days)))), 1),
     )
 
 
 def _first_occurrences(cases: DataFrame, classified: DataFrame) -> DataFrame:
     """One row per recovery and kind of movement. The filing counts as a kind that every case has."""
-    is_approval = BY_CATEGORY["marco_homologacao"]
     kinds = summarise(
         classified,
         "numero_processo",
         "movimento_codigo",
         first_day=F.min("data_movimento"),
-        approved_on=F.expr(f"min(CASE WHEN {is_approval} THEN data_movimento END)"),
-        worded_as_approval=count_where(is_approval) > 0,
-        worded_otherwise=count_where(is_approval) < F.count("*"),
+        approved_on=F.expr(f"min(CASE WHEN {_IS_APPROVAL} THEN data_movimento END)"),
+        worded_as_approval=count_where(_IS_APPROVAL) > 0,
+        worded_otherwise=count_where(_IS_APPROVAL) < F.count("*"),
     ).withColumn("kind", trait("code", "movimento_codigo"))
     recoveries = with_legal_regime(cases).where(IS_RECOVERY)
     recoveries = recoveries.selectExpr("numero_processo", "data_ajuizamento", f"{HELD_OUT} AS held_out")
@@ -87,13 +115,13 @@ def _learn_kinds(history: DataFrame) -> DataFrame:
     training = history.where("NOT held_out")
     approvals = summarise(training, "numero_processo", approval=F.min("approved_on"))
     lags = training.join(approvals, "numero_processo").withColumn("days", F.datediff("approval", "first_day"))
-    can_anchor = F.expr(f"count(days) >= {MIN_ANCHOR_CASES} OR kind = '{_FILING}'")
+    spread, cases = percentile("days", 0.75) - percentile("days", 0.25), F.count("days")
     return summarise(
         lags,
         "kind",
         share=count_where("worded_as_approval") / (F.count("*") + 1),
-        lag=F.when(can_anchor, median("days")),
-        spread=percentile("days", 0.75) - percentile("days", 0.25),
+        lag=median("days"),
+        spread=(cases * spread + GUESS_CASES * GUESSED_SPREAD_DAYS) / (cases + GUESS_CASES),
     )
 
 
@@ -101,7 +129,8 @@ def _evidence_per_case(described: DataFrame) -> DataFrame:
     """Each case's recorded approval, its strongest trace, its pattern, and the day that its steadiest lag gives."""
     is_trace = F.zeroifnull("share") >= TRACE_SHARE
     expected_on = F.date_add("first_day", "lag")
-    return summarise(
+    step = F.struct(F.datediff("first_day", "data_ajuizamento").alias("day"), "kind")
+    per_case = summarise(
         described,
         "numero_processo",
         "held_out",
@@ -109,18 +138,29 @@ def _evidence_per_case(described: DataFrame) -> DataFrame:
         approved_on=F.min("approved_on"),
         recorded=F.count("approved_on") > 0,
         trace=F.max(F.when(F.col("worded_as_approval"), 1.0).when(is_trace, F.col("share"))),
-        traits=F.collect_list(F.when(~is_trace & F.col("worded_otherwise"), F.col("kind"))),
-        estimate=F.min_by(expected_on, F.when(expected_on.isNotNull(), F.struct("spread", "kind"))),
+        steps=F.sort_array(F.collect_list(F.when(~is_trace & F.col("worded_otherwise"), step))),
+        estimate=F.min_by(expected_on, F.when(expected_on.isNotNull(), F.struct(~is_trace, "spread", "kind"))),
     )
+    return per_case.withColumn("traits", _pattern(F.col("steps"))).drop("steps")
+
+
+def _pattern(steps: Column) -> Column:
+    """Traits of the first day of each kind of movement: the kind, its time in doubling bands, and what comes next."""
+    dated = F.filter(steps, lambda step: step["day"] >= 0)
+    timing = F.transform(dated, lambda step: F.concat_ws(" at ", step["kind"], F.floor(F.log2(step["day"] + 16))))
+    following = F.slice(dated["kind"], 2, F.size(dated))
+    order = F.zip_with(dated["kind"], following, lambda one, other: F.concat_ws(" then ", one, F.nvl(other, F.lit(""))))
+    return F.concat(steps["kind"], timing, order)
 
 
 def _recording_rate(scored: DataFrame) -> float:
     """The share of true approvals that get recorded.
 
-    If the pattern separates well, this is the mean score of the held-out recorded cases. Otherwise
-    only the traces are known to be missing, which makes the probabilities a lower bound.
+    The traces are known to be missing, which bounds the share from above. A pattern that separated
+    perfectly would put it at the mean score of the held-out recorded cases. The estimate moves from
+    the first figure to the second as the held-out separation grows.
     """
-    auc = held_out_auc(scored, "recorded", "escore_padrao")
+    auc = held_out_auc(scored, "recorded", "escore_padrao") or 0.5
     figures = summarise(
         scored,
         recorded=count_where("recorded"),
@@ -128,7 +168,6 @@ def _recording_rate(scored: DataFrame) -> float:
         mean_score=F.expr("round(avg(CASE WHEN recorded AND held_out THEN escore_padrao END), 4)"),
     ).first()
     rate = (figures.recorded + 1) / (figures.recorded + figures.traced + 1)
-    if auc is not None and auc >= MIN_PATTERN_AUC and figures.mean_score > 0:
-        rate = min(rate, figures.mean_score)
+    rate -= max(0.0, 2 * auc - 1) * max(0.0, rate - (figures.mean_score or rate))
     log.info("plan approvals: held-out AUC of the pattern %s, estimated recording rate %.3f", auc, rate)
     return rate

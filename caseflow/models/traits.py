@@ -4,8 +4,10 @@ The examples passed in need the columns ``traits`` and ``held_out``. Held-out ro
 never learned from, neither for the weights nor for the vocabulary.
 """
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +38,8 @@ def with_probability(examples: DataFrame, label: str, name: str, shrinkage: floa
     if positives in (0, count):
         return examples.withColumn(name, F.lit((positives + 1) / (count + 2)))
     learner = LogisticRegression(regParam=shrinkage / count, standardization=False, maxIter=50, tol=1e-4)
-    log_odds = _fit(training, learner, vocabulary_size=2**16)
-    return examples.withColumn(name, F.round(1 / (1 + F.exp(-log_odds)), _PLACES))
+    probability = F.round(vector_to_array(F.col("probability"))[1], _PLACES)
+    return _scored(examples, training, learner).select(*examples.columns, probability.alias(name))
 
 
 def with_typical_days(examples: DataFrame, days: str, name: str, shrinkage: float = 3.0) -> DataFrame:
@@ -51,9 +53,8 @@ def with_typical_days(examples: DataFrame, days: str, name: str, shrinkage: floa
     if count == 0:
         return examples.withColumn(name, F.lit(0.0))
     learner = LinearRegression(regParam=shrinkage / count, standardization=False)
-    # With a vocabulary of this size the normal equations are solved in a single pass over the data.
-    log_days = _fit(training, learner, vocabulary_size=1024)
-    return examples.withColumn(name, F.round(F.greatest(F.expm1(log_days), F.lit(0.0)), 1))
+    typical = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 1)
+    return _scored(examples, training, learner).select(*examples.columns, typical.alias(name))
 
 
 def held_out_auc(scored: DataFrame, label: str, score: str) -> float | None:
@@ -72,10 +73,8 @@ def _training_rows(examples: DataFrame, label: Column) -> DataFrame:
     return examples.where("NOT held_out").select("traits", label.alias("label")).dropna()
 
 
-def _fit(training: DataFrame, learner: LinearRegression | LogisticRegression, vocabulary_size: int) -> Column:
-    """Learn a weight for each of the most frequent traits; returns a row's sum of weights as an expression."""
-    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=vocabulary_size).fit(training)
-    model = learner.fit(vocabulary.transform(training))
-    names = literal_array_sql(vocabulary.vocabulary, "string")
-    weights = F.expr(f"map_from_arrays({names}, {literal_array_sql(model.coefficients.toArray().tolist(), 'double')})")
-    return F.aggregate("traits", F.lit(model.intercept), lambda total, name: total + F.zeroifnull(weights[name]))
+def _scored(examples: DataFrame, training: DataFrame, learner: LinearRegression | LogisticRegression) -> DataFrame:
+    """Learn a weight for every trait of the training rows, however rare, and add the learner's output columns."""
+    distinct_traits = training.select(F.explode("traits")).distinct().count()
+    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=max(distinct_traits, 1))
+    return Pipeline(stages=[vocabulary, learner]).fit(training).transform(examples)

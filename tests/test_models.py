@@ -9,8 +9,8 @@ import pytest
 from caseflow.models import queries
 from caseflow.models.movement_codes import propose_codes
 from caseflow.models.outcomes import case_duration, conversion_risk
-from caseflow.models.plan_approvals import infer_approvals
-from caseflow.models.traits import held_out_auc, held_out_error
+from caseflow.models.plan_approvals import infer_approvals, masking_trial
+from caseflow.models.traits import held_out_auc, held_out_error, with_typical_days
 from caseflow.plans.silver.classification import milestone_events
 from caseflow.plans.silver.movements import clean_movements
 from caseflow.sql_specs import with_specs
@@ -34,6 +34,13 @@ def test_quality_is_measured_on_held_out_rows_only(spark):
     assert held_out_error(scored, "actual", "score") == pytest.approx(0.5)
 
 
+def test_the_rarest_of_thousands_of_traits_changes_a_prediction(spark):
+    rows = [([f"common {serial % 1100}"], False, 100) for serial in range(4400)] + [(["rare"], False, 10_000)] * 3
+    examples = frame(spark, "traits array<string>, held_out boolean, days int", [*rows, (["unseen"], True, None)])
+    predicted = dict(with_typical_days(examples, "days", "typical").selectExpr("traits[0]", "typical").collect())
+    assert predicted["rare"] > 1.2 * predicted["unseen"] == pytest.approx(120, rel=0.02)
+
+
 def test_conversion_risk_ranks_held_out_recoveries(spark, large_sample_dir):
     scored = queries.conversion_risk_model(spark, large_sample_dir).toArrow()
     labels = """SELECT numero_processo, data_decretao_falencia IS NOT NULL AS convolada,
@@ -124,6 +131,20 @@ def test_approvals_hidden_from_the_record_are_found_and_dated(spark):
     rows = by_key(infer_approvals(recoveries(spark, 700, 200), cleaned))
     assert {number: row.data_estimada for number, row in rows.items() if row.homologacao_inferida} == hidden
     assert [rows[number].evidencia for number in "012"] == ["padrao", "vestigio", "registro"]
+    assert {number for number, row in rows.items() if row.data_estimada} == set(hidden)
+
+
+def test_masked_approvals_are_found_by_the_order_of_movements_and_dated_better_than_by_a_guess(spark):
+    # Every case has a meeting and a notice at about the same time; only in approved ones the meeting comes first.
+    history = []
+    for serial in range(900):
+        number, meeting_day, approved = str(serial), 250 + serial % 200, serial % 2 == 0
+        history += [movement(number, meeting_day, 7), movement(number, meeting_day + (1 if approved else -1), 8)]
+        history += [movement(number, meeting_day + 30, 9, "Homologado o plano")] * (approved and serial % 3 > 0)
+    trial = masking_trial(recoveries(spark, 700, 200), clean_movements(frame(spark, "case_movements", history))).first()
+    assert trial.encontradas == trial.ocultadas > 60
+    assert trial.outras_inferidas == 100 - trial.ocultadas
+    assert trial.erro_medio_dias <= 1 and trial.erro_do_palpite_dias > 40
 
 
 @pytest.mark.parametrize(
