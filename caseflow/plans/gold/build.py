@@ -14,7 +14,7 @@ from caseflow.plans.gold.mart import in_mart_terms
 from caseflow.plans.gold.milestones import evidence
 from caseflow.storage.catalog import catalog_columns
 from caseflow.storage.warehouse import Warehouse
-from caseflow.storage.workspace import materialize
+from caseflow.storage.workspace import materialize, scratch
 
 
 def build_gold(warehouse: Warehouse, cases: DataFrame, classified: DataFrame, baselines: DataFrame) -> None:
@@ -23,7 +23,14 @@ def build_gold(warehouse: Warehouse, cases: DataFrame, classified: DataFrame, ba
     load_star(warehouse, cases, classified, started)
     regression = quality.baseline_regression(warehouse.read(tables.MART), baselines)
     quality.store_baseline_regression(warehouse, regression, started)
-    warehouse.overwrite(tables.DICTIONARY, catalog_columns(warehouse, [spec.name for spec in tables.DOCUMENTED]))
+    store_dictionary(warehouse)
+
+
+def store_dictionary(warehouse: Warehouse) -> DataFrame:
+    """Overwrite the dictionary with what the catalog says of the other tables. Returns it as stored."""
+    for spec in tables.DOCUMENTED:
+        warehouse.declare(spec)
+    return warehouse.overwrite(tables.DICTIONARY, catalog_columns(warehouse, [spec.name for spec in tables.DOCUMENTED]))
 
 
 def load_star(warehouse: Warehouse, cases: DataFrame, classified: DataFrame, run_time: datetime) -> dict[str, int]:
@@ -33,9 +40,22 @@ def load_star(warehouse: Warehouse, cases: DataFrame, classified: DataFrame, run
     fact stays, together with the dimensions that its keys point to. The movements are read once.
     """
     dimensions, fact = build_star(cases, classified)
-    staged = materialize(fact)
-    lifecycle_figures = quality.check_lifecycle(staged)
+    with scratch(warehouse.spark) as keep:
+        staged = keep(fact)
+        return quality.check_lifecycle(staged) | _store_star(warehouse, cases, dimensions, staged, run_time)
+
+
+def build_star(cases: DataFrame, classified: DataFrame) -> tuple[Dimensions, DataFrame]:
+    """The dimensions and the lifecycle fact. The movements are reduced while the keys are handed out."""
+    dimensions, days = run_together(
+        cases.sparkSession, [lambda: build_dimensions(cases), lambda: materialize(evidence(classified))]
+    )
+    return dimensions, lifecycle_fact(dimensions.cases, days)
 
+
+def _store_star(
+    warehouse: Warehouse, cases: DataFrame, dimensions: Dimensions, staged: DataFrame, run_time: datetime
+) -> dict[str, int]:
     def stamped(rows: DataFrame) -> DataFrame:
         return rows.withColumn(tables.LOAD_TIME, F.lit(run_time))
 
@@ -52,12 +72,4 @@ def load_star(warehouse: Warehouse, cases: DataFrame, classified: DataFrame, run
             lambda: warehouse.overwrite(tables.CALENDAR, calendar(warehouse.spark)),
         ],
     )
-    return lifecycle_figures | incident_figures | mart_figures
-
-
-def build_star(cases: DataFrame, classified: DataFrame) -> tuple[Dimensions, DataFrame]:
-    """The dimensions and the lifecycle fact. The movements are reduced while the keys are handed out."""
-    dimensions, days = run_together(
-        cases.sparkSession, [lambda: build_dimensions(cases), lambda: materialize(evidence(classified))]
-    )
-    return dimensions, lifecycle_fact(dimensions.cases, days)
+    return incident_figures | mart_figures

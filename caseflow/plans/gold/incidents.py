@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from caseflow.domain import CaseClass
 from caseflow.functions.case_number import LINK_KEY, with_link_key
 from caseflow.functions.stats import count_where
-from caseflow.operators.joins import salted_join
+from caseflow.operators.joins import Lookup
 
 INCIDENT_COUNTS = {
     "qtd_habilitacoes": f"classe_codigo = {CaseClass.CLAIM} AND data_ajuizamento IS NOT NULL",
@@ -23,15 +23,15 @@ def incident_fact(cases: DataFrame) -> DataFrame:
 def with_linked_counts(rows: DataFrame, cases: DataFrame, counts: Mapping[str, str] = INCIDENT_COUNTS) -> DataFrame:
     """Add the link key and, for each named condition, how many ``cases`` with that key meet it.
 
-    Cases are counted per key before the join, and a key shared by very many rows is split.
+    Cases are counted per key before the join. Unless these counts fit a broadcast, a key shared by
+    very many rows is split.
     """
-    keyed_cases = with_link_key(cases)
     per_key = (
-        keyed_cases.where(_any_of(counts))
+        with_link_key(cases.where(_any_of(counts)))
         .groupBy(*LINK_KEY)
         .agg(*(count_where(condition).alias(name) for name, condition in counts.items()))
     )
-    joined = salted_join(with_link_key(rows), per_key, LINK_KEY, ["numero_processo"], key_counts_from=keyed_cases)
+    joined = Lookup(per_key, LINK_KEY).join_to(with_link_key(rows), spread_by=["numero_processo"])
     return joined.fillna(0, subset=list(counts))
 
 

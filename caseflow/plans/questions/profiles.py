@@ -8,7 +8,6 @@ from caseflow.operators.frames import compute_once, summarise
 from caseflow.operators.histograms import weighted_percentile, with_cumulative_weight
 from caseflow.operators.sequences import consecutive_steps
 from caseflow.plans.gold.dimensions import FILED_IN_CALENDAR
-from caseflow.plans.silver.movements import with_filing_date
 
 DURATIONS = (
     "dias_distribuicao_processamento",
@@ -67,10 +66,12 @@ def movement_timing(cleaned: DataFrame, cases: DataFrame) -> DataFrame:
     With thousands of groups, counting per number of days is cheaper than a sketch, and exact as well.
     """
     groups = ("classe_codigo", "movimento_codigo")
-    coded = cleaned.select("numero_processo", "movimento_codigo", "data_movimento").dropna(subset="movimento_codigo")
-    dated = with_filing_date(coded, cases.where("data_ajuizamento IS NOT NULL"), "inner", cleaned)
+    coded = cleaned.where("movimento_codigo IS NOT NULL")
+    # Counted per code and day, even a giant case is left with no more rows than the calendar allows.
+    per_day = summarise(coded, "numero_processo", "movimento_codigo", "data_movimento", count=F.count("data_movimento"))
+    dated = per_day.where("count > 0").join(cases.where("data_ajuizamento IS NOT NULL"), "numero_processo")
     days = F.datediff("data_movimento", "data_ajuizamento")
-    histogram = summarise(dated, *groups, days.alias("days"), movements=F.count(days)).where("movements > 0")
+    histogram = summarise(dated, *groups, days.alias("days"), movements=F.sum("count"))
     return summarise(
         with_cumulative_weight(histogram, groups, "days", "movements"),
         *groups,
