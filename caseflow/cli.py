@@ -4,12 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseflow.jobs import JOBS
 from caseflow.operators.gates import GateFailed
+from caseflow.plans.bronze.load import append_page_files
+from caseflow.plans.bronze.quality import capture_summary
 from caseflow.plans.gold import tables as gold_tables
 from caseflow.plans.gold.quality import check_baseline
-from caseflow.plans.questions.report import publish_answers
+from caseflow.plans.questions.report import ANSWERS, CannotAnswer, ask, publish_answers
 from caseflow.plans.refresh import LAYERS, TABLES, LayerNotReady, refresh
 from caseflow.session import Job, build_session
 from caseflow.storage.warehouse import Warehouse
@@ -20,13 +26,13 @@ SHOWN_ROWS = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if a quality gate or an unfinished layer stopped it, else 0."""
+    """Run one command. Returns 1 if a quality gate, an unfinished layer or a missing mart stopped it, else 0."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("caseflow").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (GateFailed, LayerNotReady) as stop:
+    except (GateFailed, LayerNotReady, CannotAnswer) as stop:
         log.error("%s", stop)
         return 1
     return 0
@@ -49,14 +55,22 @@ def _parser() -> argparse.ArgumentParser:
     add("jobs", _list_jobs)
     refresh_parser = add("refresh", _refresh, reads_input=True, uses_warehouse=True)
     refresh_parser.add_argument("--layer", choices=LAYERS, help="rebuild this layer only")
+    land_parser = add("land", _land, uses_warehouse=True)
+    land_parser.add_argument("--landing", required=True, help="folder with a subfolder tribunal=<court> per court")
+    land_parser.add_argument("--load-time", type=datetime.fromisoformat, help="ISO time with offset; by default now")
+    land_parser.add_argument("--page-per-file", action="store_true", help="a file is one page, not one page per line")
     add("report", _report, uses_warehouse=True)
+    ask_parser = add("ask", _ask, uses_warehouse=True)
+    ask_parser.add_argument("question", choices=ANSWERS, metavar="question", help=f"one of {', '.join(ANSWERS)}")
     add("check", _check, uses_warehouse=True)
-    add("sql", _sql, uses_warehouse=True).add_argument("statement")
+    sql_parser = add("sql", _sql, uses_warehouse=True)
+    sql_parser.add_argument("statement")
     add("describe", _describe, uses_warehouse=True).add_argument("table", choices=TABLES)
     run_parser = add("run", _run, reads_input=True)
     run_parser.add_argument("job", choices=JOBS, metavar="job", help="a name that 'caseflow jobs' lists")
-    run_parser.add_argument("--output", help="new folder for the result as Parquet; by default its start is printed")
     run_parser.add_argument("--location", help="lasting folder for a job that stores tables or keeps a checkpoint")
+    for subparser in (ask_parser, sql_parser, run_parser):
+        subparser.add_argument("--output", help="new folder for the result as Parquet; by default its start is printed")
     return parser
 
 
@@ -74,28 +88,40 @@ def _refresh(options: argparse.Namespace) -> None:
     refresh(_warehouse(options), options.input, options.layer)
 
 
+def _land(options: argparse.Namespace) -> None:
+    """Append newly landed page files to the raw table, each once."""
+    load_time = options.load_time or datetime.now(UTC)
+    stored = append_page_files(_warehouse(options), options.landing, load_time, options.page_per_file)
+    _deliver(capture_summary(stored).orderBy(F.desc("total_processos"), "tribunal_origem"))
+
+
 def _report(options: argparse.Namespace) -> None:
     """Answer the research questions from the stored mart and publish the result tables."""
     figures = publish_answers(_warehouse(options))
-    for figure in figures.collect():
+    for figure in figures.orderBy("question", "posicao", "measure").drop("posicao").collect():
         print(*figure, sep="\t")
 
 
+def _ask(options: argparse.Namespace) -> None:
+    """Answer one research question from the stored mart."""
+    _deliver(ask(_warehouse(options), options.question), options.output)
+
+
 def _check(options: argparse.Namespace) -> None:
     """Fail if a key figure of the last refresh deviates from its baseline."""
     check_baseline(_warehouse(options).read(gold_tables.QUALITY))
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run a SQL statement on the stored tables and print the start of its result."""
+    """Run a SQL statement on the stored tables."""
     warehouse = _warehouse(options)
     warehouse.expose(TABLES.values())
-    warehouse.spark.sql(options.statement).show(SHOWN_ROWS, truncate=False)
+    _deliver(warehouse.spark.sql(options.statement), options.output)
 
 
 def _describe(options: argparse.Namespace) -> None:
     """Print the columns, comments and location of a stored table."""
-    _warehouse(options).describe(TABLES[options.table]).show(SHOWN_ROWS, truncate=False)
+    _deliver(_warehouse(options).describe(TABLES[options.table]))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -105,10 +131,14 @@ def _run(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.job} stores no tables, so it takes no --location")
     storage = {"location": options.location} if options.location else {}
     result = job(build_session(), options.input, **storage)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(result if options.output else result.orderBy(*result.columns), options.output, widest_cell=60)
+
+
+def _deliver(result: DataFrame, output: str | None = None, widest_cell: int = 0) -> None:
+    if output:
+        result.write.parquet(output)
     else:
-        result.show(SHOWN_ROWS, truncate=60)
+        result.show(SHOWN_ROWS, truncate=widest_cell)
 
 
 def _stores_tables(job: Job) -> bool:

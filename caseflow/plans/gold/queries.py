@@ -32,8 +32,11 @@ def gold_build(spark: SparkSession, data_dir: str, location: str | None = None)
 
 
 def data_dictionary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Rebuild the whole layer and return the stored description of its columns."""
-    return _built_warehouse(spark, data_dir, location).read(tables.DICTIONARY)
+    """Store and return the description of the layer's columns. The layer is built only if a table is missing."""
+    warehouse = Warehouse(spark, location)
+    if all(map(warehouse.is_stored, tables.DOCUMENTED)):
+        return build.store_dictionary(warehouse)
+    return _built_warehouse(spark, data_dir, warehouse.root).read(tables.DICTIONARY)
 
 
 def gold_load_gates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

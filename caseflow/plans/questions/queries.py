@@ -1,7 +1,7 @@
 """The research questions, ready to run on a folder of input tables.
 
-Each builds only the part of the mart that it needs. To answer many questions, store the mart once
-and use :func:`caseflow.plans.questions.report.publish_answers`.
+Each builds only the part of the mart that it needs. Once a mart is stored,
+:func:`caseflow.plans.questions.report.ask` answers from that without reading the input again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,18 @@ def question_report(spark: SparkSession, data_dir: str, location: str | None = N
     """Store the mart, publish the nineteen result tables, and return all their figures."""
     warehouse = Warehouse(spark, location)
     warehouse.overwrite(tables.MART, case_mart(*cases_and_events(spark, data_dir)))
-    return report.publish_answers(warehouse)
+    return report.publish_answers(warehouse).drop("posicao")
+
+
+def ask_stored_mart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Put each question to the stored mart, and return all figures with their places in the published order.
+
+    The input tables are read only if no mart is stored at ``location`` yet.
+    """
+    warehouse = Warehouse(spark, location)
+    if not warehouse.is_stored(tables.MART):
+        warehouse.overwrite(tables.MART, case_mart(*cases_and_events(spark, data_dir)))
+    return report.ask_each(warehouse)
 
 
 def grant_duration(spark: SparkSession, data_dir: str) -> DataFrame:

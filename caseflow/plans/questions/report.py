@@ -1,10 +1,11 @@
-"""Answering all nine research questions from one stored mart."""
+"""Answering the research questions from a stored mart, one at a time or all together."""
 
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from caseflow.operators.concurrency import run_together
@@ -12,13 +13,32 @@ from caseflow.operators.frames import union_all
 from caseflow.plans.gold import tables
 from caseflow.plans.questions import appeals, bankruptcies, grants, incidents, out_of_court, protection, relief, units
 from caseflow.storage.warehouse import Warehouse
+from caseflow.storage.workspace import materialize
+
+
+class CannotAnswer(RuntimeError):
+    """Raised when a question is unknown or no mart is stored."""
 
 
 class Answer(NamedTuple):
-    """How a result table is computed from the mart, and the column that tells its rows apart."""
+    """How a result table is computed from the mart, and the column that tells its rows apart.
+
+    Rows are published in ascending order of the SQL expression ``order``, nulls first, and then of their key.
+    """
 
     compute: Callable[[DataFrame], DataFrame]
     key: str | None = None
+    order: str | None = None
+
+    @property
+    def group(self) -> str:
+        """SQL for the key of a row as text."""
+        return f"coalesce(CAST({self.key} AS string), 'null')" if self.key else "'all'"
+
+    @property
+    def sort_key(self) -> Column:
+        """What the published order goes by."""
+        return F.expr(f"struct({self.order or self.group}, {self.group})")
 
 
 ANSWERS = {
@@ -27,13 +47,13 @@ ANSWERS = {
     "stay_duration": Answer(protection.stay_duration),
     "stay_upper_bound": Answer(protection.stay_upper_bound),
     "bankruptcy_coverage": Answer(bankruptcies.coverage),
-    "bankruptcy_by_regime": Answer(bankruptcies.duration_by_regime, "regime_legal"),
-    "unit_type_contrast": Answer(units.type_contrast, "eh_especializada"),
-    "unit_type_effect_size": Answer(units.effect_size, "metrica"),
-    "duration_by_outcome": Answer(units.duration_by_outcome, "cenario_desfecho"),
+    "bankruptcy_by_regime": Answer(bankruptcies.duration_by_regime, "regime_legal", "-qtd_falencias"),
+    "unit_type_contrast": Answer(units.type_contrast, "eh_especializada", "eh_especializada"),
+    "unit_type_effect_size": Answer(units.effect_size, "metrica", "metrica <> 'processamento'"),
+    "duration_by_outcome": Answer(units.duration_by_outcome, "cenario_desfecho", "-n"),
     "conversion_rates": Answer(bankruptcies.conversion_rates),
     "out_of_court_board": Answer(out_of_court.board),
-    "out_of_court_by_outcome": Answer(out_of_court.by_outcome, "cenario_desfecho"),
+    "out_of_court_by_outcome": Answer(out_of_court.by_outcome, "cenario_desfecho", "-n"),
     "out_of_court_coherence": Answer(out_of_court.coherence),
     "incident_incidence": Answer(incidents.incidence),
     "incident_contrast": Answer(incidents.contrast, "grupo"),
@@ -44,23 +64,51 @@ ANSWERS = {
 }
 
 
+def ask(warehouse: Warehouse, question: str) -> DataFrame:
+    """The result table of one question in its published order. Only the stored mart is read, and nothing is written."""
+    if question not in ANSWERS:
+        raise CannotAnswer(f"unknown question {question!r}; choose one of {', '.join(ANSWERS)}")
+    return ANSWERS[question].compute(_stored_mart(warehouse)).orderBy(ANSWERS[question].sort_key)
+
+
+def ask_each(warehouse: Warehouse) -> DataFrame:
+    """:func:`ask` every question, side by side, and return all :func:`figures`."""
+    warehouse.declare(tables.MART)
+
+    def request(question: str) -> DataFrame:
+        return materialize(figures(question, ask(warehouse, question)))
+
+    return union_all(run_together(warehouse.spark, [partial(request, question) for question in ANSWERS]))
+
+
 def publish_answers(warehouse: Warehouse) -> DataFrame:
     """Replace the table ``answer_<name>`` of every answer, reading nothing but the stored mart.
 
-    Returns all stored figures in long form: question, group, measure and value.
+    Returns the :func:`figures` of the stored tables.
     """
-    mart = warehouse.read(tables.MART)
+    mart = _stored_mart(warehouse)
 
     def publish(name: str, answer: Answer) -> DataFrame:
-        return _long_form(name, warehouse.publish(f"answer_{name}", answer.compute(mart)), answer.key)
+        in_order = answer.compute(mart).coalesce(1).sortWithinPartitions(answer.sort_key)
+        return figures(name, warehouse.publish(f"answer_{name}", in_order))
 
     return union_all(run_together(warehouse.spark, [partial(publish, *entry) for entry in ANSWERS.items()]))
 
 
-def _long_form(question: str, result: DataFrame, key: str | None) -> DataFrame:
+def figures(question: str, result: DataFrame) -> DataFrame:
+    """A result table in long form: question, group, measure, value, and the group's place in the published order.
+
+    No result has more rows than there are outcomes of a case.
+    """
+    answer = ANSWERS[question]
     measures = [field.name for field in result.schema if isinstance(field.dataType, NumericType)]
-    figures = ", ".join(f"'{name}', CAST({name} AS double)" for name in measures)
-    group = f"coalesce(CAST({key} AS string), 'null')" if key else "'all'"
-    return result.selectExpr(
-        f"'{question}' AS question", f"{group} AS grupo", f"stack({len(measures)}, {figures}) AS (measure, valor)"
-    )
+    values = ", ".join(f"struct('{name}' AS measure, CAST({name} AS double) AS valor)" for name in measures)
+    row = F.struct(answer.sort_key, F.expr(f"{answer.group} AS grupo"), F.expr(f"array({values}) AS measures"))
+    placed = result.coalesce(1).select(F.posexplode(F.sort_array(F.collect_list(row))).alias("place", "row"))
+    return placed.selectExpr(f"'{question}' AS question", "row.grupo", "inline(row.measures)", "place + 1 AS posicao")
+
+
+def _stored_mart(warehouse: Warehouse) -> DataFrame:
+    if not warehouse.is_stored(tables.MART):
+        raise CannotAnswer(f"no mart is stored in {warehouse.root}; refresh that warehouse first")
+    return warehouse.read(tables.MART)

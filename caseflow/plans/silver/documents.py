@@ -81,6 +81,16 @@ def typed_documents(captures: DataFrame) -> DataFrame:
     )
 
 
+def load_summary(captures: DataFrame) -> DataFrame:
+    """What each load brought for each court: its captures, and the cases and movements in the usable ones."""
+    documents = flatten(screen(captures, case_document(UNREAD_OBJECT)), UNREAD_OBJECT)
+    return documents.groupBy("tribunal_origem", "ingestion_timestamp").agg(
+        F.count("*").alias("capturas"),
+        F.count_distinct(F.when(F.isnull("reason"), F.col("numero_processo"))).alias("processos"),
+        F.sum(F.when(F.isnull("reason"), F.col("qtd_movimentos")).otherwise(0)).alias("movimentos"),
+    )
+
+
 def filing_date_census(captures: DataFrame) -> DataFrame:
     """Every distinct filing date text of the usable captures, with the date and form read from it."""
     text = "data_ajuizamento_raw"

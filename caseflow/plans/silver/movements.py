@@ -108,8 +108,17 @@ def quality_profile(movements: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def code_wordings(movements: DataFrame) -> DataFrame:
+    """One row for each wording of each movement code, with the number of delivered movements that use it."""
+    coded = movements.where("movimento_codigo IS NOT NULL AND movimento_nome IS NOT NULL")
+    return coded.groupBy("movimento_codigo", "movimento_nome").agg(F.count("*").alias("movimentos"))
+
+
 def code_names(movements: DataFrame, expected_codes: Sequence[int] = KEY_CODES) -> DataFrame:
-    """All wordings of each movement code, and a notice for each expected code that never occurs."""
+    """All wordings of each movement code, and a notice for each expected code that never occurs.
+
+    A code's wordings share one cell; where they are too many for that, use :func:`code_wordings`.
+    """
     wordings = movements.where("movimento_codigo IS NOT NULL").select("movimento_codigo", "movimento_nome")
     expected = literal_frame(movements.sparkSession, [(code,) for code in expected_codes], "movimento_codigo int")
     listed = F.array_join(F.sort_array(F.collect_list("movimento_nome")), ", ")

@@ -105,6 +105,11 @@ def movement_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.code_names(read_input(spark, data_dir, "case_movements"))
 
 
+def movement_code_wordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each wording of each movement code in a row of its own, to tell usual wordings from stray ones."""
+    return movements.code_wordings(read_input(spark, data_dir, "case_movements"))
+
+
 def classify_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which legal event, if any, each distinct movement is under the standard rules."""
     return classification.classify(movement_fact(spark, data_dir))

@@ -17,7 +17,7 @@ from caseflow.sources.inputs import read_input
 from caseflow.sql_specs import spec_sql
 from caseflow.storage.files import Journal
 from caseflow.storage.warehouse import Warehouse
-from tests.builders import after_filing, case, frame, movement
+from tests.builders import after_filing, case, deliver, frame, movement
 from tests.comparison import assert_same_table, by_key, connect, replace_inputs, run_sql, tuples
 
 ORDER, GRANT, DECREE, DISCHARGE = {"code": 11010}, {"code": 12444}, {"code": 202}, {"code": 22}
@@ -115,6 +115,19 @@ def test_the_dictionary_describes_every_stored_column(built):
     ]
 
 
+def test_the_dictionary_of_a_built_layer_needs_no_input(spark, empty_dir, tmp_path):
+    sizes = by_key(queries.gold_build(spark, empty_dir, str(tmp_path)), "table_name")
+    assert (len(sizes), sizes["gold_base_analitica"][1:]) == (9, (0, 24))
+    spark.sql(f"DROP TABLE {Warehouse(spark, str(tmp_path)).qualified(tables.MART.name)}")
+    assert queries.data_dictionary(spark, str(tmp_path / "gone"), str(tmp_path)).count() == 98
+
+
+def test_notes_are_applied_to_the_input_tables(spark, tmp_path):
+    data_dir = deliver(tmp_path, column_notes=[(1, "court_cases", "assuntos", "Subjects."), (2, "other", "x", "Lost.")])
+    report = queries.apply_column_comments(spark, data_dir)
+    assert tuples(report, "status", "stored_comment") == [("applied", "Subjects."), ("unknown_table", None)]
+
+
 def test_a_failed_lifecycle_gate_keeps_the_old_tables(spark, built, monkeypatch):
     def contradictory_fact(cases, days):
         return lifecycle_fact(cases, days).withColumn("dias_stay_period", F.lit(-1))

@@ -9,7 +9,7 @@ import pytest
 from caseflow.plans.questions import queries
 from caseflow.plans.questions.profiles import DURATIONS
 from caseflow.plans.questions.relief import rulings
-from caseflow.plans.questions.report import ANSWERS
+from caseflow.plans.questions.report import ANSWERS, CannotAnswer, ask
 from caseflow.plans.silver.movements import clean_movements
 from caseflow.sql_specs import spec_sql, with_specs
 from tests.builders import after_filing, case, case_number, deliver, frame, movement
@@ -35,6 +35,25 @@ def test_the_report_holds_every_figure_of_every_answer(spark, odd_dir):
     assert {figure[:3]: figure.valor for figure in figures} == expected
 
 
+def test_a_stored_mart_answers_in_the_published_order_without_its_input(spark, odd_dir, warehouse, tmp_path):
+    with pytest.raises(CannotAnswer, match="no mart is stored"):
+        ask(warehouse, "grant_duration")
+    published = tuples(queries.question_report(spark, odd_dir, warehouse.root))
+    with pytest.raises(CannotAnswer, match="unknown question 'why'"):
+        ask(warehouse, "why")
+
+    files = sorted(tmp_path.rglob("*"))
+    answers = queries.ask_stored_mart(spark, str(tmp_path / "gone"), warehouse.root)
+    assert tuples(answers.drop("posicao")) == published
+    assert sorted(tmp_path.rglob("*")) == files
+
+    rows = sorted(answers.collect(), key=lambda row: row.posicao)
+    types = [row for row in rows if (row.question, row.measure) == ("unit_type_contrast", "total_rj")]
+    assert [(row.posicao, row.grupo) for row in types] == [(1, "null"), (2, "false"), (3, "true")]
+    outcomes = [(-row.valor, row.grupo) for row in rows if (row.question, row.measure) == ("duration_by_outcome", "n")]
+    assert len(outcomes) > 2 and outcomes == sorted(outcomes)
+
+
 def test_a_refusal_needs_evidence_and_recorded_verdicts_are_kept_apart_from_inferred_ones(spark, tmp_path):
     granted, refused = case_number(1), case_number(2)
     case_rows = [case(granted), case(refused)]

@@ -1,5 +1,6 @@
 """From search responses to the published report, through the command line and across a stop."""
 
+import re
 from unittest.mock import patch
 
 import pytest
@@ -12,7 +13,7 @@ from caseflow.plans.bronze import load
 from caseflow.plans.gold.tables import MART
 from caseflow.plans.silver.tables import QUARANTINE
 from caseflow.sql_specs import spec_sql
-from tests.builders import capture, frame
+from tests.builders import capture, document, frame, page
 from tests.comparison import assert_same_table, by_key, connect, replace_inputs, run_sql
 
 
@@ -45,18 +46,30 @@ def test_a_failed_raw_gate_blocks_the_next_layer(spark, empty_dir, warehouse):
     assert cli.main(["refresh", "--input", empty_dir, "--warehouse", warehouse.root, "--layer", "silver"]) == 1
 
 
-def test_the_command_line_builds_a_warehouse_and_answers_from_it(odd_dir, warehouse, capsys):
+def test_the_command_line_builds_a_warehouse_and_answers_from_it(spark, odd_dir, warehouse, tmp_path, capsys):
     def run(*arguments: str) -> str:
         assert cli.main([*arguments, "--warehouse", warehouse.root]) == 0
         return capsys.readouterr().out
 
+    assert cli.main(["ask", "grant_duration", "--warehouse", warehouse.root]) == 1
     run("refresh", "--input", odd_dir)
     cases = mart_from_responses(odd_dir).num_rows
     assert f"{cases} cases" in run("sql", f"SELECT count(*) || ' cases' AS size FROM {MART.name}")
     assert MART.column_comments["dias_stay_period"] in run("describe", MART.name)
     assert "grant_duration\tall\ttotal_rj" in run("report")
+    assert re.search("processamento.*duracao_total", run("ask", "unit_type_effect_size"), re.DOTALL)
+    run("sql", "SELECT * FROM dim_tempo", "--output", str(tmp_path / "days"))
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 12053
     assert cli.main(["check", "--warehouse", warehouse.root]) == 1
 
+    (tmp_path / "landing/tribunal=tjnew").mkdir(parents=True)
+    (tmp_path / "landing/tribunal=tjnew/1.json").write_text(page(document("a")))
+    assert "TJNEW" in run("land", "--landing", str(tmp_path / "landing"))
+
+
+def test_a_full_refresh_of_nothing_gives_an_empty_mart(spark, empty_dir):
+    assert_same_table(refresh.full_refresh(spark, empty_dir), mart_from_responses(empty_dir))
+
 
 def test_the_command_line_lists_and_runs_single_jobs(spark, odd_dir, tmp_path, capsys):
     assert cli.main(["jobs"]) == 0
