@@ -8,10 +8,12 @@ from datetime import UTC, date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.functions.dates import within_utc_days
 from caseflow.operators.frames import literal_frame
 from caseflow.plans.gold import build, dimensions, incidents, lifecycle, mart, milestones, quality, tables
+from caseflow.plans.gold.history import MartHistory
 from caseflow.plans.gold.incremental import FIRST_BUILD, MartStore, with_change_flag
 from caseflow.plans.gold.inputs import cases_and_events
 from caseflow.plans.gold.unit_identity import unit_clusters
@@ -24,6 +26,7 @@ from caseflow.storage.warehouse import Warehouse
 from caseflow.storage.workspace import new_location
 
 REFRESH_DAYS = (date(2026, 1, 1), date(2026, 6, 1))
+LOAD_DAYS = (date(2026, 4, 1), date(2026, 7, 1))
 
 
 def gold_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -75,6 +78,23 @@ def mart_refresh_incremental(
     return with_change_flag(store.read(), store.read(after=FIRST_BUILD))
 
 
+def versioned_mart_refresh(
+    spark: SparkSession, data_dir: str, location: str | None = None, load_days: Sequence[date] = LOAD_DAYS
+) -> DataFrame:
+    """Take the captures into the mart load by load, and return every version of every case.
+
+    A new load begins on each of the ``load_days``, and the last one also has the captures without a load
+    time. Given the ``location`` of an interrupted run over the same input, only the missing loads are taken in.
+    """
+    captures = read_input(spark, data_dir, "case_captures")
+    history = MartHistory(spark, location or new_location(spark, "mart-history"))
+    for load, (start, end) in enumerate(pairwise([None, *load_days, None]), 1):
+        undated = F.isnull("ingestion_timestamp") & F.lit(end is None)
+        history.take_in(captures.where(within_utc_days("ingestion_timestamp", start, end) | undated), load)
+    history.compact()
+    return history.versions()
+
+
 def apply_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the case and movement tables in the catalog and apply the pending column notes."""
     warehouse = Warehouse(spark)
