@@ -135,6 +135,7 @@ class _Vocabulary:
             else:
                 surfaces.append(piece.encode())
                 self._ids[piece] = piece_id
+        self._word_openers = {piece_id for piece, piece_id in self._ids.items() if piece.startswith(" ")}
         self._surfaces = pa.array(surfaces, pa.binary())
         self._backtracker = Backtracker({piece: reader.get_score(piece_id) for piece, piece_id in self._ids.items()})
         cuts = ~adjacent_bytes(self._ids) & ~_CONTINUATION_BYTES
@@ -154,7 +155,7 @@ class _Vocabulary:
         texts = []
         for (begin, end), first in zip(pairwise(borders), first_visible, strict=True):
             text = _read_utf8(data[begin:end].tobytes())
-            was_added = self._adds_space and text[:1] == " " and ids[first].as_py() != self._byte_ids[ord(" ")]
+            was_added = self._adds_space and text and ids[first].as_py() in self._word_openers
             texts.append(text[1:] if was_added else text)
         return pa.array(texts, pa.string())
 
