@@ -55,9 +55,9 @@ def read_pages(spark: SparkSession, location: str, **from_payload: Column) -> Da
     """
     headers = ["record_type", "record_id", "target_uri", "refers_to", "payload_digest"]
     values = [value.alias(name) for name, value in from_payload.items()]
-    responses = read_warc(spark, location, [*headers, "payload"] if values else headers)
-    responses = stage(responses.where("record_type = 'response'").select(*headers, *values))
-    revisits = stage(read_warc(spark, location, headers).where("record_type = 'revisit'"))
+    responses = read_warc(spark, location, [*headers, "payload"] if values else headers, "record_type = 'response'")
+    responses = stage(responses.select(*headers, *values))
+    revisits = stage(read_warc(spark, location, headers, "record_type = 'revisit'"))
 
     keys = ["refers_to", "payload_digest"]
     targets = responses.withColumn("refers_to", F.col("record_id")).select(*keys, *from_payload).dropDuplicates(keys)

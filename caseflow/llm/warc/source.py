@@ -18,7 +18,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,15 +82,20 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, location: str, columns: Sequence[str] = tuple(COLUMN_TYPES)) -> DataFrame:
-    """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
+def read_warc(
+    spark: SparkSession, location: str, columns: Sequence[str] = tuple(COLUMN_TYPES), where: Column | str = "true"
+) -> DataFrame:
+    """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files under a folder, that meet ``where``.
 
-    Blocks are read only if ``columns`` has ``payload`` or ``http_headers``. A missing header is null,
-    a folder without archives gives no rows, and a damaged archive stops the job with its name.
+    The condition is pushed into the reader as far as it concerns headers, and blocks are read only if
+    ``columns`` has ``payload`` or ``http_headers``. A missing header is null, a folder without archives
+    gives no rows, and a damaged archive stops the job with its name.
     """
     register(spark)
     reader = spark.read.format("warc").schema(_schema_of(columns))
-    return reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(location)
+    records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(location).where(where)
+    # No later filter is pushed across a generator, so the result can safely be used more than once.
+    return records.select(F.inline(F.array(F.struct(*columns))))
 
 
 def write_warc(records: DataFrame, location: str, **options: int) -> None:
@@ -106,7 +112,11 @@ def write_warc(records: DataFrame, location: str, **options: int) -> None:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Reading takes the options ``maxPartitionBytes`` and ``minPartitions``; for writing, see :func:`write_warc`."""
+    """Reading takes the options ``maxPartitionBytes`` and ``minPartitions``; for writing, see :func:`write_warc`.
+
+    Spark 4.1 keeps the filters that it last pushed into a Python source for every use of the loaded
+    DataFrame. Load once for each filter, or use :func:`read_warc`, which guards against that.
+    """
 
     @classmethod
     def name(cls) -> str:
