@@ -32,7 +32,6 @@ SEED_TERMS = tuple(
     cabrón estúpido gilipollas idiota imbécil
     """.split()
 )
-QUOTATION_MARKS = "\"'“”„‘’«»"
 
 # The share of toxic texts among those with an abusive term, and the log odds of being one before any text is seen.
 TOXIC_SHARE = 0.9
@@ -43,6 +42,7 @@ LEAST_LOG_ODDS = -1.5
 LOG_ODDS_PER_EDIT = 2.0
 
 _IS_SEPARATOR = byte_set(b".,;:?/()[]{}<>")
+_OUTER_MARKS = string.punctuation + "“”„‘’«»¡¿…"
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def split_words(texts: pa.Array) -> tuple[Words, pa.Array]:
     """The words between white space and separating punctuation, and each distinct one bare and in lower case."""
     data, offsets = flat_bytes(texts)
     words = Words.of(binary_array(np.where(_IS_SEPARATOR[data], np.uint8(ord(" ")), data), offsets).view(pa.string()))
-    return words, pc.utf8_lower(pc.utf8_trim(words.distinct, string.punctuation + QUOTATION_MARKS + "¡¿…"))
+    return words, pc.utf8_lower(pc.utf8_trim(words.distinct, _OUTER_MARKS))
 
 
 def learn_lexicon(examples: DataFrame, seeds: Sequence[str] = SEED_TERMS) -> Lexicon:

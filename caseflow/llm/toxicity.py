@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.documents import bounded_sample, ids_and_texts, one_label_each, unique_documents
-from caseflow.llm.lexicon import QUOTATION_MARKS, SEED_TERMS, Lexicon, learn_lexicon, split_words
+from caseflow.llm.lexicon import SEED_TERMS, Lexicon, learn_lexicon, split_words
 from caseflow.llm.logistic import fit_logistic, sigmoid
 from caseflow.llm.words import Words
 from caseflow.llm.workers import map_texts
@@ -42,6 +42,9 @@ ADDRESSING_WORDS = "you you're your yourself dein dich dir toi tu vous eres tú
 
 INITIAL_WEIGHTS = {"bias": -4.0, "uses": 3.5, "use_density": 2.0, "aimed_uses": 2.5, "mentions": 0.5}
 
+_OPENS_QUOTE = "^([\"'“„‘].|«)"
+_CLOSES_QUOTE = "[\"'”“’»]!*$"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -120,10 +123,10 @@ def _contexts(words: Words, bare: pa.Array, hits: np.ndarray, rows: np.ndarray)
         before, after = places[following - 1], places[following]
         return np.where(before >= first, hits - before, np.inf), np.where(after <= last, after - hits, np.inf)
 
-    since_opening, to_opening = nearest(pc.match_substring_regex(words.distinct, f"^([{QUOTATION_MARKS}].|«)"))
-    since_closing, to_closing = nearest(pc.match_substring_regex(words.distinct, f"[{QUOTATION_MARKS}]!*$"))
+    since_opening, to_opening = nearest(pc.match_substring_regex(words.distinct, _OPENS_QUOTE))
+    since_closing, to_closing = nearest(pc.match_substring_regex(words.distinct, _CLOSES_QUOTE))
     since_opening = np.where(to_opening == 0, 0, since_opening)
-    quoted = (since_opening <= np.minimum(since_closing, QUOTE_WINDOW)) & (to_closing <= QUOTE_WINDOW)
+    quoted = (since_opening < since_closing) & (np.maximum(since_opening, to_closing) <= QUOTE_WINDOW)
     since_report, _ = nearest(pc.is_in(bare, pa.array(REPORTING_WORDS)))
     aimed = np.minimum(*nearest(pc.is_in(bare, pa.array(ADDRESSING_WORDS)))) <= ADDRESS_WINDOW
     return quoted | (since_report <= REPORT_WINDOW) & ~aimed, aimed
