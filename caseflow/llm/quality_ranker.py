@@ -127,7 +127,7 @@ def best_share(strengths: DataFrame, labels: DataFrame) -> float:
 
 def quality_score(strength: Column, threshold: float, score_at_threshold: float = 0.5) -> Column:
     """A strength on a scale from 0 to 1: the chance of being preferred to one fixed, imagined document."""
-    return 1 / (1 + F.exp(threshold - strength - math.log(score_at_threshold / (1 - score_at_threshold))))
+    return 1 / (1 + F.exp(threshold - _within_grid(strength) - math.log(score_at_threshold / (1 - score_at_threshold))))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -171,8 +171,12 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
 
 
+def _within_grid(strength: Column) -> Column:
+    return F.least(F.greatest(strength, F.lit(-GRID_LIMIT)), F.lit(GRID_LIMIT))
+
+
 def _histogram(strengths: DataFrame, *figures: Column) -> np.ndarray:
     """The occupied cells of the grid in order, and then each figure for these cells."""
-    cell = F.expr(f"floor(least(greatest(strength, -{GRID_LIMIT}), {GRID_LIMIT}) / {GRID_STEP}D)")
+    cell = F.floor(_within_grid(F.col("strength")) / GRID_STEP)
     cells = strengths.where("strength IS NOT NULL").groupBy(cell).agg(*figures).collect()
     return np.array(sorted(cells), np.int64).reshape(-1, 1 + len(figures)).T
