@@ -12,7 +12,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.frames import literal_array_sql
 from caseflow.operators.histograms import compare_samples
 
 # About a fifth of the cases, chosen by something that has no bearing on how they turn out.

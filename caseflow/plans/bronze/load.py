@@ -77,7 +77,9 @@ def append_complement_runs(warehouse: Warehouse, responses: DataFrame) -> DataFr
     return warehouse.read(CAPTURES)
 
 
-def append_page_files(warehouse: Warehouse, landing: str, load_time: datetime, page_per_file: bool = False) -> DataFrame:
+def append_page_files(
+    warehouse: Warehouse, landing: str, load_time: datetime, page_per_file: bool = False
+) -> DataFrame:
     """Append the hits of those files in a landing area that haven't been loaded. Returns the stored table.
 
     A file is known by its path, so it must be complete when it appears and never change afterwards.

@@ -27,8 +27,8 @@ _SPAN = {"carga_inicio": "int", "carga_fim": "int"}
 _UNIT_COLUMNS = {"orgao_julgador_codigo": "int", "tribunal_origem": "string"}
 _STATE = (*tables.MART.columns, *_UNIT_COLUMNS)
 
-# The mart columns that depend on other cases.
-_SHARED = ("eh_especializada", *INCIDENT_COUNTS)
+# The mart columns that depend on other cases, and the looked-up struct that holds the new value of each.
+_SHARED = {"eh_especializada": "unit"} | dict.fromkeys(INCIDENT_COUNTS, "links")
 
 
 class MartHistory:
@@ -87,8 +87,8 @@ class MartHistory:
             rows = with_link_key(rows)
             for lookup in lookups:
                 rows = lookup.join_to(rows, spread_by=[_KEY])
-            sources = {"eh_especializada": "unit"} | dict.fromkeys(INCIDENT_COUNTS, "links")
-            return rows.withColumns({name: F.expr(f"nvl2({new}, {new}.{name}, {name})") for name, new in sources.items()})
+            values = {name: f"nvl2({fresh}, {fresh}.{name}, {name})" for name, fresh in _SHARED.items()}
+            return rows.withColumns({name: F.expr(value) for name, value in values.items()})
 
         stored = self._versions.read().where("carga_fim IS NULL").withColumn("before", F.struct(*_SHARED))
         outdated = refreshed(stored).where(F.struct(*_SHARED) != F.col("before")).join(changed, _KEY, "left_anti")

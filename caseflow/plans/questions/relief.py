@@ -52,9 +52,9 @@ def grant_rate(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
     A case counts as conceded if any of its :func:`rulings` concedes relief, and as denied if they only
     deny it. Rulings whose wording tells neither stay out of the rate.
     """
-    outcomes = summarise(rulings(cleaned), "numero_processo", conceded=F.bool_or("concedes"), denied=F.bool_or("denies"))
+    ruled = summarise(rulings(cleaned), "numero_processo", conceded=F.bool_or("concedes"), denied=F.bool_or("denies"))
     return summarise(
-        _by_route(with_link_key(cases)).join(outcomes, "numero_processo", "left"),
+        _by_route(with_link_key(cases)).join(ruled, "numero_processo", "left"),
         "via",
         processos=F.count("*"),
         com_decisao=F.count("conceded"),
@@ -68,8 +68,8 @@ def rulings(cleaned: DataFrame) -> DataFrame:
     """The movements that name urgent relief, and whether name and complements together deny or else concede it."""
     named = compute_once(cleaned, "name", F.expr(folded_sql("movimento_nome"))).where(F.col("name").rlike(RELIEF))
     wording = F.concat_ws(" ", "name", F.expr(folded_sql("complementos_txt")))
-    denies = wording.rlike(DENIAL)
-    return named.select("numero_processo", denies.alias("denies"), (~denies & wording.rlike(CONCESSION)).alias("concedes"))
+    denies, concedes = wording.rlike(DENIAL), wording.rlike(CONCESSION)
+    return named.select("numero_processo", denies.alias("denies"), (concedes & ~denies).alias("concedes"))
 
 
 def _by_route(cases: DataFrame) -> DataFrame:

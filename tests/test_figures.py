@@ -101,7 +101,7 @@ FIGURES = {
     "appeal_window_attribution": [(8, 5, 3, 3, 3, 1, 1)],
     "appeal_key_diagnostic": [(3, 2, 3, 1, 1)],
     "appeal_incidence": [(False, 3, 1, 33.3, 1), (True, 5, 2, 40.0, 2)],
-    "dormant_open_cases": [("TJAA", 12, 8, 11, 91.7, 2435)],
+    "dormant_open_cases": [("TJAA", 13, 8, 12, 92.3, 2435)],
     "recapture_audit": [("TJAA", 2, 1, 1, 0, 1)],
 }
 

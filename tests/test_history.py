@@ -14,7 +14,8 @@ from tests.comparison import assert_same_table, connect, replace_inputs, run_sql
 def test_versions_are_the_changes_between_rebuilds(spark, odd_dir, tmp_path):
     versions = tuples(versioned_mart_refresh(spark, odd_dir, str(tmp_path)))
     states = {}
-    for load, so_far in enumerate(["ingestion_timestamp < '2026-04-01'", "ingestion_timestamp < '2026-07-01'", "true"], 1):
+    arrived = ["ingestion_timestamp < '2026-04-01'", "ingestion_timestamp < '2026-07-01'", "true"]
+    for load, so_far in enumerate(arrived, 1):
         connection = connect(odd_dir)
         replace_inputs(connection, case_captures=f"FROM case_captures WHERE {so_far}")
         replace_inputs(connection, court_cases="FROM captured_cases", case_movements="FROM captured_movements")

@@ -83,6 +83,7 @@ def test_a_table_is_broadcast_only_if_it_is_measured_to_fit(shuffling_spark, mon
 def test_a_join_with_an_aggregate_of_the_same_key_is_split_at_run_time(shuffling_spark):
     for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
         shuffling_spark.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    shuffling_spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
     rows, _ = skewed_tables(shuffling_spark)
     counts = rows.groupBy("key").count()
     assert tuples(joins.splittable_join(rows, counts, ["key"])) == tuples(rows.join(counts, "key"))

@@ -70,7 +70,8 @@ def test_a_merge_reads_no_stored_payload_for_an_exact_copy(spark, tmp_path):
 
 def test_reports_compare_payloads_only_where_tied_captures_would_be_reported_differently(spark):
     rivals = [capture(document("contested", movimentos=[{}] * count)) for count in (1, 2)]
-    rows = [*ranked_captures("ranked"), *[capture(document("copied"))] * 3, *rivals, capture(document("contested"), None)]
+    rows = [*rivals, capture(document("contested"), loaded=None)]
+    rows += ranked_captures("ranked") + [capture(document("copied"))] * 3
     fetched = []
 
     def recording(*arguments):
@@ -91,7 +92,8 @@ def test_a_build_reads_each_capture_once(spark, odd_dir, warehouse):
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda payload: reads.add(1) or payload).asNondeterministic()
     captures = read_input(spark, odd_dir, "case_captures")
-    build_silver(warehouse, captures.withColumn("raw_payload", counted("raw_payload")), frame(spark, "qa_baselines", []))
+    watched = captures.withColumn("raw_payload", counted("raw_payload"))
+    build_silver(warehouse, watched, frame(spark, "qa_baselines", []))
     assert reads.value == captures.count()
 
 
