@@ -38,7 +38,7 @@ REPORTING_WORDS = """
     called insult quoted said says shouted slur term word wrote
     nannte sagte schrieb wort dit écrit mot traité dijo escribió llamó palabra
     """.split()
-ADDRESSING_WORDS = "you you're your yourself dein dich dir toi tu vous eres tú usted".split()
+ADDRESSING_WORDS = "you you're yourself dich dir toi tu vous eres tú usted".split()
 
 INITIAL_WEIGHTS = {"bias": -4.0, "uses": 3.5, "use_density": 2.0, "aimed_uses": 2.5, "mentions": 0.5}
 
