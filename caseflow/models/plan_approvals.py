@@ -33,6 +33,7 @@ GUESSED_SPREAD_DAYS = 1000
 GUESS_CASES = 5
 
 _FILING = "filing"
+_MASKED = "pmod(xxhash64(numero_processo), 5) = 0"
 _IS_APPROVAL = BY_CATEGORY["marco_homologacao"]
 
 
@@ -64,23 +65,23 @@ def infer_approvals(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def masking_trial(cases: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Hide the recorded approvals of the held-out cases, and measure in one row how well they are found again.
+    """Hide the recorded approvals of a fifth of the cases, and measure in one row how well they are found again.
 
-    ``encontradas`` of the ``ocultadas`` were inferred; ``outras_inferidas`` of the ``outras`` held-out cases
-    too. The error in days stands beside that of always guessing the median day after filing.
+    Of the ``ocultadas``, so many were inferred (``encontradas``); of the ``outras``, which never had a
+    record, ``outras_inferidas``. The error in days stands beside that of guessing the median day after filing.
     """
     dated = cases.select("numero_processo", "data_ajuizamento")
     recorded = classify(cleaned, [PLAN_APPROVAL.as_rule()]).withColumn("approval", F.expr(_IS_APPROVAL))
     approvals = splittable_join(recorded.where("approval"), dated, ["numero_processo"])
     known = materialize(summarise(approvals, *dated.columns, approved_on=F.min("data_movimento")))
     known = known.withColumn("days", F.datediff("approved_on", "data_ajuizamento"))
-    (usual_days,) = known.where(f"NOT {HELD_OUT}").agg(median("days")).first()
+    (usual_days,) = known.where(f"NOT {_MASKED}").agg(median("days")).first()
 
-    shown = [recorded.where("approval IS NOT TRUE"), approvals.where(f"NOT {HELD_OUT}")]
+    shown = [recorded.where("approval IS NOT TRUE"), approvals.where(f"NOT {_MASKED}")]
     inferred = infer_approvals(cases, union_all(rows.select(*cleaned.columns) for rows in shown))
     error = F.abs(F.datediff("data_estimada", "approved_on"))
     return summarise(
-        inferred.where("held_out").join(known, "numero_processo", "left"),
+        inferred.where("data_homologacao_plano IS NULL").join(known, "numero_processo", "left"),
         ocultadas=F.count("approved_on"),
         encontradas=count_where("approved_on IS NOT NULL AND homologacao_inferida"),
         outras=count_where("approved_on IS NULL"),
@@ -158,7 +159,7 @@ def _recording_rate(scored: DataFrame) -> float:
 
     The traces are known to be missing, which bounds the share from above. A pattern that separated
     perfectly would put it at the mean score of the held-out recorded cases. The estimate moves from
-    the first figure to the second as the held-out separation grows.
+    the first figure to the second along an S-curve of the held-out separation.
     """
     auc = held_out_auc(scored, "recorded", "escore_padrao") or 0.5
     figures = summarise(
@@ -168,6 +169,8 @@ def _recording_rate(scored: DataFrame) -> float:
         mean_score=F.expr("round(avg(CASE WHEN recorded AND held_out THEN escore_padrao END), 4)"),
     ).first()
     rate = (figures.recorded + 1) / (figures.recorded + figures.traced + 1)
-    rate -= max(0.0, 2 * auc - 1) * max(0.0, rate - (figures.mean_score or rate))
+    separation = max(0.0, 2 * auc - 1)
+    trust = separation**2 / (separation**2 + (1 - separation) ** 2)
+    rate -= trust * max(0.0, rate - (figures.mean_score or rate))
     log.info("plan approvals: held-out AUC of the pattern %s, estimated recording rate %.3f", auc, rate)
     return rate

@@ -142,8 +142,8 @@ def test_masked_approvals_are_found_by_the_order_of_movements_and_dated_better_t
         history += [movement(number, meeting_day, 7), movement(number, meeting_day + (1 if approved else -1), 8)]
         history += [movement(number, meeting_day + 30, 9, "Homologado o plano")] * (approved and serial % 3 > 0)
     trial = masking_trial(recoveries(spark, 700, 200), clean_movements(frame(spark, "case_movements", history))).first()
-    assert trial.encontradas == trial.ocultadas > 60
-    assert trial.outras_inferidas == 100 - trial.ocultadas
+    assert trial.encontradas == trial.ocultadas > 40
+    assert (trial.outras, trial.outras_inferidas) == (600, 150)
     assert trial.erro_medio_dias <= 1 and trial.erro_do_palpite_dias > 40
 
 
