@@ -5,6 +5,8 @@ import re
 import pytest
 
 from caseflow.jobs import JOBS
+from caseflow.plans.bronze.responses import accepted_pages
+from caseflow.sources.inputs import read_input
 
 
 @pytest.fixture
@@ -60,8 +62,16 @@ def test_row_by_row_jobs_shuffle_nothing(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
+def test_pages_with_a_single_answer_are_not_shuffled(spark, odd_dir, capsys):
+    accepted_pages(read_input(spark, odd_dir, "search_pages")).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange" in step and "body#" in step for step in steps) == 1
+    single_branch = steps[0].split("Union")[1].split("\n   +- ")[0]
+    assert "Window" not in single_branch and "BroadcastHashJoin" in single_branch
+
+
 def test_filtering_on_a_parsed_document_does_not_parse_it_again(plan_of):
-    assert len(re.findall(r"from_json\(StructField\(values", plan_of("capture_scope_filter"))) == 1
+    assert len(re.findall(r"from_json\(StructField\(lists", plan_of("capture_scope_filter"))) == 1
 
 
 def test_rules_are_evaluated_in_a_projection_where_they_share_their_lower_cased_text(plan_of):
