@@ -84,7 +84,9 @@ def repeated_spans(docs: DataFrame, window: int = 20, fingerprint_bits: int = 32
 def _repeated_edges(texts: DataFrame, window: int, fingerprint_bits: int) -> DataFrame:
     """Every edge that seems to have an earlier occurrence, in paths that may be as short as one edge."""
     label = partial(_edges_of_texts, window=window, mask=2**fingerprint_bits - 1, buckets=bucket_count(texts))
-    return texts.mapInArrow(label, PACKED_SCHEMA).groupBy("bucket").applyInArrow(_paths_of_bucket, _PATH_SCHEMA)
+    # In this order the first edge of a slice is its earliest, and a task that is run again cuts the same slices.
+    records = texts.sortWithinPartitions("doc_id").mapInArrow(label, PACKED_SCHEMA)
+    return records.groupBy("bucket").applyInArrow(_paths_of_bucket, _PATH_SCHEMA)
 
 
 def _glue(pieces: DataFrame) -> DataFrame:
@@ -141,9 +143,8 @@ def _edges_of_texts(
     """
     for batch in batches:
         for rows in slices(batch["text"]):
-            texts = batch[rows].sort_by("doc_id")
-            edges = Words.of(texts["text"]).grams(window)
-            doc_ids = texts["doc_id"].to_numpy()[edges.rows]
+            edges = Words.of(batch["text"][rows]).grams(window)
+            doc_ids = batch["doc_id"][rows].to_numpy()[edges.rows]
             order = np.argsort(edges.hashes, kind="stable")
             is_first = run_starts(edges.hashes[order])
             firsts, later = order[is_first], np.flatnonzero(~is_first)
