@@ -8,6 +8,7 @@ import heapq
 import io
 import math
 import operator
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -33,6 +34,7 @@ from caseflow.llm.warc.records import (
     split_block,
 )
 from caseflow.llm.workers import ship_package
+from caseflow.storage.files import absolute
 
 PARTITION_BYTES = 128 * 2**20
 FILE_BYTES = 128 * 2**20
@@ -92,8 +94,8 @@ def read_warc(
     gives no rows, and a damaged archive stops the job with its name.
     """
     register(spark)
-    reader = spark.read.format("warc").schema(_schema_of(columns))
-    records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(location).where(where)
+    reader = spark.read.format("warc").option("minPartitions", spark.sparkContext.defaultParallelism)
+    records = reader.schema(_schema_of(columns)).load(absolute(spark, location)).where(where)
     # No later filter is pushed across a generator, so the result can safely be used more than once.
     return records.select(F.inline(F.array(F.struct(*columns))))
 
@@ -108,7 +110,7 @@ def write_warc(records: DataFrame, location: str, **options: int) -> None:
     register(records.sparkSession)
     known = [name for name in records.columns if name in COLUMN_TYPES]
     typed = records.selectExpr(*(f"CAST({name} AS {COLUMN_TYPES[name]}) AS {name}" for name in known))
-    typed.write.format("warc").options(**options).mode("append").save(location)
+    typed.write.format("warc").options(**options).mode("append").save(absolute(records.sparkSession, location))
 
 
 class WarcDataSource(datasource.DataSource):
@@ -248,7 +250,7 @@ def _schema_of(columns: Iterable[str]) -> str:
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    file_system, path = fs.FileSystem.from_uri(location)
+    file_system, path = fs.FileSystem.from_uri(re.sub("^file:/+", "/", location))
     return file_system, path.rstrip("/")
 
 

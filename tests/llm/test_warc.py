@@ -78,11 +78,12 @@ def test_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_pat
 
 
 def test_small_payloads_are_never_revisits_and_no_pages_give_no_records(spark, tmp_path):
-    archive_pages(frame(spark, PAGES, []), str(tmp_path))
-    assert tuples(read_pages(spark, str(tmp_path))) == []
+    location = str(tmp_path / "two words")
+    archive_pages(frame(spark, PAGES, []), location)
+    assert tuples(read_pages(spark, location)) == []
     rows = [(1, "u", "a"), (2, "u", "a"), (3, "u", "é"), (4, "u", "é")]
-    archive_pages(frame(spark, PAGES, rows), str(tmp_path), min_revisit_bytes=2)
-    assert tuples(read_pages(spark, str(tmp_path)), "page_id", "refers_to") == [(1, None), (2, None), (3, 4), (4, None)]
+    archive_pages(frame(spark, PAGES, rows), location, min_revisit_bytes=2)
+    assert tuples(read_pages(spark, location), "page_id", "refers_to") == [(1, None), (2, None), (3, 4), (4, None)]
 
 
 def test_pushed_filters_select_what_spark_would_and_do_not_outlast_their_query(spark, tmp_path, capsys):
