@@ -1,5 +1,7 @@
 """The folder that all executors share, for checkpoints and for tables nobody gave a location."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -30,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.conf.get(CHECKPOINT_SETTING, None)
             if not folder and not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="caseflow-"))
+            context.setCheckpointDir(folder or _folder_until_exit())
         return context.getCheckpointDir()
 
 
@@ -61,6 +63,12 @@ def scratch(spark: SparkSession) -> Iterator[Stager]:
         yield lambda rows: _stage_at(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def _folder_until_exit() -> str:
+    folder = tempfile.mkdtemp(prefix="caseflow-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _stage_at(rows: DataFrame, location: str) -> DataFrame:
     spark = rows.sparkSession
     with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
