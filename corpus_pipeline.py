@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences: filter, deduplicate, tokenize and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns of the documents.
+input tables. All but the last return the columns of the documents. Run it as
+``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from caseflow.llm.quality_rules import keep_by_rules
 from caseflow.llm.substring_dedup import remove_repeats
 from caseflow.llm.token_pieces import token_pieces
 from caseflow.llm.toxicity import drop_toxic, fit_toxicity
+from caseflow.session import build_session
 from caseflow.storage.workspace import scratch
 
 
@@ -64,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = keep(apply(spark, docs, sf_dir))
         # Packing stores its pieces, so its result outlasts the documents in between.
         return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names, and store the packed pieces."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
