@@ -30,7 +30,7 @@ from caseflow.llm.documents import ids_and_texts, unique_documents
 from caseflow.llm.linkage import component_ids
 from caseflow.llm.words import Grams, Words, run_starts, scramble, slices
 from caseflow.llm.workers import ship_package
-from caseflow.operators.joins import splittable_join
+from caseflow.operators.joins import Lookup, semi_join, splittable_join
 from caseflow.storage.workspace import Stager, scratch, stage
 
 # The entries of one shingle are compared in tiles of about this many by this many.
@@ -112,8 +112,8 @@ class _PrefixIndex:
         self._keep = keep
         sets = keep(_shingle_sets(ids_and_texts(unique_documents(docs)), self._threshold, shingle_words, keep))
         self.members = keep(_members(sets))
-        firsts = self.members.where("doc_id = set_id")
-        self._sets = keep(sets.where("shingles IS NOT NULL").join(firsts, "doc_id", "left_semi").drop("digest"))
+        firsts = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+        self._sets = keep(semi_join(sets.drop("digest"), firsts.select("doc_id")))
         self.entries = keep(self._with_pivots(keep(self._prefix_entries())))
 
     def pairs_with_pivots(self) -> DataFrame:
@@ -228,8 +228,8 @@ def _shingle_sets(texts: DataFrame, threshold: Fraction, shingle_words: int, kee
 
     by_shingle = texts.mapInArrow(sightings, PACKED_SCHEMA).groupBy("bucket")
     by_document = by_shingle.applyInArrow(lambda rows: _tally_private(rows, buckets), PACKED_SCHEMA).groupBy("bucket")
-    private = keep(by_document.applyInArrow(_sum_tallies, "doc_id long, n_private long"))
-    counted = texts.join(private, "doc_id", "left").fillna(0, ["n_private"])
+    private = Lookup(keep(by_document.applyInArrow(_sum_tallies, "doc_id long, n_private long")), ["doc_id"])
+    counted = private.join_to(texts, spread_by=["doc_id"]).fillna(0, ["n_private"])
     return counted.mapInArrow(sets, "doc_id long, n_shingles long, digest binary, shingles array<long>")
 
 
