@@ -10,7 +10,7 @@ from caseflow.storage.files import literal_path
 from caseflow.storage.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-REPEAT_BITMAP_BITS = 2**27
+BITMAP_BITS = 2**27
 
 ROWS_PER_SLICE = 10_000
 MAX_SLICES_PER_KEY = 50_000
@@ -65,19 +65,17 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return KeySet(keys).filter(rows)
 
 
-def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is sure to occur once, and the others, without shuffling anything but the keys.
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are sure to match no row of ``keys``, and the others, without shuffling ``rows``.
 
-    Repeated keys are marked in a bitmap of fixed size, which is what gets broadcast. A single row that
-    shares its bit with a repeated key ends up among the others.
+    The keys are marked in a bitmap of fixed size, which is what gets broadcast. A row that merely
+    shares its bit with a key ends up among the others.
     """
-    bit = F.pmod(F.xxhash64(*keys), F.lit(REPEAT_BITMAP_BITS))
-    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    repeated = rows.groupBy(*keys).count().where("count > 1")
-    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
-    is_single = F.zeroifnull("_bits").bitwiseAND(mask) == 0
-    return marked.where(is_single).select(*rows.columns), marked.where(~is_single).select(*rows.columns)
+    bit = f"pmod(xxhash64({', '.join(keys.columns)}), {BITMAP_BITS})"
+    word, mask = f"shiftright({bit}, 6) AS _word", f"shiftleft(1L, int({bit} % 64))"
+    bitmap = keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    marked = rows.selectExpr("*", word).join(F.broadcast(bitmap), "_word", "left")
+    return tuple(marked.where(f"(nvl(_bits, 0) & {mask}) {test} 0").select(*rows.columns) for test in ("=", "<>"))
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

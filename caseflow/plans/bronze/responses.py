@@ -8,7 +8,7 @@ page of a run and page number is its good response with the lowest id. A *hit* i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.joins import split_by_repeats
+from caseflow.operators.joins import split_by_keys
 from caseflow.operators.json_objects import object_list, with_json_object
 from caseflow.operators.ranking import first_per_key
 from caseflow.sources.page_files import HITS_PATH, envelope_type, hit_type
@@ -37,7 +37,8 @@ def good_responses(responses: DataFrame) -> DataFrame:
 
 def accepted_pages(responses: DataFrame) -> DataFrame:
     """One outlined response per run and page number. Only the bodies of pages with several answers are shuffled."""
-    single, contested = split_by_repeats(responses.where("http_status = 200"), PAGE_KEY)
+    answered = responses.where("http_status = 200")
+    single, contested = split_by_keys(answered, answered.groupBy(*PAGE_KEY).count().where("count > 1").drop("count"))
     return good_responses(single).unionByName(first_per_key(good_responses(contested), PAGE_KEY, ["response_id"]))
 
 

@@ -10,19 +10,18 @@ from caseflow.domain import CURRENT_LAW, CURRENT_LAW_START, FORMER_LAW
 from caseflow.functions.dates import filing_date
 from caseflow.functions.stats import count_where
 from caseflow.operators.frames import summarise
-from caseflow.operators.joins import semi_join
+from caseflow.operators.joins import split_by_keys
 from caseflow.operators.json_objects import STRICT_JSON, UNFIT_TEXT
 from caseflow.operators.ranking import first_per_key
 from caseflow.plans.silver.documents import flat_documents, flatten, screen, usable
 from caseflow.sources.schemas import MOVEMENT, case_document
-from caseflow.storage.workspace import stage
+from caseflow.storage.workspace import materialize
 
 # Captures of a case rank by these columns, greatest first and null lowest. A load stamps a whole
 # batch with one time, so the time alone would leave the winner to chance.
 HEADER_RANK = ("ingestion_timestamp", "grau_jurisdicao", "doc_id")
 CAPTURE_RANK = (*HEADER_RANK, "raw_payload", "tribunal_origem")
 
-_REPORTED = ("numero_processo", "doc_id", "tribunal_origem", "ingestion_timestamp", "grau_jurisdicao", "qtd_movimentos")
 _SUBJECT = ("assunto_codigo", "assunto_nome")
 
 
@@ -61,15 +60,16 @@ def with_legal_regime(cases: DataFrame) -> DataFrame:
 
 def latest_capture_report(captures: DataFrame) -> DataFrame:
     """Each case's winning capture, with how many others it beat and how many shared its load time."""
-    headers = _capture_headers(captures)
-    per_load = summarise(headers, "numero_processo", "ingestion_timestamp", captures=F.count("*"))
-    per_case = summarise(
-        per_load,
+    return _case_summaries(captures).selectExpr(
         "numero_processo",
-        qtd_descartadas=F.sum("captures") - 1,
-        qtd_empates=F.max(F.struct("ingestion_timestamp", "captures"))["captures"] - 1,
+        "doc_id",
+        "winner.tribunal_origem",
+        "ingestion_timestamp",
+        "grau_jurisdicao",
+        "winner.qtd_movimentos",
+        "captures - 1 AS qtd_descartadas",
+        "in_last_load - 1 AS qtd_empates",
     )
-    return _winning_headers(headers, captures).join(per_case, "numero_processo")
 
 
 def recapture_audit(captures: DataFrame) -> DataFrame:
@@ -79,23 +79,14 @@ def recapture_audit(captures: DataFrame) -> DataFrame:
     states of one file. ``historico_encurtado`` counts the cases in which a displaced capture had
     more movements than the winner.
     """
-    headers = _capture_headers(captures)
-    per_case = summarise(
-        headers,
-        "numero_processo",
-        captures=F.count("*"),
-        levels_differ=F.min("grau_jurisdicao") != F.max("grau_jurisdicao"),
-        classes_differ=F.min("classe_codigo") != F.max("classe_codigo"),
-        most_movements=F.max("qtd_movimentos"),
-    )
     return summarise(
-        _winning_headers(headers, captures).join(per_case, "numero_processo"),
-        "tribunal_origem",
+        _case_summaries(captures),
+        F.col("winner.tribunal_origem").alias("tribunal_origem"),
         processos=F.count("*"),
         recapturados=count_where("captures > 1"),
-        graus_divergentes=count_where("levels_differ"),
-        classes_divergentes=count_where("classes_differ"),
-        historico_encurtado=count_where("most_movements > qtd_movimentos"),
+        graus_divergentes=count_where("lowest_level <> highest_level"),
+        classes_divergentes=count_where("lowest_class <> highest_class"),
+        historico_encurtado=count_where("most_movements > winner.qtd_movimentos"),
     )
 
 
@@ -129,24 +120,40 @@ def _ranked(screened: DataFrame, *keep: str) -> DataFrame:
     return screened.selectExpr("*", *header).select("numero_processo", *CAPTURE_RANK, *keep)
 
 
-def _capture_headers(captures: DataFrame) -> DataFrame:
-    """What the reports need of each usable capture, with a hash in place of its payload."""
-    return stage(flat_documents(captures).select(*_REPORTED, "classe_codigo", F.xxhash64("raw_payload").alias("hash")))
-
-
-def _winning_headers(headers: DataFrame, captures: DataFrame) -> DataFrame:
-    """The reported columns of each case's winner.
+def _case_summaries(captures: DataFrame) -> DataFrame:
+    """Per case, figures of all its usable captures, and the header, court and movement count of the winner.
 
-    Payloads are fetched and compared only for captures that tie on their header and would be reported differently.
+    Captures are ranked by their headers. Payloads are fetched, by their hash, and compared only where
+    the best headers tie and would give different winners.
     """
-    key, outcome = F.struct("numero_processo", *HEADER_RANK), F.struct("tribunal_origem", "qtd_movimentos")
-    ties = summarise(headers, "numero_processo", *HEADER_RANK, outcome=F.min(outcome), other=F.max(outcome))
-    leading = stage(first_per_key(ties, ["numero_processo"], _best_first(HEADER_RANK)))
-    settled = leading.where("outcome = other").select("*", "outcome.*")
-
-    undecided = leading.where("outcome <> other").select(key.alias("key"))
-    hashes = headers.join(undecided, key == undecided["key"], "left_semi").select("hash")
-    rivals = flat_documents(semi_join(captures.withColumn("hash", F.xxhash64("raw_payload")), hashes))
-    decided = first_per_key(rivals.select(*_REPORTED, "raw_payload"), ["numero_processo"], _best_first(CAPTURE_RANK))
-    decided = decided.join(undecided.select("key.numero_processo"), "numero_processo", "left_semi")
-    return settled.select(*_REPORTED).unionByName(decided.select(*_REPORTED))
+    header, outcome = F.struct(*HEADER_RANK).alias("header"), F.struct("tribunal_origem", "qtd_movimentos")
+    described = ("numero_processo", header, outcome.alias("outcome"))
+    hashed = captures.withColumn("hash", F.xxhash64("raw_payload"))
+    narrow = materialize(flat_documents(hashed).select(*described, "classe_codigo", "hash"))
+    cases = materialize(_rank_by_header(narrow))
+
+    undecided = cases.where("outcome <> rival_outcome").select("numero_processo", "header")
+    _, candidates = split_by_keys(hashed, narrow.join(undecided, undecided.columns, "left_semi").select("hash"))
+    rivals = flat_documents(candidates).select(*described, "raw_payload")
+    decided = first_per_key(rivals, undecided.columns, _best_first(["raw_payload", "outcome"]))
+    cases = cases.join(decided.selectExpr(*undecided.columns, "outcome AS decided"), undecided.columns, "left")
+    return cases.selectExpr("*", "header.*", "coalesce(decided, outcome) AS winner")
+
+
+def _rank_by_header(narrow: DataFrame) -> DataFrame:
+    """Reduce the captures to one row per header, then per load, then per case, keeping the best header's outcomes."""
+    extremes = {
+        "lowest_level": (F.min, "header.grau_jurisdicao"),
+        "highest_level": (F.max, "header.grau_jurisdicao"),
+        "lowest_class": (F.min, "classe_codigo"),
+        "highest_class": (F.max, "classe_codigo"),
+        "most_movements": (F.max, "outcome.qtd_movimentos"),
+    }
+    first = {name: extreme(column) for name, (extreme, column) in extremes.items()}
+    again = {name: extreme(name) for name, (extreme, _) in extremes.items()} | {"captures": F.sum("captures")}
+    tied = F.struct("header", F.min("outcome").alias("outcome"), F.max("outcome").alias("rival_outcome"))
+    headers = summarise(narrow, "numero_processo", "header", best=tied, captures=F.count("*"), **first)
+    loads = summarise(headers, "numero_processo", "header.ingestion_timestamp", best=F.max("best"), **again)
+    latest = F.max(F.struct("best", F.col("captures").alias("in_last_load")))
+    cases = summarise(loads, "numero_processo", latest=latest, **again)
+    return cases.select("numero_processo", "latest.best.*", "latest.in_last_load", *again)

@@ -57,7 +57,6 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent``, removed with all that was written to it when the block ends."""
     location = f"{parent}/scratch-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
     try:
         yield location
     finally:

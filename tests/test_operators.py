@@ -91,13 +91,13 @@ def test_a_join_with_an_aggregate_of_the_same_key_is_split_at_run_time(shuffling
     assert largest_task_share(joins.splittable_join(rows, counts, ["key"])) < 0.25
 
 
-@pytest.mark.parametrize("bits, least_singles", [(2**27, 900), (256, 500)])
-def test_only_keys_that_occur_once_are_set_apart_as_single(spark, monkeypatch, bits, least_singles):
-    monkeypatch.setattr(joins, "REPEAT_BITMAP_BITS", bits)
+@pytest.mark.parametrize("bits, least_apart", [(2**27, 900), (256, 500)])
+def test_only_rows_without_a_key_are_set_apart_however_small_the_bitmap(spark, monkeypatch, bits, least_apart):
+    monkeypatch.setattr(joins, "BITMAP_BITS", bits)
     rows = spark.range(1000).selectExpr("id", "if(id < 100, nullif(id % 50, 0), id) AS key")
-    single, others = map(tuples, joins.split_by_repeats(rows, ["key"]))
-    assert sorted(single + others) == tuples(rows)
-    assert min(single) >= (100, 100) and len(single) >= least_singles
+    apart, others = map(tuples, joins.split_by_keys(rows, rows.where("id < 50").select("key")))
+    assert sorted(apart + others) == tuples(rows)
+    assert min(apart) >= (100, 100) and len(apart) >= least_apart
 
 
 def test_rows_are_numbered_densely_across_partitions(shuffling_spark, random):

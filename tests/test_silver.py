@@ -7,7 +7,7 @@ from unittest.mock import patch
 import duckdb
 from pyspark.sql import functions as F
 
-from caseflow.operators.joins import semi_join
+from caseflow.operators.joins import split_by_keys
 from caseflow.plans.silver import queries, tables
 from caseflow.plans.silver.build import build_silver
 from caseflow.plans.silver.cases import current_cases, latest_capture_report
@@ -75,10 +75,10 @@ def test_reports_compare_payloads_only_where_tied_captures_would_be_reported_dif
     fetched = []
 
     def recording(*arguments):
-        fetched.extend(tuples(semi_join(*arguments), "raw_payload"))
-        return semi_join(*arguments)
+        fetched.extend(tuples(split_by_keys(*arguments)[1], "raw_payload"))
+        return split_by_keys(*arguments)
 
-    with patch("caseflow.plans.silver.cases.semi_join", recording):
+    with patch("caseflow.plans.silver.cases.split_by_keys", recording):
         report = latest_capture_report(frame(spark, "case_captures", rows))
     assert fetched == sorted((rival["raw_payload"],) for rival in rivals)
     assert tuples(report, "numero_processo", "qtd_movimentos", "qtd_descartadas", "qtd_empates") == [
