@@ -40,6 +40,10 @@ class Answer(NamedTuple):
         """What the published order goes by."""
         return F.expr(f"struct({self.order or self.group}, {self.group})")
 
+    def in_order(self, mart: DataFrame) -> DataFrame:
+        """The result table as it is published. None has more rows than there are outcomes of a case."""
+        return self.compute(mart).coalesce(1).sortWithinPartitions(self.sort_key) if self.key else self.compute(mart)
+
 
 ANSWERS = {
     "grant_duration": Answer(grants.grant_duration),
@@ -68,15 +72,17 @@ def ask(warehouse: Warehouse, question: str) -> DataFrame:
     """The result table of one question in its published order. Only the stored mart is read, and nothing is written."""
     if question not in ANSWERS:
         raise CannotAnswer(f"unknown question {question!r}; choose one of {', '.join(ANSWERS)}")
-    return ANSWERS[question].compute(_stored_mart(warehouse)).orderBy(ANSWERS[question].sort_key)
+    return ANSWERS[question].in_order(_stored_mart(warehouse))
 
 
 def ask_each(warehouse: Warehouse) -> DataFrame:
-    """:func:`ask` every question, side by side, and return all :func:`figures`."""
+    """:func:`ask` every question, side by side. Returns all figures in long form, with each group's ``posicao``."""
     warehouse.declare(tables.MART)
 
     def request(question: str) -> DataFrame:
-        return materialize(figures(question, ask(warehouse, question)))
+        rows = F.sort_array(F.collect_list(F.struct(ANSWERS[question].sort_key, F.struct("*").alias("result"))))
+        placed = ask(warehouse, question).select(F.posexplode(rows)).selectExpr("col.result.*", "pos + 1 AS posicao")
+        return materialize(_long_form(question, placed, "posicao"))
 
     return union_all(run_together(warehouse.spark, [partial(request, question) for question in ANSWERS]))
 
@@ -84,28 +90,21 @@ def ask_each(warehouse: Warehouse) -> DataFrame:
 def publish_answers(warehouse: Warehouse) -> DataFrame:
     """Replace the table ``answer_<name>`` of every answer, reading nothing but the stored mart.
 
-    Returns the :func:`figures` of the stored tables.
+    Returns all stored figures in long form, as they stand in the tables: question, group, measure and value.
     """
     mart = _stored_mart(warehouse)
 
     def publish(name: str, answer: Answer) -> DataFrame:
-        in_order = answer.compute(mart).coalesce(1).sortWithinPartitions(answer.sort_key)
-        return figures(name, warehouse.publish(f"answer_{name}", in_order))
+        return _long_form(name, warehouse.publish(f"answer_{name}", answer.in_order(mart)))
 
     return union_all(run_together(warehouse.spark, [partial(publish, *entry) for entry in ANSWERS.items()]))
 
 
-def figures(question: str, result: DataFrame) -> DataFrame:
-    """A result table in long form: question, group, measure, value, and the group's place in the published order.
-
-    No result has more rows than there are outcomes of a case.
-    """
-    answer = ANSWERS[question]
-    measures = [field.name for field in result.schema if isinstance(field.dataType, NumericType)]
-    values = ", ".join(f"struct('{name}' AS measure, CAST({name} AS double) AS valor)" for name in measures)
-    row = F.struct(answer.sort_key, F.expr(f"{answer.group} AS grupo"), F.expr(f"array({values}) AS measures"))
-    placed = result.coalesce(1).select(F.posexplode(F.sort_array(F.collect_list(row))).alias("place", "row"))
-    return placed.selectExpr(f"'{question}' AS question", "row.grupo", "inline(row.measures)", "place + 1 AS posicao")
+def _long_form(question: str, result: DataFrame, *keep: str) -> DataFrame:
+    measures = [field.name for field in result.drop(*keep).schema if isinstance(field.dataType, NumericType)]
+    figures = ", ".join(f"'{name}', CAST({name} AS double)" for name in measures)
+    labels = f"'{question}' AS question", f"{ANSWERS[question].group} AS grupo"
+    return result.selectExpr(*labels, f"stack({len(measures)}, {figures}) AS (measure, valor)", *keep)
 
 
 def _stored_mart(warehouse: Warehouse) -> DataFrame:

@@ -56,7 +56,7 @@ def test_the_command_line_builds_a_warehouse_and_answers_from_it(spark, odd_dir,
     cases = mart_from_responses(odd_dir).num_rows
     assert f"{cases} cases" in run("sql", f"SELECT count(*) || ' cases' AS size FROM {MART.name}")
     assert MART.column_comments["dias_stay_period"] in run("describe", MART.name)
-    assert "grant_duration\tall\ttotal_rj" in run("report")
+    assert re.findall(r"unit_type_effect_size\t(\w+)\tpares", run("report")) == ["processamento", "duracao_total"]
     assert re.search("processamento.*duracao_total", run("ask", "unit_type_effect_size"), re.DOTALL)
     run("sql", "SELECT * FROM dim_tempo", "--output", str(tmp_path / "days"))
     assert spark.read.parquet(str(tmp_path / "days")).count() == 12053
