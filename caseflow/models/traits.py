@@ -4,7 +4,6 @@ The examples passed in need the columns ``traits`` and ``held_out``. Held-out ro
 never learned from, neither for the weights nor for the vocabulary.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.histograms import compare_samples
+from caseflow.storage.files import temporary_folder
+from caseflow.storage.workspace import shared_folder
 
 # About a fifth of the cases, chosen by something that has no bearing on how they turn out.
 HELD_OUT = "day(data_ajuizamento) % 5 = 0"
@@ -75,5 +76,9 @@ def _training_rows(examples: DataFrame, label: Column) -> DataFrame:
 def _scored(examples: DataFrame, training: DataFrame, learner: LinearRegression | LogisticRegression) -> DataFrame:
     """Learn a weight for every trait of the training rows, however rare, and add the learner's output columns."""
     distinct_traits = training.select(F.explode("traits")).distinct().count()
-    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=max(distinct_traits, 1))
-    return Pipeline(stages=[vocabulary, learner]).fit(training).transform(examples)
+    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=distinct_traits).fit(training)
+    model, spark = learner.fit(vocabulary.transform(training)), training.sparkSession
+    # A fresh model refers to its session, which can't always be sent to the executors. A loaded one doesn't.
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        model.save(folder)
+        return model.load(folder).transform(vocabulary.transform(examples))

@@ -5,12 +5,14 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from caseflow.models import queries
 from caseflow.models.movement_codes import propose_codes
 from caseflow.models.outcomes import case_duration, conversion_risk
 from caseflow.models.plan_approvals import infer_approvals, masking_trial
-from caseflow.models.traits import held_out_auc, held_out_error, with_typical_days
+from caseflow.models.traits import held_out_auc, held_out_error, with_probability, with_typical_days
 from caseflow.plans.silver.classification import milestone_events
 from caseflow.plans.silver.movements import clean_movements
 from caseflow.sql_specs import with_specs
@@ -41,6 +43,14 @@ def test_the_rarest_of_thousands_of_traits_changes_a_prediction(spark):
     assert predicted["rare"] > 1.2 * predicted["unseen"] == pytest.approx(120, rel=0.02)
 
 
+def test_a_model_scores_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    examples = frame(spark, "traits array<string>, held_out boolean, failed boolean", [(["a"], False, True)] * 3)
+    examples = examples.union(examples.selectExpr("array('b')", "held_out", "false"))
+    chances = dict(with_probability(examples, "failed", "chance").selectExpr("traits[0]", "chance").collect())
+    assert chances["a"] > 0.5 > chances["b"]
+
+
 def test_conversion_risk_ranks_held_out_recoveries(spark, large_sample_dir):
     scored = queries.conversion_risk_model(spark, large_sample_dir).toArrow()
     labels = """SELECT numero_processo, data_decretao_falencia IS NOT NULL AS convolada,
