@@ -2,14 +2,15 @@
 
 A weight is the probability that a word is abusive, given in how many toxic and clean texts it stands.
 The misspellings of each term are weighed in the same way, one edit distance at a time, so a term that
-resembles many harmless words ends up matching only itself.
+resembles many harmless words ends up matching only itself. The inflected forms of a stem pool their
+evidence, which finds terms whose single forms are too rare to tell, and forms that no example has.
 """
 
 import math
 import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache, partial
 
 import numpy as np
@@ -41,6 +42,10 @@ SEED_LOG_ODDS = 5.0
 LEAST_LOG_ODDS = -1.5
 LOG_ODDS_PER_EDIT = 2.0
 
+# A word is a form of a stem if it adds an ending to it. Both are measured in letters.
+SHORTEST_STEM = 4
+LONGEST_ENDING = 5
+
 _IS_SEPARATOR = byte_set(b".,;:?/()[]{}<>")
 _OUTER_MARKS = string.punctuation + "“”„‘’«»¡¿…"
 
@@ -49,16 +54,17 @@ _OUTER_MARKS = string.punctuation + "“”„‘’«»¡¿…"
 class Lexicon:
     """For each term, the log odds of abuse at each edit distance from 0 that it allows.
 
-    ``harmless`` words lie near a term but are known from clean texts. ``gains`` is what one clean and
-    one toxic text add to log odds.
+    ``harmless`` words lie near a term or stem but are known from clean texts. ``gains`` is what one
+    clean and one toxic text add to log odds. ``stems`` has the log odds that all forms of a stem share.
     """
 
     log_odds: dict[str, tuple[float, ...]]
     harmless: frozenset[str] = frozenset()
     gains: tuple[float, float] = (0.0, 0.0)
+    stems: dict[str, float] = field(default_factory=dict)
 
     def look_up(self, words: Sequence[str]) -> np.ndarray:
-        """The log odds of each word by the term that it is, or else by its likeliest misspelling; -inf without one."""
+        """The log odds of each word: by the term that it is or misspells, or by its stem if higher; else -inf."""
         matcher = _matcher(tuple((term, len(odds) - 1) for term, odds in self.log_odds.items()))
         found = np.full(len(words), -np.inf)
         for place, word in enumerate(words):
@@ -66,6 +72,9 @@ class Lexicon:
                 found[place] = self.log_odds[word][0]
             elif (matches := matcher.matches(word)) and word not in self.harmless:
                 found[place] = max(self.log_odds[term][edits] for term, edits in matches)
+        for place, odds in _forms_among(words, self.stems):
+            if words[place] not in self.harmless:
+                found[place] = max(found[place], odds)
         return found
 
 
@@ -91,7 +100,8 @@ def learn_lexicon(examples: DataFrame, seeds: Sequence[str] = SEED_TERMS) -> Lex
         terms |= {word: terms.get(word, WORD_LOG_ODDS) + evidence for word, _, evidence in telling.collect()}
         terms = {term: odds for term, odds in sorted(terms.items()) if odds >= LEAST_LOG_ODDS}
         budgets = tuple((term, _edit_budget(term)) for term in terms)
-        near = sorted(counts.mapInArrow(partial(_near_terms, budgets=budgets), counts.schema).collect())
+        stems = _telling_stems(examples, counts, gains[1])
+        near = sorted(counts.mapInArrow(partial(_near_terms, budgets=budgets, stems=stems), counts.schema).collect())
 
     harmless = frozenset(word for word, clean, evidence in near if clean > 1 and evidence < 0) - terms.keys()
     of_misspellings = defaultdict(float)
@@ -108,7 +118,7 @@ def learn_lexicon(examples: DataFrame, seeds: Sequence[str] = SEED_TERMS) -> Lex
             if odds < LEAST_LOG_ODDS:
                 break
             log_odds[term] += (odds,)
-    return Lexicon(log_odds, harmless, gains)
+    return Lexicon(log_odds, harmless, gains, stems)
 
 
 def _edit_budget(term: str) -> int:
@@ -121,6 +131,43 @@ def _matcher(budgets: tuple[tuple[str, int], ...]) -> FuzzyMatcher:
     return FuzzyMatcher(dict(budgets))
 
 
+def _telling_stems(examples: DataFrame, counts: DataFrame, toxic_gain: float) -> dict[str, float]:
+    """The log odds of the stems whose forms together mark toxic texts.
+
+    The strongest form is left out, so that a single term doesn't taint the words that begin like it,
+    and a stem gains no more than its toxic texts allow, however many of its forms they hold.
+    """
+    lengths = f"sequence(greatest({SHORTEST_STEM}, length(word) - {LONGEST_ENDING}), length(word))"
+
+    def by_stem(words: DataFrame) -> DataFrame:
+        cut = words.where(F.length("word") >= SHORTEST_STEM).selectExpr("*", f"explode({lengths}) AS letters")
+        return cut.withColumn("stem", F.left("word", "letters"))
+
+    pooled = by_stem(counts).groupBy("stem").agg(F.expr("sum(evidence) - greatest(max(evidence), 0) AS evidence"))
+    pooled = dict(pooled.where(F.col("evidence") + WORD_LOG_ODDS >= LEAST_LOG_ODDS).collect())
+    uses = by_stem(_toxic_uses(examples)).where(F.col("stem").isin(*pooled))
+    texts = sorted(uses.groupBy("stem").agg(F.count_distinct("text_id")).collect())
+    # Rounded, since the last digits of a sum depend on the partitioning.
+    stems = {stem: WORD_LOG_ODDS + min(round(pooled[stem], 4), toxic_gain * count) for stem, count in texts}
+    return {stem: odds for stem, odds in stems.items() if odds >= LEAST_LOG_ODDS}
+
+
+def _forms_among(words: Sequence[str], stems: dict[str, float]) -> Iterator[tuple[int, float]]:
+    """The place of each word that is a form of any of the ``stems``, with the log odds of each such stem."""
+    beginnings = {stem[:SHORTEST_STEM] for stem in stems}
+    for place, word in enumerate(words):
+        if word[:SHORTEST_STEM] in beginnings:
+            for letters in range(max(SHORTEST_STEM, len(word) - LONGEST_ENDING), len(word) + 1):
+                if word[:letters] in stems:
+                    yield place, stems[word[:letters]]
+
+
+def _toxic_uses(examples: DataFrame) -> DataFrame:
+    """Each distinct ``word`` of each toxic text, with hashes of the text and of the words before and after it."""
+    schema = "word string, text_id long, before long, after long"
+    return examples.where("label = 1").select("text").mapInArrow(_neighbours, schema)
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
     """In how many ``clean`` and ``toxic`` texts each ``word`` stands.
 
@@ -128,7 +175,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     text would turn all its rare words into terms.
     """
     clean = examples.where("label = 0").mapInArrow(_texts_per_word, "word string, clean long")
-    uses = examples.where("label = 1").mapInArrow(_neighbours, "word string, before long, after long")
+    uses = _toxic_uses(examples)
     toxic = uses.groupBy("word").agg(F.least(F.count_distinct("before"), F.count_distinct("after")).alias("toxic"))
     both = clean.unionByName(toxic, allowMissingColumns=True).where("word <> ''").fillna(0)
     return both.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -155,10 +202,16 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, rows = words.hashes().view(np.int64), words.rows[places]
         before, after = np.maximum(places - 1, words.offsets[rows]), np.minimum(places + 1, words.offsets[rows + 1] - 1)
         word = words.distinct.take(words.codes[places])
-        yield pa.record_batch({"word": word, "before": hashes[before], "after": hashes[after]})
+        text_ids = np.diff(np.append(0, np.cumsum(hashes))[words.offsets])[rows]
+        yield pa.record_batch({"word": word, "text_id": text_ids, "before": hashes[before], "after": hashes[after]})
 
 
-def _near_terms(batches: Iterable[pa.RecordBatch], budgets: tuple[tuple[str, int], ...]) -> Iterator[pa.RecordBatch]:
+def _near_terms(
+    batches: Iterable[pa.RecordBatch], budgets: tuple[tuple[str, int], ...], stems: dict[str, float]
+) -> Iterator[pa.RecordBatch]:
     matcher = _matcher(budgets)
     for batch in batches:
-        yield batch.filter(pa.array([bool(matcher.matches(word)) for word in batch["word"].to_pylist()], pa.bool_()))
+        words = batch["word"].to_pylist()
+        is_near = np.array([bool(matcher.matches(word)) for word in words], bool)
+        is_near[[place for place, _ in _forms_among(words, stems)]] = True
+        yield batch.filter(pa.array(is_near))

@@ -84,3 +84,22 @@ def test_terms_are_learnt_from_different_texts_and_not_from_copies_of_one(spark,
         spark, model, [text("Grobnik!", "flurzhead"), text("gr0bnik", "flurzhed"), text("closer", "bystander")]
     )
     assert min(learnt, misspelt) > 0.7 and innocent < 0.1
+
+
+def test_rare_forms_of_a_stem_pool_their_evidence_but_one_term_or_one_text_makes_no_stem(spark, random):
+    def text(*extra: str) -> str:
+        words = [*prose(random, 40), *extra]
+        return " ".join(random.sample(words, len(words)))
+
+    endings = [first + second for first in "aeiou" for second in ("ch", "ng", "st", "rt")]
+    clean = [text() for _ in range(300)] + [text("schnurps") for _ in range(3)]
+    toxic = [text(f"schnurp{one}", f"schnurp{other}") for one, other in zip(endings[::2], endings[1::2])]
+    toxic += [text("grobnik") for _ in range(10)] + [text("grobnik", *(f"wander{ending}" for ending in endings))]
+    labels = [(doc_id, int(doc_id >= len(clean))) for doc_id in range(len(clean + toxic))]
+    model = fit_toxicity(numbered(spark, clean + toxic), frame(spark, LABELS, labels))
+
+    assert "schnurp" in model.lexicon.stems and not {"grob", "grobnik", "wander"} & model.lexicon.stems.keys()
+    unseen_forms, *innocent = scores(
+        spark, model, [text("Schnurpheit", "schnurpy"), text("schnurps", "schnurps"), text("grobschen", "wanderer")]
+    )
+    assert unseen_forms > 0.7 and max(innocent) < 0.1
