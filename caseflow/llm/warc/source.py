@@ -5,7 +5,6 @@ executors as well as from where the application starts.
 """
 
 import heapq
-import io
 import math
 import operator
 import re
@@ -33,10 +32,12 @@ from caseflow.llm.warc.records import (
     read_records,
     split_block,
 )
+from caseflow.llm.warc.splits import Split, open_split, plan_splits
 from caseflow.llm.workers import ship_package
 from caseflow.storage.files import absolute
 
 PARTITION_BYTES = 128 * 2**20
+SMALLEST_SPLIT_BYTES = 16 * 2**20
 FILE_BYTES = 128 * 2**20
 BATCH_BYTES = 4 * 2**20
 BATCH_ROWS = 4096
@@ -139,7 +140,7 @@ class WarcDataSource(datasource.DataSource):
 
 
 class WarcReader(datasource.DataSourceReader):
-    """Plans partitions of whole files and streams their records."""
+    """Plans partitions of small files and of parts of large ones, and streams their records."""
 
     def __init__(self, location: str, schema: StructType, partition_bytes: int, min_partitions: int):
         self._location = location
@@ -154,15 +155,18 @@ class WarcReader(datasource.DataSourceReader):
         return [condition for condition, predicate in zip(filters, predicates, strict=True) if predicate is None]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        """Deal the files out, largest first, each to the partition that has the fewest bytes so far."""
-        files = sorted(_list_archives(self._location), key=lambda file: (-file.size, file.path))
-        wanted = max(math.ceil(sum(file.size for file in files) / self._partition_bytes), self._min_partitions)
-        shares = [(0, []) for _ in range(max(1, min(wanted, len(files))))]
-        for file in files:
-            size, paths = shares[0]
-            paths.append(file.path)
-            heapq.heapreplace(shares, (size + file.size, paths))
-        return [datasource.InputPartition(paths) for _, paths in shares]
+        """Deal the splits out, largest first, each to the partition that has the fewest bytes so far."""
+        files = _list_archives(self._location)
+        total = sum(file.size for file in files)
+        wanted = max(math.ceil(total / self._partition_bytes), self._min_partitions, 1)
+        split_bytes = min(max(total // wanted, SMALLEST_SPLIT_BYTES), self._partition_bytes)
+        splits = [split for file in files for split in plan_splits(file.path, file.size, split_bytes)]
+        shares = [(0, []) for _ in range(max(1, min(wanted, len(splits))))]
+        for split in sorted(splits, key=lambda split: (-split.size, split)):
+            size, dealt = shares[0]
+            dealt.append(split)
+            heapq.heapreplace(shares, (size + split.size, dealt))
+        return [datasource.InputPartition(dealt) for _, dealt in shares]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self._schema), [], 0
@@ -175,20 +179,20 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, split: Split) -> Iterator[dict]:
         needs_block = not {"payload", "http_headers"}.isdisjoint(self._schema.names)
         file_system, _ = _resolve(self._location)
-        with io.BufferedReader(file_system.open_input_file(path), 2**18) as file:
+        with file_system.open_input_file(split.path) as file:
             try:
-                for record in read_records(file):
+                for record in read_records(open_split(file, split)):
                     row = {column: record.headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
-                    row |= {"content_length": int(record.headers["content-length"]), "file": path}
+                    row |= {"content_length": int(record.headers["content-length"]), "file": split.path}
                     if all(predicate(row) for predicate in self._predicates):
                         if needs_block:
                             row["http_headers"], row["payload"] = split_block(row["content_type"], record.read_block())
                         yield row | {"headers": record.headers}
             except (MalformedArchive, BadGzipFile, EOFError, zlib.error) as error:
-                raise MalformedArchive(f"{path}: {error}") from error
+                raise MalformedArchive(f"{split.path}: {error}") from error
 
 
 @dataclass

@@ -9,7 +9,7 @@ import io
 import pytest
 from pyspark.sql import datasource
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from caseflow.llm.warc.pages import archive_pages, read_pages
 from caseflow.llm.warc.records import MalformedArchive, encode_record, gzip_member, payload_digest, read_records
@@ -130,3 +130,48 @@ def test_only_committed_files_are_planned_and_they_are_dealt_out_evenly(spark, t
     assert [len(partition.value) for partition in partitions] == [2, 2, 2]
     writer.abort([lost_attempt, None])
     assert len(list(tmp_path.iterdir())) == 6
+
+
+def ids_by_partition(folder, partition_bytes: int) -> list[list[int]]:
+    schema = StructType().add("record_id", StringType()).add("payload", BinaryType())
+    reader = WarcReader(str(folder), schema, partition_bytes, 1)
+    return [
+        [int(record_id) for batch in reader.read(partition) for record_id in batch["record_id"].to_pylist()]
+        for partition in reader.partitions()
+    ]
+
+
+@pytest.fixture
+def nesting_records(random) -> list[bytes]:
+    """Records with the ids 0 to 59, some of whose payloads are archives themselves, plain or compressed."""
+    inner = [encode_record({"WARC-Record-ID": "-1"}, random.randbytes(3000)) for _ in range(50)]
+    payloads = [random.randbytes(random.randrange(20_000)) for _ in range(60)]
+    payloads[10], payloads[30] = b"".join(inner), b"".join(map(gzip.compress, inner))
+    payloads[59] = b"".join(map(gzip.compress, inner[:9]))
+    return [encode_record({"WARC-Record-ID": str(number)}, payload) for number, payload in enumerate(payloads)]
+
+
+@pytest.mark.parametrize("partition_bytes", [7_001, 100_000])
+@pytest.mark.parametrize(
+    "store, is_split",
+    [
+        (lambda records: b"".join(gzip_member(record, 3) for record in records), True),
+        (lambda records: b"".join(gzip.compress(record, 0) for record in records), True),
+        (lambda records: gzip.compress(b"".join(records), 0), False),
+        (b"".join, False),
+    ],
+)
+def test_the_splits_of_an_archive_hold_each_record_once(tmp_path, nesting_records, store, is_split, partition_bytes):
+    (tmp_path / "large.warc.gz").write_bytes(store(nesting_records))
+    (tmp_path / "empty.warc.gz").touch()
+    partitions = list(filter(None, ids_by_partition(tmp_path, partition_bytes)))
+    assert sorted(number for ids in partitions for number in ids) == list(range(60))
+    assert len(partitions) >= 5 if is_split else len(partitions) == 1
+
+
+def test_damage_at_the_border_of_two_splits_is_not_skipped(tmp_path, nesting_records):
+    content = bytearray(b"".join(map(gzip.compress, nesting_records)))
+    content[len(content) // 2 + 100] ^= 1
+    (tmp_path / "large.warc.gz").write_bytes(content)
+    with pytest.raises(MalformedArchive, match="large.warc.gz"):
+        ids_by_partition(tmp_path, len(content) // 2)
