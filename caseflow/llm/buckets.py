@@ -8,13 +8,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caseflow.llm.words import binary_array, flat_bytes, run_starts
 
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
-PACKED_SCHEMA = "bucket long, records binary"
+MOST_BUCKETS_PER_TASK = 64
+PACKED_SCHEMA = "bucket int, records binary"
 
 
 def bucket_count(docs: DataFrame) -> int:
@@ -25,7 +26,7 @@ def bucket_count(docs: DataFrame) -> int:
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each 64-bit hash, from its upper half. The lower half tells hashes apart within a bucket."""
-    return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
+    return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
 
 
 def pack(buckets: np.ndarray, layout: np.dtype, *fields: np.ndarray) -> pa.RecordBatch:
@@ -38,6 +39,13 @@ def pack(buckets: np.ndarray, layout: np.dtype, *fields: np.ndarray) -> pa.Recor
     return pa.record_batch({"bucket": buckets[firsts], "records": binary_array(records, np.append(firsts, len(order)))})
 
 
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group the rows of :func:`pack`. Buckets are dealt to tasks in turn; a hash would give some several shares."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(buckets, max(usual, math.ceil(buckets / MOST_BUCKETS_PER_TASK)))
+    return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:
     """All records of rows that :func:`pack` made."""
     data, _ = flat_bytes(rows["records"].combine_chunks())

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm.buckets import PACKED_SCHEMA, bucket_count, bucket_of, pack, unpack
+from caseflow.llm.buckets import PACKED_SCHEMA, bucket_count, bucket_of, by_bucket, pack, unpack
 from caseflow.llm.documents import ids_and_texts, unique_documents, unwrap
 from caseflow.llm.words import WHITE_SPACE, Grams, Words, byte_set, byte_strings, run_starts, scramble, slices
 from caseflow.llm.workers import map_texts, ship_package
@@ -83,10 +83,11 @@ def repeated_spans(docs: DataFrame, window: int = 20, fingerprint_bits: int = 32
 
 def _repeated_edges(texts: DataFrame, window: int, fingerprint_bits: int) -> DataFrame:
     """Every edge that seems to have an earlier occurrence, in paths that may be as short as one edge."""
-    label = partial(_edges_of_texts, window=window, mask=2**fingerprint_bits - 1, buckets=bucket_count(texts))
+    buckets = bucket_count(texts)
+    label = partial(_edges_of_texts, window=window, mask=2**fingerprint_bits - 1, buckets=buckets)
     # In this order the first edge of a slice is its earliest, and a task that is run again cuts the same slices.
     records = texts.sortWithinPartitions("doc_id").mapInArrow(label, PACKED_SCHEMA)
-    return records.groupBy("bucket").applyInArrow(_paths_of_bucket, _PATH_SCHEMA)
+    return by_bucket(records, buckets).applyInArrow(_paths_of_bucket, _PATH_SCHEMA)
 
 
 def _glue(pieces: DataFrame) -> DataFrame:
