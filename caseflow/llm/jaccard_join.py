@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.buckets import PACKED_SCHEMA, bucket_count, bucket_of, pack, unpack
+from caseflow.llm.buckets import PACKED_SCHEMA, bucket_count, bucket_of, by_bucket, pack, unpack
 from caseflow.llm.documents import ids_and_texts, unique_documents
 from caseflow.llm.linkage import component_ids
 from caseflow.llm.words import Grams, Words, run_starts, scramble, slices
@@ -226,8 +226,8 @@ def _shingle_sets(texts: DataFrame, threshold: Fraction, shingle_words: int, kee
         for part, shingles in _shingled(batches, shingle_words):
             yield _sets_of_texts(part, shingles, threshold)
 
-    by_shingle = texts.mapInArrow(sightings, PACKED_SCHEMA).groupBy("bucket")
-    by_document = by_shingle.applyInArrow(lambda rows: _tally_private(rows, buckets), PACKED_SCHEMA).groupBy("bucket")
+    by_shingle = by_bucket(texts.mapInArrow(sightings, PACKED_SCHEMA), buckets)
+    by_document = by_bucket(by_shingle.applyInArrow(lambda rows: _tally_private(rows, buckets), PACKED_SCHEMA), buckets)
     private = Lookup(keep(by_document.applyInArrow(_sum_tallies, "doc_id long, n_private long")), ["doc_id"])
     counted = private.join_to(texts, spread_by=["doc_id"]).fillna(0, ["n_private"])
     return counted.mapInArrow(sets, "doc_id long, n_shingles long, digest binary, shingles array<long>")
