@@ -101,9 +101,13 @@ class KeyedTable(BatchTable):
         self.append(rows, batch)
 
     def compact(self) -> None:
-        """Fold the batches into a snapshot if more than ``max_versions`` have piled up. This rewrites the table."""
+        """Fold the batches into a snapshot if more than ``max_versions`` have piled up. This rewrites the table.
+
+        Each file of a snapshot holds a range of keys of its own, so that nearby keys are fetched from
+        few files, and the others are skipped by their statistics.
+        """
         if len(self._live_batches()) > self._max_versions:
-            self._commit(self.read(), _SNAPSHOT)
+            self._commit(self.read().repartitionByRange(*self._key), _SNAPSHOT)
 
     def read(self, after: str | None = None) -> DataFrame:
         """The current rows, or those that were current right ``after`` the named batch.

@@ -134,6 +134,20 @@ def test_a_small_batch_reads_only_the_files_that_it_touches_and_rewrites_none(sp
     assert table.superseded_folders() == []
 
 
+def test_compaction_gathers_scattered_keys_into_files_of_their_own_range(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = KeyedTable(session, str(tmp_path), COLUMNS, "name", max_versions=1)
+    rows = session.range(1000, 3000).selectExpr("string(id) AS name", "id AS amount")
+    nearby = rows.where("amount < 1050")
+    table.upsert(rows.repartition(8, "amount"), "first")
+    table.upsert(rows.where("amount = 2999"), "second")
+    assert len(table.fetch(nearby).inputFiles()) == 8
+    table.compact()
+    assert (len(table.fetch(nearby).inputFiles()), len(table.read().inputFiles())) == (1, 8)
+    assert tuples(table.read()) == tuples(rows)
+
+
 def test_a_batch_that_stops_before_its_commit_leaves_no_trace(spark, tmp_path, stopping_at):
     def open_table() -> KeyedTable:
         return KeyedTable(spark, str(tmp_path), COLUMNS, "name")
