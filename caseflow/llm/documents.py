@@ -13,11 +13,16 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     Rows without an id are left out. Of rows that share one, that with the least text stays, a null
     text counting as the greatest. The texts are shuffled for this only if an id does repeat.
     """
-    docs = docs.where("doc_id IS NOT NULL")
-    if not docs.groupBy("doc_id").count().where("count > 1").count():
-        return docs
-    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
-    return first_per_key(wrapped, ["doc_id"], [F.asc_nulls_last("row.text")]).select("row.*")
+    return least_per_id(docs, "doc_id", "text")
+
+
+def least_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """For each ``key`` but null, the row that is least by ``order``. Rows are shuffled only if a key repeats."""
+    rows = rows.where(F.isnotnull(key))
+    if not rows.groupBy(key).count().where("count > 1").count():
+        return rows
+    wrapped = rows.select(key, F.struct("*").alias("row"))
+    return first_per_key(wrapped, [key], [F.asc_nulls_last(f"row.{column}") for column in order]).select("row.*")
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

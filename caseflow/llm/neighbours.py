@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.llm.documents import bounded_sample
+from caseflow.llm.documents import bounded_sample, least_per_id
 from caseflow.llm.hilbert import Curve
 from caseflow.llm.workers import ship_package
 from caseflow.operators.frames import literal_frame
@@ -56,16 +56,16 @@ def nearest_neighbours(
     for ``recall`` are fitted, each on at most ``sample_size`` rows.
 
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite
-    component. Shorter vectors count as padded with zeros. A repeated row counts once, and an id with
-    several vectors by the best of them. Other columns serve only ``is_query``. Without queries or
-    other rows the result is empty.
+    component. Shorter vectors count as padded with zeros. Of the usable rows that share an id, only
+    that with the least vector counts, compared component by component. Other columns serve only
+    ``is_query``. Without queries or other rows the result is empty.
     """
     if min(k, curves, sample_size) < 1 or not 0 < recall <= 1:
         raise ValueError("k, curves and sample_size must be at least 1, and recall above 0 and at most 1")
     spark = vectors.sparkSession
     ship_package(spark)
     with scratch(spark) as keep:
-        rows = keep(_usable_rows(vectors, is_query))
+        rows = least_per_id(keep(_usable_rows(vectors, is_query)), "vec_id", "vector", "asked")
         queries = rows.where("asked").select(F.col("vec_id").alias("query_id"), "vector")
         # One more than k, since the query itself is among the nearest.
         points = keep(_points(rows, k + 1))
@@ -170,8 +170,8 @@ def _rank_rows(matches: DataFrame, points: DataFrame, queries: DataFrame, k: int
     lists = found.groupBy("home").agg(F.collect_list(F.struct("vec_id", "score")).alias("nearest"))
     by_vector = lists.join(points.selectExpr("point AS home", "vector"), "home")
     pairs = splittable_join(queries, by_vector, ["vector"]).select("query_id", F.inline("nearest"))
-    pairs = pairs.where("vec_id <> query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return _best(pairs, "query_id", "vec_id", k).select("query_id", "rank", "vec_id", "score")
+    ranked = _best(pairs.where("vec_id <> query_id"), "query_id", "vec_id", k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _compare_block(width: int, n_best: int, visits: pa.Table, block: pa.Table) -> pa.Table:

@@ -58,6 +58,12 @@ def test_ties_go_to_smaller_ids_and_unusable_vectors_take_no_part(spark):
     ]
 
 
+def test_an_id_with_several_vectors_counts_by_the_least_usable_one(spark):
+    rows = [(1, [4.0, 3.0]), (1, [0.0, 1.0]), (1, [0.0, 0.0]), (2, [3.0, 4.0]), (3, [1.0, 0.0]), (3, [2.0, 9.0])]
+    found = nearest_neighbours(frame(spark, SCHEMA, rows), F.col("vec_id") < 3, k=5)
+    assert tuples(found) == [(1, 1, 2, 0.8), (1, 2, 3, 0.0), (2, 1, 1, 0.8), (2, 2, 3, 0.6)]
+
+
 @pytest.mark.parametrize("size, expected", [(0, []), (1, []), (2, [(0, 1, 1, -1.0)])])
 def test_a_query_gets_all_candidates_if_there_are_too_few(spark, size, expected):
     vectors = frame(spark, SCHEMA, [(0, [1.0]), (1, [-2.0])][:size])
