@@ -82,6 +82,8 @@ def register(spark: SparkSession) -> None:
     """Make the format known to a session, and allow Python sources to take over filters, as this one must."""
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks for Python sources in the calling thread's active session, and a new thread has none.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 

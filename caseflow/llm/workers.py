@@ -1,6 +1,7 @@
 """Running this package's Python code on the executors."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
@@ -16,19 +17,17 @@ from caseflow.storage.workspace import new_location
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
 
+_shipping_lock = threading.Lock()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, so that it needn't be installed there."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    location = f"{new_location(spark, 'code')}/{_ARCHIVE}"
-    write_bytes(spark, location, content.getvalue())
-    context.addPyFile(location)
+    with _shipping_lock:
+        if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            location = f"{new_location(spark, 'code')}/{_ARCHIVE}"
+            write_bytes(spark, location, _zipped_sources())
+            context.addPyFile(location)
 
 
 def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column | str, *others: Column | str) -> Column:
@@ -43,3 +42,11 @@ def map_texts(function: Callable[..., pa.Array], result_type: str, text: Column
         return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in slices(columns[0])])
 
     return F.arrow_udf(by_slice, result_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
+
+
+def _zipped_sources() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in _PACKAGE.rglob("*.py"):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
