@@ -7,6 +7,7 @@ U+0009 to U+000D; lines end at line feeds and count only if they hold a word.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 
+# A window is sorted as one number: its hash in the upper bits, and its start in this many lower ones.
+_START_BITS = 31
+
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = tuple(
     """
@@ -108,7 +112,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _let(_windows(words), _repeated_words)).otherwise(0),
+        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(*stop_words))),
         "n_doubled_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
@@ -119,24 +123,43 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    return F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW))))
-
-
-def _repeated_words(windows: Column) -> Column:
-    """The number of words in windows that occur twice or more. Only texts that have any are sorted."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def equals_a_neighbour(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+def _repeated_words(words: Column) -> Column:
+    """The number of words in windows that occur twice or more. Only windows whose hash recurs are spelt out."""
 
-        return F.sort_array(F.filter(ordered, equals_a_neighbour)["start"])
+    def spelt(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(_let(_let(F.sort_array(placed), repeated_starts), covered))
+    numbers = F.transform(_window_hashes(words), lambda hashed, start: F.shiftleft(hashed, _START_BITS) + start)
+    suspects = _recurring(numbers, lambda number: F.shiftright(number, _START_BITS))
+    windows = F.transform(suspects, lambda number: spelt(number.bitwiseAND(2**_START_BITS - 1).cast("int")))
+    return _let(F.sort_array(_recurring(windows, lambda entry: entry["window"])["start"]), covered)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window. Each pass doubles the number of words that a hash stands for."""
+
+    def widened(step: int, hashes: Column) -> Column:
+        later = F.slice(hashes, 1 + step, F.size(hashes))
+        return F.zip_with(hashes, later, lambda first, second: first.bitwiseXOR(F.shiftright(second, step)))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = _let(hashes, partial(widened, step)), width + step
+    return F.slice(hashes, 1, F.size(words) - (REPEAT_WINDOW - 1))
+
+
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key``, by which they must sort, is also that of another."""
+
+    def like_a_neighbour(ordered: Column) -> Column:
+        def matches(entry: Column, place: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, matches)
+
+    return _let(F.sort_array(entries), like_a_neighbour)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from caseflow.llm import quality_rules
 from caseflow.llm.quality_rules import Rule, judge, keep_by_rules
 from tests.builders import frame
 from tests.comparison import tuples
@@ -24,7 +25,9 @@ def verdicts(spark, texts, *rules) -> list:
     return [verdict for _, verdict in tuples(numbered(spark, texts).select("doc_id", judge("text", *rules)))]
 
 
-def test_counts_equal_those_of_plain_python(spark, random):
+@pytest.mark.parametrize("hash_bits", [33, 2])
+def test_counts_equal_those_of_plain_python_even_if_hashes_clash(spark, random, monkeypatch, hash_bits):
+    monkeypatch.setattr(quality_rules, "_START_BITS", 64 - hash_bits)
     long = prose(random, 40_000)
     texts = [*ODD_TEXTS, "a " * 8, "a " * 9, " ".join(long + long[100:130])]
     texts += ["".join(random.choices(["a ", "a ", "a\n", "<é>\t", "\n"], k=random.randrange(60))) for _ in range(300)]
