@@ -12,7 +12,7 @@ that form clusters. For vectors without any structure the search costs as much a
 import logging
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ from caseflow.storage.workspace import Stager, scratch, stage
 # A task compares at most this many vectors with about this many queries at a time.
 BLOCK_POINTS = 4096
 BLOCK_QUERIES = 1024
+# Each curve shuffles all vectors, so only this many are searched before their shuffle files are released.
+CURVES_PER_PASS = 2
 
 _SMALLEST_BLOCK = 32
 _QUERIES_PER_PRODUCT = 128
@@ -66,20 +68,28 @@ def nearest_neighbours(
     ship_package(spark)
     with scratch(spark) as keep:
         rows = least_per_id(keep(_usable_rows(vectors, is_query)), "vec_id", "vector", "asked")
-        queries = rows.where("asked").select(F.col("vec_id").alias("query_id"), "vector")
+        queries = rows.where("asked").selectExpr("vec_id AS query_id", "digest")
         # One more than k, since the query itself is among the nearest.
         points = keep(_points(rows, k + 1))
-        n_points, n_asked, width = points.agg(F.count("*"), F.count_if("asked"), F.max(F.size("vector"))).first()
+        n_points, n_asked, width = points.agg(F.count("*"), F.count_if("asked"), F.max("digest.width")).first()
         if not n_asked:
             return literal_frame(spark, [], _RESULT_SCHEMA)
 
-        sample = _units(bounded_sample(points, sample_size, "point").toArrow()["vector"], width)
+        by_id = rows.selectExpr("vec_id AS point", "vector")
+        sampled = by_id.join(F.broadcast(bounded_sample(points, sample_size, "point")), "point", "left_semi")
+        sample = _units(sampled.toArrow().sort_by("point")["vector"], width)
         random = np.random.default_rng(seed)
-        index = keep(_index(points, n_points, [Curve.fit(sample, random) for _ in range(curves)], keep))
+        index = keep(_index(points, by_id, n_points, [Curve.fit(sample, random) for _ in range(curves)], keep))
         window = _window_for_recall(index, width, k + 1, recall, sample_size)
         _log.info("searching %d places either way among %d distinct vectors, on %d curves", window, n_points, curves)
 
-        matches = _best(_search_windows(index, width, k + 1, window, n_asked / n_points), "home", "point", k + 1)
+        placed = index.selectExpr("point", "vector", "asked", "posexplode(places) AS (curve, place)")
+        passes = []
+        for first in range(0, curves, CURVES_PER_PASS):
+            share = placed.where(F.col("curve").between(first, first + CURVES_PER_PASS - 1))
+            found = _search_windows(share, width, k + 1, window, n_asked / n_points)
+            passes.append(keep(_best(found, "home", "point", k + 1).drop("rank")))
+        matches = _best(reduce(lambda merged, more: merged.union(more), passes), "home", "point", k + 1)
         return stage(_rank_rows(keep(matches), points, queries, k))
 
 
@@ -91,31 +101,37 @@ def _usable_rows(vectors: DataFrame, is_query: Column) -> DataFrame:
         F.coalesce(is_query, F.lit(False)).alias("asked"),
     )
     finite = "forall(vector, x -> abs(x) < double('inf'))"
-    return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x <> 0)")
+    digest = "struct(xxhash64(0, vector) AS high, xxhash64(1, vector) AS low, size(vector) AS width) AS digest"
+    return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x <> 0)").selectExpr("*", digest)
 
 
 def _points(rows: DataFrame, n_best: int) -> DataFrame:
-    """Each distinct vector as one ``point``, with the only ``ids`` of its copies that can be among the best."""
-    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-    leading = rows.withColumn("place", place).where(F.col("place") <= n_best)
-    points = leading.groupBy("vector").agg(F.min("vec_id").alias("point"), F.collect_set("vec_id").alias("ids"))
-    return points.join(rows.where("asked").select("vector", "asked").distinct(), "vector", "left")
+    """Each distinct vector as one ``point``, with the only ``ids`` of its copies that can be among the best.
+
+    Vectors are known by their ``digest``, so none is shuffled for this.
+    """
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    leading = rows.select("vec_id", "digest", place.alias("place")).where(F.col("place") <= n_best)
+    points = leading.groupBy("digest").agg(F.min("vec_id").alias("point"), F.collect_list("vec_id").alias("ids"))
+    return points.join(rows.where("asked").select("digest", "asked").distinct(), "digest", "left")
 
 
-def _index(points: DataFrame, n_points: int, curves: list[Curve], keep: Stager) -> DataFrame:
-    """The points with their ``places``, from 0, on each curve."""
+def _index(points: DataFrame, vectors: DataFrame, n_points: int, curves: list[Curve], keep: Stager) -> DataFrame:
+    """The points with their ``vector`` and their ``places``, from 0, on each curve."""
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _units(batch["vector"], len(curves[0].axes))
-            for number, curve in enumerate(curves):
-                numbers = np.full(len(batch), number)
-                yield pa.record_batch({"curve": numbers, "key": curve.keys(units), "point": batch["point"]})
+            flat = np.column_stack([curve.keys(units) for curve in curves]).ravel()
+            lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(curves)), flat)
+            yield pa.record_batch({"keys": lists, "point": batch["point"]})
 
-    keyed = keep(points.select("point", "vector").mapInArrow(keys, "curve long, key long, point long"))
+    keyed = vectors.mapInArrow(keys, "keys array<long>, point long").join(points, "point", "left_semi")
+    keyed = keep(keyed).selectExpr("posexplode(keys) AS (curve, key)", "point")
     numbers = number_rows(keyed, keyed.columns, "number").groupBy("point")
-    places = numbers.agg(F.expr(f"transform(sort_array(collect_list(number)), n -> (n - 1) % {n_points}) AS places"))
-    return points.drop("ids").join(places, "point")
+    on_each = (F.expr(f"max(if(curve = {curve}, (number - 1) % {n_points}, NULL))") for curve in range(len(curves)))
+    places = numbers.agg(F.array(*on_each).alias("places"))
+    return points.select("point", "asked").join(places, "point").join(vectors, "point")
 
 
 def _window_for_recall(index: DataFrame, width: int, n_best: int, recall: float, sample_size: int) -> int:
@@ -137,14 +153,13 @@ def _window_for_recall(index: DataFrame, width: int, n_best: int, recall: float,
     return int(np.quantile(gaps or [0], recall, method="higher"))
 
 
-def _search_windows(index: DataFrame, width: int, n_best: int, window: int, query_share: float) -> DataFrame:
+def _search_windows(placed: DataFrame, width: int, n_best: int, window: int, query_share: float) -> DataFrame:
     """The best matches of each query in each block of a curve that its window reaches.
 
     Where many queries reach a block, it is copied into lanes that each serve a share of them.
     """
     block = min(max(window // 2, _SMALLEST_BLOCK), BLOCK_POINTS)
     lanes = math.ceil(query_share * (2 * window + block) / BLOCK_QUERIES)
-    placed = index.selectExpr("point", "vector", "asked", "posexplode(places) AS (curve, place)")
     blocks = placed.selectExpr(
         "curve", f"place DIV {block} AS block", f"explode(sequence(0, {lanes - 1})) AS lane", "point", "vector"
     )
@@ -168,8 +183,8 @@ def _rank_rows(matches: DataFrame, points: DataFrame, queries: DataFrame, k: int
     found = splittable_join(matches, points.select("point", "ids"), ["point"])
     found = found.select("home", "score", F.explode("ids").alias("vec_id"))
     lists = found.groupBy("home").agg(F.collect_list(F.struct("vec_id", "score")).alias("nearest"))
-    by_vector = lists.join(points.selectExpr("point AS home", "vector"), "home")
-    pairs = splittable_join(queries, by_vector, ["vector"]).select("query_id", F.inline("nearest"))
+    by_vector = lists.join(points.selectExpr("point AS home", "digest"), "home")
+    pairs = splittable_join(queries, by_vector, ["digest"]).select("query_id", F.inline("nearest"))
     ranked = _best(pairs.where("vec_id <> query_id"), "query_id", "vec_id", k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
