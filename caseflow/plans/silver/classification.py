@@ -91,8 +91,9 @@ def apply_rule_table(cleaned: DataFrame, table: DataFrame) -> DataFrame:
     Within a condition, a failed cast, an overflow or a division by zero gives null, which is no match.
     The conditions run as they are written, so only trusted people should be able to edit the table.
     """
-    fact = collapse_repeats(cleaned)
-    valid, defects = validate_rule_table(table, fact)
+    # Never computed: it shows the rules their columns, without the pass that sizes a real merge.
+    fact_layout = cleaned.groupBy(*cleaned.columns).agg(F.count("*").alias("qtd_ocorrencias"))
+    valid, defects = validate_rule_table(table, fact_layout)
     for priority, defect in defects.items():
         log.warning("skipping the rule with priority %d, %s", priority, defect)
     rules = list(valid.values())
@@ -103,9 +104,9 @@ def apply_rule_table(cleaned: DataFrame, table: DataFrame) -> DataFrame:
 
     # Unless a rule asks for the number of repeats, only matching movements need to be collapsed.
     counts_repeats = any("qtd_ocorrencias" in rule.condition.lower() for rule in rules)
-    matches = matching(fact) if counts_repeats else collapse_repeats(matching(cleaned))
+    matches = matching(collapse_repeats(cleaned)) if counts_repeats else collapse_repeats(matching(cleaned), cleaned)
     return matches.select(
-        *fact.columns,
+        *fact_layout.columns,
         of_first_match(list(valid), data_type="bigint").alias("ordem"),
         of_first_match([rule.rule_id for rule in rules]).alias("regra_id"),
         of_first_match([rule.category for rule in rules]).alias("categoria_evento"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caseflow.domain import MovementCode
 from caseflow.functions.dates import date_precision, iso_day
 from caseflow.functions.stats import count_where
+from caseflow.operators.copies import count_copies
 from caseflow.operators.frames import fence, literal_frame
 from caseflow.operators.joins import salted_join
 
@@ -65,13 +66,14 @@ def clean_movements(movements: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return _with_flags(cleaned)
 
 
-def collapse_repeats(cleaned: DataFrame) -> DataFrame:
+def collapse_repeats(cleaned: DataFrame, movements: DataFrame | None = None) -> DataFrame:
     """Merge equal rows and count them in ``qtd_ocorrencias``.
 
     The shuffle is keyed by the whole row, so the movements of a giant case spread over all tasks.
+    It is sized by a pass over the case numbers. Where ``cleaned`` was selected by costly rules, give the
+    ``movements`` that it came from, so that this pass needn't evaluate them.
     """
-    content = [column for column in cleaned.columns if column not in _FLAGS]
-    collapsed = cleaned.groupBy(*content).agg(F.count("*").alias("qtd_ocorrencias"))
+    collapsed = count_copies(cleaned.drop(*_FLAGS), "qtd_ocorrencias", "numero_processo", key_counts_from=movements)
     # Merged into the aggregate, rules applied later would lower-case each text once per pattern.
     return _with_flags(fence(collapsed, "qtd_ocorrencias"))
 

@@ -133,7 +133,8 @@ def milestone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count where a later rule also matched, to see what the order of the rules decides."""
-    return rule_audit.rule_overlaps(classification.event_candidates(read_input(spark, data_dir, "case_movements")))
+    log = read_input(spark, data_dir, "case_movements")
+    return rule_audit.rule_overlaps(classification.event_candidates(log), log)
 
 
 def rule_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,5 +149,6 @@ def approval_term_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     # Few movements are milestones, so classifying before collapsing spares most of the shuffle.
-    events = classification.find_events(read_input(spark, data_dir, "case_movements"))
-    return movements.collapse_repeats(classification.dated_milestones(events).drop("ultima_regra", "qtd_regras"))
+    log = read_input(spark, data_dir, "case_movements")
+    events = classification.find_events(log)
+    return movements.collapse_repeats(classification.dated_milestones(events).drop("ultima_regra", "qtd_regras"), log)

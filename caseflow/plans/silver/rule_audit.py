@@ -17,11 +17,14 @@ def milestone_coverage(milestones: DataFrame) -> DataFrame:
     return milestones.groupBy("categoria_evento", "regra_aplicada").agg(F.count("*").alias("n"))
 
 
-def rule_overlaps(cleaned: DataFrame) -> DataFrame:
-    """For each winning rule, the later rules that matched the same distinct movements."""
+def rule_overlaps(cleaned: DataFrame, movements: DataFrame | None = None) -> DataFrame:
+    """For each winning rule, the later rules that matched the same distinct movements.
+
+    ``movements`` is the log that ``cleaned`` came from; see :func:`collapse_repeats`.
+    """
     rules = standard_rules()
     rule_ids = [rule.rule_id for rule in rules]
-    contested = collapse_repeats(with_matches(cleaned, rules).where(match_count() > 1))
+    contested = collapse_repeats(with_matches(cleaned, rules).where(match_count() > 1), movements)
     pairs = contested.select(
         "numero_processo",
         of_first_match(rule_ids).alias("regra_vencedora"),
