@@ -42,6 +42,16 @@ def test_a_longer_log_is_merged_by_more_tasks_and_not_by_larger_ones(spark, tmp_
     assert largest_task(fact) < 1.5 * TASK_ROWS
 
 
+def test_a_long_log_is_classified_in_the_small_tasks_that_merge_it(spark, tmp_path, capsys):
+    log = long_log(spark, 6)
+    classified = queries.classify_movements(spark, deliver(tmp_path, case_movements=log + log[:50]))
+    verdicts = classified.groupBy("regra_aplicada", "qtd_ocorrencias").count()
+    assert tuples(verdicts) == [("R11", 1, len(log) - 50), ("R11", 2, 50)]
+    assert largest_task(classified) < 1.5 * TASK_ROWS
+    first, *others = shuffles_and_aggregates(classified, capsys)
+    assert "Exchange" in first and not any("Exchange" in step for step in others)
+
+
 def test_the_tasks_that_read_the_log_gather_none_of_it(spark, tmp_path, capsys):
     fact = queries.movement_fact(spark, deliver(tmp_path, case_movements=long_log(spark, 1)))
     first, *others = shuffles_and_aggregates(fact, capsys)
