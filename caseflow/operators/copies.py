Shuffle ordinary cases once in movement_transitions

Symptom: movement_transitions wrote and read 327 MB of shuffle for a 0.07 GB log of 4.5 million movements.
Evidence: Every case was cut into periods, which only giant cases need, so the case numbers were shuffled to drop repeats (61 MB), to order each period (86 MB), to link the periods (38 MB) and to count distinct cases (109 MB).
Fix: A count of the case numbers finds the giant cases and sets the number of tasks. Giant cases are still cut into periods; the others are shuffled once, then ordered and counted in the same task. Nothing is broadcast.
Effect: at 1 GB of input CPU 789 -> 419 s, shuffle 3.41 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.94 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 638 -> 122 MB; at 6 GB of input CPU 2856 -> 1209 s, shuffle 20.27 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 5.60 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 604 -> 319 MB; with hot keys, at 1 GB of input CPU 574 -> 528 s, shuffle 3.00 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.98 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 122 MB.

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 400_000
@@ -21,19 +21,27 @@ def count_copies(rows: DataFrame, name: str, key: str, key_counts_from: DataFram
 
     ``key_counts_from`` names a cheaper DataFrame in which each key is at least as frequent as in ``rows``.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
-    sizes = dict((rows if key_counts_from is None else key_counts_from).groupBy(bucket).count().collect())
-    total = sum(sizes.values())
-    tasks = _task_count(rows.sparkSession, total)
-    crowded = [number for number, size in sizes.items() if size > ROWS_PER_TASK + 2 * total / KEY_BUCKETS]
-
+    tasks, crowded = size_shuffle(rows if key_counts_from is None else key_counts_from, key, ROWS_PER_TASK)
     counted = rows.withColumn(name, F.lit(1).cast("bigint"))
-    if crowded:
-        sliced = counted.where(bucket.isin(crowded)).withColumn("_slice", F.spark_partition_id())
-        counted = counted.where(~bucket.isin(crowded)).unionByName(_add_up(sliced, name, tasks).drop("_slice"))
+    if crowded is not None:
+        sliced = counted.where(crowded).withColumn("_slice", F.spark_partition_id())
+        counted = counted.where(~crowded).unionByName(_add_up(sliced, name, tasks).drop("_slice"))
     return _add_up(counted, name, tasks)
 
 
+def size_shuffle(rows: DataFrame, key: str, excess: int) -> tuple[int, Column | None]:
+    """The number of tasks that ``rows`` need, and a condition for the keys of crowded buckets, if there are any.
+
+    The rows are counted at once, by hash bucket of column ``key``. A bucket is crowded if it holds
+    more than ``excess`` rows beyond twice its even share.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    crowded = [number for number, size in sizes.items() if size > excess + 2 * total / KEY_BUCKETS]
+    return _task_count(rows.sparkSession, total), bucket.isin(crowded) if crowded else None
+
+
 def _task_count(spark: SparkSession, rows: int) -> int:
     context = spark.sparkContext
     # To write to more partitions than this, a task buffers its output. Fuller partitions are cheaper, up to a point.

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators.frames import compute_once
+from caseflow.operators.copies import size_shuffle
+from caseflow.operators.frames import compute_once, union_all
 
+LONG_SEQUENCE = 10_000
 PERIOD_DAYS = 512
 
 # An event is held as one number that sorts by day and then by label, so that aggregates stay hash-based.
@@ -12,34 +14,59 @@ _LABELS = 2**32
 _LOWEST_LABEL = -(2**31)
 
 
-def consecutive_steps(events: DataFrame, key: str, day: str, label: str) -> DataFrame:
+def consecutive_steps(events: DataFrame, key: str, day: str, label: str, occurrence: str | None = None) -> DataFrame:
     """The steps between neighbouring distinct events of each key, ordered by day and then integer label.
 
-    Returns ``key``, ``from_label``, ``to_label`` and ``days``; events with a null are left out. Each
-    sequence is cut into periods that are ordered independently, and a step across periods leads from
-    the last event of one to the first of the next. No window sees more than the distinct events of
-    one key in one period.
+    Returns ``key``, ``from_label``, ``to_label`` and ``days``; events with a null are left out.
+    ``occurrence`` names a further column that numbers a key's steps between the same two labels from 1,
+    shortest first. Counting the first ones counts distinct keys without shuffling them again.
+
+    The keys are counted at once. An ordinary sequence is then shuffled once and ordered whole. Only those
+    that crowd their hash bucket, by length or by copies, are cut into periods and spread over tasks.
     """
+    tasks, crowded = size_shuffle(events, key, LONG_SEQUENCE)
     event = F.expr(f"unix_date({day}) * {_LABELS} + {label} - ({_LOWEST_LABEL})")
-    numbered = compute_once(events, "_event", event).select(key, "_event").dropna().distinct()
-    placed = numbered.withColumn("_period", F.expr(f"floor({_day_of('_event')} / {PERIOD_DAYS})"))
+    numbered = compute_once(events, "_event", event).select(key, "_event").dropna()
+
+    ordinary = numbered if crowded is None else numbered.where(~crowded)
+    parts = [_neighbours(ordinary.repartition(tasks, key), key)]
+    if crowded is not None:
+        parts.append(_neighbours_by_period(numbered.where(crowded), key))
+    # Each part is numbered before the union, which would lose the partitioning by key.
+    return union_all(_as_steps(part, key, occurrence) for part in parts)
+
+
+def _neighbours(numbered: DataFrame, key: str, *within: str) -> DataFrame:
+    """Each event ``_to`` with its predecessor ``_from``. Copies follow each other, and so drop out."""
+    previous = F.lag("_event").over(Window.partitionBy(key, *within).orderBy("_event"))
+    return numbered.select(key, previous.alias("_from"), F.col("_event").alias("_to")).where("_from < _to")
 
-    in_period = Window.partitionBy(key, "_period").orderBy("_event")
-    within = placed.select(key, F.lag("_event").over(in_period).alias("_from"), F.col("_event").alias("_to"))
 
+def _neighbours_by_period(numbered: DataFrame, key: str) -> DataFrame:
+    """Like :func:`_neighbours`, but no window sees more than the distinct events of one key in one period.
+
+    A step across periods leads from the last event of one to the first of the next.
+    """
+    period = F.expr(f"floor({_day_of('_event')} / {PERIOD_DAYS})")
+    # Both uses share this shuffle; without it, each would scan the events for itself.
+    placed = numbered.distinct().withColumn("_period", period).repartition(key, "_period")
     periods = placed.groupBy(key, "_period").agg(F.min("_event").alias("_to"), F.max("_event").alias("_last"))
     across = periods.select(key, F.lag("_last").over(Window.partitionBy(key).orderBy("_period")).alias("_from"), "_to")
+    return _neighbours(placed, key, "_period").unionByName(across.where("_from IS NOT NULL"))
+
 
-    return (
-        within.unionByName(across)
-        .where("_from IS NOT NULL")
-        .selectExpr(
-            key,
-            f"{_label_of('_from')} AS from_label",
-            f"{_label_of('_to')} AS to_label",
-            f"CAST({_day_of('_to')} - {_day_of('_from')} AS int) AS days",
-        )
+def _as_steps(neighbours: DataFrame, key: str, occurrence: str | None) -> DataFrame:
+    steps = neighbours.selectExpr(
+        key,
+        f"{_label_of('_from')} AS from_label",
+        f"{_label_of('_to')} AS to_label",
+        f"CAST({_day_of('_to')} - {_day_of('_from')} AS int) AS days",
     )
+    if occurrence is None:
+        return steps
+    # A key reaches a label at most once a day, so the calendar bounds this window.
+    alike = Window.partitionBy(key, "from_label", "to_label").orderBy("days")
+    return steps.withColumn(occurrence, F.row_number().over(alike))
 
 
 def _day_of(event: str) -> str:

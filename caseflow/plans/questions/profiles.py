@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.stats import non_negative, ratio
+from caseflow.functions.stats import count_where, non_negative, ratio
 from caseflow.operators.frames import compute_once, summarise
 from caseflow.operators.histograms import weighted_percentile, with_cumulative_weight
 from caseflow.operators.sequences import consecutive_steps
@@ -93,14 +93,8 @@ def active_cases(cleaned: DataFrame, relative_error: float = 0.02) -> DataFrame:
 def movement_transitions(cleaned: DataFrame) -> DataFrame:
     """Which kind of movement follows which within a case, in how many cases, and after how many days."""
     pair = ("from_label", "to_label")
-    steps = consecutive_steps(cleaned, "numero_processo", "data_movimento", "movimento_codigo")
-
-    # One pass yields both tallies of a pair: its steps per number of days, and its distinct cases.
-    levels = [[*pair, "days"], [*pair, "numero_processo"]]
-    tallies = steps.groupingSets(levels, *pair, "days", "numero_processo").count()
-    histogram = summarise(
-        tallies, *pair, "days", steps=F.expr("sum(if(days IS NULL, 0, count))"), cases=F.count("numero_processo")
-    )
+    steps = consecutive_steps(cleaned, "numero_processo", "data_movimento", "movimento_codigo", occurrence="nth")
+    histogram = summarise(steps, *pair, "days", steps=F.count("*"), cases=count_where("nth = 1"))
     return summarise(
         with_cumulative_weight(histogram, pair, "days", "steps"),
         F.expr("from_label AS codigo_origem"),

@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.operators import joins
+from caseflow.operators import joins, sequences
 from caseflow.operators.components import component_roots
 from caseflow.operators.concurrency import run_together
 from caseflow.operators.frames import literal_frame
@@ -164,7 +164,9 @@ def test_events_in_ranges_are_counted_as_a_join_would(spark, random):
     }
 
 
-def test_steps_are_found_within_and_across_periods(shuffling_spark, random):
+@pytest.mark.parametrize("long_sequence", [0, 30, 10_000], ids=["all cut", "some cut", "none cut"])
+def test_steps_are_found_within_and_across_periods(shuffling_spark, random, monkeypatch, long_sequence):
+    monkeypatch.setattr(sequences, "LONG_SEQUENCE", long_sequence)
     days = [None, *(date(1970, 1, 1) + timedelta(days) for days in (-9000, -513, -512, -1, 0, 511, 512, 513, 40_000))]
     labels = [None, -(2**31), -1, 0, 5, 2**31 - 1]
     rows = [(random.randrange(8), random.choice(days), random.choice(labels)) for _ in range(250)]
